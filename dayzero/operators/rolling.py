@@ -1,0 +1,50 @@
+"""Exact distinct counts over many overlapping spans of days in one shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from dayzero.functions.dates import Span
+from dayzero.functions.expressions import named
+from dayzero.operators.campaign_set import CampaignSet
+
+# Each promo day owns one bit of a 64-bit word.
+WORD = "position DIV 64"
+BIT = "shiftleft(1L, position % 64)"
+
+
+def distinct_per_promo_date(
+    facts: DataFrame,
+    campaigns: CampaignSet,
+    span: Span,
+    entity: str,
+    *,
+    by: Sequence[str] = (),
+    name: str,
+) -> DataFrame:
+    """Count the different `entity` values of each `by` group in the span of each promo day.
+
+    Daily counts can't be added up, since an entity may appear on several days, and joining the
+    facts to every span that holds them would copy each row dozens of times. Instead a row carries
+    the set of spans that hold its day as a bit mask. The masks of an entity are merged, entities
+    with equal masks are counted together, and only those few counts are spread over promo days.
+
+    Returns `promo_date`, the `by` columns and the count as `name`, for groups that have facts.
+    """
+    day_masks = (
+        campaigns.span_days(span)
+        .groupBy("day", *named(word=WORD))
+        .agg(*named(mask=f"bit_or({BIT})"))
+    )
+    date_bits = campaigns.dates.select("promo_date", *named(word=WORD, bit=BIT))
+    return (
+        facts.join(campaigns.day_lookup(day_masks, span), "day")
+        .groupBy(*by, entity, "word")
+        .agg(*named(mask="bit_or(mask)"))
+        .groupBy(*by, "word", "mask")
+        .agg(*named(entities=f"count({entity})"))
+        .join(campaigns.day_lookup(date_bits, span), "word")
+        .where("mask & bit != 0")
+        .groupBy("promo_date", *by)
+        .agg(*named(**{name: "sum(entities)"}))
+    )

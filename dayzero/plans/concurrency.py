@@ -1,0 +1,24 @@
+"""Submitting independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list[Future]:
+    """Apply an action to each item and wait for all of them; one failure does not stop the rest.
+
+    The small last stages of one job then overlap with the scans of another instead of leaving the
+    cluster idle. The jobs keep the caller's job group, so cancelling it cancels them.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
+def all_of(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """The results of `concurrently`, or the first failure."""
+    return [outcome.result() for outcome in concurrently(spark, action, items)]
