@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayzero.concurrency import all_of
 from dayzero.functions.expressions import named, only
 from dayzero.functions.text import csv_fields, decimal_amount, iso_date, leading_integer, non_blank
 from dayzero.operators.joins import stacked
@@ -82,7 +83,9 @@ def catalog_csv_ingest(
         "accepted": parsed.where("reject_reason IS NULL").select("line_id", *CURRENT_LAYOUT),
         "quarantine": parsed.where("reject_reason IS NOT NULL").select(*LINE, "reject_reason"),
     }
-    stored = [StoredTable.publish(rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
+    stored = all_of(
+        spark, lambda name: StoredTable.publish(outputs[name], f"{output_dir}/{name}"), outputs
+    )
     return stacked(*stored).select("line_id", "reject_reason", *CURRENT_LAYOUT)
 
 

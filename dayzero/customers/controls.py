@@ -30,17 +30,23 @@ def control_group_sample(study: Study) -> DataFrame:
     The campaign's own buyers are left out. Every other active user has the same chance, however
     often they ordered; `eligible_users` is their number before sampling.
     """
+    campaigns = study.campaigns
     week_before = Span(-STOCKPILING_DAYS, -1)
+    user_and_date = ["promo_date", "user_id"]
     orders = study.order_deliveries(week_before).where("user_id IS NOT NULL")
+    bought = buyers(study).groupBy(*user_and_date).agg(*named(bought_in="collect_set(campaign_id)"))
     active = (
-        study.campaigns.near(orders, week_before, "order_day")
-        .select("promo_date", "user_id")
+        campaigns.near(orders, week_before, "order_day")
+        .select(*user_and_date)
         .distinct()
+        .join(bought, user_and_date, "left")
     )
-    eligible = study.campaigns.per_campaign(active).join(
-        buyers(study), [*CAMPAIGN, "user_id"], "left_anti"
+    eligible = campaigns.per_campaign(active).where(
+        "array_contains(bought_in, campaign_id) IS NOT TRUE"
+    )
+    sample = sample_per_group(
+        eligible, "campaign_id", "user_id", CONTROL_GROUP_SIZE, campaigns.lookup
     )
-    sample = sample_per_group(eligible, "campaign_id", "user_id", CONTROL_GROUP_SIZE)
     return sample.withColumnRenamed("group_size", "eligible_users")
 
 

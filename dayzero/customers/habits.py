@@ -31,8 +31,9 @@ def product_buyer_class(study: Study) -> DataFrame:
     """
     span = Span.covering(PRIOR_DAYS, PROMO_DAY)
     per_buyer = _per_buyer(
+        study,
         study.product_sales(span),
-        study.orders(span, "user_id IS NOT NULL"),
+        span,
         per_order={"sold_before": f"any({PRIOR_DAYS.holds()})"},
         per_user={"prior_orders": f"count_if(sold_before AND {PRIOR_DAYS.holds('order_day')})"},
     )
@@ -49,8 +50,9 @@ def product_buyer_class_all_time(study: Study) -> DataFrame:
     """
     campaigns = study.campaigns
     per_buyer = _per_buyer(
+        study,
         study.booked_lines().join(campaigns.lookup(campaigns.products), "product_id"),
-        study.orders(Span.until(PROMO_DAY.last), "user_id IS NOT NULL"),
+        Span.until(PROMO_DAY.last),
         per_order={},
         per_user={"prior_orders": "count_if(order_day < promo_date)"},
     )
@@ -68,7 +70,7 @@ def repeat_purchase(study: Study) -> DataFrame:
     span = Span.covering(PROMO_DAY, REPEAT_DAYS)
     full_price = f"{REPEAT_DAYS.holds()} AND discount <= 0"
     discounted = f"{REPEAT_DAYS.holds()} AND discount > 0"
-    in_time = f"created_at > CAST(promo_date AS TIMESTAMP_NTZ) AND {span.holds('order_day')}"
+    in_time = "created_at > CAST(promo_date AS TIMESTAMP_NTZ)"
     per_user = {
         "repeat_orders": f"count_if({in_time} AND (has_full_price OR has_discounted))",
         "repeat_gmv": total("full_price_gmv + discounted_gmv", in_time),
@@ -78,8 +80,9 @@ def repeat_purchase(study: Study) -> DataFrame:
         "discounted_gmv": total("discounted_gmv", in_time),
     }
     per_buyer = _per_buyer(
+        study,
         study.product_sales(span),
-        study.orders(span, "user_id IS NOT NULL"),
+        span,
         per_order={
             "has_full_price": f"any({full_price})",
             "has_discounted": f"any({discounted})",
@@ -103,15 +106,19 @@ def repeat_purchase(study: Study) -> DataFrame:
 
 
 def _per_buyer(
-    lines: DataFrame, orders: DataFrame, per_order: dict[str, Sql], per_user: dict[str, Sql]
+    study: Study, lines: DataFrame, span: Span, per_order: dict[str, Sql], per_user: dict[str, Sql]
 ) -> DataFrame:
-    """Aggregate campaigns' product lines by order, then by user, and keep the campaigns' buyers."""
+    """Aggregate campaigns' product lines by order, then by user, and keep the campaigns' buyers.
+
+    Only orders that were created within the span count.
+    """
     is_promo_sale = f"count_to_gmv AND {PROMO_DAY.holds()}"
     is_promo_purchase = f"has_promo_sale AND {PROMO_DAY.holds('order_day')}"
     return (
         lines.groupBy(*CAMPAIGN, "order_id")
         .agg(*named(has_promo_sale=f"any({is_promo_sale})", **per_order))
-        .join(orders, "order_id")
+        .join(study.orders(span, "user_id IS NOT NULL"), "order_id")
+        .where(span.holds("order_day"))
         .groupBy("campaign_id", "user_id")
         .agg(*named(is_buyer=f"any({is_promo_purchase})", **per_user))
         .where("is_buyer")

@@ -2,18 +2,20 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, time
+from heapq import nlargest
+from itertools import pairwise
 
 from dayzero.functions.expressions import Sql
 
-EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 CALENDAR_DAYS = date.max.toordinal()
 DAY_INDEX = "datediff(day, promo_date)"
 PROMO_MONTH = "left(string(promo_date), 7)"
 
-# A scan filter holds at most this many ranges, which keeps its generated code small.
-MAX_SCAN_RANGES = 64
+# A longer chain of ranges makes the scan's generated code too large for the JVM to compile well.
+MAX_SCAN_RANGES = 6
+MAX_LISTED_DAYS = 400
 
 
 @dataclass(frozen=True)
@@ -57,45 +59,67 @@ NORMAL_WEEKS = Span(-28, -8)
 RECENT_DAYS = Span(-14, -2)
 
 
-class DayRanges:
+class NeededDays:
     """The calendar days that a span covers around any of a set of promo days.
 
-    Promo days are data, so a join alone would read every day of a fact table. These ranges become
-    literal filters on the stored column, which Spark uses to skip partitions and row groups.
+    Promo days are data, so a join alone would read every day of a fact table. These days become
+    literal filters, which Spark uses to skip partitions and row groups: a few ranges on the stored
+    column and, if the days are more scattered than that, their list. A filter may let other days
+    through, but it never holds back a needed one.
     """
 
-    def __init__(self, promo_days: Iterable[int], span: Span):
-        """`promo_days` are counted from 1970-01-01."""
-        days = sorted(set(promo_days))
-        gaps = [(before, after) for before, after in zip(days, days[1:]) if after - before > len(span)]
-        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SCAN_RANGES - 1]
-        starts = sorted(days[:1] + [after for _, after in widest])
-        ends = sorted(days[-1:] + [before for before, _ in widest])
-        self.ranges = [(start + span.first, end + span.last) for start, end in zip(starts, ends)]
+    def __init__(self, promo_days: Iterable[date], span: Span):
+        self._ranges: list[tuple[date, date]] = []
+        for promo_day in sorted(promo_days):
+            first, last = _shifted(promo_day, span.first), _shifted(promo_day, span.last)
+            if self._ranges and (first - self._ranges[-1][1]).days <= 1:
+                first = self._ranges.pop()[0]
+            self._ranges.append((first, last))
 
     @property
     def first_day(self) -> date | None:
-        """The earliest day that is covered, if any."""
-        return date.fromordinal(max(EPOCH.toordinal() + self.ranges[0][0], 1)) if self.ranges else None
+        """The earliest needed day, if there is any."""
+        return self._ranges[0][0] if self._ranges else None
 
     def on_date(self, column: str) -> Sql:
         """A filter for a date column."""
-        return self._any_range(column, "date_from_unix_date({})")
+        return self._filter(column, column, "DATE'{}'", "DATE'{}'")
 
     def on_wall_clock(self, column: str) -> Sql:
         """A filter for a timestamp column without time zone."""
-        return self._any_range(column, "CAST(date_from_unix_date({}) AS TIMESTAMP_NTZ)")
+        bounds = (f"TIMESTAMP_NTZ'{{}} {moment}'" for moment in (time.min, time.max))
+        return self._filter(column, f"date({column})", *bounds)
 
     def on_instant(self, column: str) -> Sql:
         """A filter for a timestamp column, with days taken in UTC."""
-        return self._any_range(column, f"timestamp_seconds({{}}L * {SECONDS_PER_DAY})")
-
-    def _any_range(self, column: str, start_of: str) -> Sql:
-        tests = [
-            f"({column} >= {start_of.format(first)} AND {column} < {start_of.format(last + 1)})"
-            for first, last in self.ranges
-        ]
-        return " OR ".join(tests) or "false"
+        bounds = (f"TIMESTAMP_LTZ'{{}} {moment}Z'" for moment in (time.min, time.max))
+        return self._filter(column, utc_day(column), *bounds)
+
+    def _filter(self, column: str, day: Sql, start_of: str, end_of: str) -> Sql:
+        if not self._ranges:
+            return "false"
+        in_range = " OR ".join(
+            f"({column} >= {start_of.format(first)} AND {column} <= {end_of.format(last)})"
+            for first, last in self._bridged()
+        )
+        lengths = {first: (last - first).days + 1 for first, last in self._ranges}
+        if len(lengths) <= MAX_SCAN_RANGES or sum(lengths.values()) > MAX_LISTED_DAYS:
+            return in_range
+        days = (_shifted(first, n) for first, length in lengths.items() for n in range(length))
+        return f"({in_range}) AND {day} IN ({', '.join(map(date_literal, days))})"
+
+    def _bridged(self) -> Iterable[tuple[date, date]]:
+        """The ranges with all but the widest gaps between them closed."""
+        gaps = [(before[1], after[0]) for before, after in pairwise(self._ranges)]
+        kept = sorted(nlargest(MAX_SCAN_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+        firsts = [self._ranges[0][0]] + [first for _, first in kept]
+        lasts = [last for last, _ in kept] + [self._ranges[-1][1]]
+        return zip(firsts, lasts)
+
+
+def _shifted(day: date, days: int) -> date:
+    """The day moved by a number of days, but not off either end of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), CALENDAR_DAYS))
 
 
 def date_literal(day: date) -> Sql:

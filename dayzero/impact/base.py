@@ -41,15 +41,19 @@ def buyers(study: Study) -> DataFrame:
     return promo_orders(study).where("user_id IS NOT NULL").select(*CAMPAIGN, "user_id").distinct()
 
 
-def keep_promo_base(study: Study, folder: str) -> DataFrame:
-    """Store the promo sales with their buyer and let the study's later analyses start from there.
+def promo_sales_with_buyer(study: Study) -> DataFrame:
+    """`promo_sales` with the header columns of `promo_orders`.
 
     This is the one join that has to move single lines. Both of its sides are plain shuffles, which
     lets adaptive execution split the partition of an oversized order.
     """
     headers = _promo_day_headers(study).distinct()
-    lines = promo_sales(study).join(headers, ORDER_ON_PROMO_DAY, "left")
-    base = written(lines, f"{folder}/promo_base")
+    return promo_sales(study).join(headers, ORDER_ON_PROMO_DAY, "left")
+
+
+def keep_promo_base(study: Study, folder: str) -> DataFrame:
+    """Store the promo sales with their buyer and let the study's later analyses start there."""
+    base = written(promo_sales_with_buyer(study), f"{folder}/promo_base")
     study.provide(promo_sales, base.drop(*HEADER))
     study.provide(promo_orders, _per_order(base, *HEADER))
     study.provide(buyers, base.where("user_id IS NOT NULL").select(*CAMPAIGN, "user_id").distinct())

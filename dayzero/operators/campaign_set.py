@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayzero.functions.dates import DayRanges, Span
+from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import Sql, named
 
 CAMPAIGN = ("campaign_id", "promo_date")
@@ -20,7 +20,7 @@ class CampaignSet:
 
     Attributes:
         products: One row per campaign and product.
-        promo_days: The different promo days, ascending and counted from 1970-01-01.
+        promo_days: The different promo days, ascending.
         is_small: Whether the list passed the size check.
     """
 
@@ -29,38 +29,41 @@ class CampaignSet:
         self._max_lookup_rows = max_lookup_rows
         products = rows.select(*CAMPAIGN, "product_id").distinct()
         head = products.limit(max_lookup_rows + 1).toArrow()
+        self._measured_rows = head.num_rows
         self.is_small = head.num_rows <= max_lookup_rows
-        self.products = self._spark.createDataFrame(head) if self.is_small else products
-        dates = head if self.is_small else products.select("promo_date").distinct().toArrow()
-        self.promo_days = sorted(dates["promo_date"].unique().cast("int32").to_pylist())
+        if self.is_small:
+            self._held = head
+            self.products = self._spark.createDataFrame(head)
+        else:
+            self._held = products.select("promo_date").distinct().toArrow()
+            self.products = products
+        self.promo_days = sorted(self._held["promo_date"].unique().to_pylist())
 
     @cached_property
     def calendar(self) -> DataFrame:
         """One row per campaign: `campaign_id` and `promo_date`."""
+        if self.is_small:
+            return self._spark.createDataFrame(self._held.group_by(list(CAMPAIGN)).aggregate([]))
         return self.products.select(*CAMPAIGN).distinct()
 
     @cached_property
     def dates(self) -> DataFrame:
         """One row per promo day: `promo_date` and its `position` among them, from 0."""
-        days = f"CAST(array({', '.join(map(str, self.promo_days))}) AS ARRAY<INT>)"
-        return (
-            self._spark.range(0, 1, numPartitions=1)
-            .selectExpr(f"posexplode({days}) AS (position, epoch_day)")
-            .selectExpr("position", "date_from_unix_date(epoch_day) AS promo_date")
-        )
+        days = f"CAST(array({', '.join(map(date_literal, self.promo_days))}) AS ARRAY<DATE>)"
+        one_row = self._spark.range(1, numPartitions=1)
+        return one_row.selectExpr(f"posexplode({days}) AS (position, promo_date)")
 
-    def days(self, span: Span) -> DayRanges:
+    def days(self, span: Span) -> NeededDays:
         """The calendar days that a scan needs in order to see the span of every campaign."""
-        return DayRanges(self.promo_days, span)
+        return NeededDays(self.promo_days, span)
 
-    def lookup(self, frame: DataFrame) -> DataFrame:
-        """Broadcast a frame that has no more rows than the product list, if that is small."""
-        return F.broadcast(frame) if self.is_small else frame
+    def lookup(self, frame: DataFrame, times: int = 1) -> DataFrame:
+        """Broadcast a frame of at most `times` rows per row of `products`, if that is few."""
+        return self._broadcast_if_few(frame, times * self._measured_rows)
 
     def day_lookup(self, frame: DataFrame, span: Span) -> DataFrame:
-        """Broadcast a frame that has no more rows than `span_days(span)`, if those are few."""
-        fits = len(self.promo_days) * len(span) <= self._max_lookup_rows
-        return F.broadcast(frame) if fits else frame
+        """Broadcast a frame of at most one row per row of `span_days(span)`, if that is few."""
+        return self._broadcast_if_few(frame, len(self.promo_days) * len(span))
 
     def span_days(self, span: Span, day: str = "day") -> DataFrame:
         """`dates` with one row per day of the span, which turns a range join into an equi-join."""
@@ -90,3 +93,6 @@ class CampaignSet:
             .groupBy("campaign_id")
             .agg(*named(**aggregates))
         )
+
+    def _broadcast_if_few(self, frame: DataFrame, most_rows: int) -> DataFrame:
+        return F.broadcast(frame) if most_rows <= self._max_lookup_rows else frame

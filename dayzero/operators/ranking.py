@@ -1,10 +1,10 @@
 """The first rows of each group, without sorting a whole group in one task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from dayzero.functions.expressions import Sql, named
+from pyspark.sql import DataFrame
 
-SAMPLE_SLICES = 64
+from dayzero.functions.expressions import Sql, named, only
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sql, size: int) -> DataFrame:
@@ -17,34 +17,29 @@ def top_per_group(rows: DataFrame, group: str, order: Sql, size: int) -> DataFra
     return rows.select("*", *named(rank_no=rank)).where(f"rank_no <= {size}")
 
 
-def sample_per_group(rows: DataFrame, group: str, member: str, size: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, group: str, member: str, size: int, lookup: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """A repeatable uniform sample of up to `size` members per group, with the `group_size`.
 
-    Members are drawn in the order of the MD5 of "group|member". A sample is too long for Spark's
-    early limit, so each group is cut into slices that are ranked apart, and only the head of each
-    slice enters the final ranking. The result equals that of one sort.
+    Members are drawn in the order of their ticket, the MD5 of "group|member". A sample is too long
+    for Spark's early limit. So a first pass counts the tickets by their digits up to the first that
+    is not 0, which tells exactly in which of these bands a group's sample ends, and only the tickets
+    up to that band are ranked: about one to two times `size`, however large the group is.
+
+    `lookup` may broadcast a frame of one row per group.
     """
-    in_slice = f"PARTITION BY {group}, slice"
-    order = f"ticket, {member}"
-    finalists = (
-        rows.select(
-            group,
-            member,
-            *named(
-                ticket=f"md5(concat({group}, '|', string({member})))",
-                slice=f"pmod(xxhash64({member}), {SAMPLE_SLICES})",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                place=f"row_number() OVER ({in_slice} ORDER BY {order})",
-                slice_size=f"count(*) OVER ({in_slice})",
-            ),
-        )
-        .where(f"place <= {size}")
-        .select(
-            "*", *named(group_size=f"sum(IF(place = 1, slice_size, 0)) OVER (PARTITION BY {group})")
-        )
+    tickets = rows.select(
+        group, member, *named(ticket=f"md5(concat({group}, '|', string({member})))")
+    ).select("*", *named(band="regexp_extract(ticket, '^0*.', 0)"))
+    earlier = f"sum(tickets) OVER (PARTITION BY {group} ORDER BY band) - tickets"
+    limits = (
+        tickets.groupBy(group, "band")
+        .agg(*named(tickets="count(*)"))
+        .select("*", *named(earlier=earlier))
+        .groupBy(group)
+        .agg(*named(last_band=f"max({only('band', f'earlier < {size}')})", group_size="sum(tickets)"))
     )
-    return top_per_group(finalists, group, order, size).select(group, member, "group_size")
+    finalists = tickets.join(lookup(limits), group).where("band <= last_band")
+    drawn = top_per_group(finalists, group, f"ticket, {member}", size)
+    return drawn.select(group, member, "group_size")

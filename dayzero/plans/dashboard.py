@@ -75,7 +75,7 @@ def publish_dashboard(export: Export, generated_at: datetime | None = None) -> s
     ]
     parts = [
         _opening(generated_at, export.study.settings.as_of) + ', "campaigns": [',
-        _campaign_lines(store.table("campaigns")),
+        _campaign_lines(store.table("campaign_catalog")),
         '], "campaign_data": [',
         _campaign_lines(_pages(export)),
         '], "executive": {"campaigns": [',

@@ -8,7 +8,7 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.expressions import mean, named, total, totals, with_doubles
 from dayzero.impact.funding import discount_breakdown
 from dayzero.operators.joins import side_by_side
-from dayzero.plans.concurrency import all_of
+from dayzero.concurrency import all_of
 from dayzero.program import rollups
 from dayzero.program.scorecards import executive_campaigns_7d
 from dayzero.settings import DEFAULTS, Settings

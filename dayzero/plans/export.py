@@ -21,7 +21,7 @@ from dayzero.impact.funding import discount_breakdown
 from dayzero.impact.kpis import impact_core, impact_kpis
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import side_by_side, stacked
-from dayzero.plans.concurrency import all_of
+from dayzero.concurrency import all_of
 from dayzero.plans.refresh import Export, Layout, SectionReader
 from dayzero.products.sell_through import product_sell_through
 from dayzero.program import rollups
@@ -98,7 +98,7 @@ def _program_totals(_: Study, stored: SectionReader) -> DataFrame:
 FULL = Layout(
     sections=MAIN_SECTIONS | DETAIL_SECTIONS,
     tables={
-        "campaigns": lambda study, _: campaign_catalog.of(study),
+        "campaign_catalog": lambda study, _: campaign_catalog.of(study),
         "program_kpis": _program_kpis,
         "monthly_rollup": lambda _, stored: rollups.roll_up_months(stored("executive_campaigns")),
         "program_discount_breakdown": (

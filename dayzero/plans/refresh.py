@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import named, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.plans.concurrency import concurrently
+from dayzero.concurrency import concurrently
 from dayzero.plans.store import ResultStore
 from dayzero.sources.workspace import scratch
 from dayzero.study import Analysis, Study

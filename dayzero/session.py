@@ -10,22 +10,40 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Estimates from compressed files can be off thirtyfold, so trust measured sizes further.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
     # Skip the sorts of a merge join once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The analyses share many stages; let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Inputs that fit one machine are too small for Spark's default task sizes to use all its cores.
+SINGLE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.buffer.pageSize": "2m",
+}
+
 
 def build_session(cores: int | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session.
+    """Start or reuse a session. `extra` overrides any setting.
 
     With `cores` the session runs on this machine. Without, the master and the number of shuffle
     partitions are left to `spark-submit`.
     """
     options = dict(RECOMMENDED)
     if cores is not None:
-        options["spark.master"] = f"local[{cores}]"
-        options["spark.sql.shuffle.partitions"] = str(cores)
+        options |= SINGLE_MACHINE | {
+            "spark.master": f"local[{cores}]",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.minPartitionNum": str(cores),
+        }
     options.update(extra or {})
     return SparkSession.builder.appName("dayzero").config(map=options).getOrCreate()

@@ -3,6 +3,8 @@
 These are row-by-row rules, so batch jobs and streams share them.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,11 @@ def order_deliveries(app_orders: DataFrame, settings: Settings) -> DataFrame:
 def ledger_entries(funding_ledger: DataFrame, settings: Settings) -> DataFrame:
     """Ledger entries with their UTC `day` and `funder`: GROWTH, MAKER or null without payers."""
     is_growth = _mentions("list_allies", settings.growth_fund)
+    has_payers = F.col("list_allies").isNotNull()
     return funding_ledger.select(
         "*",
         *named(day=utc_day("discount_at")),
-        F.when(is_growth, "GROWTH").when(~is_growth, "MAKER").alias("funder"),
+        F.when(is_growth, "GROWTH").when(has_payers, "MAKER").alias("funder"),
     )
 
 
@@ -75,4 +78,5 @@ def _in_market(settings: Settings) -> Column:
 
 
 def _mentions(column: str, text: str) -> Column:
-    return F.lower(column).contains(text.lower())
+    """Whether the column contains the text in any case. Lower-casing each row is far slower."""
+    return F.col(column).rlike(("(?i)" if text.isascii() else "(?iu)") + re.escape(text))

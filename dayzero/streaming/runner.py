@@ -32,15 +32,16 @@ class Pace:
     Attributes:
         every: Time between batches, such as "1 minute", for a job that runs until it is stopped.
             Without it the job works off the files that have arrived and then returns.
-        files_per_batch: Most files in one batch, which bounds a batch's work during a backlog.
+        bytes_per_batch: Most input in one batch, which bounds the work of any task during a
+            backlog. A batch always takes at least one file.
     """
 
     every: str | None = None
-    files_per_batch: int = 1_000
+    bytes_per_batch: int = 16 * 2**30
 
     def feed(self, tables: Tables, name: str) -> DataFrame:
         """An input table as a stream that is read at this pace."""
-        return tables.stream(name, maxFilesPerTrigger=str(self.files_per_batch))
+        return tables.stream(name, maxBytesPerTrigger=str(self.bytes_per_batch))
 
 
 CATCH_UP = Pace()

@@ -9,12 +9,12 @@ from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources import records
 from dayzero.sources.tables import Tables
-from dayzero.sources.workspace import fresh_path, scratch, written
+from dayzero.sources.workspace import fresh_path
 from dayzero.streaming.runner import CATCH_UP, Pace, keep_table
 from dayzero.study import Study
 
 RESTOCK_DAYS = Span(1, 7)
-SHELF = ["campaign_id", "warehouse_id", "product_id"]
+SITE = ["campaign_id", "warehouse_id"]
 
 
 def stream_soldout_alerts(
@@ -36,25 +36,23 @@ def stream_soldout_alerts(
         only(f"date_add(promo_date, {offset})", f"{_stock(Span(offset, offset))} > 0")
         for offset in range(RESTOCK_DAYS.first, RESTOCK_DAYS.last + 1)
     )
-    output_dir = output_dir or fresh_path(spark, "alerts")
-    with scratch(spark, "warehouses") as folder:
-        sites = written(campaign_warehouses.of(study).select("campaign_id", "warehouse_id"), folder)
-        shelves = (
-            study.campaigns.match(snapshots, Span.covering(DAY_BEFORE, RESTOCK_DAYS))
-            .join(sites, sites.columns)
-            .groupBy(*CAMPAIGN, "warehouse_id", "product_id")
-            .agg(
-                *named(
-                    opening_stock=_stock(DAY_BEFORE),
-                    closing_stock=_stock(PROMO_DAY),
-                    restocked_date=f"coalesce({restocks})",
-                )
+    shelves = (
+        study.campaigns.match(snapshots, Span.covering(DAY_BEFORE, RESTOCK_DAYS))
+        .groupBy(*CAMPAIGN, "warehouse_id", "product_id")
+        .agg(
+            *named(
+                opening_stock=_stock(DAY_BEFORE),
+                closing_stock=_stock(PROMO_DAY),
+                restocked_date=f"coalesce({restocks})",
             )
-            # A shelf that still lacks a count has never been an alert, so it needs no withdrawal.
-            .where("opening_stock IS NOT NULL AND closing_stock IS NOT NULL")
         )
-        is_no_alert = "opening_stock <= 0 OR closing_stock > 0"
-        alerts = keep_table(shelves, SHELF, output_dir, pace, withdraw=is_no_alert)
+        # A shelf that still lacks a count has never been an alert, so it needs no withdrawal.
+        .where("opening_stock IS NOT NULL AND closing_stock IS NOT NULL")
+        .join(campaign_warehouses.of(study).select(*SITE), SITE)
+    )
+    output_dir = output_dir or fresh_path(spark, "alerts")
+    is_no_alert = "opening_stock <= 0 OR closing_stock > 0"
+    alerts = keep_table(shelves, [*SITE, "product_id"], output_dir, pace, withdraw=is_no_alert)
     return alerts.where(study.has_taken_place).drop("promo_date")
 
 

@@ -6,6 +6,7 @@ from dayzero.catalog.geography import active_warehouse_ids
 from dayzero.functions.arithmetic import ratio, rounded
 from dayzero.functions.dates import DAY_BEFORE, RECENT_DAYS, Span
 from dayzero.functions.expressions import named, only, total
+from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.study import Study, query
 
@@ -34,7 +35,9 @@ def days_of_inventory(study: Study) -> DataFrame:
     stock = (
         study.product_snapshots(Span.covering(DAY_BEFORE, WEEK_LATER))
         .where(f"{DAY_BEFORE.holds()} OR {WEEK_LATER.holds()}")
-        .join(active_warehouse_ids(study), "warehouse_id", "left_semi")
+        .groupBy(*CAMPAIGN, "warehouse_id", "day")
+        .agg(*named(units="sum(units)"))
+        .join(active_warehouse_ids(study), "warehouse_id")
     )
     pace = (
         study.product_sales(RECENT_DAYS)

@@ -138,8 +138,9 @@ def _capacities(study: Study, sold: DataFrame, sold_totals: dict[str, str]) -> D
     stocked = (
         study.product_snapshots(DAY_BEFORE)
         .where("units > 0")
-        .join(active_warehouse_ids(study), "warehouse_id", "left_semi")
         .select(*SITE, *named(is_stocked="true"))
+        .distinct()
+        .join(active_warehouse_ids(study), "warehouse_id")
     )
     return (
         stacked(_order_volumes(study, CAPACITY_DAYS), stocked, sold)

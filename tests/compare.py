@@ -35,6 +35,25 @@ def keyed(result: DataFrame | pa.Table, *key: str) -> dict:
     return by_key
 
 
+def column(result: DataFrame | pa.Table, name: str, by: str = "campaign_id") -> dict:
+    """One column's values by a key column."""
+    return {key: row[name] for key, row in keyed(result, by).items()}
+
+
+def only_row(result: DataFrame | pa.Table) -> dict:
+    """The row of a result that must have exactly one."""
+    (row,) = rows_of(result)
+    return row
+
+
+def assert_row(result: DataFrame, **expected: object) -> None:
+    """The result has exactly one row, with these values among its columns."""
+    row = only_row(result)
+    for name, value in expected.items():
+        wanted = float(value) if isinstance(row[name], float) and value is not None else value
+        assert _same(row[name], wanted), f"{name} should be {value} in {row}"
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
     left, right = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
