@@ -37,7 +37,8 @@ def reconciled_pairs(study: Study) -> DataFrame:
         .groupBy(*PAIR)
         .agg(*named(sale_day="min(sale_day)", entry_day="min(entry_day)", **AMOUNTS))
         .where("entry_day IS NOT NULL OR line_discount != 0")
-        .select(*PAIR, *named(booking_date="coalesce(sale_day, entry_day)", outcome=outcome), *AMOUNTS)
+        .select("*", *named(booking_date="coalesce(sale_day, entry_day)", outcome=outcome))
+        .drop("sale_day", "entry_day")
     )
 
 

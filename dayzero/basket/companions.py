@@ -5,32 +5,30 @@ from pyspark.sql import DataFrame
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import NORMAL_WEEKS, PROMO_DAY
 from dayzero.functions.expressions import distinct_count, named, total
-from dayzero.impact.base import ORDER_ON_PROMO_DAY, promo_order_totals
+from dayzero.impact.base import ORDER_ON_PROMO_DAY, promo_order_totals, promo_orders
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.ranking import top_per_group
 from dayzero.operators.rolling import distinct_per_promo_date
 from dayzero.sources.workspace import fresh_path, written
-from dayzero.study import Study, query
+from dayzero.study import Study, query, shared
 
 TOP_CATEGORIES = 8
 TOP_PRODUCTS = 10
 
 
-def companion_sales(study: Study, orders: DataFrame) -> DataFrame:
-    """The given promo orders with the `gmv` of each companion product and category in them.
+@shared
+def companion_sales(study: Study) -> DataFrame:
+    """Per campaign and promo order, the `gmv` of each companion product and category.
 
     Products of other campaigns are companions like any other.
     """
-    campaigns = study.campaigns
-    items = (
-        study.sales(PROMO_DAY)
-        .where("product_id IS NOT NULL")
-        .groupBy("order_id", *named(promo_date="day"), "product_id", "category")
-        .agg(*named(gmv=total("gmv")))
-    )
-    return items.join(orders.drop("gmv"), ORDER_ON_PROMO_DAY).join(
-        campaigns.lookup(campaigns.products), ["campaign_id", "product_id"], "left_anti"
-    )
+    return _companions_in(study, promo_order_totals(study).select(*CAMPAIGN, "order_id"))
+
+
+@shared
+def companion_sales_with_buyer(study: Study) -> DataFrame:
+    """`companion_sales` with the `user_id` of `promo_orders`."""
+    return _companions_in(study, promo_orders(study).select(*CAMPAIGN, "order_id", "user_id"))
 
 
 @query
@@ -64,7 +62,7 @@ def companion_basket(study: Study) -> DataFrame:
 def top_companion_categories(study: Study) -> DataFrame:
     """The eight categories that sold most alongside each campaign's products, in whole money."""
     categories = (
-        companion_sales(study, promo_order_totals(study))
+        companion_sales(study)
         .where("category IS NOT NULL")
         .groupBy("campaign_id", "category")
         .agg(*named(orders=distinct_count("order_id"), gmv="round(sum(gmv))"))
@@ -82,13 +80,13 @@ def companion_product_affinity(study: Study) -> DataFrame:
     share of all orders in the normal weeks before. It is null for a product that had no such sale.
     """
     campaigns = study.campaigns
-    orders = promo_order_totals(study)
+    sizes = promo_order_totals(study).groupBy("campaign_id").agg(*named(promo_orders="count(*)"))
     attached = (
-        companion_sales(study, orders)
+        companion_sales(study)
         .groupBy(*CAMPAIGN, "product_id")
         .agg(*named(orders=distinct_count("order_id")))
     )
-    # The short list is stored first so that only its products are followed through the weeks before.
+    # Stored first, so that only the short list is followed through the weeks before.
     leaders = written(
         top_per_group(attached, "campaign_id", "orders DESC, product_id", TOP_PRODUCTS),
         fresh_path(study.spark, "leaders"),
@@ -104,7 +102,7 @@ def companion_product_affinity(study: Study) -> DataFrame:
         normal_sales, campaigns, NORMAL_WEEKS, "order_id", name="all_orders"
     )
     return (
-        leaders.join(orders.groupBy("campaign_id").agg(*named(promo_orders="count(*)")), "campaign_id")
+        leaders.join(sizes, "campaign_id")
         .join(usual, ["promo_date", "product_id"], "left")
         .join(campaigns.lookup(everything), "promo_date", "left")
         .select(
@@ -119,3 +117,16 @@ def companion_product_affinity(study: Study) -> DataFrame:
         )
         .select("*", *named(lift="try_divide(attach_pct, usual_pct)"))
     )
+
+
+def _companions_in(study: Study, orders: DataFrame) -> DataFrame:
+    campaigns = study.campaigns
+    items = (
+        study.sales(PROMO_DAY)
+        .where("product_id IS NOT NULL")
+        .groupBy("order_id", *named(promo_date="day"), "product_id", "category")
+        .agg(*named(gmv=total("gmv")))
+    )
+    return items.join(orders, ORDER_ON_PROMO_DAY).join(
+        campaigns.lookup(campaigns.products), ["campaign_id", "product_id"], "left_anti"
+    )

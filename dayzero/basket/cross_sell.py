@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from dayzero.basket.companions import companion_sales
+from dayzero.basket.companions import companion_sales_with_buyer
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import Span
 from dayzero.functions.expressions import distinct_count, named, total
-from dayzero.impact.base import buyers, promo_orders
+from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where, stacked
 from dayzero.study import Study, query
@@ -22,8 +22,8 @@ def cross_basket(study: Study) -> DataFrame:
     if the line was cancelled. Only sales in other categories can be credited to the campaign.
     """
     bought = (
-        companion_sales(study, promo_orders(study).where("user_id IS NOT NULL"))
-        .where("category IS NOT NULL")
+        companion_sales_with_buyer(study)
+        .where("user_id IS NOT NULL AND category IS NOT NULL")
         .groupBy(*CAMPAIGN, "user_id", "category")
         .agg(*named(gmv="sum(gmv)"))
     )

@@ -11,7 +11,8 @@ WITH cells AS (
 )
 SELECT campaign_id, campaign_name, promo_date,
        list(product_id ORDER BY line_no) FILTER (is_first_id) AS product_ids,
-       coalesce(list(product_name ORDER BY line_no) FILTER (is_first_name AND product_name <> ''), [])
+       coalesce(list(product_name ORDER BY line_no)
+           FILTER (is_first_name AND product_name <> ''), [])
            AS product_names,
        coalesce(first(city ORDER BY line_no) FILTER (city <> ''), '') AS city,
        greatest(max(budget_maker), 0) AS budget_maker,

@@ -2,7 +2,8 @@
 -- to the end of the line.
 WITH split AS (
     SELECT line_id,
-           [regexp_replace(replace(field[2:], '"', ''), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
+           [regexp_replace(replace(field[2:], '"', ''),
+               '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
             FOR field IN regexp_extract_all(',' || line_text, ',(?:"[^"]*"?|[^",])*')] AS f
     FROM catalog_uploads
     WHERE line_no <> 1 AND regexp_matches(line_text, '[^\t-\r\x85\pZ]')

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from dayzero.catalog.campaigns import distinct_in_order, first_filled
 from dayzero.functions.expressions import named
 from dayzero.functions.text import trimmed
-from dayzero.sources import records
 from dayzero.study import Study, query
 
 # How planners write the city cell: the word for everywhere, the list separators and an audience
@@ -71,8 +70,7 @@ def newest_versions(versions: DataFrame, *keys: str) -> DataFrame:
 
 def active_warehouse_ids(study: Study) -> DataFrame:
     """The warehouses that have an active version, even if it is not their newest."""
-    versions = records.active_versions(study.tables["warehouse_versions"], study.settings)
-    return versions.select("warehouse_id").distinct()
+    return study.active_versions().select("warehouse_id").distinct()
 
 
 @query
@@ -88,7 +86,7 @@ def campaign_warehouses(study: Study) -> DataFrame:
         "campaign_id",
         "explode(coalesce(transform(cities, c -> concat('city:', c)), array('country'))) AS area",
     )
-    versions = records.active_versions(study.tables["warehouse_versions"], study.settings)
+    versions = study.active_versions()
     listed = versions.selectExpr("*", "explode(array('country', concat('city:', city))) AS area")
     candidates = newest_versions(listed, "area", "warehouse_id").join(areas, "area")
     return newest_versions(candidates, "campaign_id", "warehouse_id").drop("synced_at")

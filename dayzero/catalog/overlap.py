@@ -21,10 +21,10 @@ def campaign_overlap_groups(study: Study) -> DataFrame:
     shared days several times, so `group_gmv` takes each product and day once.
     """
     campaigns = study.campaigns
-    roots = connected_components(_chain_edges(campaigns))
+    roots = connected_components(_chain_edges(campaigns)).withColumnRenamed("node", "campaign_id")
     groups = (
         _link_counts(campaigns)
-        .join(campaigns.lookup(roots.withColumnRenamed("node", "campaign_id")), "campaign_id", "left")
+        .join(campaigns.lookup(roots), "campaign_id", "left")
         .select("campaign_id", "links", *named(group_id="coalesce(root, campaign_id)"))
     )
     product_days = (

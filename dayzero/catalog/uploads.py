@@ -1,74 +1,28 @@
 """CSV files with new or changed sheet rows: typing them and merging them into the stored sheet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayzero.concurrency import all_of
-from dayzero.functions.expressions import named, only
-from dayzero.functions.text import csv_fields, decimal_amount, iso_date, leading_integer, non_blank
+from dayzero.functions.expressions import named
+from dayzero.functions.text import decimal_amount
 from dayzero.operators.joins import stacked
 from dayzero.sources import records
+from dayzero.sources.sheet_csv import CURRENT_LAYOUT, parse_lines
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import fresh_path
 
-# The fields of a line in each layout. The old one has no city and no budgets.
-CURRENT_LAYOUT = (
-    "product_name",
-    "product_id",
-    "campaign_name",
-    "city",
-    "budget_maker",
-    "budget_growth",
-    "promo_date",
-    "status",
-)
-OLD_LAYOUT = ("product_name", "product_id", "campaign_name", "promo_date", "status")
-READERS = {
-    "product_id": leading_integer,
-    "budget_maker": decimal_amount,
-    "budget_growth": decimal_amount,
-    "promo_date": iso_date,
-}
-
-LINE = ("line_id", "file_name", "line_no", "line_text")
+BUDGETS = ("budget_maker", "budget_growth")
 SHEET_KEY = ("campaign_name", "promo_date", "product_id")
-SHEET_TEXTS = ("product_name", "city", "status")
+SHEET_TEXTS = ("product_name", "city", "status", *BUDGETS)
 STORED_SHEET = """
     campaign_name STRING, promo_date DATE, product_id BIGINT, product_name STRING, city STRING,
-    status STRING, source_line_id BIGINT, merge_action STRING
+    status STRING, budget_maker STRING, budget_growth STRING, source_line_id BIGINT,
+    merge_action STRING
 """
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Type every line but headers and blank ones, and give bad lines a `reject_reason`.
-
-    The layout is told from each line's number of fields, since planners mix both in one file.
-    """
-
-    def cell(name: str) -> str:
-        old = f"get(fields, {OLD_LAYOUT.index(name)})" if name in OLD_LAYOUT else "''"
-        current = f"get(fields, {CURRENT_LAYOUT.index(name)})"
-        return f"IF(size(fields) >= {len(CURRENT_LAYOUT)}, {current}, {old})"
-
-    typed = {name: READERS[name](name) if name in READERS else name for name in CURRENT_LAYOUT}
-    reject_reason = f"""
-        CASE WHEN size(fields) < {len(OLD_LAYOUT)} THEN 'FEW_FIELDS'
-             WHEN product_id IS NULL THEN 'BAD_ID'
-             WHEN campaign_name = '' THEN 'NO_NAME'
-             WHEN promo_date IS NULL THEN 'BAD_DATE' END
-    """
-    if_accepted = {name: only(name, "reject_reason IS NULL") for name in CURRENT_LAYOUT}
-    return (
-        uploads.where(f"line_no != 1 AND {non_blank('line_text')} IS NOT NULL")
-        # The generator keeps later filters from splitting the line again for every field.
-        .select(*LINE, *named(fields=f"explode(array({csv_fields('line_text')}))"))
-        .select("*", *named(**{name: cell(name) for name in CURRENT_LAYOUT}))
-        .select(*LINE, "fields", *named(**typed))
-        .select(*LINE, *CURRENT_LAYOUT, *named(reject_reason=reject_reason))
-        .select(*LINE, "reject_reason", *named(**if_accepted))
-    )
-
-
 def catalog_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,10 +32,11 @@ def catalog_csv_ingest(
     Returns the outcome of every line as read back from the two tables.
     """
     output_dir = output_dir or fresh_path(spark, "uploads")
-    parsed = parse_uploads(Tables(spark, data_dir)["catalog_uploads"])
+    uploads = Tables(spark, data_dir)["catalog_uploads"]
+    parsed = parse_lines(uploads).withColumns({b: F.expr(decimal_amount(b)) for b in BUDGETS})
     outputs = {
         "accepted": parsed.where("reject_reason IS NULL").select("line_id", *CURRENT_LAYOUT),
-        "quarantine": parsed.where("reject_reason IS NOT NULL").select(*LINE, "reject_reason"),
+        "quarantine": parsed.where("reject_reason IS NOT NULL").drop(*CURRENT_LAYOUT),
     }
     stored = all_of(
         spark, lambda name: StoredTable.publish(outputs[name], f"{output_dir}/{name}"), outputs
@@ -106,7 +61,7 @@ def apply_uploads(sheet: StoredTable, uploads: DataFrame) -> None:
     applied in any order or twice. Only keys whose winner is a new line are written.
     """
     accepted = (
-        parse_uploads(uploads)
+        parse_lines(uploads)
         .where("reject_reason IS NULL")
         .select(*SHEET_KEY, *SHEET_TEXTS, "line_id")
     )
@@ -140,6 +95,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The first run starts the table `sheet` from the hand-kept one. Nothing is ever deleted;
     `merge_action` tells whether a row was KEPT from the sheet, UPDATED or INSERTED by an upload.
+    The budget cells are stored as written but left out of the result.
     """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or fresh_path(spark, "uploads")
@@ -147,4 +103,4 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not sheet.exists():
         sheet.replace(starting_sheet(tables["campaign_skus"]))
     apply_uploads(sheet, tables["catalog_uploads"])
-    return sheet.read()
+    return sheet.read().drop(*BUDGETS)

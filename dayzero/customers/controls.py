@@ -78,12 +78,13 @@ def stockpiling_test(study: Study) -> DataFrame:
         IF(buyer_before > 0, buyer_after - buyer_before, 0) * {control_base}
         - (control_after - control_before) * {buyer_base}
     """
+    limit = f"-{STOCKPILING_GAP_PCT} * {buyer_base} * {control_base}"
     return counts.select(
         "*",
         *named(
             buyer_change_pct=change_pct("buyer_before", "buyer_after"),
             control_change_pct=change_pct("control_before", "control_after"),
-            is_stockpiling=f"100 * ({gap}) < -{STOCKPILING_GAP_PCT} * {buyer_base} * {control_base}",
+            is_stockpiling=f"100 * ({gap}) < {limit}",
         ),
     )
 

@@ -10,7 +10,8 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import Sql, named, total, totals
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.study import Study, query
+from dayzero.sources.workspace import written
+from dayzero.study import Study, query, shared
 
 PRIOR_DAYS = Span(-120, -1)
 REPEAT_DAYS = Span(1, 60)
@@ -22,6 +23,52 @@ CLASSES = {
     "frequent": "count_if(prior_orders >= 3)",
 }
 
+# Aggregates over the lines of an order, and then over the orders of a user.
+PRIOR_PER_ORDER = {"sold_before": f"any({PRIOR_DAYS.holds()})"}
+PRIOR_PER_USER = {"prior_orders": f"count_if(sold_before AND {PRIOR_DAYS.holds('order_day')})"}
+
+_FULL_PRICE = f"{REPEAT_DAYS.holds()} AND discount <= 0"
+_DISCOUNTED = f"{REPEAT_DAYS.holds()} AND discount > 0"
+_AFTER_START = "created_at > CAST(promo_date AS TIMESTAMP_NTZ)"
+REPEAT_PER_ORDER = {
+    "has_full_price": f"any({_FULL_PRICE})",
+    "has_discounted": f"any({_DISCOUNTED})",
+    "full_price_gmv": total("gmv", _FULL_PRICE),
+    "discounted_gmv": total("gmv", _DISCOUNTED),
+}
+REPEAT_PER_USER = {
+    "repeat_orders": f"count_if({_AFTER_START} AND (has_full_price OR has_discounted))",
+    "repeat_gmv": total("full_price_gmv + discounted_gmv", _AFTER_START),
+    "full_price_orders": f"count_if({_AFTER_START} AND has_full_price)",
+    "discounted_orders": f"count_if({_AFTER_START} AND has_discounted)",
+    "full_price_gmv": total("full_price_gmv", _AFTER_START),
+    "discounted_gmv": total("discounted_gmv", _AFTER_START),
+}
+
+
+@shared
+def prior_purchases(study: Study) -> DataFrame:
+    """Per campaign and buyer, the `prior_orders` with its products."""
+    span = Span.covering(PRIOR_DAYS, PROMO_DAY)
+    return _per_buyer(study, study.product_sales(span), span, PRIOR_PER_ORDER, PRIOR_PER_USER)
+
+
+@shared
+def later_purchases(study: Study) -> DataFrame:
+    """Per campaign and buyer, the repeat orders and sales of its products by kind of price."""
+    span = Span.covering(PROMO_DAY, REPEAT_DAYS)
+    return _per_buyer(study, study.product_sales(span), span, REPEAT_PER_ORDER, REPEAT_PER_USER)
+
+
+def keep_purchases(study: Study, folder: str) -> None:
+    """Compute the prior and the later purchases together, with one join of lines and orders."""
+    span = Span.covering(PRIOR_DAYS, REPEAT_DAYS)
+    per_order, per_user = PRIOR_PER_ORDER | REPEAT_PER_ORDER, PRIOR_PER_USER | REPEAT_PER_USER
+    both = _per_buyer(study, study.product_sales(span), span, per_order, per_user)
+    stored = written(both, f"{folder}/purchases")
+    study.provide(prior_purchases, stored)
+    study.provide(later_purchases, stored)
+
 
 @query
 def product_buyer_class(study: Study) -> DataFrame:
@@ -29,17 +76,9 @@ def product_buyer_class(study: Study) -> DataFrame:
 
     A campaign that sells mostly to frequent buyers subsidises sales it would have had anyway.
     """
-    span = Span.covering(PRIOR_DAYS, PROMO_DAY)
-    per_buyer = _per_buyer(
-        study,
-        study.product_sales(span),
-        span,
-        per_order={"sold_before": f"any({PRIOR_DAYS.holds()})"},
-        per_user={"prior_orders": f"count_if(sold_before AND {PRIOR_DAYS.holds('order_day')})"},
-    )
-    return study.campaigns.summarise(per_buyer, buyers="count(user_id)", **CLASSES).select(
-        "*", *named(**{f"{name}_pct": pct(name, "buyers") for name in CLASSES})
-    )
+    return study.campaigns.summarise(
+        prior_purchases(study), buyers="count(user_id)", **CLASSES
+    ).select("*", *named(**{f"{name}_pct": pct(name, "buyers") for name in CLASSES}))
 
 
 @query
@@ -67,35 +106,11 @@ def repeat_purchase(study: Study) -> DataFrame:
     order can count as both full price and discounted. An order placed during the promo day whose
     lines were booked later is a repeat too.
     """
-    span = Span.covering(PROMO_DAY, REPEAT_DAYS)
-    full_price = f"{REPEAT_DAYS.holds()} AND discount <= 0"
-    discounted = f"{REPEAT_DAYS.holds()} AND discount > 0"
-    in_time = "created_at > CAST(promo_date AS TIMESTAMP_NTZ)"
-    per_user = {
-        "repeat_orders": f"count_if({in_time} AND (has_full_price OR has_discounted))",
-        "repeat_gmv": total("full_price_gmv + discounted_gmv", in_time),
-        "full_price_orders": f"count_if({in_time} AND has_full_price)",
-        "discounted_orders": f"count_if({in_time} AND has_discounted)",
-        "full_price_gmv": total("full_price_gmv", in_time),
-        "discounted_gmv": total("discounted_gmv", in_time),
-    }
-    per_buyer = _per_buyer(
-        study,
-        study.product_sales(span),
-        span,
-        per_order={
-            "has_full_price": f"any({full_price})",
-            "has_discounted": f"any({discounted})",
-            "full_price_gmv": total("gmv", full_price),
-            "discounted_gmv": total("gmv", discounted),
-        },
-        per_user=per_user,
-    )
     return study.campaigns.summarise(
-        per_buyer,
+        later_purchases(study),
         buyers="count(user_id)",
         repeat_buyers="count_if(repeat_orders > 0)",
-        **totals(*per_user),
+        **totals(*REPEAT_PER_USER),
     ).select(
         "*",
         *named(

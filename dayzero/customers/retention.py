@@ -15,7 +15,7 @@ from dayzero.customers.segments import (
     with_channel_days,
 )
 from dayzero.functions.arithmetic import pct, ratio, rounded
-from dayzero.functions.dates import Span
+from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import named, only, total
 from dayzero.impact.base import buyers, promo_order_totals, promo_sales
 from dayzero.operators.campaign_set import CAMPAIGN
@@ -101,6 +101,44 @@ def new_user_return_30d(study: Study) -> DataFrame:
     ).select("*", *named(new_return_pct=pct("new_returned", "new_buyers")))
 
 
+@query
+def organic_return_benchmark(study: Study) -> DataFrame:
+    """The 30-day return of a campaign's newcomers against that of the same day's other newcomers.
+
+    `retention_summary` judges new buyers by a fixed benchmark; this measures one. A newcomer placed
+    a channel order on the promo day and none in the 120 days before, and is organic if they bought
+    in none of that day's campaigns. A rate without newcomers is null.
+    """
+    span = Span(LOOKBACK.first, RETURN_DAYS)
+    visits = study.order_deliveries(PROMO_DAY).where("is_channel AND user_id IS NOT NULL")
+    visitors = visits.select("user_id", *named(promo_date="order_day")).distinct()
+    newcomers = (
+        with_channel_days(study, visitors, span)
+        .groupBy("promo_date", "user_id")
+        .agg(*named(first_day="min(order_day)", last_day="max(order_day)"))
+        .where("first_day = promo_date")
+        .join(buyers(study), ["promo_date", "user_id"], "left")
+        .groupBy("promo_date", *named(bought_in="campaign_id"))
+        .agg(*named(users="count(*)", returned="count_if(last_day > promo_date)"))
+    )
+    promoted_pct = "try_divide(100 * promoted_returned, promoted_new)"
+    organic_pct = "try_divide(100 * organic_returned, organic_new)"
+    return study.campaigns.summarise(
+        study.campaigns.per_campaign(newcomers),
+        promoted_new=total("users", "bought_in = campaign_id"),
+        promoted_returned=total("returned", "bought_in = campaign_id"),
+        organic_new=total("users", "bought_in IS NULL"),
+        organic_returned=total("returned", "bought_in IS NULL"),
+    ).select(
+        "*",
+        *named(
+            promoted_return_pct=promoted_pct,
+            organic_return_pct=organic_pct,
+            measured_gap=f"{promoted_pct} - {organic_pct}",
+        ),
+    )
+
+
 def _long_history_returns(study: Study, horizon: int) -> DataFrame:
     users = (
         promo_order_totals(study)

@@ -21,6 +21,7 @@ SELECT campaign_id, pre_days, post_days, actual_units, actual_gmv,
        if(pre_units > 0, 100 * ((post_units / post_days) / (pre_units / pre_days) - 1), 0)
            AS post_change_pct,
        CASE WHEN net_units > 0.05 * expected_units THEN 'GENERATION'
-            WHEN net_units < -0.05 * expected_units THEN 'DESTRUCTION' ELSE 'NEUTRAL' END AS verdict,
+            WHEN net_units < -0.05 * expected_units THEN 'DESTRUCTION'
+            ELSE 'NEUTRAL' END AS verdict,
        net_units <= 0 AND discount > 0 AS discount_wasted
 FROM periods

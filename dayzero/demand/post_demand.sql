@@ -11,7 +11,8 @@ WITH means AS (
     FROM campaigns LEFT JOIN observed_days USING (campaign_id)
     GROUP BY campaign_id
 ), later AS (
-    SELECT campaign_id, gmv, row_number() OVER (PARTITION BY campaign_id ORDER BY day_index) AS place
+    SELECT campaign_id, gmv,
+           row_number() OVER (PARTITION BY campaign_id ORDER BY day_index) AS place
     FROM observed_days
     WHERE day_index BETWEEN 1 AND 14
 )

@@ -74,7 +74,7 @@ def demand_shift(study: Study) -> DataFrame:
 
 @query
 def demand_shift_periods(study: Study) -> DataFrame:
-    """The totals behind `demand_shift`: a row per campaign and period (PRE, PROMO, POST) that sold."""
+    """The totals behind `demand_shift` for each period with sales: PRE, PROMO and POST."""
     period = """
         CASE WHEN day < promo_date THEN 'PRE' WHEN day = promo_date THEN 'PROMO' ELSE 'POST' END
     """

@@ -19,7 +19,7 @@ MERGED = {
 
 @query
 def approx_warehouse_audience(study: Study) -> DataFrame:
-    """Estimate each active warehouse's orders and different customers in a campaign's last 180 days.
+    """Estimate each active warehouse's orders and customers in the 180 days before a campaign.
 
     Sales are sketched once per warehouse and day. The calendar is then cut into blocks of 180 days,
     so that any span is the tail of one block plus the head of the next. With running unions from

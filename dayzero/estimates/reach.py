@@ -24,7 +24,7 @@ def buyer_sketches(study: Study) -> DataFrame:
 
 
 def reach(sketches: DataFrame, *by: str) -> DataFrame:
-    """The number of `campaigns` and their joint `reach`, for any selection or grouping of sketches."""
+    """The number of `campaigns` and their joint `reach`, for any grouping of any sketches."""
     return sketches.groupBy(*by).agg(
         *named(
             campaigns="count(campaign_id)",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from dayzero.functions.dates import PROMO_DAY
 from dayzero.functions.expressions import named, totals
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.skew import join_sparing_hot_keys
 from dayzero.sources.workspace import fresh_path, written
 from dayzero.study import Study, query, shared
 
@@ -26,8 +27,7 @@ def promo_orders(study: Study) -> DataFrame:
     `user_id` and `order_hour` are known only if the order was also created on the promo day.
     Lines are added up before they meet the orders, so a huge order moves as a single row.
     """
-    headers = _promo_day_headers(study).dropDuplicates(ORDER_ON_PROMO_DAY)
-    return _per_order(promo_sales(study)).join(headers, ORDER_ON_PROMO_DAY, "left")
+    return promo_order_totals(study).join(_promo_day_headers(study), ORDER_ON_PROMO_DAY, "left")
 
 
 def promo_order_totals(study: Study) -> DataFrame:
@@ -44,11 +44,10 @@ def buyers(study: Study) -> DataFrame:
 def promo_sales_with_buyer(study: Study) -> DataFrame:
     """`promo_sales` with the header columns of `promo_orders`.
 
-    This is the one join that has to move single lines. Both of its sides are plain shuffles, which
-    lets adaptive execution split the partition of an oversized order.
+    This join has to keep single lines, so those of an oversized order are spared the shuffle.
     """
-    headers = _promo_day_headers(study).distinct()
-    return promo_sales(study).join(headers, ORDER_ON_PROMO_DAY, "left")
+    headers = _promo_day_headers(study)
+    return join_sparing_hot_keys(promo_sales(study), headers, ORDER_ON_PROMO_DAY, "left")
 
 
 def keep_promo_base(study: Study, folder: str) -> DataFrame:
@@ -81,8 +80,10 @@ def promo_base(study: Study) -> DataFrame:
 
 
 def _promo_day_headers(study: Study) -> DataFrame:
-    return study.order_deliveries(PROMO_DAY).select(
-        "order_id", *named(promo_date="order_day"), *HEADER
+    return (
+        study.order_deliveries(PROMO_DAY)
+        .select("order_id", *named(promo_date="order_day"), *HEADER)
+        .dropDuplicates(ORDER_ON_PROMO_DAY)
     )
 
 

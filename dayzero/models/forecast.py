@@ -70,7 +70,8 @@ def forecast_units(study: Study) -> DataFrame:
     )
     # On the promo day the campaign's own shares add up to one promotion, which is left out.
     other_promotions = f"greatest(round(promotions - int({PROMO_DAY.holds()}), 9), 0)"
-    return per_day.join(campaigns.lookup(_usual_promo_units(study, cells)), "promo_date", "left").select(
+    usual = campaigns.lookup(_usual_promo_units(study, cells))
+    return per_day.join(usual, "promo_date", "left").select(
         "campaign_id",
         *named(
             day_index=DAY_INDEX,
@@ -154,19 +155,15 @@ def _market_levels(study: Study, cells: DataFrame, promotions: DataFrame) -> Dat
     )
     fit = "OVER (PARTITION BY promo_date)"
     quiet = only("sold", "is_quiet")
-    line = f"""
-        regr_intercept({quiet}, {DAY_INDEX}) {fit} + regr_slope({quiet}, {DAY_INDEX}) {fit} * {DAY_INDEX}
-    """
+    points = f"({quiet}, {DAY_INDEX}) {fit}"
+    line = f"regr_intercept{points} + regr_slope{points} * {DAY_INDEX}"
     flat = f"coalesce(avg({quiet}) {fit}, avg(sold) {fit})"
     trend = f"greatest(IF(count({quiet}) {fit} >= {MIN_TREND_DAYS}, {line}, {flat}), 0)"
     return (
         days.select("*", *named(trend=trend))
         .select("*", *named(weekly=_rescaled("trend", quiet, by="weekday(day)")))
-        .select(
-            "promo_date",
-            "day",
-            *named(market=_rescaled("weekly", "sold", by="is_quiet"), is_observed="sold IS NOT NULL"),
-        )
+        .select("*", *named(market=_rescaled("weekly", "sold", by="is_quiet")))
+        .select("promo_date", "day", "market", *named(is_observed="sold IS NOT NULL"))
     )
 
 

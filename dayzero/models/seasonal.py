@@ -1,14 +1,17 @@
 """A baseline that is free of weekday and trend effects: product factor times day factor."""
 
+import json
 import logging
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dayzero.functions.dates import PROMO_DAY, Span
-from dayzero.functions.expressions import Sql, named, total
+from dayzero.functions.expressions import named, total
 from dayzero.models.product_days import product_days
+from dayzero.operators.joins import stacked
 from dayzero.study import Study, query
 
 log = logging.getLogger(__name__)
@@ -37,23 +40,23 @@ def seasonal_baseline_fit(study: Study) -> DataFrame:
     kept = (
         cells.where("lines > 0")
         .join(campaigns.lookup(hole_lists), "product_id", "left")
-        .select("product_id", "lines", *named(day="unix_date(day)", holes="coalesce(holes, array())"))
+        .withColumns({"day": F.unix_date("day"), "holes": F.coalesce("holes", F.array())})
         .where("NOT array_contains(holes, day)")
     )
-    products = kept.groupBy("product_id", "holes").agg(*named(lines="sum(lines)"))
-    per_day = kept.groupBy("day").agg(*named(lines="sum(lines)")).toArrow().sort_by("day")
+    products = kept.groupBy("product_id", "holes").agg(*named(kept_lines="sum(lines)"))
+    per_day = kept.groupBy("day").agg(*named(kept_lines="sum(lines)")).toArrow().sort_by("day")
     days = per_day["day"].to_numpy()
 
     exposure = _in_memory(products, days) if campaigns.is_small else _on_cluster(products, days)
-    day_factors = fit_day_factors(per_day["lines"].to_numpy(), exposure)
-    expected = campaigns.products.join(
-        campaigns.lookup(_with_factor(products, days, day_factors).drop("lines")), "product_id"
+    day_factors = fit_day_factors(per_day["kept_lines"].to_numpy(), exposure)
+    promoted = campaigns.products.join(campaigns.lookup(products), "product_id")
+    expected = _with_factors(promoted, days, day_factors).select(
+        "campaign_id", *named(expected="factor * day_factors[unix_date(promo_date)]")
     )
-    promo_day_factor = _factor_of("unix_date(promo_date)", days, day_factors)
     return campaigns.summarise(
-        campaigns.match(cells, PROMO_DAY).unionByName(expected, allowMissingColumns=True),
+        stacked(campaigns.match(cells, PROMO_DAY), expected),
         promo_lines=total("lines"),
-        expected_lines=total(f"factor * {promo_day_factor}"),
+        expected_lines=total("expected"),
     ).select("*", *named(adjusted_multiplier="try_divide(promo_lines, expected_lines)"))
 
 
@@ -72,7 +75,7 @@ def fit_day_factors(day_totals: np.ndarray, exposure: Exposure) -> np.ndarray:
 def _in_memory(products: DataFrame, days: np.ndarray) -> Exposure:
     """For a short campaign list: one total per promoted product, and one for all others."""
     margins = products.toArrow()
-    lines = margins["lines"].to_numpy()
+    lines = margins["kept_lines"].to_numpy()
     holes = margins["holes"].combine_chunks()
     hole_days = holes.flatten().to_numpy()
     is_fitted = np.isin(hole_days, days)
@@ -94,7 +97,7 @@ def _on_cluster(products: DataFrame, days: np.ndarray) -> Exposure:
     def exposure(day_factors: np.ndarray) -> np.ndarray:
         # The null day collects the sum of all factors.
         left_out = dict(
-            _with_factor(products, days, day_factors)
+            _with_factors(products, days, day_factors)
             .select("factor", *named(day="explode(array_append(holes, int(NULL)))"))
             .groupBy("day")
             .sum("factor")
@@ -105,12 +108,10 @@ def _on_cluster(products: DataFrame, days: np.ndarray) -> Exposure:
     return exposure
 
 
-def _with_factor(products: DataFrame, days: np.ndarray, day_factors: np.ndarray) -> DataFrame:
-    left_out = f"aggregate(holes, 0D, (s, hole) -> s + {_factor_of('hole', days, day_factors)})"
-    return products.select("*", *named(factor=f"lines / ({day_factors.sum():.17e} - {left_out})"))
-
-
-def _factor_of(day: Sql, days: np.ndarray, day_factors: np.ndarray) -> Sql:
-    entries = ",".join(f"{day}:{factor:.17e}" for day, factor in zip(days, day_factors)) or "0:0"
-    lookup = f"CAST(str_to_map('{entries}') AS MAP<INT, DOUBLE>)"
-    return f"coalesce(try_element_at({lookup}, {day}), 0D)"
+def _with_factors(products: DataFrame, days: np.ndarray, day_factors: np.ndarray) -> DataFrame:
+    """Add the map `day_factors` and the product `factor` that gives each product its total."""
+    by_day = F.lit(json.dumps(dict(zip(days.tolist(), day_factors.tolist()))))
+    left_out = "aggregate(holes, 0D, (so_far, hole) -> so_far + coalesce(day_factors[hole], 0))"
+    return products.withColumn(
+        "day_factors", F.from_json(by_day, "MAP<STRING, DOUBLE>").cast("MAP<INT, DOUBLE>")
+    ).withColumn("factor", F.col("kept_lines") / (float(day_factors.sum()) - F.expr(left_out)))

@@ -1,25 +1,19 @@
-"""Folding several per-campaign tables into one nested row with a single shuffle.
+"""Folding the rows of several tables into ordered arrays with a single shuffle.
 
-Pack each table with `entries`, stack the results, group by campaign and aggregate with `listed`.
+Give each table a column made with `packed`, stack the tables, group them and aggregate each of
+these columns with `listed`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from dayzero.functions.expressions import Sql
 
-from dayzero.functions.expressions import Sql, named
 
+def packed(order: Sql, fields: Iterable[Sql]) -> Sql:
+    """A row's fields together with the key that places it in its array."""
+    return f"struct(struct({order}) AS place, struct({', '.join(fields)}) AS entry)"
 
-def entries(rows: DataFrame, name: str, order: Sql, fields: Sequence[str] = ()) -> DataFrame:
-    """Each row as its `campaign_id` and one column that holds its sort key and its fields.
 
-    Without `fields`, all columns but the campaign's id are taken.
-    """
-    fields = ", ".join(fields or rows.drop("campaign_id").columns)
-    packed = f"struct(struct({order}) AS place, struct({fields}) AS entry)"
-    return rows.select("campaign_id", *named(**{name: packed}))
-
-
-def listed(name: str) -> Sql:
-    """An aggregate: the group's entries of that name in order, or an empty array."""
-    return f"sort_array(collect_list({name})).entry"
+def listed(column: str) -> Sql:
+    """An aggregate: the group's packed rows in order, or an empty array."""
+    return f"sort_array(collect_list({column})).entry"

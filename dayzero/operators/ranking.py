@@ -23,8 +23,8 @@ def sample_per_group(
     """A repeatable uniform sample of up to `size` members per group, with the `group_size`.
 
     Members are drawn in the order of their ticket, the MD5 of "group|member". A sample is too long
-    for Spark's early limit. So a first pass counts the tickets by their digits up to the first that
-    is not 0, which tells exactly in which of these bands a group's sample ends, and only the tickets
+    for Spark's early limit. So a first pass counts the tickets in bands, by their digits up to the
+    first that is not 0, which tells exactly in which band a group's sample ends. Only the tickets
     up to that band are ranked: about one to two times `size`, however large the group is.
 
     `lookup` may broadcast a frame of one row per group.
@@ -33,12 +33,13 @@ def sample_per_group(
         group, member, *named(ticket=f"md5(concat({group}, '|', string({member})))")
     ).select("*", *named(band="regexp_extract(ticket, '^0*.', 0)"))
     earlier = f"sum(tickets) OVER (PARTITION BY {group} ORDER BY band) - tickets"
+    needed = only("band", f"earlier < {size}")
     limits = (
         tickets.groupBy(group, "band")
         .agg(*named(tickets="count(*)"))
         .select("*", *named(earlier=earlier))
         .groupBy(group)
-        .agg(*named(last_band=f"max({only('band', f'earlier < {size}')})", group_size="sum(tickets)"))
+        .agg(*named(last_band=f"max({needed})", group_size="sum(tickets)"))
     )
     finalists = tickets.join(lookup(limits), group).where("band <= last_band")
     drawn = top_per_group(finalists, group, f"ticket, {member}", size)

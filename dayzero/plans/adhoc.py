@@ -85,6 +85,7 @@ def measure_products(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The answer to a single request that is not in the table of requests."""
-    request = spark.createDataFrame([(1, list(product_ids), str(day))], SCHEMAS["analysis_requests"])
-    study = Study(Tables(spark, data_dir, analysis_requests=request), settings)
+    request = (1, list(product_ids), str(day))
+    requests = spark.createDataFrame([request], SCHEMAS["analysis_requests"])
+    study = Study(Tables(spark, data_dir, analysis_requests=requests), settings)
     return with_doubles(adhoc_campaign_analysis.of(study))

@@ -18,14 +18,16 @@ WITH checked AS (
            coalesce(sum(gmv) FILTER (day_index = 0), 0)::DOUBLE AS promo_gmv,
            coalesce(sum(units) FILTER (day_index = 0), 0)::BIGINT AS promo_units,
            coalesce(sum(discount) FILTER (day_index = 0), 0)::DOUBLE AS promo_discount,
-           count(DISTINCT order_id) FILTER (day_index = 0) AS orders, count(DISTINCT buyer) AS buyers,
+           count(DISTINCT order_id) FILTER (day_index = 0) AS orders,
+           count(DISTINCT buyer) AS buyers,
            (sum(gmv) FILTER (day_index BETWEEN -28 AND -8))::DOUBLE
                / count(DISTINCT day_index) FILTER (day_index BETWEEN -28 AND -8) AS baseline,
            if(baseline > 0, promo_gmv / baseline, 0) AS multiplier,
            count(DISTINCT day_index) FILTER (day_index BETWEEN -30 AND -1) AS pre_days,
            count(DISTINCT day_index) FILTER (day_index BETWEEN 1 AND 30) AS post_days,
            coalesce(floor(sum(units) FILTER (day_index BETWEEN -30 AND -1)
-               * (pre_days + 1 + if(post_days = 0, 30, post_days)) / pre_days + 0.5), 0) AS expected,
+               * (pre_days + 1 + if(post_days = 0, 30, post_days)) / pre_days + 0.5), 0)
+                   AS expected,
            (coalesce(sum(units) FILTER (abs(day_index) <= 30), 0) - expected)::BIGINT AS net_units,
            CASE WHEN 20 * net_units > expected THEN 'GENERATION'
                 WHEN 20 * net_units < -expected THEN 'DESTRUCTION' ELSE 'NEUTRAL' END AS verdict

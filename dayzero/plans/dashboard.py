@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import Sql, named
 from dayzero.operators.joins import stacked
-from dayzero.operators.nesting import entries, listed
+from dayzero.operators.nesting import listed, packed
 from dayzero.plans.export import FULL
 from dayzero.plans.refresh import Export
 from dayzero.settings import DEFAULTS, Settings
@@ -117,16 +117,17 @@ def _pages(export: Export) -> DataFrame:
     """One row per campaign with a column per panel."""
 
     def content(section: str) -> Sql:
-        rows = listed(section)
-        return f"{rows if section in LIST_ORDER else f'get({rows}, 0)'} AS {section}"
+        value = listed(section) if section in LIST_ORDER else f"get({listed(section)}, 0)"
+        return f"{value} AS {section}"
 
-    packed = [
-        entries(export.section(section), section, LIST_ORDER.get(section, "0"))
-        for sections in PANELS.values()
-        for section in sections
-    ]
+    def rows(section: str) -> DataFrame:
+        stored = export.section(section)
+        entry = packed(LIST_ORDER.get(section, "0"), stored.drop("campaign_id").columns)
+        return stored.select("campaign_id", *named(**{section: entry}))
+
+    parts = stacked(*(rows(section) for shown in PANELS.values() for section in shown))
     panels = {name: f"struct({', '.join(map(content, shown))})" for name, shown in PANELS.items()}
-    return stacked(*packed).groupBy("campaign_id").agg(*named(**panels))
+    return parts.groupBy("campaign_id").agg(*named(**panels))
 
 
 def _opening(generated_at: datetime, as_of: date) -> str:
@@ -146,8 +147,8 @@ def _whole_table(rows: DataFrame, order: str | None) -> DataFrame:
     """A one-row table as an object, or a table of months or buckets as an ordered array."""
     if order is None:
         return rows.select(*named(line=_as_json("struct(*)")))
-    packed = rows.select(*named(item=f"struct({order} AS place, struct(*) AS entry)"))
-    return packed.agg(*named(line=_as_json(listed("item"))))
+    items = rows.select(*named(item=packed(order, rows.columns)))
+    return items.agg(*named(line=_as_json(listed("item"))))
 
 
 def _in_sequence(spark: SparkSession, parts: list[str | DataFrame]) -> DataFrame:

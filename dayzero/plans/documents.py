@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.basket.companions import top_companion_categories
 from dayzero.demand.timeline import observed_days
 from dayzero.functions.dates import DAY_INDEX, PROMO_DAY
-from dayzero.functions.expressions import named, total, with_doubles
+from dayzero.functions.expressions import named, total
 from dayzero.operators.joins import stacked
-from dayzero.operators.nesting import entries, listed
+from dayzero.operators.nesting import listed, packed
 from dayzero.products.performance import product_performance
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
@@ -27,31 +27,30 @@ DOCUMENT = """
 
 def build_documents(study: Study) -> DataFrame:
     """One nested row per campaign. It holds totals only, so its size does not grow with sales."""
-    days = with_doubles(observed_days(study).select("*", *named(day_index=DAY_INDEX)))
+    gmv = "double(gmv) AS gmv"
+    day = packed("day", [f"{DAY_INDEX} AS day_index", gmv, "units", "orders"])
+    category = packed("rank_no", ["category", "orders", gmv])
+    product = packed("-gmv, product_id", ["product_id", "product_name", gmv, "units"])
     parts = stacked(
         study.campaigns.products,
-        entries(days, "timeline", "day_index", ["day_index", "gmv", "units", "orders", "discount"]),
-        entries(
-            top_companion_categories.of(study), "categories", "rank_no", ["category", "orders", "gmv"]
-        ),
-        entries(
-            product_performance.of(study),
-            "products",
-            "-gmv, product_id",
-            ["product_id", "product_name", "gmv", "units"],
-        ),
-    )
-    on_promo_day = f"timeline.entry.day_index = {PROMO_DAY.first}"
-    impact = ", ".join(
-        f"{total(f'timeline.entry.{measure}', on_promo_day)} AS {measure}"
-        for measure in ("gmv", "units", "discount", "orders")
+        observed_days(study).select("*", *named(timeline=day)),
+        top_companion_categories.of(study).select("campaign_id", *named(categories=category)),
+        product_performance.of(study).select("campaign_id", *named(products=product)),
     )
+    impact = f"""
+        struct(
+            double({total("gmv", PROMO_DAY.holds())}) AS gmv,
+            {total("units", PROMO_DAY.holds())} AS units,
+            double({total("discount", PROMO_DAY.holds())}) AS discount,
+            {total("orders", PROMO_DAY.holds())} AS orders
+        )
+    """
     return study.campaigns.summarise(
         parts,
         promo_date="max(promo_date)",
         product_ids="sort_array(collect_list(product_id))",
-        impact=f"struct({impact})",
-        timeline=f"transform({listed('timeline')}, d -> struct(d.day_index, d.gmv, d.units, d.orders))",
+        impact=impact,
+        timeline=listed("timeline"),
         top_categories=listed("categories"),
         products=listed("products"),
     )

@@ -5,24 +5,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.basket.companions import top_companion_categories
+from dayzero.basket.companions import (
+    companion_sales,
+    companion_sales_with_buyer,
+    top_companion_categories,
+)
 from dayzero.basket.cross_sell import cross_basket
 from dayzero.catalog.campaigns import campaign_catalog
-from dayzero.customers.habits import repeat_purchase
+from dayzero.concurrency import all_of
+from dayzero.customers.habits import keep_purchases, repeat_purchase
 from dayzero.customers.retention import buyer_returns, retention_by_segment, retention_summary
 from dayzero.customers.segments import segmented_buyers
 from dayzero.demand.aftermath import post_demand
 from dayzero.demand.cannibalization import cannibalization
 from dayzero.demand.shift import demand_shift
 from dayzero.demand.timeline import daily_timeline, observed_days
-from dayzero.functions.expressions import named, total
+from dayzero.functions.expressions import money_total, named, total
 from dayzero.impact.base import keep_promo_base
 from dayzero.impact.funding import discount_breakdown
 from dayzero.impact.kpis import impact_core, impact_kpis
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import side_by_side, stacked
-from dayzero.concurrency import all_of
-from dayzero.plans.refresh import Export, Layout, SectionReader
+from dayzero.plans.refresh import Export, Layout
 from dayzero.products.sell_through import product_sell_through
 from dayzero.program import rollups
 from dayzero.program.scorecards import executive_campaigns
@@ -42,68 +46,83 @@ def _by_name(*queries: Query) -> dict[str, Analysis]:
     return {query.__name__: query.of for query in queries}
 
 
-# The nine sections of a campaign's page.
-MAIN_SECTIONS = _by_name(
-    impact_kpis,
-    cannibalization,
-    demand_shift,
-    post_demand,
-    retention_by_segment,
-    repeat_purchase,
-    cross_basket,
-    product_sell_through,
-    stockout_summary,
-)
-DETAIL_SECTIONS = _by_name(
-    daily_timeline,
-    retention_summary,
-    top_companion_categories,
-    sell_through_coverage,
-    city_stock,
-    live_stock,
-    discount_breakdown,
-    executive_campaigns,
-)
-
-
 def _keep_shared_tables(study: Study, folder: str) -> None:
     """Compute once what several sections would each derive from the facts."""
 
-    def keep(table: Analysis) -> None:
-        if table is buyer_returns:
-            keep_promo_base(study, folder)
-        study.keep(table, folder)
+    def keep(*tables: Analysis) -> None:
+        all_of(study.spark, lambda table: study.keep(table, folder), tables)
 
-    all_of(study.spark, keep, [buyer_returns, observed_days, stock_pairs])
-    study.provide(segmented_buyers, buyer_returns(study))
+    def keep_promo_day() -> None:
+        keep_promo_base(study, folder)
+        keep(buyer_returns, companion_sales_with_buyer)
+        study.provide(segmented_buyers, buyer_returns(study))
+        study.provide(companion_sales, companion_sales_with_buyer(study))
 
+    independent_steps = [
+        keep_promo_day,
+        lambda: keep_purchases(study, folder),
+        lambda: keep(observed_days, stock_pairs),
+    ]
+    all_of(study.spark, lambda step: step(), independent_steps)
 
-def _program_kpis(_: Study, stored: SectionReader) -> DataFrame:
-    return rollups.roll_up_kpis(
-        stored("executive_campaigns"), stored("sell_through_coverage"), stored("impact_kpis")
-    )
+
+def _program_kpis(export: Export) -> DataFrame:
+    sections = ("executive_campaigns", "sell_through_coverage", "impact_kpis")
+    return rollups.roll_up_kpis(*map(export.section, sections))
 
 
-def _program_users(study: Study, stored: SectionReader) -> DataFrame:
-    benchmark = study.settings.return_benchmark_pct
-    return rollups.roll_up_users(stored("retention_by_segment"), stored("repeat_purchase"), benchmark)
+def _program_months(export: Export) -> DataFrame:
+    return rollups.roll_up_months(export.section("executive_campaigns"))
 
 
-def _program_totals(_: Study, stored: SectionReader) -> DataFrame:
-    return side_by_side(stored("impact_core"), stored("demand_shift")).agg(
-        *named(**rollups.VOLUME, roi=rollups.ROI, net_gmv=total("net_gmv"), **rollups.VERDICT_COUNTS)
+def _program_buckets(export: Export) -> DataFrame:
+    return rollups.roll_up_buckets(export.section("discount_breakdown"))
+
+
+def _program_users(export: Export) -> DataFrame:
+    return rollups.roll_up_users(
+        export.section("retention_by_segment"),
+        export.section("repeat_purchase"),
+        export.study.settings.return_benchmark_pct,
     )
 
 
+def _program_totals(export: Export) -> DataFrame:
+    figures = rollups.VOLUME | {"roi": rollups.ROI, "net_gmv": money_total("net_gmv")}
+    campaigns = side_by_side(export.section("impact_core"), export.section("demand_shift"))
+    return campaigns.agg(*named(**figures, **rollups.VERDICT_COUNTS))
+
+
+# The nine main sections of a campaign, each with the columns that it adds to the overview.
+MAIN_SECTIONS = {
+    impact_kpis: ("gmv", "discount", "buyers", "growth_spend", "maker_spend"),
+    cannibalization: ("multiplier",),
+    demand_shift: ("net_gmv", "verdict"),
+    post_demand: ("sustained_uplift_pct",),
+    retention_by_segment: ("returned_30d",),
+    repeat_purchase: ("repeat_buyers",),
+    cross_basket: ("new_category_gmv",),
+    product_sell_through: ("1 AS products_sold",),
+    stockout_summary: ("sold_out_pairs",),
+}
+
 FULL = Layout(
-    sections=MAIN_SECTIONS | DETAIL_SECTIONS,
+    sections=_by_name(
+        *MAIN_SECTIONS,
+        daily_timeline,
+        retention_summary,
+        top_companion_categories,
+        sell_through_coverage,
+        city_stock,
+        live_stock,
+        discount_breakdown,
+        executive_campaigns,
+    ),
     tables={
-        "campaign_catalog": lambda study, _: campaign_catalog.of(study),
+        "campaign_catalog": lambda export: campaign_catalog.of(export.study),
         "program_kpis": _program_kpis,
-        "monthly_rollup": lambda _, stored: rollups.roll_up_months(stored("executive_campaigns")),
-        "program_discount_breakdown": (
-            lambda _, stored: rollups.roll_up_buckets(stored("discount_breakdown"))
-        ),
+        "monthly_rollup": _program_months,
+        "program_discount_breakdown": _program_buckets,
         "program_user_metrics": _program_users,
     },
     prepare=_keep_shared_tables,
@@ -115,24 +134,14 @@ HEADLINES = Layout(
     tables={"program_totals": _program_totals},
 )
 
-# The columns of the overview and the main section that each is read from.
-OVERVIEW = {
-    "impact_kpis": ("gmv", "discount", "buyers", "growth_spend", "maker_spend"),
-    "cannibalization": ("multiplier",),
-    "demand_shift": ("net_gmv", "verdict"),
-    "post_demand": ("sustained_uplift_pct",),
-    "retention_by_segment": ("returned_30d",),
-    "repeat_purchase": ("repeat_buyers",),
-    "cross_basket": ("new_category_gmv",),
-    "product_sell_through": ("1 AS products_sold",),
-    "stockout_summary": ("sold_out_pairs",),
-}
-
 
 def overview(export: Export) -> DataFrame:
-    """One row per stored campaign with the leading figures of each of its nine main sections."""
+    """One row per stored campaign with the leading figures of each of its main sections."""
     figures = stacked(
-        *(export.section(name).selectExpr("campaign_id", *picks) for name, picks in OVERVIEW.items())
+        *(
+            export.section(section.__name__).selectExpr("campaign_id", *columns)
+            for section, columns in MAIN_SECTIONS.items()
+        )
     )
     merged = {
         column: f"max({column})" if kind == "string" else total(column)

@@ -2,17 +2,17 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayzero.concurrency import concurrently
 from dayzero.functions.dates import date_literal
-from dayzero.functions.expressions import named, with_doubles
+from dayzero.functions.expressions import Sql, named, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.concurrency import concurrently
 from dayzero.plans.store import ResultStore
 from dayzero.sources.workspace import scratch
 from dayzero.study import Analysis, Study
@@ -20,27 +20,26 @@ from dayzero.study import Analysis, Study
 log = logging.getLogger(__name__)
 
 ACTIONS = ("FROZEN", "UPDATE", "NEW")
-SectionReader = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What an export stores.
+    """What an export stores. A store is meant for one layout.
 
     Attributes:
         sections: Tables keyed by campaign, in which no campaign's rows depend on another campaign.
-        tables: Program-wide tables, built from the study and a reader of the stored sections.
+        tables: Program-wide tables, built from the export's stored sections after each run.
         prepare: Computes what the sections have in common, given a study and a scratch folder.
     """
 
     sections: Mapping[str, Analysis]
-    tables: Mapping[str, Callable[[Study, SectionReader], DataFrame]] = field(default_factory=dict)
+    tables: Mapping[str, Callable[["Export"], DataFrame]] = field(default_factory=dict)
     prepare: Callable[[Study, str], None] | None = None
 
 
 @dataclass
 class Report:
-    """What an attempt did: campaigns per action, campaigns stored, and the error of each failure."""
+    """What an attempt did: campaigns per action, campaigns stored, errors by table."""
 
     attempt: int
     actions: dict[str, int]
@@ -89,8 +88,7 @@ class Export:
         at those promo days into waves that are committed one by one, oldest first, so that a
         restart does not redo the frozen campaigns of finished waves.
         """
-        wave = " + ".join(["1"] + [f"int(promo_date >= {date_literal(day)})" for day in wave_starts])
-        plan = self.plan(force).select("*", *named(wave=f"IF(refresh_action = 'FROZEN', 0, {wave})"))
+        plan = self.plan(force).select("*", *named(wave=_wave_number(wave_starts)))
         sizes = plan.groupBy("wave", "refresh_action").agg(*named(size="count(*)")).collect()
         serial = self.store.start_attempt(json.dumps(asdict(self.study.settings), default=str))
         actions = {name: sum(r.size for r in sizes if r.refresh_action == name) for name in ACTIONS}
@@ -125,15 +123,17 @@ class Export:
             self.store.write_section(batch, name, with_doubles(self.layout.sections[name](study)))
 
         with scratch(study.spark, "export") as folder:
-            if self.layout.prepare:
-                self._write_each(["shared tables"], lambda _: self.layout.prepare(study, folder), report)
+            if prepare := self.layout.prepare:
+                self._write_each(["shared tables"], lambda _: prepare(study, folder), report)
             self._write_each(self.layout.sections, write, report)
 
     def _write_table(self, name: str) -> None:
-        rows = self.layout.tables[name](self.study, self.section)
+        rows = self.layout.tables[name](self)
         self.store.publish_table(name, with_doubles(rows))
 
-    def _write_each(self, names: Sequence[str], write: Callable[[str], None], report: Report) -> None:
+    def _write_each(
+        self, names: Collection[str], write: Callable[[str], None], report: Report
+    ) -> None:
         """Try every table, so that the report names all that fail, and stop if any did."""
         outcomes = concurrently(self.study.spark, write, names)
         errors = {name: job.exception() for name, job in zip(names, outcomes) if job.exception()}
@@ -153,3 +153,9 @@ class Export:
             }
         )
         return done.unionByName(plan.where(f"NOT ({is_done}) AND batch IS NOT NULL"))
+
+
+def _wave_number(wave_starts: Sequence[date]) -> Sql:
+    """The wave in which a planned campaign is computed, from 1; frozen campaigns get 0."""
+    starts_passed = "".join(f" + int(promo_date >= {date_literal(day)})" for day in wave_starts)
+    return f"IF(refresh_action = 'FROZEN', 0, 1{starts_passed})"

@@ -77,8 +77,13 @@ class ResultStore:
         """The current rows of a program-wide table."""
         return StoredTable.latest(self._spark, f"{self.path}/tables/{name}")
 
+    def superseded(self) -> list[str]:
+        """Older attempts that hold no current rows, for the storage's retention job to expire."""
+        live = {batch.partition("/")[0] for batch in self._batches}
+        older = self._runs.numbered()[:-1]
+        return [self._runs.child(serial) for serial in older if serial not in live]
+
     def _open(self) -> None:
         """Pin the present manifest as `campaigns`, so that all reads see the same state."""
         self.campaigns = self._manifest.read()
-        batches = self.campaigns.select("batch").distinct()
-        self._batches = sorted(row.batch for row in batches.collect()) if self._manifest.exists() else []
+        self._batches = [row.batch for row in self.campaigns.select("batch").distinct().collect()]

@@ -46,6 +46,7 @@ def product_discount_depth(study: Study) -> DataFrame:
     A promotion limited to some cities or users leaves many lines at full price, which makes the
     plain discount rate understate the offer.
     """
+    depth = rounded("100 * sum(discount)", "sum(discounted_gmv)", 1)
     return (
         promo_sales(study)
         .groupBy(*PRODUCT, "order_id")
@@ -60,7 +61,7 @@ def product_discount_depth(study: Study) -> DataFrame:
         .agg(
             *named(
                 **totals("discount", "discounted_gmv"),
-                depth_pct=f"coalesce({rounded('100 * sum(discount)', 'sum(discounted_gmv)', 1)}, 0)",
+                depth_pct=f"coalesce({depth}, 0)",
                 orders="count(*)",
                 orders_with_discount="count_if(has_discount)",
             )

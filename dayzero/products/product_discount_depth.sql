@@ -5,7 +5,8 @@ SELECT campaign_id, product_id, given::DOUBLE AS discount, reduced::DOUBLE AS di
        orders, orders_with_discount
 FROM (
     SELECT campaign_id, product_id, sum(discount) AS given,
-           coalesce(sum(gmv) FILTER (discount > 0), 0) AS reduced, count(DISTINCT order_id) AS orders,
+           coalesce(sum(gmv) FILTER (discount > 0), 0) AS reduced,
+           count(DISTINCT order_id) AS orders,
            count(DISTINCT order_id) FILTER (discount > 0) AS orders_with_discount
     FROM promo_sales
     GROUP BY ALL

@@ -1,7 +1,7 @@
 -- uses: product_performance, product_stock
 SELECT *,
-       CASE WHEN opening_stock > 0 THEN 100 * units / opening_stock WHEN units > 0 THEN 100 ELSE 0 END
-           AS sell_through_pct,
+       CASE WHEN opening_stock > 0 THEN 100 * units / opening_stock
+            WHEN units > 0 THEN 100 ELSE 0 END AS sell_through_pct,
        CASE WHEN sell_through_pct > 80 THEN 'RISK' WHEN sell_through_pct > 40 THEN 'MEDIUM'
             ELSE 'SURPLUS' END AS band
 FROM (

@@ -68,7 +68,7 @@ def roll_up_kpis(scorecard: DataFrame, coverage: DataFrame, funding: DataFrame)
 
 
 def roll_up_months(scorecard: DataFrame, net: str = "net_gmv") -> DataFrame:
-    """A scorecard that has a `promo_date`, added up by month with the given measure of net value."""
+    """A scorecard added up by the month of its `promo_date`; `net` names its net value."""
     return scorecard.groupBy(*named(promo_month=PROMO_MONTH)).agg(
         *named(**VOLUME, **{net: total(net)}, roi=ROI, net_positive_pct=NET_POSITIVE_PCT)
     )

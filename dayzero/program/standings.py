@@ -79,7 +79,8 @@ def program_outlook(study: Study) -> DataFrame:
         mean("roi", f"direction = {direction} AND roi > 0 AND place <= {TREND_CAMPAIGNS}")
         for direction in (ASCENDING, DESCENDING)
     )
-    sums = {name: total(name, f"direction = {ASCENDING}") for name in ("gmv", "discount", "net_gmv")}
+    once = f"direction = {ASCENDING}"
+    sums = {name: total(name, once) for name in ("gmv", "discount", "net_gmv")}
     months = distinct_count(PROMO_MONTH)
     return both_ways.agg(
         *named(

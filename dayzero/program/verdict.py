@@ -20,22 +20,23 @@ INSTRUCTIONS = (
     "carrying on unchanged and give three recommendations. Use no figures but these:"
 )
 
-# Sentences as a format and the evidence columns that fill it.
-FACTS = (
-    ("%d campaigns sold $%,.0f for $%,.0f of discount, a return of %.1f.", "campaigns, gmv, discount, roi"),
-    ("The average promo day sold %.1f times as much as a normal day.", "avg_multiplier"),
-    ("%.0f%% of the campaigns added units over 61 days.", "net_positive_pct"),
-    ("%d generated demand, %d only moved it and %d destroyed it.", ", ".join(rollups.VERDICT_COUNTS)),
-    ("Net sales changed by $%,.0f, and later dips cost $%,.0f.", "net_gmv, post_dip"),
-    ("The best return came from %s and the worst from %s.", "best_campaign, worst_campaign"),
-)
+# Sentences and the columns of the evidence that fill them.
+FACTS = {
+    "%d campaigns sold $%,.0f for $%,.0f of discount.": "campaigns, gmv, discount",
+    "Each unit of discount came with %.1f of sales.": "roi",
+    "The average promo day sold %.1f times as much as a normal day.": "avg_multiplier",
+    "%.0f%% of the campaigns added units over 61 days.": "net_positive_pct",
+    "%d generated demand, %d only moved it and %d destroyed it.": ", ".join(rollups.VERDICT_COUNTS),
+    "Net sales changed by $%,.0f, and later dips cost $%,.0f.": "net_gmv, post_dip",
+    "The best return came from %s and the worst from %s.": "best_campaign, worst_campaign",
+}
 # Advice and the condition on the evidence under which it is given.
-ADVICE = (
-    ("Repeat the products and days of the campaigns that generated demand.", "generation_count > 0"),
-    ("Retire the campaigns that destroyed demand.", "destruction_count > 0"),
-    ("Cut discount depth: it costs more than the net sales that it adds.", "discount > net_gmv"),
-    ("Space out promotions of the same products to limit stockpiling.", "post_dip_pct > 10"),
-)
+ADVICE = {
+    "Repeat the campaigns that generated demand.": "generation_count > 0",
+    "Retire the campaigns that destroyed demand.": "destruction_count > 0",
+    "Cut discount depth: it costs more than the net sales that it adds.": "discount > net_gmv",
+    "Space out promotions of the same products to limit stockpiling.": "post_dip_pct > 10",
+}
 
 
 def program_evidence(study: Study) -> DataFrame:
@@ -73,8 +74,8 @@ def program_verdict_text(
     called once and sees only the totals in `prompt`. Without one the text is put together from
     fixed sentences. `author` says which happened: MODEL or TEMPLATE.
     """
-    facts = ", ".join(f"format_string('{text}', {columns})" for text, columns in FACTS)
-    advice = ", ".join(only(f"'{text}'", condition) for text, condition in ADVICE)
+    facts = ", ".join(f"format_string('{text}', {columns})" for text, columns in FACTS.items())
+    advice = ", ".join(only(f"'{text}'", condition) for text, condition in ADVICE.items())
     brief = with_doubles(program_evidence(Study.open(spark, data_dir, settings))).select(
         "program_verdict",
         *named(

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.sources.folders import Folder
 from dayzero.sources.schemas import SCHEMAS
+from dayzero.sources.sheet_csv import sheet_from_csv
 
 
 class Tables:
     """The input tables by name.
 
     A table is the DataFrame passed under its name or else `<data_dir>/<name>.parquet`, which may
-    be one file or a (partitioned) folder. Tables are opened when they are first used.
+    be one file or a (partitioned) folder. If the planners' own `campaign_skus.csv` lies there, it
+    is the campaign sheet. Tables are opened when they are first used.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
@@ -23,7 +25,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._frames[name] = self._open(name)
         return self._frames[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
@@ -38,7 +40,12 @@ class Tables:
             path = f"{path[:-1]}[{path[-1]}]"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
-    def _path(self, name: str) -> str:
+    def _open(self, name: str) -> DataFrame:
+        if name == "campaign_skus" and Folder(self.spark, self._path(name, "csv")).is_file():
+            return sheet_from_csv(self.spark, self._path(name, "csv"))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def _path(self, name: str, suffix: str = "parquet") -> str:
         if self._data_dir is None:
             raise ValueError(f"Table {name} was not given and there is no data folder to read.")
-        return f"{str(self._data_dir).rstrip('/')}/{name}.parquet"
+        return f"{str(self._data_dir).rstrip('/')}/{name}.{suffix}"

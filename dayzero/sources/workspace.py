@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dayzero-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.catalog.campaigns import campaign_catalog
 from dayzero.functions.arithmetic import pct
-from dayzero.functions.dates import SECONDS_PER_DAY
+from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY
 from dayzero.functions.expressions import named, only, total, with_doubles
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.skew import join_sparing_hot_keys
 from dayzero.settings import DEFAULTS, Settings
-from dayzero.sources import records
-from dayzero.sources.workspace import fresh_path, scratch, written
-from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary
-from dayzero.study import Study
+from dayzero.sources.schemas import MONEY
+from dayzero.sources.workspace import fresh_path
+from dayzero.streaming.runner import CATCH_UP, Pace, SummarySink, run_stream
 
 PURSE = ["campaign_id", "funder"]
+CAMPAIGN_ENTRIES = f"""
+    campaign_id STRING, promo_date DATE, entry_id BIGINT, funder STRING,
+    discount_at TIMESTAMP_LTZ, discount_value {MONEY}
+"""
 
 
 def stream_budget_burn(
@@ -28,42 +32,54 @@ def stream_budget_burn(
 
     `exhausted_second` counts from midnight UTC of the promo day. It follows the entries' own times,
     not their arrival: a late entry can move it, while a reversal booked afterwards leaves it alone.
-    The order lines and the budgets are those present when the job starts.
+    Entries are stored under their id, so none counts twice after a restart. The order lines and the
+    budgets are those present when the job starts.
     """
-    study = Study.open(spark, data_dir, settings)
+    study = pace.study(spark, data_dir, settings, "funding_ledger")
+    output_dir = output_dir or fresh_path(spark, "burn")
     budgets = campaign_catalog.of(study).selectExpr(
-        "campaign_id", "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)"
+        "campaign_id",
+        "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)",
     )
-    entries = records.ledger_entries(pace.feed(study.tables, "funding_ledger"), settings)
-    key = [*CAMPAIGN, "funder", "discount_at"]
-    output_dir = output_dir or fresh_path(spark, "burn")
-    with scratch(spark, "ledger-keys") as folder:
-        instants = (
-            entries.where("funder IS NOT NULL")
-            .join(written(promo_ledger_keys(study), folder), LEDGER_KEY)
-            .withColumnRenamed("day", "promo_date")
-            .groupBy(*key)
-            .agg(*named(spend=total("discount_value")))
-        )
-        burn = keep_summary(instants, key, lambda rows: _burn(rows, budgets), PURSE, output_dir, pace)
+    sink = SummarySink(
+        spark,
+        output_dir,
+        detail_schema=CAMPAIGN_ENTRIES,
+        detail_key=[*CAMPAIGN, "entry_id"],
+        summarise=lambda entries: _burn(entries, budgets),
+        summary_key=PURSE,
+    )
+    keys = promo_ledger_keys(study).persist()
+
+    def store(batch: DataFrame) -> None:
+        entries = join_sparing_hot_keys(batch, keys, LEDGER_KEY, "inner", study.campaigns.lookup)
+        sink.store(entries.withColumnRenamed("day", "promo_date"))
+
+    try:
+        funded = study.ledger_entries(PROMO_DAY).where("funder IS NOT NULL").drop("list_allies")
+        run_stream(funded, store, output_dir, pace)
+    finally:
+        keys.unpersist()
     spend = "coalesce(spend, 0)"
     return with_doubles(
-        budgets.join(burn, PURSE, "left").select(
+        budgets.join(sink.summary.read(), PURSE, "left").select(
             *PURSE, "budget", *named(spend=spend, burn_pct=pct(spend, "budget")), "exhausted_second"
         )
     )
 
 
-def _burn(instants: DataFrame, budgets: DataFrame) -> DataFrame:
+def _burn(entries: DataFrame, budgets: DataFrame) -> DataFrame:
     """Total spend and the first second in which the running total reached the budget.
 
     The running total is taken within each second and then across the day's seconds, so no task has
     to order all entries of a large campaign.
     """
+    second = f"int(pmod(unix_seconds(discount_at), {SECONDS_PER_DAY}))"
     within_second = "OVER (PARTITION BY campaign_id, funder, second ORDER BY discount_at)"
     across_seconds = "OVER (PARTITION BY campaign_id, funder ORDER BY second)"
     return (
-        instants.select("*", *named(second=f"int(pmod(unix_seconds(discount_at), {SECONDS_PER_DAY}))"))
+        entries.groupBy(*PURSE, "discount_at")
+        .agg(*named(spend=total("discount_value"), second=second))
         .select("*", *named(running=f"sum(spend) {within_second}"))
         .groupBy(*PURSE, "second")
         .agg(*named(spend="sum(spend)", rise="max(running)"))

@@ -1,4 +1,4 @@
-"""Running a streaming aggregation into a stored table.
+"""Running a stream into a stored table.
 
 No stream here has a watermark: rows can be months late and must still count. State is therefore
 kept on disk in RocksDB and limited by dropping irrelevant rows before they reach it. The sinks
@@ -10,11 +10,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import Sql
+from dayzero.settings import Settings
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.tables import Tables
+from dayzero.study import Study
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,15 +42,18 @@ class Pace:
     every: str | None = None
     bytes_per_batch: int = 16 * 2**30
 
-    def feed(self, tables: Tables, name: str) -> DataFrame:
-        """An input table as a stream that is read at this pace."""
-        return tables.stream(name, maxBytesPerTrigger=str(self.bytes_per_batch))
+    def study(self, spark: SparkSession, data_dir: str, settings: Settings, *feeds: str) -> Study:
+        """A study in which the named tables are streams that are read at this pace."""
+        tables = Tables(spark, data_dir)
+        limit = str(self.bytes_per_batch)
+        streams = {name: tables.stream(name, maxBytesPerTrigger=limit) for name in feeds}
+        return Study(tables.replacing(**streams), settings)
 
 
 CATCH_UP = Pace()
 
 
-def run_updates(
+def run_stream(
     updates: DataFrame, store: Callable[[DataFrame], None], output_dir: str, pace: Pace
 ) -> None:
     """Hand the changed rows of each batch to `store`, resuming from the folder's checkpoint."""
@@ -75,41 +81,44 @@ def keep_table(
 ) -> DataFrame:
     """Mirror a streaming aggregation in the stored table `current` and return its rows."""
     table = StoredTable(updates.sparkSession, f"{output_dir}/current", updates.schema, key)
-    run_updates(updates, lambda batch: table.upsert(batch, withdraw), output_dir, pace)
+    run_stream(updates, lambda batch: table.upsert(batch, withdraw), output_dir, pace)
     return table.read()
 
 
-def keep_summary(
-    updates: DataFrame,
-    detail_key: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
-    summary_key: Sequence[str],
-    output_dir: str,
-    pace: Pace,
-) -> DataFrame:
-    """Keep a summary that a running aggregate can't express, and return its rows.
+class SummarySink:
+    """Keeps a summary that a running aggregate can't express.
 
-    The streaming aggregation is mirrored in the table `details`, whose key includes `promo_date`.
-    After each batch the promo days that it touched are summarised again into the table `current`.
+    Each batch is upserted into the table `details`, whose key includes `promo_date`. The promo
+    days that it touched are then summarised again into the table `current`.
     """
-    spark = updates.sparkSession
-    details = StoredTable(spark, f"{output_dir}/details", updates.schema, detail_key)
-    schema = summarise(details.read()).schema
-    summary = StoredTable(spark, f"{output_dir}/current", schema, summary_key)
 
-    def store(batch: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        *,
+        detail_schema: StructType | str,
+        detail_key: Sequence[str],
+        summarise: Callable[[DataFrame], DataFrame],
+        summary_key: Sequence[str],
+    ):
+        self._summarise = summarise
+        self._details = StoredTable(spark, f"{output_dir}/details", detail_schema, detail_key)
+        schema = summarise(self._details.read()).schema
+        self.summary = StoredTable(spark, f"{output_dir}/current", schema, summary_key)
+
+    def store(self, batch: DataFrame) -> None:
+        """Take in the new or changed detail rows of one batch."""
         batch.persist()
         try:
-            details.upsert(batch.sortWithinPartitions("promo_date"))
             touched = [row.promo_date for row in batch.select("promo_date").distinct().collect()]
+            if not touched:
+                return
+            self._details.upsert(batch.sortWithinPartitions("promo_date"))
         finally:
             batch.unpersist()
-        if touched:
-            changed = f"promo_date IN ({', '.join(map(date_literal, touched))})"
-            summary.upsert(summarise(details.read().where(changed)))
-
-    run_updates(updates, store, output_dir, pace)
-    return summary.read()
+        changed = f"promo_date IN ({', '.join(map(date_literal, touched))})"
+        self.summary.upsert(self._summarise(self._details.read().where(changed)))
 
 
 @contextmanager

@@ -12,11 +12,10 @@ from dayzero.functions.expressions import named, total, totals, with_doubles
 from dayzero.impact.base import AMOUNTS
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
+from dayzero.operators.skew import distinct_in_stream
 from dayzero.settings import DEFAULTS, Settings
-from dayzero.sources import records
 from dayzero.sources.workspace import fresh_path
-from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary, keep_table
-from dayzero.study import Study
+from dayzero.streaming.runner import CATCH_UP, Pace, SummarySink, keep_table, run_stream
 
 MONEY = totals("gmv", "discount")
 
@@ -33,10 +32,10 @@ def stream_daily_timeline(
     Every line adds to the amounts, but only the first line seen of an order adds to `orders`, so
     the count is exact even if an order's lines arrive in different batches.
     """
-    study = Study.open(spark, data_dir, settings).with_planned
-    sales = records.sales(pace.feed(study.tables, "order_lines"), settings)
-    lines = study.campaigns.match(sales, TIMELINE)
-    first_lines = lines.select(*CAMPAIGN, "day", "order_id").dropDuplicates()
+    study = pace.study(spark, data_dir, settings, "order_lines").with_planned
+    lines = study.product_sales(TIMELINE)
+    order_day = ["campaign_id", "day", "order_id"]
+    first_lines = distinct_in_stream(lines.select(*order_day, "promo_date"), order_day)
     days = (
         stacked(lines.select(*CAMPAIGN, "day", *AMOUNTS), first_lines)
         .groupBy(*CAMPAIGN, "day")
@@ -62,13 +61,11 @@ def stream_promo_day_hourly(
     line, and a header that is delivered twice changes nothing. `first_seen_buyers` counts each
     buyer in their earliest hour only, so its running total is the campaign's reach.
     """
-    study = Study.open(spark, data_dir, settings).with_planned
-    sales = records.sales(pace.feed(study.tables, "order_lines"), settings)
-    orders = records.order_deliveries(pace.feed(study.tables, "app_orders"), settings)
-    headers = study.campaigns.per_campaign(orders.withColumnRenamed("order_day", "promo_date"))
+    study = pace.study(spark, data_dir, settings, "order_lines", "app_orders").with_planned
+    headers = study.order_deliveries(PROMO_DAY).withColumnRenamed("order_day", "promo_date")
     key = [*CAMPAIGN, "order_id"]
     matched = (
-        stacked(study.campaigns.match(sales, PROMO_DAY), headers)
+        stacked(study.product_sales(PROMO_DAY), study.campaigns.per_campaign(headers))
         .groupBy(*key)
         .agg(
             *named(
@@ -81,8 +78,16 @@ def stream_promo_day_hourly(
         .where("lines > 0 AND order_hour IS NOT NULL")
     )
     output_dir = output_dir or fresh_path(spark, "hourly")
-    hours = keep_summary(matched, key, _by_hour, ["campaign_id", "order_hour"], output_dir, pace)
-    return with_doubles(hours.where(study.has_taken_place).drop("promo_date"))
+    sink = SummarySink(
+        spark,
+        output_dir,
+        detail_schema=matched.schema,
+        detail_key=key,
+        summarise=_by_hour,
+        summary_key=["campaign_id", "order_hour"],
+    )
+    run_stream(matched, sink.store, output_dir, pace)
+    return with_doubles(sink.summary.read().where(study.has_taken_place).drop("promo_date"))
 
 
 def _by_hour(orders: DataFrame) -> DataFrame:

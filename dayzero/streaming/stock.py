@@ -7,11 +7,8 @@ from dayzero.functions.dates import DAY_BEFORE, PROMO_DAY, Span
 from dayzero.functions.expressions import Sql, named, only
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.settings import DEFAULTS, Settings
-from dayzero.sources import records
-from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import fresh_path
 from dayzero.streaming.runner import CATCH_UP, Pace, keep_table
-from dayzero.study import Study
 
 RESTOCK_DAYS = Span(1, 7)
 SITE = ["campaign_id", "warehouse_id"]
@@ -30,14 +27,13 @@ def stream_soldout_alerts(
     missing data raises none. The storage positions of a day may arrive apart, so an alert is
     withdrawn when a later row disproves it. `restocked_date` looks up to a week ahead.
     """
-    study = Study.open(spark, data_dir, settings).with_planned
-    snapshots = records.snapshots(pace.feed(study.tables, "inventory_snapshots"), settings)
+    study = pace.study(spark, data_dir, settings, "inventory_snapshots").with_planned
     restocks = ", ".join(
         only(f"date_add(promo_date, {offset})", f"{_stock(Span(offset, offset))} > 0")
         for offset in range(RESTOCK_DAYS.first, RESTOCK_DAYS.last + 1)
     )
     shelves = (
-        study.campaigns.match(snapshots, Span.covering(DAY_BEFORE, RESTOCK_DAYS))
+        study.product_snapshots(Span.covering(DAY_BEFORE, RESTOCK_DAYS))
         .groupBy(*CAMPAIGN, "warehouse_id", "product_id")
         .agg(
             *named(
@@ -67,8 +63,8 @@ def stream_warehouse_upsert(
 
     An older version that arrives later never wins, and an inactive one removes nothing.
     """
-    feed = pace.feed(Tables(spark, data_dir), "warehouse_versions")
-    newest = newest_versions(records.active_versions(feed, settings), "warehouse_id").select(
+    study = pace.study(spark, data_dir, settings, "warehouse_versions")
+    newest = newest_versions(study.active_versions(), "warehouse_id").select(
         "warehouse_id", "warehouse_name", "city", *named(synced_date="date(synced_at)")
     )
     return keep_table(newest, ["warehouse_id"], output_dir or fresh_path(spark, "warehouses"), pace)

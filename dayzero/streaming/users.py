@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.customers.segments import LOOKBACK, segment_of
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import named, only
+from dayzero.operators.skew import distinct_in_stream
 from dayzero.settings import DEFAULTS, Settings
-from dayzero.sources import records
-from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import fresh_path
 from dayzero.streaming.runner import CATCH_UP, Pace, keep_table
 
@@ -29,11 +28,12 @@ def stream_user_history(
     no order is held back and the same table carries on from day to day.
     """
     today = date_literal(settings.as_of)
-    feed = pace.feed(Tables(spark, data_dir), "app_orders")
-    orders = records.order_deliveries(feed, settings).where("is_channel AND user_id IS NOT NULL")
+    study = pace.study(spark, data_dir, settings, "app_orders")
+    orders = study.order_deliveries().where("is_channel AND user_id IS NOT NULL")
+    if not open_ended:
+        orders = orders.where(f"order_day < {today}")
     users = (
-        (orders if open_ended else orders.where(f"order_day < {today}"))
-        .dropDuplicates(["order_id"])
+        distinct_in_stream(orders.select("order_id", "user_id", "order_day"), ["order_id"])
         .groupBy("user_id")
         .agg(
             *named(

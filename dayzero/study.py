@@ -109,6 +109,10 @@ class Study:
         rows = self.tables["inventory_snapshots"].where(needed)
         return self.campaigns.match(records.snapshots(rows, self.settings), span)
 
+    def active_versions(self) -> DataFrame:
+        """The versions in which a warehouse served the market's customers."""
+        return records.active_versions(self.tables["warehouse_versions"], self.settings)
+
     def keep(self, analysis: Analysis, folder: str) -> None:
         """Compute a shared table now and let all later analyses read it from `folder`."""
         self.provide(analysis, written(analysis(self), f"{folder}/{analysis.__name__}"))

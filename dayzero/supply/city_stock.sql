@@ -9,7 +9,8 @@ WITH cities AS (
     GROUP BY 1, 2
 )
 SELECT campaign_id,
-       row_number() OVER (PARTITION BY campaign_id ORDER BY opening_stock DESC, city)::INT AS rank_no,
+       row_number() OVER (PARTITION BY campaign_id ORDER BY opening_stock DESC, city)::INT
+           AS rank_no,
        * EXCLUDE (campaign_id), 100 * (closing_stock - opening_stock) / opening_stock AS change_pct
 FROM cities
 WHERE opening_stock > 0

@@ -54,7 +54,8 @@ def stockout_mix(study: Study) -> DataFrame:
     )
 
     def share(sites_where: str) -> str:
-        return f"coalesce({rounded('100 * ' + total('volume', sites_where), total('volume'), 2)}, 0)"
+        percent = rounded(f"100 * {total('volume', sites_where)}", total("volume"), 2)
+        return f"coalesce({percent}, 0)"
 
     return study.campaigns.summarise(
         weighted,

@@ -17,6 +17,7 @@ from dayzero.products.performance import product_performance
 from dayzero.study import Study, query, shared
 
 LEVELS = {"opening_stock": DAY_BEFORE, "closing_stock": PROMO_DAY, "next_day_stock": DAY_AFTER}
+LIVE_UNITS = f"{total('stock')} - {total('reserved')}"
 TOP_CITIES = 10
 HIGH_ABOVE_PCT = 50
 MODERATE_ABOVE_PCT = 25
@@ -119,6 +120,14 @@ def city_stock(study: Study) -> DataFrame:
     )
 
 
+def live_lots(study: Study) -> DataFrame:
+    """The lots that are not deleted and had not expired when today began."""
+    midnight = f"CAST({date_literal(study.settings.as_of)} AS TIMESTAMP_NTZ)"
+    return study.tables["stock_lots"].where(
+        f"deleted IS NOT TRUE AND (expiration_at IS NULL OR expiration_at > {midnight})"
+    )
+
+
 @query
 def live_stock(study: Study) -> DataFrame:
     """The units of each campaign's products that can be sold today, in any warehouse.
@@ -126,12 +135,5 @@ def live_stock(study: Study) -> DataFrame:
     These are the units on hand less those promised, in lots that are neither deleted nor expired.
     """
     campaigns = study.campaigns
-    midnight = f"CAST({date_literal(study.settings.as_of)} AS TIMESTAMP_NTZ)"
-    lots = study.tables["stock_lots"].where(
-        f"deleted IS NOT TRUE AND (expiration_at IS NULL OR expiration_at > {midnight})"
-    )
-    return campaigns.summarise(
-        lots.join(campaigns.lookup(campaigns.products), "product_id"),
-        lots="count(lot_id)",
-        live_units=f"{total('stock')} - {total('reserved')}",
-    )
+    lots = live_lots(study).join(campaigns.lookup(campaigns.products), "product_id")
+    return campaigns.summarise(lots, lots="count(lot_id)", live_units=LIVE_UNITS)

@@ -1,5 +1,6 @@
 -- uses: campaigns, stock_detail
-SELECT campaign_id, count(DISTINCT warehouse_id) AS warehouses, count(DISTINCT product_id) AS products,
+SELECT campaign_id, count(DISTINCT warehouse_id) AS warehouses,
+       count(DISTINCT product_id) AS products,
        coalesce(sum(d.opening_stock), 0)::BIGINT AS opening_stock,
        coalesce(sum(d.closing_stock), 0)::BIGINT AS closing_stock,
        count(*) FILTER (d.opening_stock > 0) AS stocked_pairs,

@@ -19,11 +19,14 @@ CITY_CELLS = [
     *(None, "", "\N{NO-BREAK SPACE}", "Nacional", "alb / NACIONAL", "Atlantis", ",·/", "CO"),
     *("ALB", "RÍO ÑU\t· Solo Pro Users", "v1 SOLO PRO USERS,alb/Alba,x", "\N{EM SPACE}v1, río ñu"),
 ]
-NAMES = ["Cola", "cola", " Cola\t", "Ñam 🌶", "a/b=c", "it's", "\N{IDEOGRAPHIC SPACE}Té", "\N{EM SPACE}"]
+NAMES = ["Cola", "cola", " Cola\t", "Ñam 🌶", "a/b=c", "it's"]
+NAMES += ["\N{IDEOGRAPHIC SPACE}Té", "\N{EM SPACE}"]
 BUDGETS = ["$40", "$1,2", " $ 30", "2 5 MXN", "12.75", "-$5", "+7", "", "tbd", "9" * 20, "0"]
-LABELS = ["Agua", "agua", "Água", "Agua ", 'Say "hi"\\', "\N{FULLWIDTH TILDE}", "🌶", "", "a\nb", "Z"]
+LABELS = ["Agua", "agua", "Água", "Agua ", 'Say "hi"\\']
+LABELS += ["\N{FULLWIDTH TILDE}", "🌶", "", "a\nb", "Z"]
 AMOUNTS = [10, 10, 10, 20, 30, 19, 21, 12, 9.5, 10.5, 0.5, 0.005, 0, -10, -0.5]
-DATE_TEXTS = ["2026-02-30", "2026-3-1", "10/03/2026", "2026-03-10T00", "", " ", "0000-01-01", "٢٠٢٦-٠٣-١٠"]
+DATE_TEXTS = ["2026-02-30", "2026-3-1", "10/03/2026", "2026-03-10T00", "", " ", "0000-01-01"]
+DATE_TEXTS += ["2026-03-1\N{ARABIC-INDIC DIGIT ZERO}"]
 # Promo days around the start of the long history, a dense season, today and the future.
 EARLY_DAY = (date(2023, 1, 20) - tables.PROMO_DAY).days
 TODAY = (date(2026, 6, 30) - tables.PROMO_DAY).days
@@ -49,7 +52,7 @@ class Hostile:
             "inventory_snapshots": self._with_repeats(self._snapshots()),
             "stock_lots": [self._lot(number) for number in range(150)],
             "warehouse_versions": self._with_repeats([self._version() for _ in range(90)]),
-            "city_aliases": [{"city_alias": alias, "city": city} for alias, city in ALIASES.items()],
+            "city_aliases": [{"city_alias": name, "city": ALIASES[name]} for name in ALIASES],
             "catalog_uploads": [self._upload() for _ in range(500)],
             "analysis_requests": [self._request(number) for number in range(60)],
         }
@@ -193,7 +196,8 @@ class Hostile:
     def _request(self, request_id: int) -> dict:
         promo_day, product = self._promotion()
         day = str(tables.day(promo_day))
-        lists = [[product], [product, product, None, self._pick(PRODUCTS)], PRODUCTS, [999], [None], []]
+        untidy = [product, product, None, self._pick(PRODUCTS)]
+        lists = [[product], untidy, PRODUCTS, [999], [None], []]
         texts = [day, f' "{day}";'] * 12 + ["0001-01-01", "9999-12-31"] + DATE_TEXTS
         return {
             "request_id": request_id,

@@ -59,7 +59,9 @@ def snapshot(on: int, units: int | None, warehouse_id: int = 1, product_id: int
     return row | {"country": "MX", "snapshot_date": day(on)}
 
 
-def version(warehouse_id: int = 1, city: str | None = "Alba", synced: int | None = 0, **cells) -> dict:
+def version(
+    warehouse_id: int = 1, city: str | None = "Alba", synced: int | None = 0, **cells
+) -> dict:
     """An active version of a warehouse."""
     row = {"warehouse_id": warehouse_id, "warehouse_name": "Depot", "city": city, "country": "MX"}
     return row | {"is_cedi": False, "synced_at": None if synced is None else moment(synced)} | cells

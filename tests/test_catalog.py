@@ -13,7 +13,7 @@ from dayzero.catalog.uploads import (
     starting_sheet,
 )
 from dayzero.sources.stored_table import StoredTable
-from tests.compare import assert_same_rows, column, keyed, only_row, rows_of
+from tests.compare import assert_row, assert_same_rows, column, keyed, only_row, rows_of
 from tests.tables import CAMPAIGN, day, line, sku, upload, version
 
 ALIASES = [{"city_alias": "alb", "city": "Alba"}, {"city_alias": "río", "city": "Río"}]
@@ -48,6 +48,23 @@ def test_a_future_campaign_is_done_only_if_all_its_rows_say_so(spark, given):
     assert campaign_catalog(spark, data).count() == 1
 
 
+def test_the_sheet_can_be_the_planners_csv_file(spark, tmp_path):
+    lines = [
+        "Product,Id,Campaign,City,Maker budget,Growth budget,Date,Status",
+        "Té,9,Cola,2026-03-10,Ejecutado",
+        "Broken,x,Cola,2026-03-10,Ejecutado",
+        '"Agua, 1l",7,Cola,"alb, río","$1,200.75",$5,2026-03-10,Ejecutado',
+    ]
+    (tmp_path / "campaign_skus.csv").write_text("\r\n".join(lines) + "\r\n", encoding="utf-8")
+    assert_row(
+        campaign_catalog(spark, str(tmp_path)),
+        product_ids=[9, 7],
+        product_names=["Té", "Agua, 1l"],
+        city="alb, río",
+        budget_maker=1_200,
+    )
+
+
 def test_city_cells(spark, given):
     cases = {
         None: ("NATIONAL", None),
@@ -97,7 +114,10 @@ def test_bad_lines_are_quarantined_with_their_origin(spark, given, out):
         "Agua,1, ,never,x": "NO_NAME",
         "Agua,1,Cola,2026-02-30,x": "BAD_DATE",
     }
-    good = ['"Agua, 1l",7x,Cola,alb,"$1,200.5",-3,2026-03-10,Pendiente\r', "Té,8,Cola,2026-03-10,,?"]
+    good = [
+        '"Agua, 1l",7x,Cola,alb,"$1,200.5",-3,2026-03-10,Pendiente\r',
+        "Té,8,Cola,2026-03-10,,?",
+    ]
     uploads = [upload("Product,Id", line_no=1), upload("\r"), *map(upload, [*bad, *good])]
     assert catalog_csv_ingest(spark, given(catalog_uploads=uploads), out).count() == 6
 
@@ -115,4 +135,6 @@ def test_uploads_may_be_applied_in_any_order_and_twice(spark, hostile_dir, out):
     sheet.replace(starting_sheet(tables["campaign_skus"]))
     for part in (2, 0, 1, 2):
         apply_uploads(sheet, tables["catalog_uploads"].where(f"line_id % 3 = {part}"))
-    assert_same_rows(sheet.read(), catalog_upsert(spark, hostile_dir))
+    catalog_upsert(spark, hostile_dir, f"{out}-at-once")
+    at_once = StoredTable(spark, f"{out}-at-once/sheet", STORED_SHEET, SHEET_KEY)
+    assert_same_rows(sheet.read(), at_once.read())

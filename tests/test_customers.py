@@ -21,11 +21,11 @@ def ordering(given):
 
     def tables(buyers: dict[int, list[int]], others: dict[int, list[int]] | None = None) -> str:
         users = buyers | (others or {})
+        delivered_twice = [order(None, user, on) for user, days in users.items() for on in days]
         return given(
             campaign_skus=[sku()],
             order_lines=[line(user) for user in buyers],
-            app_orders=[order(user, user) for user in buyers]
-            + [order(None, user, offset) for user, offsets in users.items() for offset in offsets] * 2,
+            app_orders=[order(user, user) for user in buyers] + delivered_twice * 2,
         )
 
     return tables
@@ -66,8 +66,10 @@ def test_cancelled_purchases_count_only_over_all_time(spark, given):
 def test_a_repeat_order_can_be_both_full_price_and_discounted(spark, given):
     data = given(
         campaign_skus=[sku()],
-        order_lines=[line(1), line(2, 60), line(2, 60, disc_makers=1, gmv=7), line(3, 1), line(4, 5)],
-        app_orders=[order(1, 7), order(2, 7, 60), order(3, 7, created_at=moment(0, 0)), order(4, 8, 5)],
+        order_lines=[line(1), line(2, 60), line(2, 60, disc_makers=1, gmv=7)]
+        + [line(3, 1), line(4, 5)],
+        app_orders=[order(1, 7), order(2, 7, 60)]
+        + [order(3, 7, created_at=moment(0, 0)), order(4, 8, 5)],
     )
     assert_row(
         repeat_purchase(spark, data),

@@ -22,7 +22,7 @@ from tests.tables import day, line, sku
 DEFINITIONS = sql_definitions()
 SMALL = Layout(
     sections={"totals": promo_day_totals, "timeline": daily_timeline.of},
-    tables={"program": lambda _, stored: stored("totals").selectExpr("sum(gmv) AS gmv")},
+    tables={"program": lambda export: export.section("totals").selectExpr("sum(gmv) AS gmv")},
 )
 
 
@@ -102,6 +102,7 @@ def test_old_campaigns_freeze_and_young_ones_take_in_late_rows(given, export_on)
     forced = export_on(data, 91)
     assert forced.run(force=True).actions == {"FROZEN": 0, "UPDATE": 3, "NEW": 0}
     assert_row(forced.store.table("program"), gmv=60)
+    assert [int(Path(run).name) for run in forced.store.superseded()] == [1, 2, 3]
 
 
 def test_a_campaign_that_left_the_sheet_leaves_the_store(given, export_on):
@@ -130,7 +131,7 @@ def test_a_frozen_campaign_that_lacks_a_section_is_computed_again(given, export_
     assert export_on(data, 100).run().actions["NEW"] == 1
 
 
-def test_a_restart_keeps_finished_waves_and_replaces_half_written_ones(spark, given, export_on, out):
+def test_a_restart_keeps_finished_waves_and_redoes_broken_ones(spark, given, export_on, out):
     def totals_of_old_campaigns_only(study: Study):
         if study.campaigns.promo_days != [day(0)]:
             raise OSError("storage went away")

@@ -31,7 +31,8 @@ def test_halves_round_away_from_zero(spark, digits):
     results = evaluate(spark, rounded("n", "d", digits), QUOTIENTS, "n DECIMAL(38,4), d BIGINT")
     for (n, d), result in zip(QUOTIENTS, results):
         scaled = Fraction(n) / d * 10**digits
-        assert result * 10**digits == math.copysign(math.floor(abs(scaled) + Fraction(1, 2)), scaled)
+        magnitude = math.floor(abs(scaled) + Fraction(1, 2))
+        assert result * 10**digits == math.copysign(magnitude, scaled)
 
 
 def test_halves_round_toward_positive_infinity(spark):
@@ -88,7 +89,8 @@ def test_money_cells(spark):
 
 
 def test_only_real_days_in_the_exact_format_are_dates(spark):
-    bad = ["2026-02-29", "2026-3-1", "2026-03-01\n", "2026-03-01T00", "+026-03-01", "0000-01-01", ""]
+    bad = ["2026-02-29", "2026-3-1", "2026-03-01\n", "2026-03-01T00"]
+    bad += ["+026-03-01", "0000-01-01", ""]
     assert on_texts(spark, text.iso_date, ["2024-02-29", *bad]) == [date(2024, 2, 29)] + [None] * 7
 
 

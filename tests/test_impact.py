@@ -57,7 +57,8 @@ def test_the_growth_fund_is_matched_as_plain_text(spark, given):
 def test_platform_and_shrinkage_are_paid_by_the_growth_budget(spark, given):
     amounts = {bucket: 2**place for place, bucket in enumerate(BUCKETS)}
     data = given(campaign_skus=[sku()], order_lines=[line(**amounts), line()])
-    assert_row(discount_breakdown(spark, data), growth_discount=17, maker_discount=110, discount=127)
+    breakdown = discount_breakdown(spark, data)
+    assert_row(breakdown, growth_discount=17, maker_discount=110, discount=127)
 
 
 def test_unmatched_pairs_are_published_as_exceptions(spark, given, out):

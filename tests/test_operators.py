@@ -8,10 +8,12 @@ import pytest
 
 from dayzero.concurrency import all_of, concurrently
 from dayzero.functions.dates import Span
+from dayzero.operators import skew
 from dayzero.operators.campaign_set import CampaignSet
 from dayzero.operators.components import connected_components
 from dayzero.operators.ranking import sample_per_group
 from dayzero.operators.rolling import distinct_per_promo_date
+from tests.compare import assert_same_rows
 from tests.tables import day
 
 
@@ -75,14 +77,25 @@ def test_a_sample_equals_the_head_of_one_sort(spark, size):
     rows = [(group, member) for group, ids in members.items() for member in ids]
     frame = spark.createDataFrame(rows, "g STRING, m BIGINT")
     sample = sample_per_group(frame, "g", "m", size, lookup=lambda limits: limits)
-    expected = [
-        (group, member, len(ids))
-        for group, ids in members.items()
-        for member in sorted(ids, key=lambda m: hashlib.md5(f"{group}|{m}".encode()).digest())[:size]
-    ]
+    expected = []
+    for group, ids in members.items():
+        tickets = {hashlib.md5(f"{group}|{member}".encode()).digest(): member for member in ids}
+        expected += [(group, tickets[ticket], len(ids)) for ticket in sorted(tickets)[:size]]
     assert sorted(map(tuple, sample.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_sparing_hot_keys_does_not_change_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    copies = {None: 9, 1: 8, 2: 7, 3: 6, 4: 1, 5: 1}
+    facts = spark.createDataFrame([(k,) for k, n in copies.items() for _ in range(n)], "k INT")
+    pairs = [(None, "n"), (1, "a"), (1, "b"), (3, "c"), (4, "d")]
+    partners = spark.createDataFrame(pairs, "k INT, v STRING")
+    joined = skew.join_sparing_hot_keys(facts, partners, ["k"], how)
+    assert_same_rows(joined, facts.join(partners, "k", how))
+
+
 def test_one_failing_action_does_not_stop_the_others(spark):
     outcomes = concurrently(spark, lambda n: 6 // n, [0, 2])
     assert isinstance(outcomes[0].exception(), ZeroDivisionError)

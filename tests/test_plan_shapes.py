@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from dayzero import Study
+from dayzero import Study, Tables
 from dayzero.demand.cannibalization import cannibalization
 from dayzero.impact.base import promo_sales_with_buyer
 from dayzero.impact.funding import funding_split
 from dayzero.impact.kpis import impact_core
 from dayzero.jobs import available_jobs
-from tests.compare import assert_row
+from dayzero.operators.skew import HOT_KEY_ROWS
+from tests.compare import assert_row, column
 from tests.tables import line, order, sku
 
 ANALYSES = {name: job for name, job in available_jobs().items() if hasattr(job, "of")}
@@ -53,7 +54,7 @@ def test_needed_days_and_columns_reach_the_scans(spark, given):
 
 
 def test_a_table_partitioned_by_day_is_pruned(spark, given, tmp_path):
-    tables = Study.open(spark, given(campaign_skus=[sku()], order_lines=[line(), line(on=9)])).tables
+    tables = Tables(spark, given(campaign_skus=[sku()], order_lines=[line(), line(on=9)]))
     folder = tmp_path / "partitioned"
     tables["order_lines"].write.partitionBy("created_date").parquet(f"{folder}/order_lines.parquet")
     tables["campaign_skus"].write.parquet(f"{folder}/campaign_skus.parquet")
@@ -62,17 +63,19 @@ def test_a_table_partitioned_by_day_is_pruned(spark, given, tmp_path):
     assert_row(result, promo_gmv=10)
 
 
-def test_the_lines_of_an_oversized_order_are_split_across_tasks(spark, given, configure):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    data = given(campaign_skus=[sku()], app_orders=[order(number, 7) for number in range(1, 40)])
+def test_the_lines_of_an_oversized_order_stay_spread_over_tasks(spark, given, configure):
+    configure({"spark.sql.files.minPartitionNum": "4"})
+    data = given(campaign_skus=[sku()], app_orders=[order(1, 7), order(1, 7), order(2, 8)])
     for _ in range(4):
-        given(order_lines=[line(1, gmv=n) for n in range(2_000)] + [line(n) for n in range(2, 40)])
+        given(order_lines=[line(1)] * HOT_KEY_ROWS + [line(2), line(3)])
     base = promo_sales_with_buyer(Study.open(spark, data))
-    assert len(base.collect()) == 4 * 2_038
-    assert "skew=true" in plan_of(base)
+    lines = column(base.groupBy("user_id").count(), "count", by="user_id")
+    assert lines == {7: 4 * HOT_KEY_ROWS, 8: 4, None: 4}
+
+    def lines_per_task(rows) -> list[int]:
+        tasks = rows.selectExpr("spark_partition_id() AS task", "order_id").where("order_id = 1")
+        return sorted(column(tasks.groupBy("task").count(), "count", by="task").values())
+
+    as_read = lines_per_task(Tables(spark, data)["order_lines"])
+    assert len(as_read) > 1
+    assert lines_per_task(base.where("user_id <=> 7")) == as_read

@@ -52,7 +52,7 @@ def test_the_executive_report_delivers_its_parts_as_json(spark, data, out):
 def test_without_a_model_the_verdict_is_written_from_templates(spark, data):
     verdict = only_row(program_verdict_text(spark, data))
     assert (verdict["author"], verdict["program_verdict"]) == ("TEMPLATE", "WORKS")
-    assert "sold $1,200 for $400 of discount, a return of 3.0" in verdict["text"]
+    assert "sold $1,200 for $400 of discount" in verdict["text"]
 
 
 def test_a_model_is_asked_once_with_the_figures(spark, data):
@@ -73,7 +73,8 @@ def test_list_describes_the_jobs(capsys):
 
 
 def test_run_stores_the_result(spark, data, out):
-    assert cli.main(["run", "impact_core", "--data", data, "--as-of", "2026-06-30", "--out", out]) == 0
+    command = ["run", "impact_core", "--data", data, "--as-of", "2026-06-30", "--out", out]
+    assert cli.main(command) == 0
     assert_row(StoredTable.latest(spark, f"{out}/impact_core"), roi=3)
 
 
@@ -86,7 +87,8 @@ def test_export_prints_its_report_and_publishes_the_dashboard(data, out, capsys)
 
 
 def test_a_failed_export_names_the_section_and_exits_with_an_error(data, out, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "FULL", Layout({"broken": lambda study: study.sheet.select("missing")}))
+    layout = Layout({"broken": lambda study: study.sheet.select("missing")})
+    monkeypatch.setattr(cli, "FULL", layout)
     assert cli.main(["export", "--data", data, "--as-of", "2026-06-30", "--out", out]) == 1
     assert list(json.loads(capsys.readouterr().out)["failed"]) == ["broken"]
 

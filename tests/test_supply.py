@@ -25,7 +25,8 @@ def test_versions_never_multiply_stock_and_a_missing_day_reads_as_sold_out(spark
 
 
 @pytest.mark.parametrize(
-    "opening, share, band", [(5, 80, "MEDIUM"), (10, 40, "SURPLUS"), (2, 200, "RISK"), (-1, 100, "RISK")]
+    "opening, share, band",
+    [(5, 80, "MEDIUM"), (10, 40, "SURPLUS"), (2, 200, "RISK"), (-1, 100, "RISK")],
 )
 def test_sell_through_bands(spark, given, opening, share, band):
     data = given(
@@ -80,4 +81,5 @@ def test_a_lot_that_expires_at_midnight_today_is_not_live(spark, given):
         {"stock": 50, "deleted": True},
     ]
     rows = [lot | {"lot_id": number, "product_id": 1} for number, lot in enumerate(lots)]
-    assert_row(live_stock(spark, given(campaign_skus=[sku()], stock_lots=rows)), lots=2, live_units=7)
+    data = given(campaign_skus=[sku()], stock_lots=rows)
+    assert_row(live_stock(spark, data), lots=2, live_units=7)
