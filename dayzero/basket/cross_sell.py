@@ -8,7 +8,8 @@ from dayzero.functions.dates import Span
 from dayzero.functions.expressions import distinct_count, named, total
 from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.operators.joins import left_join_where, stacked
+from dayzero.operators.joins import stacked
+from dayzero.operators.rolling import day_masks, promo_date_bits
 from dayzero.study import Study, query
 
 HABIT_DAYS = Span(-60, -1)
@@ -27,11 +28,10 @@ def cross_basket(study: Study) -> DataFrame:
         .groupBy(*CAMPAIGN, "user_id", "category")
         .agg(*named(gmv="sum(gmv)"))
     )
-    in_habit_days = f"{HABIT_DAYS.holds('day')} AND {HABIT_DAYS.holds('order_day')}"
     judged = (
-        left_join_where(bought, _earlier_categories(study), ["user_id", "category"], in_habit_days)
-        .groupBy("campaign_id", "user_id", "category", "gmv")
-        .agg(*named(is_habitual="count(day) > 0"))
+        bought.join(promo_date_bits(study.campaigns), "promo_date")
+        .join(_habits(study), ["user_id", "category", "word"], "left")
+        .select("*", *named(is_habitual="coalesce(mask & bit, 0) != 0"))
     )
     return study.campaigns.summarise(
         stacked(judged, buyers(study).select("campaign_id", *named(buyer_id="user_id"))),
@@ -52,8 +52,9 @@ def cross_basket(study: Study) -> DataFrame:
     )
 
 
-def _earlier_categories(study: Study) -> DataFrame:
-    """The days on which users ordered a category, with the days the lines were booked."""
+def _habits(study: Study) -> DataFrame:
+    """Per user and category, the `mask` of the promo days for which it is a habit."""
+    campaigns = study.campaigns
     lines = (
         study.booked_lines(HABIT_DAYS)
         .where("category IS NOT NULL")
@@ -62,6 +63,8 @@ def _earlier_categories(study: Study) -> DataFrame:
     )
     return (
         lines.join(study.orders(HABIT_DAYS, "user_id IS NOT NULL"), "order_id")
-        .select("user_id", "category", "day", "order_day")
-        .distinct()
+        .join(day_masks(campaigns, HABIT_DAYS), "day")
+        .join(day_masks(campaigns, HABIT_DAYS, "order_day"), ["order_day", "word"])
+        .groupBy("user_id", "category", "word")
+        .agg(*named(mask="bit_or(day_mask & order_day_mask)"))
     )

@@ -21,7 +21,7 @@ def campaign_overlap_groups(study: Study) -> DataFrame:
     shared days several times, so `group_gmv` takes each product and day once.
     """
     campaigns = study.campaigns
-    roots = connected_components(_chain_edges(campaigns)).withColumnRenamed("node", "campaign_id")
+    roots = connected_components(_run_edges(campaigns)).withColumnRenamed("node", "campaign_id")
     groups = (
         _link_counts(campaigns)
         .join(campaigns.lookup(roots), "campaign_id", "left")
@@ -45,19 +45,19 @@ def campaign_overlap_groups(study: Study) -> DataFrame:
     )
 
 
-def _chain_edges(campaigns: CampaignSet) -> DataFrame:
-    """Links between successive campaigns of a product, which connect whatever all links connect."""
+def _run_edges(campaigns: CampaignSet) -> DataFrame:
+    """One edge per campaign and product that connects exactly what all the links connect.
+
+    A product's campaigns form runs without a gap of over 30 days. Each points to its run's
+    smallest id.
+    """
     succession = "OVER (PARTITION BY product_id ORDER BY promo_date, campaign_id)"
+    gap = f"datediff(promo_date, lag(promo_date) {succession})"
+    least_id = "min(campaign_id) OVER (PARTITION BY product_id, run)"
     return (
-        campaigns.products.select(
-            *named(
-                node="campaign_id",
-                neighbour=f"lag(campaign_id) {succession}",
-                gap=f"datediff(promo_date, lag(promo_date) {succession})",
-            )
-        )
-        .where(f"gap <= {REACH.last}")
-        .drop("gap")
+        campaigns.products.select("*", *named(starts_run=f"{gap} > {REACH.last}"))
+        .select("*", *named(run=f"count_if(starts_run) {succession}"))
+        .select(*named(node="campaign_id", neighbour=least_id))
     )
 
 

@@ -39,7 +39,12 @@ def _list(_: argparse.Namespace) -> int:
 def _run(arguments: argparse.Namespace) -> int:
     job = available_jobs()[arguments.job]
     spark, settings = _start(arguments)
-    offered = {"settings": settings, "output_dir": arguments.out, "pace": Pace(arguments.every)}
+    offered = {
+        "settings": settings,
+        "output_dir": arguments.out,
+        "pace": Pace(arguments.every),
+        "open_ended": arguments.open_ended,
+    }
     accepted = inspect.signature(job).parameters
     result = job(spark, arguments.data, **{k: v for k, v in offered.items() if k in accepted})
     if arguments.out:
@@ -103,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name from `list`")
     run.add_argument("--out", help="folder for the result and the job's own tables")
     run.add_argument("--every", help="keep a stream running, with this time between batches")
+    run.add_argument(
+        "--open-ended", action="store_true", help="let the user history take in today's orders too"
+    )
     run.add_argument("--rows", type=int, default=20, help="rows to show")
     run.set_defaults(command=_run)
 

@@ -31,6 +31,8 @@ MIN_TREND_DAYS = 28
 # A market factor starts from this many average days without any effect.
 PRIOR_DAYS = 1
 SHARE_HALF_LIFE_DAYS = 56
+# Further digits would depend on the order in which Spark adds the terms.
+DIGITS = 6
 
 
 def forecast_units(study: Study) -> DataFrame:
@@ -69,14 +71,15 @@ def forecast_units(study: Study) -> DataFrame:
         )
     )
     # On the promo day the campaign's own shares add up to one promotion, which is left out.
-    other_promotions = f"greatest(round(promotions - int({PROMO_DAY.holds()}), 9), 0)"
+    other_promotions = f"greatest(promotions - int({PROMO_DAY.holds()}), 0)"
+    expected = f"ordinary + {other_promotions} * coalesce(usual_promo_units, 0)"
     usual = campaigns.lookup(_usual_promo_units(study, cells))
     return per_day.join(usual, "promo_date", "left").select(
         "campaign_id",
         *named(
             day_index=DAY_INDEX,
             actual_units=only("units", f"day <= {date_literal(study.settings.as_of)}"),
-            expected_units=f"ordinary + {other_promotions} * coalesce(usual_promo_units, 0)",
+            expected_units=f"round({expected}, {DIGITS})",
         ),
         "flat_units",
     )

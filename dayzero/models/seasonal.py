@@ -51,7 +51,7 @@ def seasonal_baseline_fit(study: Study) -> DataFrame:
     day_factors = fit_day_factors(per_day["kept_lines"].to_numpy(), exposure)
     promoted = campaigns.products.join(campaigns.lookup(products), "product_id")
     expected = _with_factors(promoted, days, day_factors).select(
-        "campaign_id", *named(expected="factor * day_factors[unix_date(promo_date)]")
+        "campaign_id", *named(expected="factor * day_factors[string(unix_date(promo_date))]")
     )
     return campaigns.summarise(
         stacked(campaigns.match(cells, PROMO_DAY), expected),
@@ -111,7 +111,7 @@ def _on_cluster(products: DataFrame, days: np.ndarray) -> Exposure:
 def _with_factors(products: DataFrame, days: np.ndarray, day_factors: np.ndarray) -> DataFrame:
     """Add the map `day_factors` and the product `factor` that gives each product its total."""
     by_day = F.lit(json.dumps(dict(zip(days.tolist(), day_factors.tolist()))))
-    left_out = "aggregate(holes, 0D, (so_far, hole) -> so_far + coalesce(day_factors[hole], 0))"
-    return products.withColumn(
-        "day_factors", F.from_json(by_day, "MAP<STRING, DOUBLE>").cast("MAP<INT, DOUBLE>")
-    ).withColumn("factor", F.col("kept_lines") / (float(day_factors.sum()) - F.expr(left_out)))
+    left_out = "aggregate(holes, 0D, (s, hole) -> s + coalesce(day_factors[string(hole)], 0))"
+    return products.withColumn("day_factors", F.from_json(by_day, "MAP<STRING, DOUBLE>")).select(
+        "*", (F.col("kept_lines") / (float(day_factors.sum()) - F.expr(left_out))).alias("factor")
+    )

@@ -27,24 +27,17 @@ class CampaignSet:
     def __init__(self, rows: DataFrame, max_lookup_rows: int):
         self._spark = rows.sparkSession
         self._max_lookup_rows = max_lookup_rows
-        products = rows.select(*CAMPAIGN, "product_id").distinct()
-        head = products.limit(max_lookup_rows + 1).toArrow()
-        self._measured_rows = head.num_rows
-        self.is_small = head.num_rows <= max_lookup_rows
-        if self.is_small:
-            self._held = head
-            self.products = self._spark.createDataFrame(head)
-        else:
-            self._held = products.select("promo_date").distinct().toArrow()
-            self.products = products
-        self.promo_days = sorted(self._held["promo_date"].unique().to_pylist())
+        self._rows = rows.select(*CAMPAIGN, "product_id")
+        self._head = self._rows.limit(max_lookup_rows + 1).toArrow()
+        self.is_small = self._head.num_rows <= max_lookup_rows
+        self.products = self._distinct(*CAMPAIGN, "product_id")
+        dates = self._head if self.is_small else self._distinct("promo_date").toArrow()
+        self.promo_days = sorted(dates["promo_date"].unique().to_pylist())
 
     @cached_property
     def calendar(self) -> DataFrame:
         """One row per campaign: `campaign_id` and `promo_date`."""
-        if self.is_small:
-            return self._spark.createDataFrame(self._held.group_by(list(CAMPAIGN)).aggregate([]))
-        return self.products.select(*CAMPAIGN).distinct()
+        return self._distinct(*CAMPAIGN)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -59,7 +52,7 @@ class CampaignSet:
 
     def lookup(self, frame: DataFrame, times: int = 1) -> DataFrame:
         """Broadcast a frame of at most `times` rows per row of `products`, if that is few."""
-        return self._broadcast_if_few(frame, times * self._measured_rows)
+        return self._broadcast_if_few(frame, times * self._head.num_rows)
 
     def day_lookup(self, frame: DataFrame, span: Span) -> DataFrame:
         """Broadcast a frame of at most one row per row of `span_days(span)`, if that is few."""
@@ -94,5 +87,11 @@ class CampaignSet:
             .agg(*named(**aggregates))
         )
 
+    def _distinct(self, *columns: str) -> DataFrame:
+        if self.is_small:
+            groups = self._head.group_by(list(columns), use_threads=False)
+            return self._spark.createDataFrame(groups.aggregate([]))
+        return self._rows.select(*columns).distinct()
+
     def _broadcast_if_few(self, frame: DataFrame, most_rows: int) -> DataFrame:
         return F.broadcast(frame) if most_rows <= self._max_lookup_rows else frame

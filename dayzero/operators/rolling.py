@@ -1,4 +1,9 @@
-"""Exact distinct counts over many overlapping spans of days in one shuffle."""
+"""Questions about many overlapping spans of days, answered in one shuffle.
+
+Joining facts to every span that holds them would copy each row dozens of times. Instead each promo
+day owns one bit of a 64-bit `word`, and a row carries the set of spans that hold its day as a mask.
+Masks are merged with `bit_or` before they are shuffled, like any other aggregate.
+"""
 
 from collections.abc import Sequence
 
@@ -8,11 +13,25 @@ from dayzero.functions.dates import Span
 from dayzero.functions.expressions import named
 from dayzero.operators.campaign_set import CampaignSet
 
-# Each promo day owns one bit of a 64-bit word.
 WORD = "position DIV 64"
 BIT = "shiftleft(1L, position % 64)"
 
 
+def day_masks(campaigns: CampaignSet, span: Span, day: str = "day") -> DataFrame:
+    """A lookup by day and `word` of `<day>_mask`: the promo days whose span holds the day."""
+    masks = (
+        campaigns.span_days(span, day)
+        .groupBy(day, *named(word=WORD))
+        .agg(*named(**{f"{day}_mask": f"bit_or({BIT})"}))
+    )
+    return campaigns.day_lookup(masks, span)
+
+
+def promo_date_bits(campaigns: CampaignSet) -> DataFrame:
+    """A lookup of each `promo_date`'s `word` and `bit`."""
+    return campaigns.lookup(campaigns.dates.select("promo_date", *named(word=WORD, bit=BIT)))
+
+
 def distinct_per_promo_date(
     facts: DataFrame,
     campaigns: CampaignSet,
@@ -22,28 +41,21 @@ def distinct_per_promo_date(
     by: Sequence[str] = (),
     name: str,
 ) -> DataFrame:
-    """Count the different `entity` values of each `by` group in the span of each promo day.
+    """Count exactly the different `entity` values of each `by` group in each promo day's span.
 
-    Daily counts can't be added up, since an entity may appear on several days, and joining the
-    facts to every span that holds them would copy each row dozens of times. Instead a row carries
-    the set of spans that hold its day as a bit mask. The masks of an entity are merged, entities
-    with equal masks are counted together, and only those few counts are spread over promo days.
+    Daily counts can't be added up, since an entity may appear on several days. So the masks of an
+    entity are merged, entities with equal masks are counted together, and only those few counts
+    are spread over the promo days.
 
     Returns `promo_date`, the `by` columns and the count as `name`, for groups that have facts.
     """
-    day_masks = (
-        campaigns.span_days(span)
-        .groupBy("day", *named(word=WORD))
-        .agg(*named(mask=f"bit_or({BIT})"))
-    )
-    date_bits = campaigns.dates.select("promo_date", *named(word=WORD, bit=BIT))
     return (
-        facts.join(campaigns.day_lookup(day_masks, span), "day")
+        facts.join(day_masks(campaigns, span), "day")
         .groupBy(*by, entity, "word")
-        .agg(*named(mask="bit_or(mask)"))
+        .agg(*named(mask="bit_or(day_mask)"))
         .groupBy(*by, "word", "mask")
         .agg(*named(entities=f"count({entity})"))
-        .join(campaigns.day_lookup(date_bits, span), "word")
+        .join(promo_date_bits(campaigns), "word")
         .where("mask & bit != 0")
         .groupBy("promo_date", *by)
         .agg(*named(**{name: "sum(entities)"}))

@@ -87,7 +87,8 @@ def publish_dashboard(export: Export, generated_at: datetime | None = None) -> s
     publications = Folder(spark, f"{store.path}/dashboard")
     target = Folder(spark, publications.child(publications.next_serial()))
     _in_sequence(spark, parts).write.text(target.path)
-    return next(target.child(name) for name in target.names() if name.startswith("part-"))
+    (file,) = (name for name in target.names() if name.startswith("part-"))
+    return target.rename(file, "dashboard.json")
 
 
 def export_dashboard_file(

@@ -16,7 +16,7 @@ class Settings:
         history_start: First day of the long customer history.
         return_benchmark_pct: Share of ordinary new users who order again within 30 days.
         freeze_after_days: Age beyond which the export no longer recomputes a stored campaign.
-        max_lookup_rows: Largest campaign-product list that is broadcast instead of shuffled.
+        max_lookup_rows: Most rows, repeats included, of a campaign list that is broadcast.
     """
 
     as_of: date = date(2026, 6, 30)

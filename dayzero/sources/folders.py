@@ -49,6 +49,13 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> str:
+        """Give an entry a name that is still free and return its new path."""
+        source, target = (self._to_hadoop(self.child(entry)) for entry in (name, new_name))
+        if self.has(new_name) or not self._files.rename(source, target):
+            raise OSError(f"Could not rename {self.child(name)} to {new_name}.")
+        return self.child(new_name)
+
     def delete(self) -> None:
         """Remove the folder with its content. Only for folders that this run made."""
         self._files.delete(self._location, True)

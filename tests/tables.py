@@ -79,8 +79,9 @@ def deliver(data_dir: Path, **tables: list[dict]) -> str:
         folder = data_dir / f"{name}.parquet"
         if name in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
-            file = folder / f"{next(_serial):09d}.parquet"
-            pq.write_table(_typed(name, tables.get(name, [])), file)
+            # A running stream must not see a file before it is complete.
+            pq.write_table(_typed(name, tables.get(name, [])), folder / "_incoming")
+            (folder / "_incoming").rename(folder / f"{next(_serial):09d}.parquet")
     return str(data_dir)
 
 

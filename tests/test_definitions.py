@@ -49,6 +49,16 @@ def test_a_campaign_list_too_long_to_broadcast_gives_the_same_rows(spark, hostil
     assert_same_rows(result, run_sql(DEFINITIONS[name], hostile_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["catalog_csv_ingest", "adhoc_campaign_analysis", "executive_report", "seasonal_baseline_fit"],
+)
+def test_results_do_not_depend_on_ansi_mode(spark, hostile_dir, configure, name):
+    strict = JOBS[name](spark, hostile_dir).toArrow()
+    configure({"spark.sql.ansi.enabled": "false"})
+    assert_same_rows(JOBS[name](spark, hostile_dir), strict)
+
+
 @pytest.mark.parametrize("sheet", [[], [sku()]], ids=["no campaigns", "no facts"])
 @pytest.mark.parametrize(
     "name",

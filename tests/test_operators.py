@@ -23,7 +23,7 @@ def campaigns_on(spark, offsets, max_lookup_rows=10_000) -> CampaignSet:
     return CampaignSet(spark.createDataFrame(rows, schema), max_lookup_rows)
 
 
-@pytest.mark.parametrize("limit, is_small", [(3, True), (2, False)])
+@pytest.mark.parametrize("limit, is_small", [(4, True), (3, False)])
 def test_the_campaign_list_is_broadcast_only_within_its_bound(spark, limit, is_small):
     campaigns = campaigns_on(spark, [5, 0, 9, 9], limit)
     frame = spark.range(1)

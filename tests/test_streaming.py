@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the batches, the arrival order and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -89,3 +91,26 @@ def test_an_open_ended_history_carries_on_and_lets_users_lapse(spark, given, out
         settings = replace(DEFAULTS, as_of=day(today))
         history = stream_user_history(spark, data, out, settings, open_ended=True)
         assert_row(history, orders=1, segment=segment)
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, given, out):
+    table = StoredTable(spark, f"{out}/current", "warehouse_id BIGINT", key=["warehouse_id"])
+
+    def reaches(warehouses: int) -> bool:
+        deadline = time.monotonic() + 120
+        while table.read().count() < warehouses and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return table.read().count() == warehouses
+
+    data = given(warehouse_versions=[version(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_warehouse_upsert, spark, data, out, pace=Pace(every="1 second"))
+        try:
+            assert reaches(1)
+            given(warehouse_versions=[version(2)])
+            assert reaches(2)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+        assert job.result().count() == 2
