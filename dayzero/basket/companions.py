@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import NORMAL_WEEKS, PROMO_DAY
 from dayzero.functions.expressions import distinct_count, named, total
-from dayzero.impact.base import ORDER_ON_PROMO_DAY, promo_order_totals, promo_orders
+from dayzero.impact.base import (
+    AMOUNTS,
+    ORDER_ON_PROMO_DAY,
+    TOTALS,
+    promo_order_totals,
+    promo_orders,
+)
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.ranking import top_per_group
 from dayzero.operators.rolling import distinct_per_promo_date
@@ -31,12 +37,11 @@ def companion_sales_with_buyer(study: Study) -> DataFrame:
     return _companions_in(study, promo_orders(study).select(*CAMPAIGN, "order_id", "user_id"))
 
 
-@query
-def companion_basket(study: Study) -> DataFrame:
-    """The full value of each campaign's promo orders and the part that other products make up.
+def basket_totals(study: Study) -> DataFrame:
+    """Per campaign, the promo amounts beside the figures of `companion_basket`.
 
-    A line without a product adds to `basket_gmv` only. Each basket is totalled once and the
-    promoted part is subtracted, so lines are never joined with lines.
+    Each basket is totalled once and the promoted part is subtracted, so lines are never joined
+    with lines.
     """
     baskets = (
         study.sales(PROMO_DAY)
@@ -51,13 +56,22 @@ def companion_basket(study: Study) -> DataFrame:
     )
     return study.campaigns.summarise(
         promo_order_totals(study).join(baskets, ORDER_ON_PROMO_DAY),
-        orders="count(order_id)",
+        **TOTALS,
         basket_gmv=total("basket_gmv"),
         companion_gmv=total("identified_gmv - gmv"),
         orders_with_companion="count_if(identified_lines > lines)",
     )
 
 
+@query
+def companion_basket(study: Study) -> DataFrame:
+    """The full value of each campaign's promo orders and the part that other products make up.
+
+    A line without a product adds to `basket_gmv` only.
+    """
+    return basket_totals(study).drop(*AMOUNTS)
+
+
 @query
 def top_companion_categories(study: Study) -> DataFrame:
     """The eight categories that sold most alongside each campaign's products, in whole money."""

@@ -134,7 +134,8 @@ def _per_buyer(
         .agg(*named(has_promo_sale=f"any({is_promo_sale})", **per_order))
         .join(study.orders(span, "user_id IS NOT NULL"), "order_id")
         .where(span.holds("order_day"))
-        .groupBy("campaign_id", "user_id")
+        .groupBy(*CAMPAIGN, "user_id")
         .agg(*named(is_buyer=f"any({is_promo_purchase})", **per_user))
         .where("is_buyer")
+        .drop("is_buyer")
     )

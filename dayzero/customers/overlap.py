@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from dayzero.customers.segments import segmented_buyers
+from dayzero.customers.segments import with_segment
 from dayzero.functions.expressions import named, total
+from dayzero.impact.base import buyers
 from dayzero.study import Study, query
 
 
@@ -17,7 +18,7 @@ def campaign_buyer_overlap(study: Study) -> DataFrame:
     """
     visit = "struct(promo_date, campaign_id, segment = 'NEW' AS was_new)"
     patterns = (
-        segmented_buyers(study)
+        with_segment(study, buyers(study))
         .groupBy("user_id")
         .agg(*named(visits=f"sort_array(collect_list({visit}))"))
         .groupBy("visits")

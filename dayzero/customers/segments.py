@@ -10,7 +10,7 @@ from dayzero.functions.expressions import Sql, named, only
 from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where
-from dayzero.study import Study, query, shared
+from dayzero.study import Study, query
 
 LOOKBACK = Span(-120, -1)
 ACTIVE_DAYS = 30
@@ -68,10 +68,14 @@ def with_channel_days(
     return left_join_where(members, user_days(orders), ["user_id"], span.holds("order_day"))
 
 
-@shared
-def segmented_buyers(study: Study) -> DataFrame:
-    """Each campaign's buyers with their 120-day `segment`."""
-    return _recent_histories(study).select(*CAMPAIGN, "user_id", "segment")
+def with_segment(study: Study, members: DataFrame) -> DataFrame:
+    """Add the first and last order of the lookback, and the `segment`, to each campaign member."""
+    return (
+        with_channel_days(study, members, LOOKBACK)
+        .groupBy(*members.columns)
+        .agg(*named(first_order_date="min(order_day)", last_order_date="max(order_day)"))
+        .select("*", *named(segment=segment_of("last_order_date")))
+    )
 
 
 @query
@@ -80,7 +84,7 @@ def buyer_segments(study: Study) -> DataFrame:
 
     NEW has none, EXISTING has one within the last 30 days and REACTIVATED has only older ones.
     """
-    return _recent_histories(study).drop("promo_date")
+    return with_segment(study, buyers(study)).drop("promo_date")
 
 
 @query
@@ -127,12 +131,3 @@ def impact_user_mix(study: Study) -> DataFrame:
         .selectExpr("campaign_id", "inline(mixes)")
         .select("*", *named(**SEGMENT_SHARES))
     )
-
-
-def _recent_histories(study: Study) -> DataFrame:
-    return (
-        with_channel_days(study, buyers(study), LOOKBACK)
-        .groupBy(*CAMPAIGN, "user_id")
-        .agg(*named(first_order_date="min(order_day)", last_order_date="max(order_day)"))
-        .select("*", *named(segment=segment_of("last_order_date")))
-    )

@@ -1,23 +1,27 @@
 """The promo day's lines, orders and buyers, from which most analyses start."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.functions.dates import PROMO_DAY
-from dayzero.functions.expressions import named, totals
+from dayzero.functions.expressions import named, totals, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.skew import join_sparing_hot_keys
-from dayzero.sources.workspace import fresh_path, written
-from dayzero.study import Study, query, shared
+from dayzero.settings import DEFAULTS, Settings
+from dayzero.sources.stored_table import StoredTable
+from dayzero.sources.workspace import fresh_path
+from dayzero.study import Study, shared
 
 AMOUNTS = totals("gmv", "units", "discount")
+TOTALS = AMOUNTS | {"orders": "count(order_id)"}
 ORDER_ON_PROMO_DAY = ["order_id", "promo_date"]
+UNUSED_LINE_COLUMNS = ("country", "count_to_gmv", "created_date", "synced_at")
 HEADER = ("user_id", "order_hour")
 
 
 @shared
 def promo_sales(study: Study) -> DataFrame:
     """For each campaign, the sales of its products on its promo day, in any city."""
-    return study.product_sales(PROMO_DAY).drop("country", "count_to_gmv", "created_date")
+    return study.product_sales(PROMO_DAY).drop(*UNUSED_LINE_COLUMNS)
 
 
 @shared
@@ -38,7 +42,7 @@ def promo_order_totals(study: Study) -> DataFrame:
 @shared
 def buyers(study: Study) -> DataFrame:
     """One row per campaign and known user who placed one of its promo orders on the promo day."""
-    return promo_orders(study).where("user_id IS NOT NULL").select(*CAMPAIGN, "user_id").distinct()
+    return _known_users(promo_orders(study))
 
 
 def promo_sales_with_buyer(study: Study) -> DataFrame:
@@ -50,23 +54,25 @@ def promo_sales_with_buyer(study: Study) -> DataFrame:
     return join_sparing_hot_keys(promo_sales(study), headers, ORDER_ON_PROMO_DAY, "left")
 
 
-def keep_promo_base(study: Study, folder: str) -> DataFrame:
-    """Store the promo sales with their buyer and let the study's later analyses start there."""
-    base = written(promo_sales_with_buyer(study), f"{folder}/promo_base")
+def use_promo_base(study: Study, base: DataFrame) -> None:
+    """Let the study's analyses start from a stored copy of `promo_sales_with_buyer`."""
     study.provide(promo_sales, base.drop(*HEADER))
     study.provide(promo_orders, _per_order(base, *HEADER))
-    study.provide(buyers, base.where("user_id IS NOT NULL").select(*CAMPAIGN, "user_id").distinct())
-    return base
+    study.provide(buyers, _known_users(base))
 
 
-@query
-def promo_base(study: Study) -> DataFrame:
-    """Every promo sale of every campaign with its total discount and buyer, kept as a table.
+def promo_base(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every promo sale of every campaign with its total discount and buyer.
 
     A line that matches two campaigns appears under both. A missing order leaves `user_id` null
-    and never drops the line.
+    and never drops the line. The rows are kept, with all the line's columns, as the table
+    `promo_sales`, which `use_promo_base` hands to other analyses in place of the facts.
     """
-    return keep_promo_base(study, fresh_path(study.spark, "base")).select(
+    base = promo_sales_with_buyer(Study.open(spark, data_dir, settings))
+    output_dir = output_dir or fresh_path(spark, "base")
+    return with_doubles(StoredTable.publish(base, f"{output_dir}/promo_sales")).select(
         "campaign_id",
         "order_id",
         "product_id",
@@ -89,3 +95,7 @@ def _promo_day_headers(study: Study) -> DataFrame:
 
 def _per_order(lines: DataFrame, *header: str) -> DataFrame:
     return lines.groupBy(*CAMPAIGN, "order_id", *header).agg(*named(**AMOUNTS, lines="count(*)"))
+
+
+def _known_users(rows: DataFrame) -> DataFrame:
+    return rows.where("user_id IS NOT NULL").select(*CAMPAIGN, "user_id").distinct()

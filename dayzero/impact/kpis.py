@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from dayzero.basket.companions import companion_basket
-from dayzero.customers.habits import CLASSES, product_buyer_class
-from dayzero.customers.segments import SEGMENT_COUNTS, segmented_buyers
+from dayzero.basket.companions import basket_totals
+from dayzero.customers.habits import CLASSES, prior_purchases
+from dayzero.customers.segments import SEGMENT_COUNTS, with_segment
 from dayzero.functions.arithmetic import change_pct, money_ratio, pct, ratio
 from dayzero.functions.expressions import distinct_count, named
-from dayzero.impact.base import AMOUNTS, promo_order_totals, promo_orders
+from dayzero.impact.base import TOTALS, promo_order_totals, promo_orders
 from dayzero.impact.funding import funding_split
 from dayzero.operators.joins import side_by_side
-from dayzero.study import Study, query
+from dayzero.study import Study, query, shared
 
-TOTALS = AMOUNTS | {"orders": "count(order_id)"}
+RETURNS = {"cac": ratio("discount", "buyers"), "roi": money_ratio("gmv", "discount")}
+
+
+@shared
+def buyer_profiles(study: Study) -> DataFrame:
+    """Per campaign and buyer, their `segment` and their `prior_orders` with its products."""
+    return with_segment(study, prior_purchases(study))
 
 
 def promo_day_totals(study: Study) -> DataFrame:
@@ -29,7 +35,7 @@ def impact_core(study: Study) -> DataFrame:
     """
     return study.campaigns.summarise(
         promo_orders(study), **TOTALS, buyers=distinct_count("user_id")
-    ).select("*", *named(cac=ratio("discount", "buyers"), roi=money_ratio("gmv", "discount")))
+    ).select("*", *named(**RETURNS))
 
 
 @query
@@ -39,16 +45,12 @@ def impact_kpis(study: Study) -> DataFrame:
     `basket_roi` credits the discount with everything in the promo orders instead of only the
     promoted products, and `roi_gain_pct` tells how much better that makes the campaign look.
     """
-    return side_by_side(
-        impact_core.of(study),
-        study.campaigns.summarise(segmented_buyers(study), **SEGMENT_COUNTS),
-        funding_split.of(study),
-        companion_basket.of(study).drop("orders"),
-        product_buyer_class.of(study).drop("buyers"),
-    ).select(
+    buyer_mix = study.campaigns.summarise(
+        buyer_profiles(study), buyers="count(user_id)", **SEGMENT_COUNTS, **CLASSES
+    )
+    return side_by_side(basket_totals(study), buyer_mix, funding_split.of(study)).select(
         "campaign_id",
-        *AMOUNTS,
-        "orders",
+        *TOTALS,
         "buyers",
         *SEGMENT_COUNTS,
         "growth_spend",
@@ -57,9 +59,8 @@ def impact_kpis(study: Study) -> DataFrame:
         "basket_gmv",
         "orders_with_companion",
         *CLASSES,
-        "cac",
-        "roi",
         *named(
+            **RETURNS,
             basket_roi=money_ratio("basket_gmv", "discount"),
             basket_uplift_pct=pct("companion_gmv", "gmv"),
             companion_pct=pct("orders_with_companion", "orders"),

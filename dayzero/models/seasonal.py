@@ -12,6 +12,7 @@ from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import named, total
 from dayzero.models.product_days import product_days
 from dayzero.operators.joins import stacked
+from dayzero.sources.workspace import fresh_path, written
 from dayzero.study import Study, query
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,7 @@ def _in_memory(products: DataFrame, days: np.ndarray) -> Exposure:
 
 def _on_cluster(products: DataFrame, days: np.ndarray) -> Exposure:
     """For a long campaign list: each sweep is one aggregation over the product totals."""
-    products = products.checkpoint()
+    products = written(products, fresh_path(products.sparkSession, "product-totals"))
 
     def exposure(day_factors: np.ndarray) -> np.ndarray:
         # The null day collects the sum of all factors.

@@ -5,11 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.basket.companions import companion_basket
+from dayzero.basket.companions import basket_totals
 from dayzero.customers.habits import repeat_purchase
 from dayzero.functions.expressions import named, with_doubles
 from dayzero.functions.text import iso_date
-from dayzero.impact.kpis import impact_core
 from dayzero.operators.joins import side_by_side
 from dayzero.program.scorecards import executive_campaigns
 from dayzero.settings import DEFAULTS, Settings
@@ -51,10 +50,9 @@ def adhoc_campaign_analysis(study: Study) -> DataFrame:
         requests.where("status = 'OK'").select("*", *named(product_id="explode(products)"))
     )
     answers = side_by_side(
-        impact_core.of(asked),
-        companion_basket.of(asked).drop("orders"),
-        executive_campaigns.of(asked).drop("gmv", "discount", "roi"),
-        repeat_purchase.of(asked).drop("buyers"),
+        basket_totals(asked),
+        executive_campaigns.of(asked).drop("gmv", "discount"),
+        repeat_purchase.of(asked),
     )
     return (
         requests.drop("promo_date")

@@ -13,17 +13,16 @@ from dayzero.basket.companions import (
 from dayzero.basket.cross_sell import cross_basket
 from dayzero.catalog.campaigns import campaign_catalog
 from dayzero.concurrency import all_of
-from dayzero.customers.habits import keep_purchases, repeat_purchase
+from dayzero.customers.habits import keep_purchases, prior_purchases, repeat_purchase
 from dayzero.customers.retention import buyer_returns, retention_by_segment, retention_summary
-from dayzero.customers.segments import segmented_buyers
 from dayzero.demand.aftermath import post_demand
 from dayzero.demand.cannibalization import cannibalization
 from dayzero.demand.shift import demand_shift
 from dayzero.demand.timeline import daily_timeline, observed_days
 from dayzero.functions.expressions import money_total, named, total
-from dayzero.impact.base import keep_promo_base
+from dayzero.impact.base import promo_sales_with_buyer, use_promo_base
 from dayzero.impact.funding import discount_breakdown
-from dayzero.impact.kpis import impact_core, impact_kpis
+from dayzero.impact.kpis import buyer_profiles, impact_core, impact_kpis
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import side_by_side, stacked
 from dayzero.plans.refresh import Export, Layout
@@ -31,7 +30,7 @@ from dayzero.products.sell_through import product_sell_through
 from dayzero.program import rollups
 from dayzero.program.scorecards import executive_campaigns
 from dayzero.settings import DEFAULTS, Settings
-from dayzero.sources.workspace import fresh_path
+from dayzero.sources.workspace import fresh_path, written
 from dayzero.study import Analysis, Query, Study
 from dayzero.supply.stock import (
     city_stock,
@@ -53,9 +52,8 @@ def _keep_shared_tables(study: Study, folder: str) -> None:
         all_of(study.spark, lambda table: study.keep(table, folder), tables)
 
     def keep_promo_day() -> None:
-        keep_promo_base(study, folder)
+        use_promo_base(study, written(promo_sales_with_buyer(study), f"{folder}/promo_base"))
         keep(buyer_returns, companion_sales_with_buyer)
-        study.provide(segmented_buyers, buyer_returns(study))
         study.provide(companion_sales, companion_sales_with_buyer(study))
 
     independent_steps = [
@@ -64,6 +62,8 @@ def _keep_shared_tables(study: Study, folder: str) -> None:
         lambda: keep(observed_days, stock_pairs),
     ]
     all_of(study.spark, lambda step: step(), independent_steps)
+    profiles = buyer_returns(study).join(prior_purchases(study), [*CAMPAIGN, "user_id"])
+    study.provide(buyer_profiles, profiles)
 
 
 def _program_kpis(export: Export) -> DataFrame:

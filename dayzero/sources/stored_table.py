@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayzero.functions.expressions import Sql, named
@@ -73,7 +74,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows.select(*self._schema.names), self._folder.next_serial(), FULL)
+        self._write(rows.select(*self._columns()), self._folder.next_serial(), FULL)
 
     def upsert(self, rows: DataFrame, withdraw: Sql = "false") -> None:
         """Store one row per key in place of the key's present row; repeating this is harmless.
@@ -89,7 +90,7 @@ class StoredTable:
             return
         serial = self._folder.next_serial()
         marks = named(_version=f"{serial}L", _withdrawn=withdrawn)
-        self._write(rows.select(*self._schema.names, *marks), serial, CHANGES)
+        self._write(rows.select(*self._columns(), *marks), serial, CHANGES)
         if len(live) >= MAX_CHANGE_SETS:
             self.replace(self.read())
 
@@ -99,6 +100,10 @@ class StoredTable:
         older = [name for name in self._folder.numbered() if live and name < min(live)]
         return [self._folder.child(name) for name in older]
 
+    def _columns(self) -> list[Column]:
+        """The table's columns in their declared types, so that all versions agree."""
+        return [F.col(field.name).cast(field.dataType) for field in self._schema]
+
     def _live_versions(self) -> list[str]:
         """The newest complete full version and the complete change sets after it."""
         live = []

@@ -5,20 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.catalog.campaigns import campaign_catalog
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY
-from dayzero.functions.expressions import named, only, total, with_doubles
+from dayzero.functions.expressions import Sql, named, only, total
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
-from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.skew import join_sparing_hot_keys
 from dayzero.settings import DEFAULTS, Settings
-from dayzero.sources.schemas import MONEY
+from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.workspace import fresh_path
-from dayzero.streaming.runner import CATCH_UP, Pace, SummarySink, run_stream
+from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary
+from dayzero.study import Study
 
 PURSE = ["campaign_id", "funder"]
-CAMPAIGN_ENTRIES = f"""
-    campaign_id STRING, promo_date DATE, entry_id BIGINT, funder STRING,
-    discount_at TIMESTAMP_LTZ, discount_value {MONEY}
-"""
+BURN = "campaign_id STRING, funder STRING, spend DOUBLE, exhausted_second INT"
+BURN_PCT = pct("spend", "budget")
 
 
 def stream_budget_burn(
@@ -32,39 +30,40 @@ def stream_budget_burn(
 
     `exhausted_second` counts from midnight UTC of the promo day. It follows the entries' own times,
     not their arrival: a late entry can move it, while a reversal booked afterwards leaves it alone.
-    Entries are stored under their id, so none counts twice after a restart. The order lines and the
-    budgets are those present when the job starts.
+    The entries of all promo days are stored under their id, so none counts twice after a restart.
+    Each new entry has its whole day matched with the order lines and budgets as they are then, so
+    an entry that arrived before its line is not lost.
     """
     study = pace.study(spark, data_dir, settings, "funding_ledger")
     output_dir = output_dir or fresh_path(spark, "burn")
-    budgets = campaign_catalog.of(study).selectExpr(
-        "campaign_id",
-        "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)",
+    burn = StoredTable(spark, f"{output_dir}/current", BURN, PURSE)
+
+    def summarise(entries: DataFrame, days: Sql) -> None:
+        latest = Study.open(spark, data_dir, settings).with_planned
+        touched = latest.about(latest.sheet.where(days))
+        keys = promo_ledger_keys(touched)
+        owned = join_sparing_hot_keys(entries, keys, LEDGER_KEY, "inner", touched.campaigns.lookup)
+        burn.upsert(_burn(owned, _budgets(touched)))
+
+    funded = (
+        study.with_planned.ledger_entries(PROMO_DAY)
+        .where("funder IS NOT NULL")
+        .select("*", *named(promo_date="day"))
+        .drop("list_allies")
     )
-    sink = SummarySink(
-        spark,
-        output_dir,
-        detail_schema=CAMPAIGN_ENTRIES,
-        detail_key=[*CAMPAIGN, "entry_id"],
-        summarise=lambda entries: _burn(entries, budgets),
-        summary_key=PURSE,
+    keep_summary(funded, ["promo_date", "entry_id"], summarise, output_dir, pace)
+    return (
+        _budgets(study)
+        .join(burn.read(), PURSE, "left")
+        .fillna(0, ["spend"])
+        .select(*PURSE, "budget", "spend", *named(burn_pct=BURN_PCT), "exhausted_second")
     )
-    keys = promo_ledger_keys(study).persist()
 
-    def store(batch: DataFrame) -> None:
-        entries = join_sparing_hot_keys(batch, keys, LEDGER_KEY, "inner", study.campaigns.lookup)
-        sink.store(entries.withColumnRenamed("day", "promo_date"))
 
-    try:
-        funded = study.ledger_entries(PROMO_DAY).where("funder IS NOT NULL").drop("list_allies")
-        run_stream(funded, store, output_dir, pace)
-    finally:
-        keys.unpersist()
-    spend = "coalesce(spend, 0)"
-    return with_doubles(
-        budgets.join(sink.summary.read(), PURSE, "left").select(
-            *PURSE, "budget", *named(spend=spend, burn_pct=pct(spend, "budget")), "exhausted_second"
-        )
+def _budgets(study: Study) -> DataFrame:
+    return campaign_catalog.of(study).selectExpr(
+        "campaign_id",
+        "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)",
     )
 
 

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import Sql
@@ -85,40 +84,33 @@ def keep_table(
     return table.read()
 
 
-class SummarySink:
-    """Keeps a summary that a running aggregate can't express.
+def keep_summary(
+    updates: DataFrame,
+    key: Sequence[str],
+    summarise: Callable[[DataFrame, Sql], None],
+    output_dir: str,
+    pace: Pace,
+) -> None:
+    """Keep a summary that a running aggregate can't express.
 
-    Each batch is upserted into the table `details`, whose key includes `promo_date`. The promo
-    days that it touched are then summarised again into the table `current`.
+    Each batch is upserted into the table `details`, whose key includes `promo_date`. `summarise`
+    then gets all details of the promo days that the batch touched, and a filter for those days.
     """
+    details = StoredTable(updates.sparkSession, f"{output_dir}/details", updates.schema, key)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        *,
-        detail_schema: StructType | str,
-        detail_key: Sequence[str],
-        summarise: Callable[[DataFrame], DataFrame],
-        summary_key: Sequence[str],
-    ):
-        self._summarise = summarise
-        self._details = StoredTable(spark, f"{output_dir}/details", detail_schema, detail_key)
-        schema = summarise(self._details.read()).schema
-        self.summary = StoredTable(spark, f"{output_dir}/current", schema, summary_key)
-
-    def store(self, batch: DataFrame) -> None:
-        """Take in the new or changed detail rows of one batch."""
+    def store(batch: DataFrame) -> None:
         batch.persist()
         try:
             touched = [row.promo_date for row in batch.select("promo_date").distinct().collect()]
             if not touched:
                 return
-            self._details.upsert(batch.sortWithinPartitions("promo_date"))
+            details.upsert(batch.sortWithinPartitions("promo_date"))
         finally:
             batch.unpersist()
-        changed = f"promo_date IN ({', '.join(map(date_literal, touched))})"
-        self.summary.upsert(self._summarise(self._details.read().where(changed)))
+        days = f"promo_date IN ({', '.join(map(date_literal, touched))})"
+        summarise(details.read().where(days), days)
+
+    run_stream(updates, store, output_dir, pace)
 
 
 @contextmanager

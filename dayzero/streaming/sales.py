@@ -14,10 +14,15 @@ from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.operators.skew import distinct_in_stream
 from dayzero.settings import DEFAULTS, Settings
+from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.workspace import fresh_path
-from dayzero.streaming.runner import CATCH_UP, Pace, SummarySink, keep_table, run_stream
+from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary, keep_table
 
 MONEY = totals("gmv", "discount")
+HOURS = """
+    campaign_id STRING, promo_date DATE, order_hour INT, gmv DOUBLE, discount DOUBLE, orders BIGINT,
+    buyers BIGINT, first_seen_buyers BIGINT
+"""
 
 
 def stream_daily_timeline(
@@ -78,16 +83,9 @@ def stream_promo_day_hourly(
         .where("lines > 0 AND order_hour IS NOT NULL")
     )
     output_dir = output_dir or fresh_path(spark, "hourly")
-    sink = SummarySink(
-        spark,
-        output_dir,
-        detail_schema=matched.schema,
-        detail_key=key,
-        summarise=_by_hour,
-        summary_key=["campaign_id", "order_hour"],
-    )
-    run_stream(matched, sink.store, output_dir, pace)
-    return with_doubles(sink.summary.read().where(study.has_taken_place).drop("promo_date"))
+    hours = StoredTable(spark, f"{output_dir}/current", HOURS, ["campaign_id", "order_hour"])
+    keep_summary(matched, key, lambda orders, _: hours.upsert(_by_hour(orders)), output_dir, pace)
+    return hours.read().where(study.has_taken_place).drop("promo_date")
 
 
 def _by_hour(orders: DataFrame) -> DataFrame:

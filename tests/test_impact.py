@@ -2,15 +2,18 @@
 
 from dataclasses import replace
 
+from dayzero import Study, Tables
 from dayzero.audits.reconciliation import funding_reconciliation
 from dayzero.basket.companions import companion_basket, top_companion_categories
 from dayzero.basket.cross_sell import cross_basket
+from dayzero.functions.expressions import with_doubles
+from dayzero.impact.base import promo_base, use_promo_base
 from dayzero.impact.funding import discount_breakdown, funding_split
 from dayzero.impact.kpis import impact_core
 from dayzero.settings import DEFAULTS
 from dayzero.sources.schemas import BUCKETS
 from dayzero.sources.stored_table import StoredTable
-from tests.compare import assert_row, column
+from tests.compare import assert_row, assert_same_rows, column
 from tests.tables import entry, line, moment, order, sku
 
 
@@ -25,6 +28,14 @@ def test_sales_without_a_known_buyer_count_in_everything_but_buyers(spark, given
     assert_row(impact_core(spark, data), gmv=50, discount=10, orders=4, buyers=1, cac=10, roi=5)
 
 
+def test_a_stored_promo_base_stands_in_for_the_facts(spark, hostile_dir, out):
+    promo_base(spark, hostile_dir, out)
+    study = Study(Tables(spark, campaign_skus=Tables(spark, hostile_dir)["campaign_skus"]))
+    use_promo_base(study, StoredTable.latest(spark, f"{out}/promo_sales"))
+    for analysis in (impact_core, discount_breakdown):
+        assert_same_rows(with_doubles(analysis.of(study)), analysis(spark, hostile_dir))
+
+
 def test_the_market_is_a_setting(spark, given):
     data = given(campaign_skus=[sku()], order_lines=[line(), line(country="PE", gmv=3)])
     assert_row(impact_core(spark, data, replace(DEFAULTS, country="PE")), gmv=3)

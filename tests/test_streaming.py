@@ -78,6 +78,13 @@ def test_a_late_entry_moves_the_moment_of_exhaustion_but_a_reversal_does_not(spa
     assert_row(makers_after(entry(1, 40, moment(0, 1))), burn_pct=90, exhausted_second=2 * 3600)
 
 
+def test_an_entry_that_arrives_before_its_line_is_counted_later(spark, given, out):
+    data = given(campaign_skus=[sku()], funding_ledger=[entry(1, 60)])
+    assert_row(stream_budget_burn(spark, data, out).where("funder = 'MAKER'"), spend=0)
+    given(order_lines=[line(1), line(2)], funding_ledger=[entry(2, 5)])
+    assert_row(stream_budget_burn(spark, data, out).where("funder = 'MAKER'"), spend=65)
+
+
 def test_lines_that_arrive_while_a_campaign_is_planned_are_there_on_its_day(spark, given, out):
     data = given(campaign_skus=[sku()], order_lines=[line(on=-5)])
     assert stream_daily_timeline(spark, data, out, replace(DEFAULTS, as_of=day(-1))).count() == 0
