@@ -28,13 +28,21 @@ def campaign_catalog(study: Study) -> DataFrame:
     Planners repeat a campaign's budgets on each of its rows and sometimes correct only one, so
     the largest whole amount is taken as the budget.
     """
-    return study.sheet.groupBy("campaign_id", "campaign_name", "promo_date").agg(
-        *named(
-            product_ids=distinct_in_order("product_id", "line_no"),
-            product_names=distinct_in_order("product_name", "line_no"),
-            city=f"coalesce({first_filled('city')}, '')",
-            budget_maker=f"greatest(max({whole_amount('budget_maker')}), 0)",
-            budget_growth=f"greatest(max({whole_amount('budget_growth')}), 0)",
+    campaign = ("campaign_id", "campaign_name", "promo_date")
+    # Repeated rows are merged first, so the lists grow only with what is really different.
+    cells = study.sheet.drop("line_no", "status").columns
+    return (
+        study.sheet.groupBy(cells)
+        .agg(*named(line_no="min(line_no)"))
+        .groupBy(*campaign)
+        .agg(
+            *named(
+                product_ids=distinct_in_order("product_id", "line_no"),
+                product_names=distinct_in_order("product_name", "line_no"),
+                city=f"coalesce({first_filled('city')}, '')",
+                budget_maker=f"greatest(max({whole_amount('budget_maker')}), 0)",
+                budget_growth=f"greatest(max({whole_amount('budget_growth')}), 0)",
+            )
         )
     )
 

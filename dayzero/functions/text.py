@@ -22,7 +22,7 @@ def non_blank(text: Sql) -> Sql:
 
 def leading_integer(text: Sql) -> Sql:
     """The integer that the text starts with; null if there is none or it needs over 64 bits."""
-    return f"try_cast(regexp_extract({text}, '^[+-]?[0-9]+', 0) AS BIGINT)"
+    return f"try_cast(regexp_substr({text}, '^[+-]?[0-9]+') AS BIGINT)"
 
 
 def whole_amount(cell: Sql) -> Sql:
@@ -34,7 +34,7 @@ def whole_amount(cell: Sql) -> Sql:
 def decimal_amount(cell: Sql) -> Sql:
     """A money cell with its cents: '9 200.5 MXN' is 9200.5 and anything unreadable is 0."""
     digits = f"translate({cell}, '$,{WHITE_SPACE}', '')"
-    number = f"regexp_extract({digits}, '^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)', 0)"
+    number = f"regexp_substr({digits}, '^[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)')"
     return f"coalesce(try_cast({number} AS DOUBLE), 0)"
 
 

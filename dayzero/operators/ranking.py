@@ -31,7 +31,7 @@ def sample_per_group(
     """
     tickets = rows.select(
         group, member, *named(ticket=f"md5(concat({group}, '|', string({member})))")
-    ).select("*", *named(band="regexp_extract(ticket, '^0*.', 0)"))
+    ).select("*", *named(band="left(ticket, length(ticket) - length(ltrim('0', ticket)) + 1)"))
     earlier = f"sum(tickets) OVER (PARTITION BY {group} ORDER BY band) - tickets"
     needed = only("band", f"earlier < {size}")
     limits = (
