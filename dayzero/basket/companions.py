@@ -13,8 +13,8 @@ from dayzero.impact.base import (
     promo_orders,
 )
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.masks import distinct_per_promo_date
 from dayzero.operators.ranking import top_per_group
-from dayzero.operators.rolling import distinct_per_promo_date
 from dayzero.sources.workspace import fresh_path, written
 from dayzero.study import Study, query, shared
 

@@ -9,7 +9,7 @@ from dayzero.functions.expressions import distinct_count, named, total
 from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
-from dayzero.operators.rolling import day_masks, promo_date_bits
+from dayzero.operators.masks import day_masks, promo_date_bits
 from dayzero.study import Study, query
 
 HABIT_DAYS = Span(-60, -1)

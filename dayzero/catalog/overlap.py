@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from dayzero.functions.dates import Span
-from dayzero.functions.expressions import distinct_count, named, total
-from dayzero.operators.campaign_set import CampaignSet
+from dayzero.functions.expressions import named, total
+from dayzero.operators.campaign_set import CAMPAIGN, CampaignSet
 from dayzero.operators.components import connected_components
 from dayzero.operators.joins import stacked
+from dayzero.operators.masks import campaign_bits
 from dayzero.study import Study, query
 
 REACH = Span(-30, 30)
@@ -26,6 +27,7 @@ def campaign_overlap_groups(study: Study) -> DataFrame:
         _link_counts(campaigns)
         .join(campaigns.lookup(roots), "campaign_id", "left")
         .select("campaign_id", "links", *named(group_id="coalesce(root, campaign_id)"))
+        .checkpoint()
     )
     product_days = (
         study.product_sales(REACH)
@@ -62,7 +64,17 @@ def _run_edges(campaigns: CampaignSet) -> DataFrame:
 
 
 def _link_counts(campaigns: CampaignSet) -> DataFrame:
-    others = campaigns.products.select("product_id", *named(other="campaign_id", day="promo_date"))
-    return campaigns.summarise(
-        campaigns.match(others, REACH), links=distinct_count("other", "other != campaign_id")
+    """Each campaign's number of direct `links`, counted in masks instead of listed as pairs."""
+    within_reach = (
+        campaigns.products.join(campaign_bits(campaigns), list(CAMPAIGN))
+        .select("product_id", "word", "bit", *named(promo_date=f"explode({REACH.days()})"))
+        .groupBy("product_id", "promo_date", "word")
+        .agg(*named(mask="bit_or(bit)"))
+    )
+    return (
+        within_reach.join(campaigns.lookup(campaigns.products), ["product_id", "promo_date"])
+        .groupBy("campaign_id", "word")
+        .agg(*named(members="bit_count(bit_or(mask))"))
+        .groupBy("campaign_id")
+        .agg(*named(links="sum(members) - 1"))
     )

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from dayzero.customers.segments import with_segment
-from dayzero.functions.expressions import named, total
+from dayzero.functions.expressions import named, only, total
 from dayzero.impact.base import buyers
+from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.masks import bit_counts, campaign_bits
 from dayzero.study import Study, query
 
 
@@ -12,38 +14,38 @@ from dayzero.study import Study, query
 def campaign_buyer_overlap(study: Study) -> DataFrame:
     """The buyers that two campaigns share, and how many of them the earlier one had won as new.
 
-    Buyers are never joined with each other. Users who bought in the same campaigns are counted as
-    one pattern, and only the patterns are added to the campaign-by-campaign table. A pattern is at
-    most as long as the campaign list, and each cell that it adds to is a row of the result.
+    No pairs are formed per user. Each buyer carries the set of all their campaigns as a bit mask,
+    and a campaign counts how often each bit is set among its buyers: that is its row of the
+    campaign-by-campaign table.
     """
-    visit = "struct(promo_date, campaign_id, segment = 'NEW' AS was_new)"
-    patterns = (
-        with_segment(study, buyers(study))
-        .groupBy("user_id")
-        .agg(*named(visits=f"sort_array(collect_list({visit}))"))
-        .groupBy("visits")
-        .agg(*named(users="count(*)"))
+    bits = campaign_bits(study.campaigns)
+    user_masks = (
+        buyers(study)
+        .join(bits, list(CAMPAIGN))
+        .groupBy("user_id", "word")
+        .agg(*named(mask="bit_or(bit)"))
     )
+    others = bits.select("word", "bit", *named(second_id="campaign_id", second_date="promo_date"))
     cells = (
-        patterns.selectExpr("*", "posexplode(visits) AS (position, earlier)")
-        .select(
-            "users",
-            "earlier.was_new",
-            *named(
-                first_id="earlier.campaign_id",
-                second_id="explode(slice(visits.campaign_id, position + 1, size(visits)))",
-            ),
-        )
+        with_segment(study, buyers(study))
+        .join(user_masks, "user_id")
+        .groupBy(*named(first_id="campaign_id", was_new="segment = 'NEW'"), "promo_date", "word")
+        .agg(*named(counts=bit_counts("mask")))
+        .selectExpr("*", "posexplode(counts) AS (position, users)")
+        .where("users > 0")
+        .select("*", *named(bit="shiftleft(1L, position)"))
+        .join(others, ["word", "bit"])
+        .where("promo_date < second_date OR (promo_date = second_date AND first_id <= second_id)")
         .groupBy("first_id", "second_id")
         .agg(*named(shared_buyers="sum(users)", won_by_first=total("users", "was_new")))
     )
     # The table's diagonal holds each campaign's own number of buyers.
-    own_buyers = "max(IF(first_id = second_id, shared_buyers, NULL)) OVER (PARTITION BY {})"
-    either = f"{own_buyers.format('first_id')} + {own_buyers.format('second_id')} - shared_buyers"
+    own = f"max({only('shared_buyers', 'first_id = second_id')})"
+    both = f"{own} OVER (PARTITION BY first_id) + {own} OVER (PARTITION BY second_id)"
     return cells.select(
         "first_id",
         "second_id",
         "shared_buyers",
-        *named(jaccard=f"shared_buyers / ({either})"),
+        *named(jaccard=f"shared_buyers / ({both} - shared_buyers)"),
         "won_by_first",
     ).where("first_id != second_id")

@@ -1,8 +1,9 @@
-"""Questions about many overlapping spans of days, answered in one shuffle.
+"""Sets of promo days or of campaigns as bit masks.
 
-Joining facts to every span that holds them would copy each row dozens of times. Instead each promo
-day owns one bit of a 64-bit `word`, and a row carries the set of spans that hold its day as a mask.
-Masks are merged with `bit_or` before they are shuffled, like any other aggregate.
+Joining facts to every span that holds them would copy each row dozens of times, and joining
+campaigns with each other would grow with the square of their number. Instead each promo day or
+campaign owns one `bit` of a 64-bit `word`, and a row carries a whole set of them as a mask. Masks
+are merged with `bit_or` before they are shuffled, like any other aggregate.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dayzero.functions.dates import Span
-from dayzero.functions.expressions import named
-from dayzero.operators.campaign_set import CampaignSet
+from dayzero.functions.expressions import Sql, named
+from dayzero.operators.campaign_set import CAMPAIGN, CampaignSet
 
-WORD = "position DIV 64"
-BIT = "shiftleft(1L, position % 64)"
+WORD_BITS = 64
+WORD = f"position DIV {WORD_BITS}"
+BIT = f"shiftleft(1L, position % {WORD_BITS})"
 
 
 def day_masks(campaigns: CampaignSet, span: Span, day: str = "day") -> DataFrame:
@@ -32,6 +34,21 @@ def promo_date_bits(campaigns: CampaignSet) -> DataFrame:
     return campaigns.lookup(campaigns.dates.select("promo_date", *named(word=WORD, bit=BIT)))
 
 
+def campaign_bits(campaigns: CampaignSet) -> DataFrame:
+    """A lookup of each campaign's `word` and `bit`. Campaigns of one day get different words."""
+    seat = "row_number() OVER (PARTITION BY promo_date ORDER BY campaign_id)"
+    bits = campaigns.calendar.join(promo_date_bits(campaigns), "promo_date").select(
+        *CAMPAIGN, *named(word=f"{seat} * {len(campaigns.promo_days)}L + word"), "bit"
+    )
+    return campaigns.lookup(bits)
+
+
+def bit_counts(mask: Sql) -> Sql:
+    """An aggregate: for each position in a word, the number of rows whose mask has that bit."""
+    counts = (f"sum(getbit({mask}, {position}))" for position in range(WORD_BITS))
+    return f"array({', '.join(counts)})"
+
+
 def distinct_per_promo_date(
     facts: DataFrame,
     campaigns: CampaignSet,

@@ -11,7 +11,7 @@ from dayzero.functions.dates import DAY_BEFORE, PROMO_DAY, Span
 from dayzero.functions.expressions import distinct_count, named, total, totals
 from dayzero.impact.base import promo_sales
 from dayzero.operators.joins import stacked
-from dayzero.operators.rolling import distinct_per_promo_date
+from dayzero.operators.masks import distinct_per_promo_date
 from dayzero.study import Study, query
 
 CAPACITY_DAYS = Span(-30, -1)

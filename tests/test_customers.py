@@ -9,7 +9,7 @@ from dayzero.customers.habits import (
     repeat_purchase,
 )
 from dayzero.customers.overlap import campaign_buyer_overlap
-from dayzero.customers.retention import retention_by_segment
+from dayzero.customers.retention import organic_return_benchmark, retention_by_segment
 from dayzero.customers.segments import buyer_segments, buyer_segments_since
 from tests.compare import assert_row, column
 from tests.tables import CAMPAIGN, line, moment, order, sku
@@ -52,6 +52,15 @@ def test_a_second_order_on_the_promo_day_is_no_return(spark, ordering):
     )
 
 
+def test_newcomers_who_bought_no_promotion_set_the_benchmark(spark, ordering):
+    data = ordering(
+        buyers={1: [30], 2: [31], 3: [-120, 1]},
+        others={4: [-121, 0, 1], 5: [-1, 0], 6: [1]},
+    )
+    benchmark = organic_return_benchmark(spark, data)
+    assert_row(benchmark, promoted_new=2, organic_new=1, measured_gap=-50)
+
+
 def test_cancelled_purchases_count_only_over_all_time(spark, given):
     data = given(
         campaign_skus=[sku(1), sku(2)],

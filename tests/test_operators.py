@@ -11,8 +11,8 @@ from dayzero.functions.dates import Span
 from dayzero.operators import skew
 from dayzero.operators.campaign_set import CampaignSet
 from dayzero.operators.components import connected_components
+from dayzero.operators.masks import distinct_per_promo_date
 from dayzero.operators.ranking import sample_per_group
-from dayzero.operators.rolling import distinct_per_promo_date
 from tests.compare import assert_same_rows
 from tests.tables import day
 

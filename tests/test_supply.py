@@ -7,6 +7,7 @@ import pytest
 from dayzero.products.sell_through import product_sell_through
 from dayzero.supply.cover import days_of_inventory
 from dayzero.supply.lost_sales import program_lost_gmv, stock_opportunity, stockout_mix
+from dayzero.supply.readiness import planned_stock_readiness
 from dayzero.supply.stock import live_stock, stock_detail, stockout_summary
 from tests.compare import assert_row
 from tests.tables import line, sku, snapshot, version
@@ -83,3 +84,18 @@ def test_a_lot_that_expires_at_midnight_today_is_not_live(spark, given):
     rows = [lot | {"lot_id": number, "product_id": 1} for number, lot in enumerate(lots)]
     data = given(campaign_skus=[sku()], stock_lots=rows)
     assert_row(live_stock(spark, data), lots=2, live_units=7)
+
+
+def test_readiness_weighs_empty_shelves_by_what_they_sell(spark, given):
+    shelves = {1: (14, 7), 2: (42, 0), 3: (0, 1), 99: (500, 500)}
+    data = given(
+        campaign_skus=[sku(), sku(on=115)],
+        warehouse_versions=[version(1), version(2), version(3)],
+        order_lines=[line(on=111, warehouse_id=w, units=sold) for w, (sold, _) in shelves.items()],
+        stock_lots=[
+            {"lot_id": w, "warehouse_id": w, "product_id": 1, "stock": live}
+            for w, (_, live) in shelves.items()
+        ],
+    )
+    readiness = planned_stock_readiness(spark, data)
+    assert_row(readiness, days_ahead=3, empty_selling_shelves=1, covered_pct=25, cover_days=4)
