@@ -1,6 +1,6 @@
 """Ratios, and rounding and comparison of quotients without floating-point error.
 
-A verdict must not flip because 0.95 has no exact binary form. Everything that decides or rounds
+A verdict must not flip because 0.95 has no exact binary form. Every decision and all rounding
 therefore works on decimal and integer numerators and denominators, never on their quotient.
 """
 

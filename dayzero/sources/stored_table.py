@@ -46,12 +46,15 @@ class StoredTable:
         return table.read()
 
     @classmethod
-    def latest(cls, spark: SparkSession, path: str) -> DataFrame:
-        """The rows of a Parquet table that is only ever replaced, with the schema of its files."""
+    def latest(cls, spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
+        """The current rows of a Parquet table, for a reader that does not declare its schema.
+
+        A table that is upserted needs its `key`.
+        """
         live = cls(spark, path, StructType())._live_versions()
-        if len(live) != 1:
-            raise LookupError(f"{path} was never published, or has changes that need its key.")
-        return spark.read.parquet(f"{path}/{live[0]}")
+        if not live:
+            raise LookupError(f"No table has been published at {path}.")
+        return cls(spark, path, spark.read.parquet(f"{path}/{live[-1]}").schema, key).read()
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
@@ -60,9 +63,13 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
         paths = [self._folder.child(name) for name in self._live_versions()]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(0).select(nulls).limit(0)
         reader = self._spark.read.format(self._format).option("mode", "FAILFAST")
-        if len(paths) <= 1:
+        if len(paths) == 1:
             return reader.schema(self._schema).load(paths)
+        self._require_key()
         age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _version DESC)"
         return (
             reader.schema(StructType(self._schema.fields + CHANGE_COLUMNS.fields))
@@ -81,8 +88,7 @@ class StoredTable:
 
         Keys whose row meets the `withdraw` condition leave the table.
         """
-        if not self._key:
-            raise ValueError("Only a table with a key can be upserted.")
+        self._require_key()
         withdrawn = f"({withdraw}) IS TRUE"
         live = self._live_versions()
         if not live:
@@ -100,6 +106,10 @@ class StoredTable:
         older = [name for name in self._folder.numbered() if live and name < min(live)]
         return [self._folder.child(name) for name in older]
 
+    def _require_key(self) -> None:
+        if not self._key:
+            raise ValueError(f"Changes to {self._folder.path} can't be merged without its key.")
+
     def _columns(self) -> list[Column]:
         """The table's columns in their declared types, so that all versions agree."""
         return [F.col(field.name).cast(field.dataType) for field in self._schema]

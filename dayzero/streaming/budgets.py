@@ -7,6 +7,7 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY
 from dayzero.functions.expressions import Sql, named, only, total
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
+from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.skew import join_sparing_hot_keys
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
@@ -15,8 +16,10 @@ from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary
 from dayzero.study import Study
 
 PURSE = ["campaign_id", "funder"]
-BURN = "campaign_id STRING, funder STRING, spend DOUBLE, exhausted_second INT"
-BURN_PCT = pct("spend", "budget")
+BURN = """
+    campaign_id STRING, promo_date DATE, funder STRING, budget BIGINT, spend DOUBLE,
+    burn_pct DOUBLE, exhausted_second INT
+"""
 
 
 def stream_budget_burn(
@@ -34,9 +37,12 @@ def stream_budget_burn(
     Each new entry has its whole day matched with the order lines and budgets as they are then, so
     an entry that arrived before its line is not lost.
     """
-    study = pace.study(spark, data_dir, settings, "funding_ledger")
+    study = pace.study(spark, data_dir, settings, "funding_ledger").with_planned
     output_dir = output_dir or fresh_path(spark, "burn")
     burn = StoredTable(spark, f"{output_dir}/current", BURN, PURSE)
+    unlisted = _budgets(study).join(burn.read(), PURSE, "left_anti")
+    if not burn.exists() or not unlisted.isEmpty():
+        burn.upsert(unlisted.select("*", *named(spend="0", burn_pct="0", exhausted_second="NULL")))
 
     def summarise(entries: DataFrame, days: Sql) -> None:
         latest = Study.open(spark, data_dir, settings).with_planned
@@ -46,23 +52,18 @@ def stream_budget_burn(
         burn.upsert(_burn(owned, _budgets(touched)))
 
     funded = (
-        study.with_planned.ledger_entries(PROMO_DAY)
+        study.ledger_entries(PROMO_DAY)
         .where("funder IS NOT NULL")
         .select("*", *named(promo_date="day"))
         .drop("list_allies")
     )
     keep_summary(funded, ["promo_date", "entry_id"], summarise, output_dir, pace)
-    return (
-        _budgets(study)
-        .join(burn.read(), PURSE, "left")
-        .fillna(0, ["spend"])
-        .select(*PURSE, "budget", "spend", *named(burn_pct=BURN_PCT), "exhausted_second")
-    )
+    return burn.read().where(study.has_taken_place).drop("promo_date")
 
 
 def _budgets(study: Study) -> DataFrame:
     return campaign_catalog.of(study).selectExpr(
-        "campaign_id",
+        *CAMPAIGN,
         "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)",
     )
 
@@ -84,10 +85,11 @@ def _burn(entries: DataFrame, budgets: DataFrame) -> DataFrame:
         .agg(*named(spend="sum(spend)", rise="max(running)"))
         .select("*", *named(peak=f"sum(spend) {across_seconds} - spend + rise"))
         .join(budgets, PURSE)
-        .groupBy(*PURSE)
+        .groupBy(budgets.columns)
         .agg(
             *named(
                 spend="sum(spend)",
+                burn_pct=pct("sum(spend)", "budget"),
                 exhausted_second=f"min({only('second', 'budget > 0 AND peak >= budget')})",
             )
         )

@@ -8,6 +8,7 @@ store the new value of each changed key instead of adding to it, so a replayed b
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start side by side must not take away each other's temporary settings.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ def run_stream(
 ) -> None:
     """Hand the changed rows of each batch to `store`, resuming from the folder's checkpoint."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(updates.sparkSession, STATE_SETTINGS):
+    with _STARTING, _defaults(updates.sparkSession, STATE_SETTINGS):
         stream = (
             updates.writeStream.outputMode("update")
             .foreachBatch(lambda batch, _: store(batch))

@@ -1,9 +1,11 @@
 """Every job returns what its plain-SQL definition says."""
 
+from concurrent.futures import Future
 from dataclasses import replace
 
 import pytest
 
+from dayzero.concurrency import concurrently
 from dayzero.definitions import sql_definitions
 from dayzero.jobs import available_jobs
 from dayzero.settings import DEFAULTS
@@ -15,9 +17,20 @@ DEFINITIONS = sql_definitions()
 DEFINED = [name for name in JOBS if name in DEFINITIONS]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "hostile_dir"])
+def outcomes(request, spark) -> tuple[str, dict[str, Future]]:
+    """A data folder and the results of the selected jobs on it, computed side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = " ".join(item.name for item in request.session.items)
+    names = [name for name in DEFINED if f"{request.param}-{name}]" in selected]
+    results = concurrently(spark, lambda name: JOBS[name](spark, data_dir).toArrow(), names)
+    return data_dir, dict(zip(names, results))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(DEFINITIONS[name], data_dir))
+def test_job_matches_its_definition(outcomes, name):
+    data_dir, results = outcomes
+    assert_same_rows(results[name].result(), run_sql(DEFINITIONS[name], data_dir))
 
 
 def test_only_estimates_models_and_free_text_lack_a_definition():

@@ -47,6 +47,16 @@ def test_upserts_replace_insert_and_withdraw(table, rows):
     assert content(table) == [(1, "back"), (2, None), (3, "c")]
 
 
+def test_another_reader_needs_only_the_path_and_the_key(spark, table, rows, out):
+    with pytest.raises(LookupError):
+        StoredTable.latest(spark, out)
+    table.upsert(rows((1, "a")))
+    table.upsert(rows((1, "b")))
+    assert StoredTable.latest(spark, out, key=["k"]).collect() == [(1, "b")]
+    with pytest.raises(ValueError, match="key"):
+        StoredTable.latest(spark, out)
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, rows):
     table.replace(rows((1, "old")))
     reader = table.read()
