@@ -18,9 +18,11 @@ SHEET_KEY = ("campaign_name", "promo_date", "product_id")
 SHEET_TEXTS = ("product_name", "city", "status", *BUDGETS)
 STORED_SHEET = """
     campaign_name STRING, promo_date DATE, product_id BIGINT, product_name STRING, city STRING,
-    status STRING, budget_maker STRING, budget_growth STRING, source_line_id BIGINT,
-    merge_action STRING
+    status STRING, budget_maker STRING, budget_growth STRING, line_no BIGINT,
+    source_line_id BIGINT, merge_action STRING
 """
+# Inserted rows are numbered from here, which puts them after every hand-kept row.
+FIRST_INSERTED_LINE = 2**40
 
 
 def catalog_csv_ingest(
@@ -45,11 +47,12 @@ def catalog_csv_ingest(
 
 
 def starting_sheet(campaign_skus: DataFrame) -> DataFrame:
-    """The sheet in stored form: one row per key, taken from the key's last line."""
+    """The sheet in stored form: per key, the text of its last line in the place of its first."""
+    last_texts = {text: f"max_by(coalesce({text}, ''), line_no)" for text in SHEET_TEXTS}
     return (
         records.sheet_rows(campaign_skus)
         .groupBy(*SHEET_KEY)
-        .agg(*named(**{text: f"max_by(coalesce({text}, ''), line_no)" for text in SHEET_TEXTS}))
+        .agg(*named(**last_texts, line_no="min(line_no)"))
         .select("*", *named(source_line_id="bigint(NULL)", merge_action="'KEPT'"))
     )
 
@@ -65,7 +68,7 @@ def apply_uploads(sheet: StoredTable, uploads: DataFrame) -> None:
         .where("reject_reason IS NULL")
         .select(*SHEET_KEY, *SHEET_TEXTS, "line_id")
     )
-    stored = sheet.read().select(*SHEET_KEY, "source_line_id", "merge_action")
+    stored = sheet.read().drop(*SHEET_TEXTS)
     changes = (
         stacked(accepted, stored)
         .groupBy(*SHEET_KEY)
@@ -74,7 +77,7 @@ def apply_uploads(sheet: StoredTable, uploads: DataFrame) -> None:
                 winner=f"max_by(struct({', '.join(SHEET_TEXTS)}), line_id)",
                 new_line_id="max(line_id)",
                 applied_line_id="max(source_line_id)",
-                was_in_sheet="count_if(merge_action != 'INSERTED') > 0",
+                sheet_line="max(IF(merge_action != 'INSERTED', line_no, NULL))",
             )
         )
         .where("coalesce(new_line_id > applied_line_id, new_line_id IS NOT NULL)")
@@ -83,7 +86,8 @@ def apply_uploads(sheet: StoredTable, uploads: DataFrame) -> None:
             "winner.*",
             *named(
                 source_line_id="new_line_id",
-                merge_action="IF(was_in_sheet, 'UPDATED', 'INSERTED')",
+                line_no=f"coalesce(sheet_line, try_add(new_line_id, {FIRST_INSERTED_LINE}))",
+                merge_action="IF(sheet_line IS NULL, 'INSERTED', 'UPDATED')",
             ),
         )
     )
@@ -95,7 +99,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The first run starts the table `sheet` from the hand-kept one. Nothing is ever deleted;
     `merge_action` tells whether a row was KEPT from the sheet, UPDATED or INSERTED by an upload.
-    The budget cells are stored as written but left out of the result.
+    The stored table also has budgets and line numbers, so it can serve as `campaign_skus`.
     """
     tables = Tables(spark, data_dir)
     output_dir = output_dir or fresh_path(spark, "uploads")
@@ -103,4 +107,4 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not sheet.exists():
         sheet.replace(starting_sheet(tables["campaign_skus"]))
     apply_uploads(sheet, tables["catalog_uploads"])
-    return sheet.read().drop(*BUDGETS)
+    return sheet.read().drop(*BUDGETS, "line_no")

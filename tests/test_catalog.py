@@ -1,6 +1,6 @@
 """The campaign sheet, cities, overlaps and uploads. All cells and lines are made up."""
 
-from dayzero import Tables
+from dayzero import Study, Tables
 from dayzero.catalog.campaigns import campaign_catalog, campaign_status
 from dayzero.catalog.geography import campaign_cities, campaign_warehouses
 from dayzero.catalog.overlap import campaign_overlap_groups
@@ -138,3 +138,12 @@ def test_uploads_may_be_applied_in_any_order_and_twice(spark, hostile_dir, out):
     catalog_upsert(spark, hostile_dir, f"{out}-at-once")
     at_once = StoredTable(spark, f"{out}-at-once/sheet", STORED_SHEET, SHEET_KEY)
     assert_same_rows(sheet.read(), at_once.read())
+
+
+def test_the_merged_sheet_can_feed_the_analyses(spark, given, out):
+    lines = ["Té,3,Cola,río,$900,$1,2026-03-10,Pendiente", "Agua,7,Cola,alb,$5,$1,2026-03-10,"]
+    data = given(campaign_skus=[sku(7), sku(9)], catalog_uploads=list(map(upload, lines)))
+    catalog_upsert(spark, data, out)
+    merged = StoredTable.latest(spark, f"{out}/sheet", SHEET_KEY)
+    catalog = campaign_catalog.of(Study(Tables(spark, campaign_skus=merged)))
+    assert_row(catalog, product_ids=[7, 9, 3], city="alb", budget_maker=900)
