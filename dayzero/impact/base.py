@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.functions.dates import PROMO_DAY
 from dayzero.functions.expressions import named, totals, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.operators.skew import join_sparing_hot_keys
+from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.workspace import fresh_path
@@ -48,10 +48,9 @@ def buyers(study: Study) -> DataFrame:
 def promo_sales_with_buyer(study: Study) -> DataFrame:
     """`promo_sales` with the header columns of `promo_orders`.
 
-    This join has to keep single lines, so those of an oversized order are spared the shuffle.
+    This join has to keep single lines, so those of an oversized order are dealt over many tasks.
     """
-    headers = _promo_day_headers(study)
-    return join_sparing_hot_keys(promo_sales(study), headers, ORDER_ON_PROMO_DAY, "left")
+    return salted_join(promo_sales(study), _promo_day_headers(study), ORDER_ON_PROMO_DAY, "left")
 
 
 def use_promo_base(study: Study, base: DataFrame) -> None:

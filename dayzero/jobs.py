@@ -7,17 +7,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import dayzero
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "audits",
+    "basket",
+    "catalog",
+    "customers",
+    "demand",
+    "estimates",
+    "impact",
+    "models",
+    "plans",
+    "products",
+    "program",
+    "streaming",
+    "supply",
+)
+
 
 def available_jobs() -> dict[str, Job]:
-    """Every function of the package that needs nothing but `spark` and `data_dir`."""
-    modules = pkgutil.walk_packages(dayzero.__path__, f"{dayzero.__name__}.")
+    """Every function of the job packages that needs nothing but `spark` and `data_dir`."""
+    packages = (importlib.import_module(f"dayzero.{name}") for name in JOB_PACKAGES)
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function) and function.__module__ == module.name and _is_job(function)
     }

@@ -1,9 +1,12 @@
 """Connected components of a graph that is held in a DataFrame."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from dayzero.functions.expressions import named
-from dayzero.sources.workspace import shared_root
+from dayzero.operators.skew import with_group_min
+from dayzero.sources.workspace import scratch, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,16 +15,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has the columns `node` and `neighbour`. The result has `node` and `root`; roots
     themselves have no row. This is the alternating star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), which shortens even a long chain in a logarithmic
-    number of passes. Each pass is checkpointed to shared storage.
+    number of passes. Each pass is written to shared storage, and no task gets all links of a hub.
     """
-    shared_root(edges.sparkSession)
     links = edges.where("node != neighbour").select(
         *named(node="greatest(node, neighbour)", root="least(node, neighbour)")
     )
-    while True:
-        links = _small_star(_large_star(links)).checkpoint()
-        if _all_stars(links):
-            return links
+    with scratch(edges.sparkSession, "components") as folder:
+        for step in count():
+            links = written(links.distinct(), f"{folder}/{step}")
+            if _all_stars(links):
+                return links.checkpoint()
+            links = _small_star(_large_star(links))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -30,21 +34,17 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest node in its neighbourhood."""
-    smallest = "least(node, min(neighbour) OVER (PARTITION BY node))"
     return (
-        _both_ways(links)
-        .select("*", *named(smallest=smallest))
+        with_group_min(_both_ways(links), "node", "neighbour", "smallest")
         .where("neighbour > node")
-        .select(*named(node="neighbour", root="smallest"))
+        .select(*named(node="neighbour", root="least(node, smallest)"))
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    return (
-        links.select("*", *named(smallest="min(root) OVER (PARTITION BY node)"))
-        .select(*named(node="IF(root = smallest, node, root)", root="smallest"))
-        .distinct()
+    return with_group_min(links, "node", "root", "smallest").select(
+        *named(node="IF(root = smallest, node, root)", root="smallest")
     )
 
 

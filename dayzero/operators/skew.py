@@ -1,44 +1,70 @@
 """Protection against hot keys where rows can't be aggregated before they are shuffled."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayzero.functions.expressions import named
+
+# A key is hot if it holds more than so many rows and more than one part in so many of all rows.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 100
+HOT_KEY_PARTS = 100_000
+# Each share of a hot key that is as large as that threshold is dealt over so many salts.
+SALTS_PER_SHARE = 8
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the frame's session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_sparing_hot_keys(
-    facts: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    lookup: Callable[[DataFrame, int], DataFrame] = lambda rows, _: F.broadcast(rows),
+def salted_join(
+    facts: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which the facts of the hottest keys stay where they were read.
+    """An inner, left, semi or anti join that deals the facts of every hot key over many tasks.
+
+    A counting pass gives each hot key salts in proportion to its rows, and its partners are
+    repeated for each salt. Only the hot keys' hashes are broadcast. They are few at any scale,
+    since fewer than `HOT_KEY_PARTS` keys can each hold more than one such part of the rows.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key")
+    counts = facts.groupBy(key_hash).count()
+    threshold = F.expr(f"greatest(sum(count) DIV {HOT_KEY_PARTS}, {HOT_KEY_ROWS})")
+    hot = F.broadcast(
+        counts.select("_key", (F.col("count") / counts.agg(threshold).scalar()).alias("shares"))
+        .where("shares > 1")
+        .select("_key", *named(_salts=f"ceil(shares * {SALTS_PER_SHARE})"))
+    )
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.select("*", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
+
+    # Equal facts from different tasks part ways too, and a task that is retried salts alike.
+    salted = with_salts(facts).select(
+        "*", *named(_salt="pmod(xxhash64(struct(*), spark_partition_id()), _salts)")
+    )
+    repeated = with_salts(partners).select("*", *named(_salt="explode(sequence(0L, _salts - 1))"))
+    return (
+        salted.drop("_key", "_salts")
+        .join(repeated.drop("_key", "_salts"), [*keys, "_salt"], how)
+        .drop("_salt")
+    )
+
+
+def with_group_min(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add the smallest `value` of each row's group, which must not be null, as `name`.
 
-    A counting pass finds those keys and their partners are broadcast; all other facts are joined
-    by shuffle. The default suits one partner per key. Otherwise `lookup` gets the hot keys'
-    partners and the number of these keys, and decides whether they are few enough to broadcast.
+    A window would gather a group in one task. Here its rows are dealt over all tasks, and only the
+    minima of those shares meet.
     """
-    keys = list(keys)
-    hottest = (
-        facts.groupBy(keys)
-        .count()
-        .where(f"count > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .drop("count")
-        .toArrow()
+    salt = f"pmod(xxhash64(struct(*)), {shuffle_partitions(rows)})"
+    salted = rows.select("*", *named(_salt=salt))
+    minima = salted.groupBy(group, "_salt").agg(
+        *named(**{name: f"min(min({value})) OVER (PARTITION BY {group})"})
     )
-    if not hottest.num_rows:
-        return facts.join(partners, keys, how)
-    hot = F.broadcast(facts.sparkSession.createDataFrame(hottest))
-    hot_partners = lookup(partners.join(hot, keys, "left_semi"), hottest.num_rows)
-    in_place = facts.join(hot, keys, "left_semi").join(hot_partners, keys, how)
-    return facts.join(hot, keys, "left_anti").join(partners, keys, how).unionByName(in_place)
+    return salted.join(minima, [group, "_salt"]).drop("_salt")
 
 
 def distinct_in_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY
 from dayzero.functions.expressions import Sql, named, only, total
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.operators.skew import join_sparing_hot_keys
+from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.workspace import fresh_path
@@ -48,7 +48,7 @@ def stream_budget_burn(
         latest = Study.open(spark, data_dir, settings).with_planned
         touched = latest.about(latest.sheet.where(days))
         keys = promo_ledger_keys(touched)
-        owned = join_sparing_hot_keys(entries, keys, LEDGER_KEY, "inner", touched.campaigns.lookup)
+        owned = salted_join(entries, keys, LEDGER_KEY)
         burn.upsert(_burn(owned, _budgets(touched)))
 
     funded = (

@@ -13,6 +13,7 @@ from dayzero.operators.campaign_set import CampaignSet
 from dayzero.operators.components import connected_components
 from dayzero.operators.masks import distinct_per_promo_date
 from dayzero.operators.ranking import sample_per_group
+from dayzero.operators.running import with_totals_before
 from tests.compare import assert_same_rows
 from tests.tables import day
 
@@ -84,16 +85,33 @@ def test_a_sample_equals_the_head_of_one_sort(spark, size):
     assert sorted(map(tuple, sample.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_sparing_hot_keys_does_not_change_a_join(spark, monkeypatch, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_hot_keys_does_not_change_a_join(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     copies = {None: 9, 1: 8, 2: 7, 3: 6, 4: 1, 5: 1}
     facts = spark.createDataFrame([(k,) for k, n in copies.items() for _ in range(n)], "k INT")
     pairs = [(None, "n"), (1, "a"), (1, "b"), (3, "c"), (4, "d")]
     partners = spark.createDataFrame(pairs, "k INT, v STRING")
-    joined = skew.join_sparing_hot_keys(facts, partners, ["k"], how)
-    assert_same_rows(joined, facts.join(partners, "k", how))
+    assert_same_rows(skew.salted_join(facts, partners, ["k"], how), facts.join(partners, "k", how))
+
+
+def test_every_row_learns_the_minimum_of_its_group(spark):
+    rows = spark.range(500).selectExpr("least(id % 7, 2) AS g", "nullif(id, 1) AS v")
+    minima = skew.with_group_min(rows, "g", "v", "least").groupBy("g", "least").count()
+    assert sorted(map(tuple, minima.collect())) == [(0, 0, 72), (1, 8, 72), (2, 2, 356)]
+
+
+def test_running_totals_carry_on_from_range_to_range(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "7",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = spark.range(100).repartition(3)
+    totals = with_totals_before(rows, ["id"], position="1", odd="IF(id % 2 = 1, id, NULL)")
+    assert sorted(map(tuple, totals.collect())) == [(n, n, (n // 2) ** 2) for n in range(100)]
+    assert with_totals_before(rows.where("id < 0"), ["id"], position="1").isEmpty()
 
 
 def test_one_failing_action_does_not_stop_the_others(spark):

@@ -10,7 +10,7 @@ from dayzero.impact.base import promo_sales_with_buyer
 from dayzero.impact.funding import funding_split
 from dayzero.impact.kpis import impact_core
 from dayzero.jobs import available_jobs
-from dayzero.operators.skew import HOT_KEY_ROWS
+from dayzero.operators import skew
 from tests.compare import assert_row, column
 from tests.tables import line, order, sku
 
@@ -63,19 +63,22 @@ def test_a_table_partitioned_by_day_is_pruned(spark, given, tmp_path):
     assert_row(result, promo_gmv=10)
 
 
-def test_the_lines_of_an_oversized_order_stay_spread_over_tasks(spark, given, configure):
-    configure({"spark.sql.files.minPartitionNum": "4"})
-    data = given(campaign_skus=[sku()], app_orders=[order(1, 7), order(1, 7), order(2, 8)])
-    for _ in range(4):
-        given(order_lines=[line(1)] * HOT_KEY_ROWS + [line(2), line(3)])
-    base = promo_sales_with_buyer(Study.open(spark, data))
-    lines = column(base.groupBy("user_id").count(), "count", by="user_id")
-    assert lines == {7: 4 * HOT_KEY_ROWS, 8: 4, None: 4}
-
-    def lines_per_task(rows) -> list[int]:
-        tasks = rows.selectExpr("spark_partition_id() AS task", "order_id").where("order_id = 1")
-        return sorted(column(tasks.groupBy("task").count(), "count", by="task").values())
-
-    as_read = lines_per_task(Tables(spark, data)["order_lines"])
-    assert len(as_read) > 1
-    assert lines_per_task(base.where("user_id <=> 7")) == as_read
+def test_the_lines_of_any_number_of_oversized_orders_are_spread_over_tasks(
+    spark, given, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    oversized = range(1, 131)
+    lines = [line(number, gmv=amount) for number in oversized for amount in range(60)]
+    headers = [order(number, number) for number in oversized] * 2
+    data = given(campaign_skus=[sku()], app_orders=headers, order_lines=[*lines, line(999)])
+    shares = (
+        promo_sales_with_buyer(Study.open(spark, data))
+        .selectExpr("user_id", "spark_partition_id() AS task")
+        .groupBy("user_id", "task")
+        .count()
+        .groupBy("user_id")
+    )
+    whole = column(shares.sum("count"), "sum(count)", by="user_id")
+    assert whole == dict.fromkeys(oversized, 60) | {None: 1}
+    assert max(column(shares.max("count"), "max(count)", by="user_id").values()) <= 20
