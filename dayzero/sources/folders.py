@@ -14,6 +14,11 @@ class Folder:
         self._location = self._to_hadoop(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, for tasks that open files themselves."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"

@@ -112,7 +112,7 @@ class StoredTable:
 
     def _columns(self) -> list[Column]:
         """The table's columns in their declared types, so that all versions agree."""
-        return [F.col(field.name).cast(field.dataType) for field in self._schema]
+        return [F.col(f"`{field.name}`").cast(field.dataType) for field in self._schema]
 
     def _live_versions(self) -> list[str]:
         """The newest complete full version and the complete change sets after it."""
