@@ -106,9 +106,9 @@ def companion_product_affinity(study: Study) -> DataFrame:
         fresh_path(study.spark, "leaders"),
     )
     normal_sales = study.sales(NORMAL_WEEKS)
-    leader_sales = normal_sales.join(
-        campaigns.lookup(leaders, TOP_PRODUCTS), "product_id", "left_semi"
-    )
+    leader_days = leaders.select("product_id", *named(day=f"explode({NORMAL_WEEKS.days()})"))
+    leader_days = campaigns.lookup(leader_days, TOP_PRODUCTS * len(NORMAL_WEEKS))
+    leader_sales = normal_sales.join(leader_days, ["product_id", "day"], "left_semi")
     usual = distinct_per_promo_date(
         leader_sales, campaigns, NORMAL_WEEKS, "order_id", by=["product_id"], name="usual_orders"
     )

@@ -38,7 +38,7 @@ DIGITS = 6
 def forecast_units(study: Study) -> DataFrame:
     """Per campaign and `day_index`: `actual_units`, `expected_units` and the plain `flat_units`."""
     campaigns = study.campaigns
-    cells = product_days(study)
+    cells = product_days(study, ALL_DAYS)
     promotions = _promotions(study)
     grid = (
         campaigns.products.join(_market_levels(study, cells, promotions), "promo_date")

@@ -2,25 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from dayzero.functions.expressions import named, total
+from dayzero.functions.dates import Span
+from dayzero.functions.expressions import named, total, totals
 from dayzero.sources.workspace import fresh_path, written
-from dayzero.study import Study, shared
+from dayzero.study import Study
 
 
-@shared
-def product_days(study: Study) -> DataFrame:
-    """The `units` and the identified `lines` sold per promoted product and day, over all history.
+def product_days(study: Study, span: Span | None = None) -> DataFrame:
+    """The `units` and the identified `lines` sold per promoted product and day.
 
     All other products are pooled under a null `product_id`: the models need them only as a measure
-    of how busy a day was. The table is stored, so a model reads the order lines just once.
+    of how busy a day was. The table is stored, so a model reads the order lines just once. A span
+    skips the days that no campaign needs.
     """
     campaigns = study.campaigns
     promoted = campaigns.products.select("product_id", *named(promoted_id="product_id")).distinct()
     cells = (
-        study.sales()
+        study.sales(span)
+        .groupBy("product_id", "day")
+        .agg(*named(units=total("units"), lines="count(product_id)"))
         .join(campaigns.lookup(promoted), "product_id", "left")
         .groupBy("promoted_id", "day")
-        .agg(*named(units=total("units"), lines="count(product_id)"))
+        .agg(*named(**totals("units", "lines")))
         .withColumnRenamed("promoted_id", "product_id")
     )
     return written(cells, fresh_path(study.spark, "product-days"))

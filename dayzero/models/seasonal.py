@@ -1,28 +1,23 @@
 """A baseline that is free of weekday and trend effects: product factor times day factor."""
 
-import json
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dayzero.functions.dates import PROMO_DAY, Span
-from dayzero.functions.expressions import named, total
+from dayzero.functions.expressions import named, only, total
 from dayzero.models.product_days import product_days
 from dayzero.operators.joins import stacked
-from dayzero.sources.workspace import fresh_path, written
+from dayzero.sources.workspace import pinned
 from dayzero.study import Study, query
 
-log = logging.getLogger(__name__)
-
 DISTURBED_DAYS = Span(0, 6)
-TOLERANCE = 1e-11
-MAX_SWEEPS = 20_000
-
-# Maps day factors to each day's sum of the best product factors among its undisturbed products.
-Exposure = Callable[[np.ndarray], np.ndarray]
+TOLERANCE = 1e-10
+# Each task of a pass over the products returns one matrix of days by days.
+SUMMING_TASKS = 32
 
 
 @query
@@ -30,9 +25,9 @@ def seasonal_baseline_fit(study: Study) -> DataFrame:
     """Each campaign's promo-day lines against what its products would have sold on that very day.
 
     The number of sales of every product on every day is fitted as a product factor times a day
-    factor, leaving out the week that starts with a promotion of the product. The fit depends only
-    on the totals per product and per day, so Spark reduces the sales to those in one pass, and
-    iterative proportional fitting then works on one number per calendar day.
+    factor, leaving out the week that starts with a promotion of the product. `expected_lines` is
+    null if the remaining sales don't tie one of the products to the promo day, since any value, or
+    only an infinite one, would then fit.
     """
     campaigns = study.campaigns
     cells = product_days(study)
@@ -41,78 +36,120 @@ def seasonal_baseline_fit(study: Study) -> DataFrame:
     kept = (
         cells.where("lines > 0")
         .join(campaigns.lookup(hole_lists), "product_id", "left")
-        .withColumns({"day": F.unix_date("day"), "holes": F.coalesce("holes", F.array())})
+        .select("product_id", "lines", *named(day="unix_date(day)", holes="nvl(holes, array())"))
         .where("NOT array_contains(holes, day)")
     )
-    products = kept.groupBy("product_id", "holes").agg(*named(kept_lines="sum(lines)"))
-    per_day = kept.groupBy("day").agg(*named(kept_lines="sum(lines)")).toArrow().sort_by("day")
-    days = per_day["day"].to_numpy()
-
-    exposure = _in_memory(products, days) if campaigns.is_small else _on_cluster(products, days)
-    day_factors = fit_day_factors(per_day["kept_lines"].to_numpy(), exposure)
-    promoted = campaigns.products.join(campaigns.lookup(products), "product_id")
-    expected = _with_factors(promoted, days, day_factors).select(
-        "campaign_id", *named(expected="factor * day_factors[string(unix_date(promo_date))]")
+    products = pinned(
+        kept.groupBy("product_id", "holes").agg(*named(kept="sum(lines)", sold="collect_list(day)"))
+    )
+    per_day = kept.groupBy("day").agg(*named(kept="sum(lines)")).toArrow().sort_by("day")
+    fit = fit_day_factors(products, per_day["day"].to_numpy(), per_day["kept"].to_numpy())
+    expected = (
+        campaigns.products.join(products, "product_id")
+        .select("campaign_id", "holes", "kept", "sold", *named(day="array(unix_date(promo_date))"))
+        .mapInArrow(lambda rows: map(fit.expected, rows), "campaign_id STRING, expected DOUBLE")
     )
     return campaigns.summarise(
         stacked(campaigns.match(cells, PROMO_DAY), expected),
         promo_lines=total("lines"),
-        expected_lines=total("expected"),
+        expected_lines=only(total("expected"), f"NOT isnan({total('expected')})"),
     ).select("*", *named(adjusted_multiplier="try_divide(promo_lines, expected_lines)"))
 
 
-def fit_day_factors(day_totals: np.ndarray, exposure: Exposure) -> np.ndarray:
-    """Rescale the day factors until the fitted totals of all days agree with the actual ones."""
-    factors = day_totals.astype(float)
-    for _ in range(MAX_SWEEPS):
-        correction = day_totals / (factors * exposure(factors))
-        if np.all(np.abs(correction - 1) < TOLERANCE):
-            return factors
-        factors = factors * correction
-    log.warning("The totals leave some seasonal factors open; stopped after %d sweeps.", MAX_SWEEPS)
-    return factors
-
-
-def _in_memory(products: DataFrame, days: np.ndarray) -> Exposure:
-    """For a short campaign list: one total per promoted product, and one for all others."""
-    margins = products.toArrow()
-    lines = margins["kept_lines"].to_numpy()
-    holes = margins["holes"].combine_chunks()
-    hole_days = holes.flatten().to_numpy()
-    is_fitted = np.isin(hole_days, days)
-    hole_product = holes.value_parent_indices().to_numpy()[is_fitted]
-    hole_day = np.searchsorted(days, hole_days[is_fitted])
-
-    def exposure(day_factors: np.ndarray) -> np.ndarray:
-        left_out = np.bincount(hole_product, day_factors[hole_day], len(lines))
-        factors = lines / (day_factors.sum() - left_out)
-        return factors.sum() - np.bincount(hole_day, factors[hole_product], len(days))
-
-    return exposure
-
-
-def _on_cluster(products: DataFrame, days: np.ndarray) -> Exposure:
-    """For a long campaign list: each sweep is one aggregation over the product totals."""
-    products = written(products, fresh_path(products.sparkSession, "product-totals"))
-
-    def exposure(day_factors: np.ndarray) -> np.ndarray:
-        # The null day collects the sum of all factors.
-        left_out = dict(
-            _with_factors(products, days, day_factors)
-            .select("factor", *named(day="explode(array_append(holes, int(NULL)))"))
-            .groupBy("day")
-            .sum("factor")
-            .collect()
-        )
-        return np.array([left_out[None] - left_out.get(day, 0.0) for day in days.tolist()])
-
-    return exposure
-
-
-def _with_factors(products: DataFrame, days: np.ndarray, day_factors: np.ndarray) -> DataFrame:
-    """Add the map `day_factors` and the product `factor` that gives each product its total."""
-    by_day = F.lit(json.dumps(dict(zip(days.tolist(), day_factors.tolist()))))
-    left_out = "aggregate(holes, 0D, (s, hole) -> s + coalesce(day_factors[string(hole)], 0))"
-    return products.withColumn("day_factors", F.from_json(by_day, "MAP<STRING, DOUBLE>")).select(
-        "*", (F.col("kept_lines") / (float(day_factors.sum()) - F.expr(left_out))).alias("factor")
-    )
+@dataclass(frozen=True)
+class DayFactors:
+    """A factor per day. A product's own factor then follows from its total.
+
+    Products are rows of their `kept` number of lines, the days on which they `sold` those, and the
+    days that are left out as `holes`.
+
+    Attributes:
+        days: The days with any kept sale, ascending.
+        groups: Factors can be compared only between days that have the same number here.
+        factors: The factors.
+    """
+
+    days: np.ndarray
+    groups: np.ndarray
+    factors: np.ndarray
+
+    def newton_terms(self, products: pa.RecordBatch) -> np.ndarray:
+        """Per pair of days, the products' lines times their fitted shares on both."""
+        weights = self._in_group(products) * ~_marks(self.days, products["holes"]) * self.factors
+        shares = weights / weights.sum(axis=1, keepdims=True)
+        return shares.T * products["kept"].to_numpy() @ shares
+
+    def expected(self, products: pa.RecordBatch) -> pa.RecordBatch:
+        """The lines expected of each product on its `day`: NaN if that lies in another group."""
+        in_group, wanted = self._in_group(products), _marks(self.days, products["day"])
+        usual = (in_group & ~_marks(self.days, products["holes"])) @ self.factors
+        lines = products["kept"].to_numpy() / usual * (wanted @ self.factors)
+        lines[(wanted & ~in_group).any(axis=1)] = np.nan
+        return pa.record_batch({"campaign_id": products["campaign_id"], "expected": lines})
+
+    def _in_group(self, products: pa.RecordBatch) -> np.ndarray:
+        return self.groups[_marks(self.days, products["sold"]).argmax(axis=1), None] == self.groups
+
+
+def fit_day_factors(products: DataFrame, days: np.ndarray, totals: np.ndarray) -> DayFactors:
+    """Take Newton steps on the logarithms of the factors until all fitted day totals are right.
+
+    Spark adds up the terms of every step. A step of spread s is shortened to log(1 + s), which is
+    sure to improve a fit of this kind, so no search along the step is needed.
+    """
+    fit = DayFactors(days, _linked_days(products, days), totals.astype(float))
+    # Only ratios matter, so the busiest day of each group keeps its factor.
+    busiest_first = np.argsort(-totals)
+    free = np.delete(busiest_first, np.unique(fit.groups[busiest_first], return_index=True)[1])
+    while len(free):
+        terms = _summed(products, fit.newton_terms, len(days))
+        residuals = totals - terms.sum(axis=0)
+        np.fill_diagonal(terms, 0)
+        curvature = np.diag(terms.sum(axis=0)) - terms
+        step = np.zeros(len(days))
+        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], residuals[free])
+        spread = np.ptp(step) or 1
+        fit = replace(fit, factors=fit.factors * np.exp(step * np.log1p(spread) / spread))
+        if not np.isfinite(spread):
+            raise ArithmeticError("The seasonal factors differ by more than doubles can hold.")
+        if np.all(np.abs(residuals) <= TOLERANCE * totals):
+            break
+    return fit
+
+
+def _linked_days(products: DataFrame, days: np.ndarray) -> np.ndarray:
+    """Group the days between which sales could be moved around without changing any total.
+
+    A sale can move to any day on which its product is not left out. The totals force a product to 0
+    on the days from which no chain of such moves leads back. Within a group the fit is finite.
+    """
+
+    def moves(rows: pa.RecordBatch) -> np.ndarray:
+        return _marks(days, rows["sold"]).T.astype(float) @ ~_marks(days, rows["holes"])
+
+    reaches = _summed(products, moves, len(days)) > 0
+    for _ in range(len(days).bit_length()):
+        reaches = reaches.astype(np.float32) @ reaches > 0
+    return np.array([row.argmax() for row in reaches & reaches.T], int)
+
+
+def _summed(
+    products: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of a square matrix over all batches of products."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = sum(map(matrix_of, batches), np.zeros((size, size)))
+        yield pa.record_batch({"matrix": [matrix.tobytes()]})
+
+    sums = products.coalesce(SUMMING_TASKS).mapInArrow(add_up, "matrix BINARY").collect()
+    return sum((np.frombuffer(row.matrix) for row in sums), np.zeros(size**2)).reshape(size, size)
+
+
+def _marks(days: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """For each list, which of the days it holds."""
+    listed, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    is_known = np.isin(listed, days)
+    marks = np.zeros((len(lists), len(days)), bool)
+    marks[rows[is_known], np.searchsorted(days, listed[is_known])] = True
+    return marks

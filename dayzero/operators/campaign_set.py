@@ -7,37 +7,34 @@ from pyspark.sql import functions as F
 
 from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import Sql, named
+from dayzero.sources.workspace import pinned
 
 CAMPAIGN = ("campaign_id", "promo_date")
+# Where no day can spread the lines of a best seller over tasks, so many salts do.
+PRODUCT_SALTS = 64
 
 
 class CampaignSet:
     """Campaigns given as rows of `campaign_id`, `promo_date` and `product_id`.
 
-    The list is measured once. Up to `max_lookup_rows` it is held as a lookup table and broadcast,
-    so facts are matched where they are read and a best-selling product causes no skew. A longer
-    list stays distributed and is joined by shuffle.
+    The distinct rows are stored and counted once. Their number decides nothing but whether joins
+    are told to broadcast. A list too long for that is joined on keys that split a best seller.
 
     Attributes:
         products: One row per campaign and product.
+        calendar: One row per campaign: `campaign_id` and `promo_date`.
         promo_days: The different promo days, ascending.
-        is_small: Whether the list passed the size check.
     """
 
     def __init__(self, rows: DataFrame, max_lookup_rows: int):
         self._spark = rows.sparkSession
         self._max_lookup_rows = max_lookup_rows
-        self._rows = rows.select(*CAMPAIGN, "product_id")
-        self._head = self._rows.limit(max_lookup_rows + 1).toArrow()
-        self.is_small = self._head.num_rows <= max_lookup_rows
-        self.products = self._distinct(*CAMPAIGN, "product_id")
-        dates = self._head if self.is_small else self._distinct("promo_date").toArrow()
-        self.promo_days = sorted(dates["promo_date"].unique().to_pylist())
-
-    @cached_property
-    def calendar(self) -> DataFrame:
-        """One row per campaign: `campaign_id` and `promo_date`."""
-        return self._distinct(*CAMPAIGN)
+        levels = [[*CAMPAIGN, "product_id"], [*CAMPAIGN]]
+        both = pinned(rows.groupingSets(levels, *levels[0]).agg(*named(level="grouping_id()")))
+        self.products = both.where("level = 0").select(levels[0])
+        self.calendar = both.where("level = 1").select(levels[1])
+        self._size, days = self.products.agg(F.count("*"), F.collect_set("promo_date")).collect()[0]
+        self.promo_days = sorted(days)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -52,7 +49,7 @@ class CampaignSet:
 
     def lookup(self, frame: DataFrame, times: int = 1) -> DataFrame:
         """Broadcast a frame of at most `times` rows per row of `products`, if that is few."""
-        return self._broadcast_if_few(frame, times * self._head.num_rows)
+        return self._broadcast_if_few(frame, times * self._size)
 
     def day_lookup(self, frame: DataFrame, span: Span) -> DataFrame:
         """Broadcast a frame of at most one row per row of `span_days(span)`, if that is few."""
@@ -64,7 +61,14 @@ class CampaignSet:
 
     def match(self, facts: DataFrame, span: Span) -> DataFrame:
         """Each fact once for every campaign that has its product and whose span holds its day."""
-        return facts.join(self.lookup(self.products), "product_id").where(span.holds())
+        wanted = self.products.select("*", *named(day=f"explode({span.days()})"))
+        return facts.join(self.lookup(wanted, len(span)), ["product_id", "day"])
+
+    def match_any_day(self, lines: DataFrame) -> DataFrame:
+        """Each order line once for every campaign that has its product."""
+        salted = lines.select("*", *named(salt=f"pmod(hash(order_id), {PRODUCT_SALTS})"))
+        wanted = self.products.selectExpr("*", f"explode(sequence(0, {PRODUCT_SALTS - 1})) AS salt")
+        return salted.join(self.lookup(wanted, PRODUCT_SALTS), ["product_id", "salt"]).drop("salt")
 
     def near(self, facts: DataFrame, span: Span, day: str = "day") -> DataFrame:
         """Each fact once for every `promo_date` whose span holds its day, whatever its product."""
@@ -87,11 +91,5 @@ class CampaignSet:
             .agg(*named(**aggregates))
         )
 
-    def _distinct(self, *columns: str) -> DataFrame:
-        if self.is_small:
-            groups = self._head.group_by(list(columns), use_threads=False)
-            return self._spark.createDataFrame(groups.aggregate([]))
-        return self._rows.select(*columns).distinct()
-
     def _broadcast_if_few(self, frame: DataFrame, most_rows: int) -> DataFrame:
         return F.broadcast(frame) if most_rows <= self._max_lookup_rows else frame

@@ -16,7 +16,7 @@ class Settings:
         history_start: First day of the long customer history.
         return_benchmark_pct: Share of ordinary new users who order again within 30 days.
         freeze_after_days: Age beyond which the export no longer recomputes a stored campaign.
-        max_lookup_rows: Most rows, repeats included, of a campaign list that is broadcast.
+        max_lookup_rows: Most rows of a table made from the campaign list that is broadcast.
     """
 
     as_of: date = date(2026, 6, 30)
@@ -26,7 +26,7 @@ class Settings:
     history_start: date = date(2023, 1, 1)
     return_benchmark_pct: float = 20.0
     freeze_after_days: int = 90
-    max_lookup_rows: int = 100_000
+    max_lookup_rows: int = 1_000_000
 
 
 DEFAULTS = Settings()

@@ -48,3 +48,9 @@ def written(frame: DataFrame, path: str) -> DataFrame:
     """
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def pinned(frame: DataFrame) -> DataFrame:
+    """Compute the rows once, as a checkpoint in the shared folder, for a plan that reuses them."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()

@@ -135,5 +135,10 @@ def live_stock(study: Study) -> DataFrame:
     These are the units on hand less those promised, in lots that are neither deleted nor expired.
     """
     campaigns = study.campaigns
-    lots = live_lots(study).join(campaigns.lookup(campaigns.products), "product_id")
-    return campaigns.summarise(lots, lots="count(lot_id)", live_units=LIVE_UNITS)
+    per_product = (
+        live_lots(study)
+        .groupBy("product_id")
+        .agg(*named(lots="count(lot_id)", live_units=LIVE_UNITS))
+        .join(campaigns.lookup(campaigns.products), "product_id")
+    )
+    return campaigns.summarise(per_product, **totals("lots", "live_units"))
