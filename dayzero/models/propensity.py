@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayzero.customers.retention import RETURN_DAYS
@@ -27,7 +27,9 @@ HISTORY = Span(-365, -1)
 # 30-day outcomes to be known on the day of the first scored campaign.
 SCORED_DAYS = 90
 TRAINING_GAP_DAYS = 32
-MAX_ITERATIONS = 25
+# Only the tolerance ends a fit. Spark wants a number of iterations too, and gets its largest.
+TOLERANCE = 1e-4
+UNLIMITED = 2**31 - 1
 SCORE_BINS = 1_000
 
 FEATURES = {
@@ -60,10 +62,17 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         *named(returned="id = 1", **dict.fromkeys(FEATURES, "0D"))
     )
     rows = _with_vector(examples.select("returned", *FEATURES).unionByName(neutral))
-    learner = LogisticRegression(maxIter=MAX_ITERATIONS if has_both else 0, regParam=0.01, tol=1e-4)
+    learner = LogisticRegression(maxIter=UNLIMITED if has_both else 0, regParam=0.01, tol=TOLERANCE)
     return learner.fit(rows.select("features", *named(label="double(returned)")))
 
 
+def convergence(model: LogisticRegressionModel) -> dict[str, Column]:
+    """The `iterations` of a fresh fit, and whether it `converged`: its loss had ceased to fall."""
+    losses = model.summary.objectiveHistory[-2:]
+    converged = losses[0] - losses[-1] <= TOLERANCE * losses[-1]
+    return {"iterations": F.lit(model.summary.totalIterations), "converged": F.lit(converged)}
+
+
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """The examples' keys and outcome with the predicted probability of a return as `score`."""
     return model.transform(_with_vector(examples)).select(
@@ -106,7 +115,7 @@ def return_propensity(
 
     The scores show a campaign's likely retention on its promo day instead of a month later. They
     come from the model as saved under `models`; the table `quality` tells how well they did on the
-    recent campaigns whose outcomes are already known.
+    recent campaigns whose outcomes are already known, and whether the fit converged.
     """
     output_dir = output_dir or fresh_path(spark, "propensity")
     score_from = settings.as_of - timedelta(days=SCORED_DAYS)
@@ -116,11 +125,13 @@ def return_propensity(
 
     models = Folder(spark, f"{output_dir}/models")
     model_path = models.child(models.next_serial())
-    train(examples.where(f"promo_date <= {date_literal(train_until)}")).save(model_path)
+    model = train(examples.where(f"promo_date <= {date_literal(train_until)}"))
+    model.save(model_path)
     recent = examples.where(f"promo_date >= {date_literal(score_from)}")
     scored = score(LogisticRegressionModel.load(model_path), recent)
 
-    report = StoredTable.publish(quality(scored), f"{output_dir}/quality")
+    figures = quality(scored).withColumns(convergence(model))
+    report = StoredTable.publish(figures, f"{output_dir}/quality")
     if log.isEnabledFor(logging.INFO):
         log.info("Return propensity: %s", report.first().asDict())
     return scored

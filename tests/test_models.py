@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from dayzero import Study
+from dayzero import Study, Tables
 from dayzero.definitions import sql_definitions
 from dayzero.models.discount_response import discount_response
 from dayzero.models.forecast import baseline_forecast, forecast_units
@@ -82,6 +82,30 @@ def test_seasonal_fit_takes_a_busy_day_out_of_the_multiplier(spark, given, max_l
     assert_row(fit, promo_lines=30, expected_lines=6, adjusted_multiplier=5)
 
 
+def test_seasonal_fit_converges_when_one_sale_ties_two_days_together(spark, given):
+    many = 50_000
+    cells = [(-1, 1, many), (0, 1, 1), (-1, 2, 1), (0, 2, many)]
+    lines = [line(None, on, product, units=copies) for on, product, copies in cells]
+    tables = Tables(spark, given(campaign_skus=[sku()], order_lines=lines))
+    repeated = tables["order_lines"].selectExpr("*", "explode(sequence(1, units)) AS copy")
+    fit = seasonal_baseline_fit.of(Study(tables.replacing(order_lines=repeated)))
+    assert only_row(fit)["expected_lines"] == pytest.approx(many**2, rel=1e-8)
+
+
+def test_seasonal_fit_is_null_only_where_no_finite_value_fits(spark, given):
+    # Product 2 sold nothing on the one day that product 1 can be measured on.
+    cells = [(-1, 1), (-1, 1), (0, 1), (0, 2), (0, 2), (3, 2), (0, 3)]
+    sheet = [sku(1), sku(3, "Tied", on=3)]
+    data = given(campaign_skus=sheet, order_lines=[line(None, *cell) for cell in cells])
+    expected = column(seasonal_baseline_fit(spark, data), "expected_lines")
+    assert expected == {CAMPAIGN: None, f"Tied_{day(3)}": pytest.approx(0.5)}
+
+
+def test_seasonal_fit_without_any_sale_expects_none(spark, given):
+    fit = seasonal_baseline_fit(spark, given(campaign_skus=[sku()]))
+    assert_row(fit, promo_lines=0, expected_lines=0, adjusted_multiplier=None)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_flat_mean_on_held_out_days(spark, samples, out, scale):
     data = str(samples / scale)
@@ -151,6 +175,7 @@ def test_propensity_ranks_held_out_buyers_at_least_as_well_as_order_counts(spark
     assert abs(rows.score.mean() - returned.mean()) < 0.05
     report = only_row(StoredTable.latest(spark, f"{out}/quality"))
     assert (report["labelled"], report["roc_area"]) == (len(rows), pytest.approx(area, abs=0.002))
+    assert report["converged"] and report["iterations"] > 0
 
     saved = LogisticRegressionModel.load(f"{out}/models/00000001")
     recent = buyer_examples(Study.open(spark, data)).where("promo_date >= DATE'2026-04-01'")
