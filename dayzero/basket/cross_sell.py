@@ -10,6 +10,8 @@ from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.operators.masks import day_masks, promo_date_bits
+from dayzero.operators.narrowing import narrowed_to
+from dayzero.sources.workspace import pinned
 from dayzero.study import Study, query
 
 HABIT_DAYS = Span(-60, -1)
@@ -22,7 +24,7 @@ def cross_basket(study: Study) -> DataFrame:
     A category is habitual for a buyer who ordered it in the 60 days before, in any store and even
     if the line was cancelled. Only sales in other categories can be credited to the campaign.
     """
-    bought = (
+    bought = pinned(
         companion_sales_with_buyer(study)
         .where("user_id IS NOT NULL AND category IS NOT NULL")
         .groupBy(*CAMPAIGN, "user_id", "category")
@@ -30,7 +32,7 @@ def cross_basket(study: Study) -> DataFrame:
     )
     judged = (
         bought.join(promo_date_bits(study.campaigns), "promo_date")
-        .join(_habits(study), ["user_id", "category", "word"], "left")
+        .join(_habits(study, bought), ["user_id", "category", "word"], "left")
         .select("*", *named(is_habitual="coalesce(mask & bit, 0) != 0"))
     )
     return study.campaigns.summarise(
@@ -52,17 +54,23 @@ def cross_basket(study: Study) -> DataFrame:
     )
 
 
-def _habits(study: Study) -> DataFrame:
-    """Per user and category, the `mask` of the promo days for which it is a habit."""
+def _habits(study: Study, users: DataFrame) -> DataFrame:
+    """Per user and category, the `mask` of the promo days for which it is a habit.
+
+    The orders are narrowed to the given users, and the lines to those orders, before they move.
+    """
     campaigns = study.campaigns
+    orders = pinned(
+        study.orders_among(users, "user_id", HABIT_DAYS).select("order_id", "user_id", "order_day")
+    )
     lines = (
-        study.booked_lines(HABIT_DAYS)
+        narrowed_to(study.booked_lines(HABIT_DAYS), orders, "order_id")
         .where("category IS NOT NULL")
         .select("order_id", "category", "day")
         .distinct()
     )
     return (
-        lines.join(study.orders(HABIT_DAYS, "user_id IS NOT NULL"), "order_id")
+        lines.join(orders, "order_id")
         .join(day_masks(campaigns, HABIT_DAYS), "day")
         .join(day_masks(campaigns, HABIT_DAYS, "order_day"), ["order_day", "word"])
         .groupBy("user_id", "category", "word")

@@ -10,7 +10,7 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import Sql, named, total, totals
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.sources.workspace import written
+from dayzero.sources.workspace import pinned, written
 from dayzero.study import Study, query, shared
 
 PRIOR_DAYS = Span(-120, -1)
@@ -90,7 +90,7 @@ def product_buyer_class_all_time(study: Study) -> DataFrame:
     campaigns = study.campaigns
     per_buyer = _per_buyer(
         study,
-        study.booked_lines().join(campaigns.lookup(campaigns.products), "product_id"),
+        campaigns.match_any_day(study.booked_lines()),
         Span.until(PROMO_DAY.last),
         per_order={},
         per_user={"prior_orders": "count_if(order_day < promo_date)"},
@@ -129,10 +129,10 @@ def _per_buyer(
     """
     is_promo_sale = f"count_to_gmv AND {PROMO_DAY.holds()}"
     is_promo_purchase = f"has_promo_sale AND {PROMO_DAY.holds('order_day')}"
+    figures = named(has_promo_sale=f"any({is_promo_sale})", **per_order)
+    ordered = pinned(lines.groupBy(*CAMPAIGN, "order_id").agg(*figures))
     return (
-        lines.groupBy(*CAMPAIGN, "order_id")
-        .agg(*named(has_promo_sale=f"any({is_promo_sale})", **per_order))
-        .join(study.orders(span, "user_id IS NOT NULL"), "order_id")
+        ordered.join(study.orders_among(ordered, "order_id", span), "order_id")
         .where(span.holds("order_day"))
         .groupBy(*CAMPAIGN, "user_id")
         .agg(*named(is_buyer=f"any({is_promo_purchase})", **per_user))

@@ -15,11 +15,12 @@ from dayzero.customers.segments import (
     with_channel_days,
 )
 from dayzero.functions.arithmetic import pct, ratio, rounded
-from dayzero.functions.dates import PROMO_DAY, Span
+from dayzero.functions.dates import PROMO_DAY, Span, date_literal
 from dayzero.functions.expressions import named, only, total
 from dayzero.impact.base import buyers, promo_order_totals, promo_sales
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
+from dayzero.sources.workspace import pinned
 from dayzero.study import Study, query, shared
 
 HORIZONS = (15, 30, 45, 60)
@@ -107,12 +108,17 @@ def organic_return_benchmark(study: Study) -> DataFrame:
 
     `retention_summary` judges new buyers by a fixed benchmark; this measures one. A newcomer placed
     a channel order on the promo day and none in the 120 days before, and is organic if they bought
-    in none of that day's campaigns. A rate without newcomers is null.
+    in none of that day's campaigns.
+
+    The counts are those so far, but rates are null until all 30 days are observed, and without
+    newcomers. One day has few newcomers, so `pooled_organic_pct` takes the `pooled_organic_new` of
+    all mature promo days together. That is the rate to use as the benchmark, as `pooled_gap` does.
     """
     span = Span(LOOKBACK.first, RETURN_DAYS)
+    age = f"datediff({date_literal(study.settings.as_of)}, promo_date)"
     visits = study.order_deliveries(PROMO_DAY).where("is_channel AND user_id IS NOT NULL")
     visitors = visits.select("user_id", *named(promo_date="order_day")).distinct()
-    newcomers = (
+    newcomers = pinned(
         with_channel_days(study, visitors, span)
         .groupBy("promo_date", "user_id")
         .agg(*named(first_day="min(order_day)", last_day="max(order_day)"))
@@ -121,10 +127,15 @@ def organic_return_benchmark(study: Study) -> DataFrame:
         .groupBy("promo_date", *named(bought_in="campaign_id"))
         .agg(*named(users="count(*)", returned="count_if(last_day > promo_date)"))
     )
-    promoted_pct = "try_divide(100 * promoted_returned, promoted_new)"
-    organic_pct = "try_divide(100 * organic_returned, organic_new)"
+    pool = newcomers.where(f"bought_in IS NULL AND {age} >= {RETURN_DAYS}")
+    pooled_new, pooled_returned = pool.selectExpr(total("users"), total("returned")).first()
+    pooled_pct = f"try_divide(100 * {pooled_returned}L, {pooled_new}L)"
+    promoted_pct = only("try_divide(100 * promoted_returned, promoted_new)", "mature_30d")
+    organic_pct = only("try_divide(100 * organic_returned, organic_new)", "mature_30d")
     return study.campaigns.summarise(
         study.campaigns.per_campaign(newcomers),
+        days_observed=f"least(max({age}), {RETURN_DAYS})",
+        mature_30d=f"max({age}) >= {RETURN_DAYS}",
         promoted_new=total("users", "bought_in = campaign_id"),
         promoted_returned=total("returned", "bought_in = campaign_id"),
         organic_new=total("users", "bought_in IS NULL"),
@@ -135,14 +146,17 @@ def organic_return_benchmark(study: Study) -> DataFrame:
             promoted_return_pct=promoted_pct,
             organic_return_pct=organic_pct,
             measured_gap=f"{promoted_pct} - {organic_pct}",
+            pooled_organic_new=f"{pooled_new}L",
+            pooled_organic_pct=pooled_pct,
+            pooled_gap=f"{promoted_pct} - {pooled_pct}",
         ),
     )
 
 
 def _long_history_returns(study: Study, horizon: int) -> DataFrame:
+    ordered = pinned(promo_order_totals(study).select(*CAMPAIGN, "order_id"))
     users = (
-        promo_order_totals(study)
-        .join(study.orders(where="user_id IS NOT NULL"), "order_id")
+        ordered.join(study.orders_among(ordered, "order_id"), "order_id")
         .select(*CAMPAIGN, "user_id")
         .distinct()
     )

@@ -10,6 +10,8 @@ from dayzero.functions.expressions import Sql, named, only
 from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where
+from dayzero.operators.narrowing import narrowed_to
+from dayzero.sources.workspace import pinned
 from dayzero.study import Study, query
 
 LOOKBACK = Span(-120, -1)
@@ -60,9 +62,10 @@ def with_channel_days(
 ) -> DataFrame:
     """Each campaign member with their days of channel orders in the span, or one row of nulls.
 
-    Orders before `since` are left out.
+    Orders before `since` are left out, and those of other users drop out before any shuffle.
     """
-    orders = study.order_deliveries(span).where("is_channel")
+    members = pinned(members)
+    orders = narrowed_to(study.order_deliveries(span).where("is_channel"), members, "user_id")
     if since is not None:
         orders = orders.where(f"order_day >= {date_literal(since)}")
     return left_join_where(members, user_days(orders), ["user_id"], span.holds("order_day"))

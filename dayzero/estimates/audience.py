@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from dayzero.catalog.geography import active_warehouse_ids
 from dayzero.functions.dates import Span
-from dayzero.functions.expressions import named
+from dayzero.functions.expressions import named, only
+from dayzero.operators.joins import stacked
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.study import Study, query
 
 AUDIENCE_DAYS = Span(-180, -1)
@@ -25,12 +27,15 @@ def approx_warehouse_audience(study: Study) -> DataFrame:
     so that any span is the tail of one block plus the head of the next. With running unions from
     both ends of each block, a campaign merges two sketches instead of 180.
     """
-    campaigns = study.campaigns
+    campaigns, active = study.campaigns, active_warehouse_ids(study)
+    sales = narrowed_to(study.sales(AUDIENCE_DAYS), active, "warehouse_id")
+    place = only("struct(warehouse_id, day)", "day IS NOT NULL")
+    # One shuffle by order finds its user and merges repeated lines and headers on the way.
     daily = (
-        study.sales(AUDIENCE_DAYS)
-        .select("order_id", "warehouse_id", "day")
-        .distinct()
-        .join(study.orders(where="user_id IS NOT NULL"), "order_id", "left")
+        stacked(sales, study.order_deliveries().where("user_id IS NOT NULL"))
+        .groupBy("order_id")
+        .agg(*named(user_id="max(user_id)", places=f"collect_set({place})"))
+        .selectExpr("order_id", "user_id", "inline(places)")
         .groupBy("warehouse_id", "day")
         .agg(
             *named(
@@ -45,7 +50,7 @@ def approx_warehouse_audience(study: Study) -> DataFrame:
         .join(campaigns.lookup(campaigns.dates), "promo_date")
         .groupBy("promo_date", "warehouse_id")
         .agg(*named(**MERGED))
-        .join(active_warehouse_ids(study), "warehouse_id")
+        .join(active, "warehouse_id")
     )
     return campaigns.per_campaign(per_date).select(
         "campaign_id",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.functions.dates import Span, date_literal
 from dayzero.functions.expressions import Sql, with_doubles
 from dayzero.operators.campaign_set import CampaignSet
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources import records
 from dayzero.sources.tables import Tables
@@ -96,6 +97,14 @@ class Study:
         """The orders that meet a condition, each once."""
         return self.order_deliveries(span).where(where).dropDuplicates(["order_id"])
 
+    def orders_among(self, wanted: DataFrame, key: str, span: Span | None = None) -> DataFrame:
+        """The orders of known users that match stored rows by `key`, each once, and a few others.
+
+        The orders of everyone else drop out at the scan. An exact join on the key must follow.
+        """
+        deliveries = self.order_deliveries(span).where("user_id IS NOT NULL")
+        return narrowed_to(deliveries, wanted, key).dropDuplicates(["order_id"])
+
     def ledger_entries(self, span: Span | None = None) -> DataFrame:
         """Funding ledger entries. A span skips the days that no campaign needs."""
         rows = self.tables["funding_ledger"]

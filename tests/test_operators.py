@@ -8,7 +8,7 @@ import pytest
 
 from dayzero.concurrency import all_of, concurrently
 from dayzero.functions.dates import Span
-from dayzero.operators import skew
+from dayzero.operators import narrowing, skew
 from dayzero.operators.campaign_set import CampaignSet
 from dayzero.operators.components import connected_components
 from dayzero.operators.masks import distinct_per_promo_date
@@ -24,17 +24,24 @@ def campaigns_on(spark, offsets, max_lookup_rows=10_000) -> CampaignSet:
     return CampaignSet(spark.createDataFrame(rows, schema), max_lookup_rows)
 
 
-@pytest.mark.parametrize("limit, is_small", [(4, True), (3, False)])
-def test_the_campaign_list_is_broadcast_only_within_its_bound(spark, limit, is_small):
-    campaigns = campaigns_on(spark, [5, 0, 9, 9], limit)
+@pytest.mark.parametrize("limit, is_small", [(3, True), (2, False)])
+def test_only_distinct_rows_count_towards_the_broadcast_bound(spark, limit, is_small):
+    campaigns = campaigns_on(spark, [5, 0, *[9] * 50], limit)
     frame = spark.range(1)
-    assert campaigns.is_small == is_small
     assert (campaigns.lookup(frame) is not frame) == is_small
     assert campaigns.lookup(frame, times=2) is frame
     assert campaigns.promo_days == [day(0), day(5), day(9)]
     assert campaigns.products.count() == campaigns.calendar.count() == 3
 
 
+@pytest.mark.parametrize("index_bits, most", [(21, 1_010), (1, 100_000)], ids=["roomy", "full"])
+def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, index_bits, most):
+    monkeypatch.setattr(narrowing, "WORD_INDEX_BITS", index_bits)
+    wanted = spark.range(-50_000, 50_000, 100).selectExpr("int(id) AS id")
+    kept = narrowing.narrowed_to(spark.range(-50_000, 50_000), wanted.union(wanted), "id")
+    assert kept.where("id % 100 = 0").count() == 1_000 <= kept.count() <= most
+
+
 def test_campaigns_without_rows_are_summarised_too(spark):
     rows = spark.createDataFrame([("c0", 2), ("c0", 3)], "campaign_id STRING, x INT")
     summary = campaigns_on(spark, [0, 1]).summarise(rows, n="count(x)")
