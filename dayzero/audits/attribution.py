@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dayzero.functions.arithmetic import pct
-from dayzero.functions.expressions import named
+from dayzero.functions.expressions import named, only
 from dayzero.impact.funding import discount_breakdown, funding_split
 from dayzero.operators.joins import side_by_side
 from dayzero.study import Study, query
@@ -11,19 +11,26 @@ from dayzero.study import Study, query
 
 @query
 def funding_attribution_gap(study: Study) -> DataFrame:
-    """Per campaign, what the ledger charges each funder less what the lines' buckets assign to it.
+    """Per campaign, growth's share of the ledger's spend against its share of the lines' buckets.
 
-    A positive `growth_gap` means that the growth budget paid for discounts which the books give to
-    makers. `unbooked` is the discount that has no ledger entry on the promo day; the further
-    `booked_pct` is from 100, the less the campaign's budget burn can be trusted.
+    A positive `gap_points` means that the growth budget paid a larger part than the books give it,
+    and `gap_amount` is the money that would have to move to the makers to put that right. Shares
+    don't change if everything is booked twice, or only half of it, so that is reported apart:
+    `unbooked` is the discount less all entries. A share of nothing is null, and so is its gap.
     """
-    booked = "growth_spend + maker_spend + unassigned_spend"
+    assigned = "growth_spend + maker_spend"
+    booked = f"{assigned} + unassigned_spend"
+    by_ledger = only(pct("growth_spend", assigned), f"{assigned} > 0")
+    by_buckets = only(pct("growth_discount", "discount"), "discount > 0")
     return side_by_side(funding_split.of(study), discount_breakdown.of(study)).select(
         "campaign_id",
         "discount",
         *named(
-            growth_gap="growth_spend - growth_discount",
-            maker_gap="maker_spend - maker_discount",
+            assigned_spend=assigned,
+            ledger_growth_pct=by_ledger,
+            bucket_growth_pct=by_buckets,
+            gap_points=f"{by_ledger} - {by_buckets}",
+            gap_amount=f"({by_ledger} - {by_buckets}) / 100 * ({assigned})",
             unassigned_spend="unassigned_spend",
             unbooked=f"discount - ({booked})",
             booked_pct=pct(booked, "discount"),

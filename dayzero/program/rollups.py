@@ -11,11 +11,11 @@ from dayzero.customers.habits import repeat_purchase
 from dayzero.customers.retention import retention_by_segment
 from dayzero.customers.segments import SEGMENT_SHARES
 from dayzero.functions.arithmetic import pct, ratio
-from dayzero.functions.dates import PROMO_MONTH
-from dayzero.functions.expressions import Sql, mean, money_total, named, total
+from dayzero.functions.dates import PROMO_MONTH, date_literal
+from dayzero.functions.expressions import Sql, mean, money_total, named, only, total
 from dayzero.impact.funding import discount_breakdown, funding_split
 from dayzero.operators.joins import side_by_side, stacked
-from dayzero.program.scorecards import executive_campaigns, executive_campaigns_7d
+from dayzero.program.scorecards import WEEK_PERIODS, executive_campaigns, executive_campaigns_7d
 from dayzero.sources.schemas import BUCKETS
 from dayzero.study import Study, query
 from dayzero.supply.stock import sell_through_coverage
@@ -147,10 +147,32 @@ def monthly_rollup(study: Study) -> DataFrame:
 
 @query
 def monthly_rollup_7d(study: Study) -> DataFrame:
-    """The one-week scorecard by month, so that a month can be judged a week after it ends."""
+    """The one-week scorecard by month, so that a month can be judged a week after it ends.
+
+    Only finished campaigns, whose seventh day after has come, are added up, and a month without any
+    has null figures. It `is_final` once it is over and all its campaigns are finished.
+    """
+    today = date_literal(study.settings.as_of)
+    finished = f"date_add(promo_date, {WEEK_PERIODS['post'].last}) <= {today}"
+    gmv, discount = (money_total(only(amount, finished)) for amount in ("gmv", "discount"))
+    figures = {
+        "gmv": gmv,
+        "discount": discount,
+        "net_incremental": total("net_incremental", finished),
+        "roi": ratio(gmv, discount),
+        "net_positive_pct": mean("100 * int(is_net_positive)", finished),
+    }
     calendar = study.with_planned.campaigns.calendar
     scorecard = side_by_side(executive_campaigns_7d.of(study), calendar)
-    return roll_up_months(scorecard, net="net_incremental")
+    return scorecard.groupBy(*named(promo_month=PROMO_MONTH)).agg(
+        *named(
+            finished_campaigns=f"count_if({finished})",
+            unfinished_campaigns=f"count_if({study.has_taken_place} AND NOT {finished})",
+            planned_campaigns=f"count_if(NOT {study.has_taken_place})",
+            is_final=f"every({finished} AND last_day(promo_date) <= {today})",
+            **{name: only(figure, f"any({finished})") for name, figure in figures.items()},
+        )
+    )
 
 
 @query

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from dayzero.catalog.geography import active_warehouse_ids
+from dayzero.catalog.geography import campaign_warehouses
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import named, total
 from dayzero.operators.joins import stacked
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.study import Study, query
 from dayzero.supply.stock import LIVE_UNITS, live_lots
 
@@ -18,20 +19,25 @@ def planned_stock_readiness(study: Study) -> DataFrame:
     """For each planned campaign, how much of its products' present demand has stock behind it.
 
     The other supply analyses price missing stock afterwards; this one finds it while there is
-    still time to restock. A shelf is a product in an active warehouse. It is selling if it sold
-    units in the four weeks before today, and empty if it has no live units. `covered_pct` is the
-    share of those units that stocked shelves sold, and `cover_days` is how long the live units
-    would last at that pace, null if nothing sold.
+    still time to restock. A shelf is a product in one of the campaign's own warehouses. It is
+    selling if it sold units in the four weeks before today, and empty if it has no live units that
+    will last until the promo day ends. `covered_pct` is the share of the units sold that stocked
+    shelves sold, and `cover_days` is how long the live units would last at that pace, null if
+    nothing sold.
     """
-    planned = study.about(study.with_planned.sheet.where(f"NOT {study.has_taken_place}")).campaigns
+    everything = study.with_planned
+    planned = study.about(everything.sheet.where(f"NOT {study.has_taken_place}")).campaigns
     today = study.settings.as_of
     sales = study.sales().where(NeededDays([today], PACE_DAYS).on_date("created_date"))
+    lasts = "coalesce(expiry_day > promo_date, true)"
     shelves = (
-        stacked(sales, live_lots(study))
+        narrowed_to(stacked(sales, live_lots(study)), planned.products, "product_id")
+        .groupBy("warehouse_id", "product_id", *named(expiry_day="date(expiration_at)"))
+        .agg(*named(sold=total("units"), live=LIVE_UNITS))
         .join(planned.lookup(planned.products), "product_id")
         .groupBy("campaign_id", "warehouse_id", "product_id")
-        .agg(*named(sold=f"greatest({total('units')}, 0)", live=f"greatest({LIVE_UNITS}, 0)"))
-        .join(active_warehouse_ids(study), "warehouse_id")
+        .agg(*named(sold="greatest(sum(sold), 0)", live=f"greatest({total('live', lasts)}, 0)"))
+        .join(campaign_warehouses.of(everything), ["campaign_id", "warehouse_id"])
     )
     return planned.summarise(
         shelves,
