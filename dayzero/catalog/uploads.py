@@ -11,7 +11,7 @@ from dayzero.sources import records
 from dayzero.sources.sheet_csv import CURRENT_LAYOUT, parse_lines
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.tables import Tables
-from dayzero.sources.workspace import fresh_path
+from dayzero.sources.workspace import fresh_path, pinned
 
 BUDGETS = ("budget_maker", "budget_growth")
 SHEET_KEY = ("campaign_name", "promo_date", "product_id")
@@ -35,7 +35,8 @@ def catalog_csv_ingest(
     """
     output_dir = output_dir or fresh_path(spark, "uploads")
     uploads = Tables(spark, data_dir)["catalog_uploads"]
-    parsed = parse_lines(uploads).withColumns({b: F.expr(decimal_amount(b)) for b in BUDGETS})
+    amounts = {budget: F.expr(decimal_amount(budget)) for budget in BUDGETS}
+    parsed = pinned(parse_lines(uploads).withColumns(amounts))
     outputs = {
         "accepted": parsed.where("reject_reason IS NULL").select("line_id", *CURRENT_LAYOUT),
         "quarantine": parsed.where("reject_reason IS NOT NULL").drop(*CURRENT_LAYOUT),

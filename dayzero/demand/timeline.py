@@ -19,11 +19,14 @@ PROMO_GMV = Mean("promo_gmv")
 
 @shared
 def observed_days(study: Study) -> DataFrame:
-    """Amounts and distinct `orders` per campaign and `day` of its timeline."""
+    """Amounts and distinct `orders` per campaign and `day` of its timeline.
+
+    `known_units` are the units too, but null on a day on which no line states any.
+    """
     return (
         study.product_sales(TIMELINE)
         .groupBy(*CAMPAIGN, "day")
-        .agg(*named(**AMOUNTS, orders=distinct_count("order_id")))
+        .agg(*named(**AMOUNTS, orders=distinct_count("order_id"), known_units="sum(units)"))
     )
 
 

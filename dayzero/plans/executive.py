@@ -5,16 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.concurrency import all_of
 from dayzero.customers.retention import new_user_return_30d
 from dayzero.customers.segments import SEGMENT_COUNTS
+from dayzero.demand.timeline import observed_days, observed_days_in
 from dayzero.functions.arithmetic import pct
+from dayzero.functions.dates import RECENT_DAYS, Span
 from dayzero.functions.expressions import mean, named, total, totals, with_doubles
+from dayzero.impact.base import promo_sales
 from dayzero.impact.funding import discount_breakdown
 from dayzero.operators.joins import side_by_side
+from dayzero.products.performance import LABELS
 from dayzero.program import rollups
-from dayzero.program.scorecards import executive_campaigns_7d
+from dayzero.program.scorecards import WEEK_PERIODS, executive_campaigns_7d
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.schemas import BUCKETS
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.workspace import fresh_path
+from dayzero.sources.workspace import fresh_path, pinned
 from dayzero.study import Study
 from dayzero.supply.cover import PROGRAM_COVER, days_of_inventory
 from dayzero.supply.lost_sales import PROGRAM_LOSS, campaign_losses
@@ -34,8 +38,19 @@ SUMMARY = {
 
 
 def report_rows(study: Study) -> DataFrame:
-    """Everything that the report knows about each campaign, planned ones included."""
+    """Everything that the report knows about each campaign, planned ones included.
+
+    The order lines are read three times: for the promo days, for the promoted products' days around
+    them, and for the warehouses' order volumes.
+    """
     study = study.with_planned
+    weeks = Span.covering(*WEEK_PERIODS.values(), RECENT_DAYS)
+    shared_tables = {
+        promo_sales: promo_sales(study).drop(*LABELS),
+        observed_days: observed_days_in(study, weeks).drop("orders"),
+    }
+    for table, rows in zip(shared_tables, all_of(study.spark, pinned, shared_tables.values())):
+        study.provide(table, rows)
     return side_by_side(
         study.campaigns.calendar,
         executive_campaigns_7d.of(study),

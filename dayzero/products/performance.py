@@ -18,19 +18,22 @@ def product_performance(study: Study) -> DataFrame:
     A product's labels are spelled in several ways on the lines; the greatest spelling is taken so
     that the choice is repeatable.
     """
+    sales = promo_sales(study)
+    # Labels can be long, so they stay out of the distinct counts, which multiply their rows.
+    greatest = {label: f"coalesce(max({label}), '')" for label in LABELS}
+    labels = sales.groupBy(*PRODUCT).agg(*named(**greatest))
+    figures = AMOUNTS | {
+        "orders": distinct_count("order_id"),
+        "warehouses_sold": distinct_count("warehouse_id"),
+    }
     return (
-        promo_sales(study)
-        .groupBy(*PRODUCT)
-        .agg(
-            *named(
-                **{label: f"coalesce(max({label}), '')" for label in LABELS},
-                **AMOUNTS,
-                orders=distinct_count("order_id"),
-                warehouses_sold=distinct_count("warehouse_id"),
-            )
-        )
+        sales.groupBy(*PRODUCT)
+        .agg(*named(**figures))
+        .join(labels, PRODUCT, "left")
         .select(
-            "*",
+            *PRODUCT,
+            *LABELS,
+            *figures,
             *named(
                 avg_price=f"coalesce({rounded('gmv', 'units', 2)}, 0)",
                 discount_pct=pct("discount", "gmv"),

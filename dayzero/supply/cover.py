@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dayzero.catalog.geography import active_warehouse_ids
+from dayzero.demand.timeline import observed_days_in
 from dayzero.functions.arithmetic import ratio, rounded
 from dayzero.functions.dates import DAY_BEFORE, RECENT_DAYS, Span
 from dayzero.functions.expressions import named, only, total
@@ -39,16 +40,12 @@ def days_of_inventory(study: Study) -> DataFrame:
         .agg(*named(units="sum(units)"))
         .join(active_warehouse_ids(study), "warehouse_id")
     )
-    pace = (
-        study.product_sales(RECENT_DAYS)
-        .groupBy("campaign_id", "day")
-        .agg(*named(units_sold="sum(units)"))
-    )
+    pace = observed_days_in(study, RECENT_DAYS).select("campaign_id", "known_units")
     return study.campaigns.summarise(
         stacked(stock, pace),
         stock_pre=f"sum({only('units', DAY_BEFORE.holds())})",
         stock_post=f"sum({only('units', WEEK_LATER.holds())})",
-        avg_daily_units=rounded("sum(units_sold)", "count(units_sold)", 1),
+        avg_daily_units=rounded("sum(known_units)", "count(known_units)", 1),
     ).select(
         "*",
         *named(

@@ -1,8 +1,10 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dayzero import Study, Tables
 from dayzero.demand.cannibalization import cannibalization
@@ -11,6 +13,8 @@ from dayzero.impact.funding import funding_split
 from dayzero.impact.kpis import impact_core
 from dayzero.jobs import available_jobs
 from dayzero.operators import skew
+from dayzero.plans.executive import report_rows
+from dayzero.settings import DEFAULTS
 from tests.compare import assert_row, column
 from tests.tables import line, order, sku
 
@@ -31,13 +35,37 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """Gives the plans of a result and of every table that was stored on the way to it."""
+    plans = []
+
+    def recording(action, frame_of):
+        def record(owner, *arguments):
+            plans.append(plan_of(frame_of(owner)))
+            return action(owner, *arguments)
+
+        return record
+
+    frames, writers = type(spark.range(0)), DataFrameWriter
+    monkeypatch.setattr(frames, "checkpoint", recording(frames.checkpoint, lambda frame: frame))
+    monkeypatch.setattr(writers, "parquet", recording(writers.parquet, lambda writer: writer._df))
+    return lambda result: "\n".join([*plans, plan_of(result)])
+
+
+def first_shuffles(plan: str, table: str) -> list[str]:
+    """For each scan of a table, the operators from the shuffle above it down to the scan."""
+    steps = rf"Exchange hashpartitioning.*\n(?:(?!.*(?:Exchange|Scan)).*\n)*.*FileScan.*{table}"
+    return re.findall(steps, plan)
+
+
 def scan_of(frame, table: str) -> str:
     return next(row for row in plan_of(frame).splitlines() if "FileScan" in row and table in row)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_analysis_needs_a_cross_join_a_global_window_or_python(spark, samples, name):
-    plan = plan_of(ANALYSES[name](spark, str(samples / "sf0.001")))
+def test_no_analysis_needs_a_cross_join_a_global_window_or_python(spark, samples, all_plans, name):
+    plan = all_plans(ANALYSES[name](spark, str(samples / "sf0.001")))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert not re.search(r"windowspecdefinition\((specified|[^,]* (ASC|DESC) )", plan)
 
@@ -82,3 +110,46 @@ def test_the_lines_of_any_number_of_oversized_orders_are_spread_over_tasks(
     whole = column(shares.sum("count"), "sum(count)", by="user_id")
     assert whole == dict.fromkeys(oversized, 60) | {None: 1}
     assert max(column(shares.max("count"), "max(count)", by="user_id").values()) <= 20
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_timeline",
+        "companion_product_affinity",
+        "product_buyer_class_all_time",
+        "seasonal_baseline_fit",
+        "planned_stock_readiness",
+        "stock_detail",
+        "live_stock",
+    ],
+)
+def test_a_long_campaign_list_never_shuffles_facts_by_product_alone(spark, given, all_plans, name):
+    sheet = [sku(product, on=on) for product in range(4) for on in (0, 200)]
+    data = given(campaign_skus=sheet, order_lines=[line(1), line(1, product_id=9)])
+    plan = all_plans(ANALYSES[name](spark, data, replace(DEFAULTS, max_lookup_rows=3)))
+    shuffles = first_shuffles(plan, "(?:order_lines|stock_lots|inventory_snapshots)")
+    assert shuffles
+    for steps in shuffles:
+        by_product = re.match(r"Exchange hashpartitioning\(product_id#\w+, \d+\)", steps)
+        assert not by_product or "Aggregate" in steps
+
+
+@pytest.mark.parametrize(
+    "name, table, sign",
+    [
+        ("cross_basket", "order_lines", "2026-01-09"),
+        ("cross_basket", "app_orders", "2026-01-09"),
+        ("new_user_return_30d", "app_orders", "user_id"),
+        ("retention_by_segment", "app_orders", "store_type"),
+    ],
+)
+def test_history_is_narrowed_before_it_is_shuffled(spark, given, all_plans, name, table, sign):
+    plan = all_plans(ANALYSES[name](spark, given(campaign_skus=[sku()])))
+    history = [steps for steps in first_shuffles(plan, table) if sign in steps]
+    assert history and all(re.search("BroadcastHashJoin.*LeftSemi", steps) for steps in history)
+
+
+def test_the_executive_report_reads_the_order_lines_three_times(spark, given, all_plans):
+    plan = all_plans(report_rows(Study.open(spark, given(campaign_skus=[sku()]))))
+    assert len(re.findall(r"FileScan.*order_lines\.parquet", plan)) == 3
