@@ -20,9 +20,10 @@ INSTRUCTIONS = (
     "carrying on unchanged and give three recommendations. Use no figures but these:"
 )
 
+SCOPE = "%d campaigns sold $%,.0f for $%,.0f of discount."
 # Sentences and the columns of the evidence that fill them.
 FACTS = {
-    "%d campaigns sold $%,.0f for $%,.0f of discount.": "campaigns, gmv, discount",
+    SCOPE: "campaigns, gmv, discount",
     "Each unit of discount came with %.1f of sales.": "roi",
     "The average promo day sold %.1f times as much as a normal day.": "avg_multiplier",
     "%.0f%% of the campaigns added units over 61 days.": "net_positive_pct",
@@ -30,12 +31,35 @@ FACTS = {
     "Net sales changed by $%,.0f, and later dips cost $%,.0f.": "net_gmv, post_dip",
     "The best return came from %s and the worst from %s.": "best_campaign, worst_campaign",
 }
-# Advice and the condition on the evidence under which it is given.
-ADVICE = {
-    "Repeat the campaigns that generated demand.": "generation_count > 0",
-    "Retire the campaigns that destroyed demand.": "destruction_count > 0",
-    "Cut discount depth: it costs more than the net sales that it adds.": "discount > net_gmv",
-    "Space out promotions of the same products to limit stockpiling.": "post_dip_pct > 10",
+# Findings, and the condition under which each speaks for the program instead of against it.
+FINDINGS = [
+    ("roi >= 1", "Each unit of discount came with %.1f of sales.", "roi"),
+    ("avg_multiplier > 1", "Promo days sold %.1f times a normal day.", "avg_multiplier"),
+    ("generation_count > 0", "%d campaigns generated demand.", "generation_count"),
+    ("destruction_count = 0", "%d campaigns destroyed demand.", "destruction_count"),
+    ("neutral_count = 0", "%d campaigns only moved demand.", "neutral_count"),
+    ("net_gmv > discount", "Net sales less the discount came to $%,.0f.", "net_gmv - discount"),
+    ("post_dip <= 0", "Later dips cost $%,.0f.", "post_dip"),
+]
+# Sentences by the condition on the evidence under which they apply. The first that does is used.
+RISK = {
+    "discount > net_gmv": "The program will go on costing more than the sales that it adds.",
+    "post_dip_pct > 10": "Buyers will learn to stock up on promo days and stay away afterwards.",
+    "destruction_count > 0": "The campaigns that destroy demand will eat the gains of the others.",
+    "true": "Repeated discounts may become the price that buyers expect.",
+}
+ADVICE_ON_CAMPAIGNS = {
+    "destruction_count > 0": "Retire the campaigns that destroyed demand.",
+    "generation_count > 0": "Repeat the campaigns that generated demand.",
+    "true": "Try other products, as no campaign has changed demand yet.",
+}
+ADVICE_ON_DEPTH = {
+    "discount > net_gmv": "Cut discount depth until the net sales pay for it.",
+    "true": "Try a smaller discount on the best campaigns to see if their gain holds.",
+}
+ADVICE_ON_TIMING = {
+    "post_dip_pct > 10": "Space out promotions of the same products to limit stockpiling.",
+    "true": "Keep the present spacing, and review it if dips pass a tenth of promo sales.",
 }
 
 
@@ -75,12 +99,11 @@ def program_verdict_text(
     fixed sentences. `author` says which happened: MODEL or TEMPLATE.
     """
     facts = ", ".join(f"format_string('{text}', {columns})" for text, columns in FACTS.items())
-    advice = ", ".join(only(f"'{text}'", condition) for text, condition in ADVICE.items())
     brief = with_doubles(program_evidence(Study.open(spark, data_dir, settings))).select(
         "program_verdict",
         *named(
             author="'TEMPLATE'",
-            text=f"concat_ws(' ', concat('Verdict: ', program_verdict, '.'), {facts}, {advice})",
+            text=_template(),
             prompt=f"concat_ws('\\n- ', '{INSTRUCTIONS}', {facts})",
         ),
     )
@@ -89,3 +112,29 @@ def program_verdict_text(
     row = brief.first()
     answer = row.asDict() | {"author": "MODEL", "text": model(row.prompt)}
     return spark.range(1).select(*(F.lit(value).alias(name) for name, value in answer.items()))
+
+
+def _template() -> Sql:
+    """The parts that the prompt asks of a model, one to a line, from fixed sentences."""
+
+    def findings(in_favour: bool) -> Sql:
+        sentences = ", ".join(
+            only(f"format_string('{text}', {figure})", f"({condition}) = {in_favour}")
+            for condition, text, figure in FINDINGS
+        )
+        return f"coalesce(nullif(concat_ws(' ', {sentences}), ''), 'Nothing in these figures.')"
+
+    def first_of(choices: dict[Sql, str]) -> Sql:
+        cases = " ".join(f"WHEN {condition} THEN '{text}'" for condition, text in choices.items())
+        return f"CASE {cases} END"
+
+    advice = (ADVICE_ON_CAMPAIGNS, ADVICE_ON_DEPTH, ADVICE_ON_TIMING)
+    parts = {
+        "Verdict": f"format_string('%s. {SCOPE}', program_verdict, {FACTS[SCOPE]})",
+        "For": findings(True),
+        "Against": findings(False),
+        "Risk": first_of(RISK),
+        **{f"Recommendation {n}": first_of(choices) for n, choices in enumerate(advice, start=1)},
+    }
+    lines = ", ".join(f"concat('{title}: ', {text})" for title, text in parts.items())
+    return f"concat_ws('\\n', {lines})"
