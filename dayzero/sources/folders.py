@@ -31,6 +31,10 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._to_hadoop(self.child(name)))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of an entry with everything in it."""
+        return self._files.getContentSummary(self._to_hadoop(self.child(name))).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries. A missing folder has none."""
         if not self._files.exists(self._location):

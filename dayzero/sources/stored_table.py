@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayzero.functions.expressions import Sql, named
-from dayzero.sources.folders import Folder
+from dayzero.sources.folders import SERIAL_DIGITS, Folder
 
 FULL = "full"
 CHANGES = "changes"
+# A merged change set stands for all versions after the one whose number ends its name.
+AFTER = "-after-"
 # A read never has to merge more change sets than this.
 MAX_CHANGE_SETS = 16
 CHANGE_COLUMNS = StructType().add("_version", "long").add("_withdrawn", "boolean")
@@ -19,9 +21,9 @@ CHANGE_COLUMNS = StructType().add("_version", "long").add("_withdrawn", "boolean
 class StoredTable:
     """A folder of numbered versions, each written once by an ordinary Spark job.
 
-    A version holds either the whole table or the rows that changed, and counts only once Spark has
-    marked it as complete. A failed write therefore leaves the table as it was, and no file that a
-    reader may be using is ever touched. One job at a time may write to a table.
+    A version holds either the whole table or the rows that changed since some version, and counts
+    only once Spark has marked it as complete. A failed write therefore leaves the table as it was,
+    and no file that a reader may be using is ever touched. One job at a time may write to a table.
     """
 
     def __init__(
@@ -62,22 +64,13 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
-        paths = [self._folder.child(name) for name in self._live_versions()]
-        if not paths:
+        live = self._live_versions()
+        if not live:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(0).select(nulls).limit(0)
-        reader = self._spark.read.format(self._format).option("mode", "FAILFAST")
-        if len(paths) == 1:
-            return reader.schema(self._schema).load(paths)
-        self._require_key()
-        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _version DESC)"
-        return (
-            reader.schema(StructType(self._schema.fields + CHANGE_COLUMNS.fields))
-            .load(paths)
-            .select("*", *named(_age=age))
-            .where("_age = 1 AND _withdrawn IS NOT TRUE")
-            .select(*self._schema.names)
-        )
+        if len(live) == 1:
+            return self._load(live, self._schema)
+        return self._newest(live).where("_withdrawn IS NOT TRUE").select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -98,13 +91,39 @@ class StoredTable:
         marks = named(_version=f"{serial}L", _withdrawn=withdrawn)
         self._write(rows.select(*self._columns(), *marks), serial, CHANGES)
         if len(live) >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self._merge_recent()
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need, for the storage's retention job to expire."""
         live = self._live_versions()
-        older = [name for name in self._folder.numbered() if live and name < min(live)]
-        return [self._folder.child(name) for name in older]
+        older = [name for name in self._folder.numbered() if live and name < live[0]]
+        return [self._folder.child(name) for name in older if name not in live]
+
+    def _merge_recent(self) -> None:
+        """Merge the newest versions, going back only as far as their bytes outweigh the next one.
+
+        A row is thus rewritten only when the changes after it have grown as large as its version,
+        so that upserts cost what they bring and not what the table has gathered.
+        """
+        live = self._live_versions()
+        sizes = [self._folder.bytes_in(name) for name in live]
+        count = next((n for n in range(2, len(live)) if sizes[n] > sum(sizes[:n])), len(live))
+        if count == len(live):
+            self.replace(self.read())
+        else:
+            kind = f"{CHANGES}{AFTER}{live[count][:SERIAL_DIGITS]}"
+            self._write(self._newest(live[:count]), self._folder.next_serial(), kind)
+
+    def _newest(self, versions: list[str]) -> DataFrame:
+        """Each key's last row in some versions, be it a withdrawal."""
+        self._require_key()
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY _version DESC)"
+        rows = self._load(versions, StructType(self._schema.fields + CHANGE_COLUMNS.fields))
+        return rows.select("*", *named(_age=age)).where("_age = 1").drop("_age")
+
+    def _load(self, versions: list[str], schema: StructType) -> DataFrame:
+        paths = [self._folder.child(name) for name in versions]
+        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST")
 
     def _require_key(self) -> None:
         if not self._key:
@@ -115,11 +134,13 @@ class StoredTable:
         return [F.col(f"`{field.name}`").cast(field.dataType) for field in self._schema]
 
     def _live_versions(self) -> list[str]:
-        """The newest complete full version and the complete change sets after it."""
-        live = []
+        """The newest complete full version and the unmerged change sets since, newest first."""
+        live, merged_after = [], None
         for name in reversed(self._folder.numbered()):
-            if self._folder.has(f"{name}/_SUCCESS"):
+            is_merged = merged_after and name[:SERIAL_DIGITS] > merged_after
+            if not is_merged and self._folder.has(f"{name}/_SUCCESS"):
                 live.append(name)
+                merged_after = name.partition(AFTER)[2]
                 if name.endswith(FULL):
                     break
         return live

@@ -5,17 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.catalog.campaigns import campaign_catalog
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY
-from dayzero.functions.expressions import Sql, named, only, total
+from dayzero.functions.expressions import named, only, total
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.workspace import fresh_path
-from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary
+from dayzero.sources.workspace import fresh_path, scratch, written
+from dayzero.streaming.runner import CATCH_UP, Pace, days_of, run_stream, upsert_days
 from dayzero.study import Study
 
 PURSE = ["campaign_id", "funder"]
+INSTANT = ["promo_date", *PURSE, "discount_at", "batch"]
+SPEND = """
+    promo_date DATE, campaign_id STRING, funder STRING, discount_at TIMESTAMP_LTZ, batch BIGINT,
+    discount_value DECIMAL(28, 4)
+"""
 BURN = """
     campaign_id STRING, promo_date DATE, funder STRING, budget BIGINT, spend DOUBLE,
     burn_pct DOUBLE, exhausted_second INT
@@ -33,31 +38,39 @@ def stream_budget_burn(
 
     `exhausted_second` counts from midnight UTC of the promo day. It follows the entries' own times,
     not their arrival: a late entry can move it, while a reversal booked afterwards leaves it alone.
-    The entries of all promo days are stored under their id, so none counts twice after a restart.
-    Each new entry has its whole day matched with the order lines and budgets as they are then, so
-    an entry that arrived before its line is not lost.
+
+    A batch adds its sums per campaign, funder and instant under its own number, so a replay counts
+    nothing twice. The order lines and the sheet are taken as they are when the job starts. Every
+    start therefore matches the stored entries again, which finds any that came before their line.
     """
     study = pace.study(spark, data_dir, settings, "funding_ledger").with_planned
     output_dir = output_dir or fresh_path(spark, "burn")
     burn = StoredTable(spark, f"{output_dir}/current", BURN, PURSE)
-    unlisted = _budgets(study).join(burn.read(), PURSE, "left_anti")
-    if not burn.exists() or not unlisted.isEmpty():
-        burn.upsert(unlisted.select("*", *named(spend="0", burn_pct="0", exhausted_second="NULL")))
-
-    def summarise(entries: DataFrame, days: Sql) -> None:
-        latest = Study.open(spark, data_dir, settings).with_planned
-        touched = latest.about(latest.sheet.where(days))
-        keys = promo_ledger_keys(touched)
-        owned = salted_join(entries, keys, LEDGER_KEY)
-        burn.upsert(_burn(owned, _budgets(touched)))
-
-    funded = (
-        study.ledger_entries(PROMO_DAY)
-        .where("funder IS NOT NULL")
-        .select("*", *named(promo_date="day"))
-        .drop("list_allies")
-    )
-    keep_summary(funded, ["promo_date", "entry_id"], summarise, output_dir, pace)
+    spend = StoredTable(spark, f"{output_dir}/spend", SPEND, INSTANT)
+    funded = study.ledger_entries(PROMO_DAY).where("funder IS NOT NULL").drop("list_allies")
+    received = funded.selectExpr("*", "0L AS batch").schema
+    entries = StoredTable(spark, f"{output_dir}/entries", received, ["entry_id"])
+
+    with scratch(spark, "burn-lookups") as folder:
+        keys = written(promo_ledger_keys(study).sortWithinPartitions("day"), f"{folder}/keys")
+        budgets = written(_budgets(study), f"{folder}/budgets")
+
+        def store(batch: DataFrame, number: int) -> None:
+            arrived = batch.selectExpr("*", f"{number}L AS batch")
+            entries.upsert(arrived)
+            with scratch(spark, "burn-batch") as path:
+                sums = written(_instants(arrived, keys.where(days_of(batch, "day"))), path)
+                burn.upsert(_burn(upsert_days(spend, sums), budgets))
+
+        if entries.exists():
+            before = spend.read().withColumnRenamed("discount_value", "before")
+            compared = _instants(entries.read(), keys).join(before, INSTANT, "full")
+            changed = written(compared.where("NOT discount_value <=> before"), f"{folder}/changed")
+            if not changed.isEmpty():
+                spend.upsert(changed, withdraw="discount_value IS NULL")
+        so_far = budgets.join(_burn(spend.read(), budgets), budgets.columns, "left")
+        burn.replace(so_far.fillna(0, ["spend", "burn_pct"]))
+        run_stream(funded, store, output_dir, pace)
     return burn.read().where(study.has_taken_place).drop("promo_date")
 
 
@@ -68,7 +81,13 @@ def _budgets(study: Study) -> DataFrame:
     )
 
 
-def _burn(entries: DataFrame, budgets: DataFrame) -> DataFrame:
+def _instants(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    """The entries that belong to campaigns, added up per funder, instant and batch."""
+    owned = salted_join(entries, keys, LEDGER_KEY).withColumnRenamed("day", "promo_date")
+    return owned.groupBy(*INSTANT).agg(*named(discount_value=total("discount_value")))
+
+
+def _burn(instants: DataFrame, budgets: DataFrame) -> DataFrame:
     """Total spend and the first second in which the running total reached the budget.
 
     The running total is taken within each second and then across the day's seconds, so no task has
@@ -78,7 +97,7 @@ def _burn(entries: DataFrame, budgets: DataFrame) -> DataFrame:
     within_second = "OVER (PARTITION BY campaign_id, funder, second ORDER BY discount_at)"
     across_seconds = "OVER (PARTITION BY campaign_id, funder ORDER BY second)"
     return (
-        entries.groupBy(*PURSE, "discount_at")
+        instants.groupBy(*PURSE, "discount_at")
         .agg(*named(spend=total("discount_value"), second=second))
         .select("*", *named(running=f"sum(spend) {within_second}"))
         .groupBy(*PURSE, "second")

@@ -17,6 +17,7 @@ from dayzero.functions.expressions import Sql
 from dayzero.settings import Settings
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.tables import Tables
+from dayzero.sources.workspace import scratch, written
 from dayzero.study import Study
 
 STATE_SETTINGS = {
@@ -56,14 +57,22 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    updates: DataFrame, store: Callable[[DataFrame], None], output_dir: str, pace: Pace
+    updates: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, pace: Pace
 ) -> None:
-    """Hand the changed rows of each batch to `store`, resuming from the folder's checkpoint."""
+    """Hand each batch that has rows, with its number, to `store`. Resume from the checkpoint."""
+
+    def store_unless_empty(batch: DataFrame, number: int) -> None:
+        # The state must be updated just once, however often `store` reads the rows.
+        with scratch(batch.sparkSession, "batch") as path:
+            rows = written(batch, path)
+            if not rows.isEmpty():
+                store(rows, number)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _STARTING, _defaults(updates.sparkSession, STATE_SETTINGS):
         stream = (
             updates.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store_unless_empty)
             .option("checkpointLocation", f"{output_dir}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -83,37 +92,24 @@ def keep_table(
 ) -> DataFrame:
     """Mirror a streaming aggregation in the stored table `current` and return its rows."""
     table = StoredTable(updates.sparkSession, f"{output_dir}/current", updates.schema, key)
-    run_stream(updates, lambda batch: table.upsert(batch, withdraw), output_dir, pace)
+    run_stream(updates, lambda batch, _: table.upsert(batch, withdraw), output_dir, pace)
     return table.read()
 
 
-def keep_summary(
-    updates: DataFrame,
-    key: Sequence[str],
-    summarise: Callable[[DataFrame, Sql], None],
-    output_dir: str,
-    pace: Pace,
-) -> None:
-    """Keep a summary that a running aggregate can't express.
+def upsert_days(details: StoredTable, changes: DataFrame) -> DataFrame:
+    """Upsert rows whose key starts with `promo_date`; return all rows of the days that changed.
 
-    Each batch is upserted into the table `details`, whose key includes `promo_date`. `summarise`
-    then gets all details of the promo days that the batch touched, and a filter for those days.
+    This serves summaries that a running aggregate can't express. Rows are stored by day, so that
+    the scan skips the other days. `changes` is read twice.
     """
-    details = StoredTable(updates.sparkSession, f"{output_dir}/details", updates.schema, key)
-
-    def store(batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            touched = [row.promo_date for row in batch.select("promo_date").distinct().collect()]
-            if not touched:
-                return
-            details.upsert(batch.sortWithinPartitions("promo_date"))
-        finally:
-            batch.unpersist()
-        days = f"promo_date IN ({', '.join(map(date_literal, touched))})"
-        summarise(details.read().where(days), days)
-
-    run_stream(updates, store, output_dir, pace)
+    details.upsert(changes.sortWithinPartitions("promo_date"))
+    return details.read().where(days_of(changes, "promo_date"))
+
+
+def days_of(rows: DataFrame, day: str) -> Sql:
+    """A filter for the promo days that some rows have in a column."""
+    days = (date_literal(value) for (value,) in rows.select(day).distinct().collect())
+    return f"{day} IN ({', '.join([*days, 'NULL'])})"
 
 
 @contextmanager

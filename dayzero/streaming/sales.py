@@ -12,12 +12,14 @@ from dayzero.functions.expressions import named, total, totals, with_doubles
 from dayzero.impact.base import AMOUNTS
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.operators.skew import distinct_in_stream
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.workspace import fresh_path
-from dayzero.streaming.runner import CATCH_UP, Pace, keep_summary, keep_table
+from dayzero.streaming.runner import CATCH_UP, Pace, keep_table, run_stream, upsert_days
 
+ORDER = ["promo_date", "order_id"]
 MONEY = totals("gmv", "discount")
 HOURS = """
     campaign_id STRING, promo_date DATE, order_hour INT, gmv DOUBLE, discount DOUBLE, orders BIGINT,
@@ -61,30 +63,30 @@ def stream_promo_day_hourly(
 ) -> DataFrame:
     """Follow each promo day's sales and buyers by the hour in which the orders were placed.
 
-    Both feeds flow into one running aggregate per campaign and order, where whichever side comes
-    first waits for the other. Unlike a stream join this keeps one row per order instead of every
-    line, and a header that is delivered twice changes nothing. `first_seen_buyers` counts each
-    buyer in their earliest hour only, so its running total is the campaign's reach.
+    Both feeds flow into one running aggregate, which holds each header once and an order's lines
+    as one row per campaign. Whichever side comes first waits in the table `details`, and a header
+    that is delivered twice changes nothing. `first_seen_buyers` counts each buyer in their earliest
+    hour only, so its running total is the campaign's reach.
     """
     study = pace.study(spark, data_dir, settings, "order_lines", "app_orders").with_planned
     headers = study.order_deliveries(PROMO_DAY).withColumnRenamed("order_day", "promo_date")
-    key = [*CAMPAIGN, "order_id"]
-    matched = (
-        stacked(study.product_sales(PROMO_DAY), study.campaigns.per_campaign(headers))
+    key = [*ORDER, "campaign_id"]
+    sides = (
+        stacked(study.product_sales(PROMO_DAY), headers)
         .groupBy(*key)
-        .agg(
-            *named(
-                **MONEY,
-                lines="count(product_id)",
-                user_id="max(user_id)",
-                order_hour="max(order_hour)",
-            )
-        )
-        .where("lines > 0 AND order_hour IS NOT NULL")
+        .agg(*named(**MONEY, user_id="max(user_id)", order_hour="max(order_hour)"))
     )
     output_dir = output_dir or fresh_path(spark, "hourly")
+    details = StoredTable(spark, f"{output_dir}/details", sides.schema, key)
     hours = StoredTable(spark, f"{output_dir}/current", HOURS, ["campaign_id", "order_hour"])
-    keep_summary(matched, key, lambda orders, _: hours.upsert(_by_hour(orders)), output_dir, pace)
+
+    def store(batch: DataFrame, _: int) -> None:
+        rows = upsert_days(details, batch)
+        sold = rows.where("campaign_id IS NOT NULL").select(*key, *MONEY)
+        placed = rows.where("campaign_id IS NULL").select(*ORDER, "user_id", "order_hour")
+        hours.upsert(_by_hour(sold.join(narrowed_to(placed, sold, "order_id"), ORDER)))
+
+    run_stream(sides, store, output_dir, pace)
     return hours.read().where(study.has_taken_place).drop("promo_date")
 
 

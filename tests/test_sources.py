@@ -88,6 +88,16 @@ def test_change_sets_are_folded_into_a_full_version(table, rows, monkeypatch):
     assert len(table.superseded()) == 3
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table.replace(spark.range(5_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    for k in range(5):
+        table.upsert(rows((k, None), (9, str(k))), withdraw="v IS NULL")
+    current = dict(content(table))
+    assert (min(current), len(current), current[9]) == (5, 4_995, "4")
+    assert table.superseded() and not any(path.endswith("full") for path in table.superseded())
+
+
 def test_a_table_without_a_key_refuses_upserts(spark, out, rows):
     with pytest.raises(ValueError, match="key"):
         StoredTable(spark, out, SCHEMA).upsert(rows((1, "a")))

@@ -3,15 +3,16 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dayzero.definitions import sql_definitions
 from dayzero.settings import DEFAULTS
-from dayzero.sources.stored_table import StoredTable
+from dayzero.sources.stored_table import MAX_CHANGE_SETS, StoredTable
 from dayzero.streaming.budgets import stream_budget_burn
-from dayzero.streaming.runner import STATE_SETTINGS, Pace
+from dayzero.streaming.runner import STATE_SETTINGS, Pace, run_stream, upsert_days
 from dayzero.streaming.sales import stream_daily_timeline, stream_promo_day_hourly
 from dayzero.streaming.stock import stream_soldout_alerts, stream_warehouse_upsert
 from dayzero.streaming.users import stream_user_history
@@ -81,10 +82,34 @@ def test_a_late_entry_moves_the_moment_of_exhaustion_but_a_reversal_does_not(spa
 def test_an_entry_that_arrives_before_its_line_is_counted_later(spark, given, out):
     data = given(campaign_skus=[sku()], funding_ledger=[entry(1, 60)])
     assert_row(stream_budget_burn(spark, data, out).where("funder = 'MAKER'"), spend=0)
-    given(order_lines=[line(1), line(2)], funding_ledger=[entry(2, 5)])
+    given(order_lines=[line(1), line(2)])
+    assert_row(stream_budget_burn(spark, data, out).where("funder = 'MAKER'"), spend=60)
+    given(funding_ledger=[entry(2, 5)])
     assert_row(stream_budget_burn(spark, data, out).where("funder = 'MAKER'"), spend=65)
 
 
+def test_many_batches_never_rewrite_an_untouched_promo_day(spark, given, out):
+    data = given(order_lines=[line(number, on=-9) for number in range(1, 20_001)])
+    for number in range(1, MAX_CHANGE_SETS + 3):
+        given(order_lines=[line(number)])
+    lines = FILE_BY_FILE.study(spark, data, DEFAULTS, "order_lines").sales()
+    updates = lines.selectExpr("day AS promo_date", "order_id")
+    details = StoredTable(spark, f"{out}/details", updates.schema, updates.columns)
+    run_stream(updates, lambda batch, _: upsert_days(details, batch), out, FILE_BY_FILE)
+
+    assert details.superseded() and details.read().count() == 20_000 + MAX_CHANGE_SETS + 2
+    ever_written = spark.read.parquet(f"{out}/details/*")
+    assert ever_written.where(ever_written.promo_date == day(-9)).count() == 20_000
+
+
+def test_a_batch_that_changes_nothing_writes_nothing(spark, given, out):
+    stream_warehouse_upsert(spark, given(warehouse_versions=[version(1)]), out)
+    files = sorted(Path(out, "current").rglob("*"))
+    data = given(warehouse_versions=[version(2, is_cedi=True)])
+    assert stream_warehouse_upsert(spark, data, out).count() == 1
+    assert sorted(Path(out, "current").rglob("*")) == files
+
+
 def test_lines_that_arrive_while_a_campaign_is_planned_are_there_on_its_day(spark, given, out):
     data = given(campaign_skus=[sku()], order_lines=[line(on=-5)])
     assert stream_daily_timeline(spark, data, out, replace(DEFAULTS, as_of=day(-1))).count() == 0
