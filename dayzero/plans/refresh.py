@@ -24,7 +24,7 @@ ACTIONS = ("FROZEN", "UPDATE", "NEW")
 
 @dataclass(frozen=True)
 class Layout:
-    """What an export stores. A store is meant for one layout.
+    """What an export stores. A store takes only layouts that have all its sections.
 
     Attributes:
         sections: Tables keyed by campaign, in which no campaign's rows depend on another campaign.
@@ -39,10 +39,11 @@ class Layout:
 
 @dataclass
 class Report:
-    """What an attempt did: campaigns per action, campaigns stored, errors by table."""
+    """What an attempt did: campaigns per action, bad sheet lines, campaigns stored, errors."""
 
     attempt: int
     actions: dict[str, int]
+    rejected_sheet_lines: dict[str, int]
     processed: int = 0
     failed: dict[str, str] = field(default_factory=dict)
 
@@ -55,6 +56,10 @@ class ExportFailed(RuntimeError):
         self.report = report
 
 
+class LayoutMismatch(ValueError):
+    """A layout lacks sections that the store has, so exporting it would lose results."""
+
+
 class Export:
     """The export of a study's campaigns into a result store."""
 
@@ -88,11 +93,13 @@ class Export:
         at those promo days into waves that are committed one by one, oldest first, so that a
         restart does not redo the frozen campaigns of finished waves.
         """
+        if lost := sorted(self.store.section_names - self.layout.sections.keys()):
+            raise LayoutMismatch(f"{self.store.path} has other sections too: {', '.join(lost)}.")
         plan = self.plan(force).select("*", *named(wave=_wave_number(wave_starts)))
         sizes = plan.groupBy("wave", "refresh_action").agg(*named(size="count(*)")).collect()
         serial = self.store.start_attempt(json.dumps(asdict(self.study.settings), default=str))
         actions = {name: sum(r.size for r in sizes if r.refresh_action == name) for name in ACTIONS}
-        report = Report(int(serial), actions)
+        report = Report(int(serial), actions, self.study.tables.rejected_sheet_lines)
         waves = sorted({row.wave for row in sizes} - {0})
         try:
             for number in waves:

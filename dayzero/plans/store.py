@@ -84,6 +84,8 @@ class ResultStore:
         return [self._runs.child(serial) for serial in older if serial not in live]
 
     def _open(self) -> None:
-        """Pin the present manifest as `campaigns`, so that all reads see the same state."""
+        """Pin the present manifest as `campaigns` and `section_names`, for all reads alike."""
         self.campaigns = self._manifest.read()
-        self._batches = [row.batch for row in self.campaigns.select("batch").distinct().collect()]
+        batches = self.campaigns.select("batch", "sections").distinct().collect()
+        self._batches = [row.batch for row in batches]
+        self.section_names = {name for row in batches for name in row.sections}

@@ -1,10 +1,14 @@
 """The CSV format in which planners write campaign rows."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.functions.expressions import Sql, named, only
 from dayzero.functions.text import csv_fields, iso_date, leading_integer, non_blank
 
+log = logging.getLogger(__name__)
+
 # The fields of a line in each layout. The old one has no city and no budgets.
 CURRENT_LAYOUT = (
     "product_name",
@@ -19,6 +23,10 @@ CURRENT_LAYOUT = (
 OLD_LAYOUT = ("product_name", "product_id", "campaign_name", "promo_date", "status")
 
 
+class UnusableSheet(ValueError):
+    """A sheet has lines, but none that can be read."""
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the sheet's columns or a `reject_reason` to every line but headers and blank ones.
 
@@ -45,17 +53,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sheet_from_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A campaign sheet that is kept as one CSV file, in the form of the table `campaign_skus`.
+def sheet_from_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """A CSV file's rows in the form of `campaign_skus`, and its number of bad lines per reason.
 
-    The file is read in one piece because the order of its lines matters. Bad lines are skipped.
+    The file is read in one piece because the order of its lines matters. Bad lines are skipped with
+    a warning. A file of nothing but bad lines is an error, since it would pass for a program
+    without campaigns.
     """
-    lines = (
+    lines = parse_lines(
         spark.read.text(path, wholetext=True)
         .selectExpr(r"posexplode(split(value, '\n')) AS (position, line_text)")
         .select("line_text", *named(line_no="position + 1L"))
     )
-    return parse_lines(lines).where("reject_reason IS NULL").select("line_no", *CURRENT_LAYOUT)
+    rejected = dict(lines.groupBy("reject_reason").count().collect())
+    accepted = rejected.pop(None, 0)
+    if rejected and not accepted:
+        raise UnusableSheet(f"Every line of {path} was rejected: {rejected}")
+    if rejected:
+        log.warning("Some lines of %s were rejected: %s", path, rejected)
+    return lines.where("reject_reason IS NULL").select("line_no", *CURRENT_LAYOUT), rejected
 
 
 def _cell(name: str) -> Sql:

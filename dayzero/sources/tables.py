@@ -13,6 +13,9 @@ class Tables:
     A table is the DataFrame passed under its name or else `<data_dir>/<name>.parquet`, which may
     be one file or a (partitioned) folder. If the planners' own `campaign_skus.csv` lies there, it
     is the campaign sheet. Tables are opened when they are first used.
+
+    Attributes:
+        rejected_sheet_lines: Once a CSV sheet has been opened, its number of bad lines per reason.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
@@ -22,6 +25,7 @@ class Tables:
         self.spark = spark
         self._data_dir = data_dir
         self._frames = frames
+        self.rejected_sheet_lines: dict[str, int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -42,7 +46,8 @@ class Tables:
 
     def _open(self, name: str) -> DataFrame:
         if name == "campaign_skus" and Folder(self.spark, self._path(name, "csv")).is_file():
-            return sheet_from_csv(self.spark, self._path(name, "csv"))
+            sheet, self.rejected_sheet_lines = sheet_from_csv(self.spark, self._path(name, "csv"))
+            return sheet
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _path(self, name: str, suffix: str = "parquet") -> str:
