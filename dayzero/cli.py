@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timezone
@@ -11,12 +12,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from dayzero.jobs import available_jobs
-from dayzero.plans.adhoc import measure_products
-from dayzero.plans.dashboard import publish_dashboard
+from dayzero.plans.adhoc import measure_products, product_page
+from dayzero.plans.dashboard import DASHBOARD, publish_dashboard
 from dayzero.plans.export import FULL, HEADLINES
-from dayzero.plans.refresh import Export, ExportFailed
+from dayzero.plans.refresh import Export, ExportFailed, LayoutMismatch
 from dayzero.session import build_session
 from dayzero.settings import DEFAULTS, Settings
+from dayzero.sources.sheet_csv import UnusableSheet
 from dayzero.sources.stored_table import StoredTable
 from dayzero.streaming.runner import Pace
 from dayzero.study import Study
@@ -27,7 +29,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dayzero").setLevel(logging.INFO)
-    return arguments.command(arguments)
+    try:
+        return arguments.command(arguments)
+    except (LayoutMismatch, UnusableSheet) as refusal:
+        print(f"Nothing was written. {refusal}", file=sys.stderr)
+        return 2
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -55,7 +61,7 @@ def _run(arguments: argparse.Namespace) -> int:
 
 def _export(arguments: argparse.Namespace) -> int:
     spark, settings = _start(arguments)
-    layout = HEADLINES if arguments.headlines else FULL
+    layout = HEADLINES if arguments.headlines else DASHBOARD if arguments.dashboard else FULL
     export = Export(Study.open(spark, arguments.data, settings), layout, arguments.out)
     try:
         report = asdict(export.run(arguments.force, arguments.wave_start))
@@ -70,8 +76,11 @@ def _export(arguments: argparse.Namespace) -> int:
 
 def _measure(arguments: argparse.Namespace) -> int:
     spark, settings = _start(arguments)
-    answer = measure_products(spark, arguments.data, arguments.products, arguments.day, settings)
-    figures = answer.drop("request_id").first().asDict()
+    request = spark, arguments.data, arguments.products, arguments.day, settings
+    if arguments.page:
+        figures = product_page(*request)
+    else:
+        figures = measure_products(*request).drop("request_id").first().asDict()
     print(json.dumps(figures, default=str))
     return 0 if figures["status"] == "OK" else 1
 
@@ -132,5 +141,6 @@ def _parser() -> argparse.ArgumentParser:
     measure = commands.add_parser("measure", parents=[common], help="measure products on a day")
     measure.add_argument("--products", type=int, nargs="+", required=True, help="product ids")
     measure.add_argument("--day", required=True, help="the promo day, as yyyy-MM-dd")
+    measure.add_argument("--page", action="store_true", help="answer with all nine panels")
     measure.set_defaults(command=_measure)
     return parser

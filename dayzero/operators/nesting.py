@@ -6,6 +6,8 @@ these columns with `listed`.
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+
 from dayzero.functions.expressions import Sql
 
 
@@ -17,3 +19,23 @@ def packed(order: Sql, fields: Iterable[Sql]) -> Sql:
 def listed(column: str) -> Sql:
     """An aggregate: the group's packed rows in order, or an empty array."""
     return f"sort_array(collect_list({column})).entry"
+
+
+def scalars(value: Sql, kind: DataType, path: Sql = "''", depth: int = 0) -> Sql:
+    """An array of the scalars in a nested value, each with its `path` as a JSON Pointer.
+
+    Doubles are in `number_value`, and all others in `text_value`. A null has neither.
+    """
+    if isinstance(kind, StructType):
+        fields = (
+            scalars(f"{value}.`{f.name}`", f.dataType, f"concat({path}, '/{f.name}')", depth)
+            for f in kind
+        )
+        return f"concat({', '.join(fields)})"
+    if isinstance(kind, ArrayType):
+        item, index = f"item{depth}", f"index{depth}"
+        inner = scalars(item, kind.elementType, f"concat({path}, '/', {index})", depth + 1)
+        return f"flatten(transform(coalesce({value}, array()), ({item}, {index}) -> {inner}))"
+    number, text = (value, "NULL") if isinstance(kind, DoubleType) else ("NULL", value)
+    parts = f"{path} AS path, double({number}) AS number_value, string({text}) AS text_value"
+    return f"array(struct({parts}))"

@@ -6,14 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.basket.companions import basket_totals
+from dayzero.catalog.geography import campaign_cities
+from dayzero.concurrency import all_of
 from dayzero.customers.habits import repeat_purchase
 from dayzero.functions.expressions import named, with_doubles
 from dayzero.functions.text import iso_date
 from dayzero.operators.joins import side_by_side
+from dayzero.operators.nesting import scalars
+from dayzero.plans.dashboard import DASHBOARD
+from dayzero.plans.pages import PAGE_SECTIONS, PANELS, pages
 from dayzero.program.scorecards import executive_campaigns
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.schemas import SCHEMAS
+from dayzero.sources.stored_table import StoredTable
 from dayzero.sources.tables import Tables
+from dayzero.sources.workspace import fresh_path, scratch, written
 from dayzero.study import Study, query
 
 
@@ -43,12 +50,7 @@ def adhoc_campaign_analysis(study: Study) -> DataFrame:
     All valid requests are measured in one pass, independently of each other and of the sheet. A
     bad request gets its status and null figures instead of failing the rest.
     """
-    requests = validate_requests(study.tables["analysis_requests"]).select(
-        "*", *named(campaign_id="string(request_id)")
-    )
-    asked = study.about(
-        requests.where("status = 'OK'").select("*", *named(product_id="explode(products)"))
-    )
+    requests, asked = _as_campaigns(study)
     answers = side_by_side(
         basket_totals(asked),
         executive_campaigns.of(asked).drop("gmv", "discount"),
@@ -75,6 +77,40 @@ def adhoc_campaign_analysis(study: Study) -> DataFrame:
     )
 
 
+def adhoc_campaign_sections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Answer analysts' requests with the whole page that the dashboard would give each.
+
+    The JSON table `answers` gets an object per request: its `request_id`, its `status` and, if that
+    is OK, the nine panels of a nationwide campaign with its products and day. The result has a row
+    for each non-null scalar of the delivered answers, under its JSON Pointer `path`.
+    """
+    answers = answer_with_pages(Study.open(spark, data_dir, settings), output_dir)
+    content = answers.drop("request_id").schema
+    return (
+        answers.selectExpr("request_id", "struct(*) AS answer")
+        .selectExpr("request_id", f"inline({scalars('answer', content)})")
+        .where("number_value IS NOT NULL OR text_value IS NOT NULL")
+    )
+
+
+def answer_with_pages(study: Study, output_dir: str | None = None) -> DataFrame:
+    """Deliver the table `answers` and return its rows. No stored campaign result is involved."""
+    spark = study.spark
+    requests, asked = _as_campaigns(study)
+    with scratch(spark, "requests") as folder:
+
+        def computed(name: str) -> DataFrame:
+            return written(with_doubles(DASHBOARD.sections[name](asked)), f"{folder}/page/{name}")
+
+        DASHBOARD.prepare(asked, folder)
+        sections = dict(zip(PAGE_SECTIONS, all_of(spark, computed, PAGE_SECTIONS)))
+        answers = requests.join(pages(sections.get), "campaign_id", "left")
+        path = f"{output_dir or fresh_path(spark, 'requests')}/answers"
+        return StoredTable.publish(answers.select("request_id", "status", *PANELS), path, "json")
+
+
 def measure_products(
     spark: SparkSession,
     data_dir: str,
@@ -82,8 +118,43 @@ def measure_products(
     day: date | str,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The answer to a single request that is not in the table of requests."""
+    """The key figures for a single request that is not in the table of requests."""
+    study = _single_request(spark, data_dir, product_ids, day, settings)
+    return with_doubles(adhoc_campaign_analysis.of(study))
+
+
+def product_page(
+    spark: SparkSession,
+    data_dir: str,
+    product_ids: Sequence[int],
+    day: date | str,
+    settings: Settings = DEFAULTS,
+) -> dict:
+    """The `status` and the nine panels for a single request."""
+    answers = answer_with_pages(_single_request(spark, data_dir, product_ids, day, settings))
+    return answers.drop("request_id").first().asDict(recursive=True)
+
+
+def _single_request(
+    spark: SparkSession,
+    data_dir: str,
+    product_ids: Sequence[int],
+    day: date | str,
+    settings: Settings,
+) -> Study:
     request = (1, list(product_ids), str(day))
     requests = spark.createDataFrame([request], SCHEMAS["analysis_requests"])
-    study = Study(Tables(spark, data_dir, analysis_requests=requests), settings)
-    return with_doubles(adhoc_campaign_analysis.of(study))
+    return Study(Tables(spark, data_dir, analysis_requests=requests), settings)
+
+
+def _as_campaigns(study: Study) -> tuple[DataFrame, Study]:
+    """All requests with a `campaign_id`, and a study of the valid ones as nationwide campaigns."""
+    requests = validate_requests(study.tables["analysis_requests"]).select(
+        "*", *named(campaign_id="string(request_id)")
+    )
+    asked = study.about(
+        requests.where("status = 'OK'").select("*", *named(product_id="explode(products)"))
+    )
+    nationwide = named(scope="'NATIONAL'", cities="CAST(NULL AS ARRAY<STRING>)")
+    asked.provide(campaign_cities.of, asked.campaigns.calendar.select("campaign_id", *nationwide))
+    return requests, asked

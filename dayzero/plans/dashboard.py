@@ -6,68 +6,62 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayzero.customers.controls import stockpiling_test
 from dayzero.functions.expressions import Sql, named
+from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.operators.nesting import listed, packed
-from dayzero.plans.export import FULL
-from dayzero.plans.refresh import Export
+from dayzero.plans.export import FULL, by_name, overview
+from dayzero.plans.pages import pages
+from dayzero.plans.refresh import Export, Layout
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.folders import Folder
 from dayzero.sources.workspace import fresh_path
 from dayzero.study import Study
+from dayzero.supply.cover import PROGRAM_COVER, days_of_inventory
+from dayzero.supply.lost_sales import PROGRAM_LOSS, campaign_losses, stock_opportunity, stockout_mix
 
-# The nine panels of a campaign's page and the stored sections that each one shows.
-PANELS = {
-    "impact": ("impact_kpis",),
-    "cannibalization": ("cannibalization", "daily_timeline"),
-    "demand_shift": ("demand_shift",),
-    "post_demand": ("post_demand",),
-    "retention": ("retention_summary", "retention_by_segment"),
-    "repeat_purchase": ("repeat_purchase",),
-    "cross_basket": ("cross_basket", "top_companion_categories"),
-    "products": ("product_sell_through",),
-    "stock": (
-        "stockout_summary",
-        "sell_through_coverage",
-        "live_stock",
-        "discount_breakdown",
-        "city_stock",
-    ),
-}
-# Sections that have several rows per campaign become arrays in this order; the rest are objects.
-LIST_ORDER = {
-    "daily_timeline": "day_index",
-    "retention_by_segment": "segment",
-    "top_companion_categories": "rank_no",
-    "product_sell_through": "-gmv, product_id",
-    "city_stock": "rank_no",
-}
+
+def _program_cover(export: Export) -> DataFrame:
+    return export.section("days_of_inventory").agg(*named(**PROGRAM_COVER))
+
+
+def _program_loss(export: Export) -> DataFrame:
+    return export.section("campaign_losses").agg(*named(**PROGRAM_LOSS))
+
+
+# The full export, and the analyses of the whole network that only the dashboard shows.
+DASHBOARD = Layout(
+    sections={
+        **FULL.sections,
+        **by_name(stockpiling_test, stockout_mix, stock_opportunity, days_of_inventory),
+        "campaign_losses": campaign_losses,
+    },
+    tables={**FULL.tables, "program_doi": _program_cover, "program_lost_gmv": _program_loss},
+    prepare=FULL.prepare,
+)
+# The tables of the executive block. Those of several rows become arrays in this order.
 EXECUTIVE_TABLES = {
     "program_kpis": None,
     "program_user_metrics": None,
+    "program_doi": None,
+    "program_lost_gmv": None,
     "monthly_rollup": "promo_month",
     "program_discount_breakdown": "rank_no",
 }
-CONTENTS = """
-    as_of DATE,
-    campaign_data ARRAY<STRUCT<
-        campaign_id: STRING,
-        impact: STRUCT<impact_kpis: STRUCT<gmv: DOUBLE, discount: DOUBLE, buyers: BIGINT>>,
-        demand_shift: STRUCT<demand_shift: STRUCT<net_gmv: DOUBLE, verdict: STRING>>
-    >>,
-    executive STRUCT<program_kpis: STRUCT<program_verdict: STRING>>
-"""
 
 
 def publish_dashboard(export: Export, generated_at: datetime | None = None) -> str:
-    """Write the stored results of a full export as a single JSON object and return its path.
+    """Write the stored results of a dashboard export as a single JSON object and return its path.
 
-    The object has `generated_at`, `as_of`, `campaigns`, `campaign_data` and `executive`. Campaigns
-    are serialised in parallel, and the writing task only streams the finished lines into the file.
-    Each publication gets a new numbered folder, so a page that is loading is never cut off.
+    The object has `generated_at`, `as_of`, `campaigns`, `campaign_data` and `executive`, with the
+    campaigns by date. They are serialised in parallel, and the writing task only streams the
+    finished lines into the file. Each publication gets a new numbered folder, so a page that is
+    loading is never cut off.
     """
     spark, store = export.study.spark, export.store
     generated_at = generated_at or datetime.now(timezone.utc)
+    dated_pages = store.campaigns.select(*CAMPAIGN).join(pages(export.section), "campaign_id")
     executive = [
         part
         for name, order in EXECUTIVE_TABLES.items()
@@ -77,7 +71,7 @@ def publish_dashboard(export: Export, generated_at: datetime | None = None) -> s
         _opening(generated_at, export.study.settings.as_of) + ', "campaigns": [',
         _campaign_lines(store.table("campaign_catalog")),
         '], "campaign_data": [',
-        _campaign_lines(_pages(export)),
+        _campaign_lines(dated_pages),
         '], "executive": {"campaigns": [',
         _campaign_lines(export.section("executive_campaigns")),
         "]",
@@ -94,41 +88,15 @@ def publish_dashboard(export: Export, generated_at: datetime | None = None) -> s
 def export_dashboard_file(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bring the full export up to date and publish the dashboard's file from it.
+    """Bring the dashboard's export up to date and publish its file from it.
 
-    Returns a line per campaign as parsed from the published file, which proves that it loads.
+    Returns each campaign's leading figures from the stored sections that the file shows.
     """
     study = Study.open(spark, data_dir, settings)
-    export = Export(study, FULL, output_dir or fresh_path(spark, "results"))
+    export = Export(study, DASHBOARD, output_dir or fresh_path(spark, "results"))
     export.run()
-    return (
-        spark.read.json(publish_dashboard(export), CONTENTS, multiLine=True, mode="FAILFAST")
-        .selectExpr("inline(campaign_data)", "as_of", "executive")
-        .select(
-            "campaign_id",
-            "as_of",
-            "impact.impact_kpis.*",
-            "demand_shift.demand_shift.*",
-            "executive.program_kpis.program_verdict",
-        )
-    )
-
-
-def _pages(export: Export) -> DataFrame:
-    """One row per campaign with a column per panel."""
-
-    def content(section: str) -> Sql:
-        value = listed(section) if section in LIST_ORDER else f"get({listed(section)}, 0)"
-        return f"{value} AS {section}"
-
-    def rows(section: str) -> DataFrame:
-        stored = export.section(section)
-        entry = packed(LIST_ORDER.get(section, "0"), stored.drop("campaign_id").columns)
-        return stored.select("campaign_id", *named(**{section: entry}))
-
-    parts = stacked(*(rows(section) for shown in PANELS.values() for section in shown))
-    panels = {name: f"struct({', '.join(map(content, shown))})" for name, shown in PANELS.items()}
-    return parts.groupBy("campaign_id").agg(*named(**panels))
+    publish_dashboard(export)
+    return overview(export)
 
 
 def _opening(generated_at: datetime, as_of: date) -> str:
@@ -141,7 +109,7 @@ def _as_json(value: Sql) -> Sql:
 
 
 def _campaign_lines(rows: DataFrame) -> DataFrame:
-    return rows.select("campaign_id", *named(line=_as_json("struct(*)")))
+    return rows.select(*CAMPAIGN, *named(line=_as_json("struct(*)")))
 
 
 def _whole_table(rows: DataFrame, order: str | None) -> DataFrame:
@@ -161,11 +129,11 @@ def _in_sequence(spark: SparkSession, parts: list[str | DataFrame]) -> DataFrame
         for number, part in enumerate(parts)
         if not isinstance(part, str)
     ]
-    comma = "IF(row_number() OVER (PARTITION BY part ORDER BY campaign_id) > 1, ',', '')"
+    number = "row_number() OVER (PARTITION BY part ORDER BY promo_date, campaign_id)"
     return (
         stacked(fixed.where("line IS NOT NULL"), *tables)
         .repartition(1)
-        .select("part", "campaign_id", *named(line=f"concat({comma}, line)"))
-        .sortWithinPartitions("part", "campaign_id")
+        .select("part", *CAMPAIGN, *named(line=f"concat(IF({number} > 1, ',', ''), line)"))
+        .sortWithinPartitions("part", "promo_date", "campaign_id")
         .select("line")
     )

@@ -26,6 +26,7 @@ from dayzero.impact.kpis import buyer_profiles, impact_core, impact_kpis
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import side_by_side, stacked
 from dayzero.plans.refresh import Export, Layout
+from dayzero.products.performance import product_performance
 from dayzero.products.sell_through import product_sell_through
 from dayzero.program import rollups
 from dayzero.program.scorecards import executive_campaigns
@@ -41,7 +42,7 @@ from dayzero.supply.stock import (
 )
 
 
-def _by_name(*queries: Query) -> dict[str, Analysis]:
+def by_name(*queries: Query) -> dict[str, Analysis]:
     return {query.__name__: query.of for query in queries}
 
 
@@ -107,11 +108,12 @@ MAIN_SECTIONS = {
 }
 
 FULL = Layout(
-    sections=_by_name(
+    sections=by_name(
         *MAIN_SECTIONS,
         daily_timeline,
         retention_summary,
         top_companion_categories,
+        product_performance,
         sell_through_coverage,
         city_stock,
         live_stock,
@@ -130,7 +132,7 @@ FULL = Layout(
 
 # A light export that needs only the order lines and the orders.
 HEADLINES = Layout(
-    sections=_by_name(impact_core, demand_shift, repeat_purchase),
+    sections=by_name(impact_core, demand_shift, repeat_purchase),
     tables={"program_totals": _program_totals},
 )
 

@@ -6,19 +6,17 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from dayzero.sources.schemas import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement).arrow())
 
 
@@ -40,6 +38,18 @@ def column(result: DataFrame | pa.Table, name: str, by: str = "campaign_id") ->
     return {key: row[name] for key, row in keyed(result, by).items()}
 
 
+def values_by(result: DataFrame | pa.Table, *key: str) -> dict:
+    """The values of all other columns by key, ready to be compared to nine digits."""
+
+    def loose(value: object) -> object:
+        return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+    return {
+        identity: [loose(value) for name, value in row.items() if name not in key]
+        for identity, row in keyed(result, *key).items()
+    }
+
+
 def only_row(result: DataFrame | pa.Table) -> dict:
     """The row of a result that must have exactly one."""
     (row,) = rows_of(result)

@@ -33,8 +33,9 @@ def test_job_matches_its_definition(outcomes, name):
     assert_same_rows(results[name].result(), run_sql(DEFINITIONS[name], data_dir))
 
 
-def test_only_estimates_models_and_free_text_lack_a_definition():
+def test_only_estimates_models_pages_and_free_text_lack_a_definition():
     assert set(JOBS) - set(DEFINED) == {
+        "adhoc_campaign_sections",
         "approx_basket_quantiles",
         "approx_program_reach",
         "approx_warehouse_audience",

@@ -11,11 +11,13 @@ from dayzero import Study
 from dayzero.definitions import sql_definitions
 from dayzero.demand.timeline import daily_timeline
 from dayzero.impact.kpis import promo_day_totals
-from dayzero.plans.dashboard import PANELS, publish_dashboard
-from dayzero.plans.export import FULL
-from dayzero.plans.refresh import Export, ExportFailed, Layout
+from dayzero.plans.dashboard import DASHBOARD, publish_dashboard
+from dayzero.plans.export import HEADLINES
+from dayzero.plans.pages import PANELS
+from dayzero.plans.refresh import Export, ExportFailed, Layout, LayoutMismatch
 from dayzero.plans.store import ResultStore
 from dayzero.settings import DEFAULTS
+from dayzero.sources.sheet_csv import UnusableSheet
 from tests.compare import assert_row, assert_same_rows, column, keyed, only_row, run_sql
 from tests.tables import day, line, sku
 
@@ -29,7 +31,8 @@ SMALL = Layout(
 @pytest.fixture(scope="module")
 def full(spark, hostile_dir, tmp_path_factory) -> Export:
     """A full export in two waves, so each campaign was computed without half of the others."""
-    export = Export(Study.open(spark, hostile_dir), FULL, str(tmp_path_factory.mktemp("store")))
+    folder = str(tmp_path_factory.mktemp("store"))
+    export = Export(Study.open(spark, hostile_dir), DASHBOARD, folder)
     export.run(wave_starts=[day(-40)])
     return export
 
@@ -47,13 +50,13 @@ def by_name(result, name: str) -> dict:
     return {campaign.split("_")[0]: value for campaign, value in column(result, name).items()}
 
 
-@pytest.mark.parametrize("name", FULL.sections)
+@pytest.mark.parametrize("name", DASHBOARD.sections)
 def test_stored_sections_hold_the_rows_of_their_analyses(spark, full, hostile_dir, name):
     stored = ResultStore(spark, full.store.path).section(name)
     assert_same_rows(stored, run_sql(DEFINITIONS[name], hostile_dir))
 
 
-@pytest.mark.parametrize("name", FULL.tables)
+@pytest.mark.parametrize("name", DASHBOARD.tables)
 def test_totals_of_the_store_equal_those_of_the_raw_tables(full, hostile_dir, name):
     assert_same_rows(full.store.table(name), run_sql(DEFINITIONS[name], hostile_dir))
 
@@ -64,17 +67,39 @@ def test_the_dashboard_file_is_one_json_object(full, hostile_dir):
     impact = keyed(run_sql(DEFINITIONS["impact_kpis"], hostile_dir), "campaign_id")
 
     assert (page["generated_at"], page["as_of"]) == ("2026-07-01T06:00:00+00:00", "2026-06-30")
+    by_date = sorted(impact, key=lambda campaign_id: (campaign_id[-10:], campaign_id))
     for listing in (page["campaigns"], page["campaign_data"], page["executive"]["campaigns"]):
-        assert [campaign["campaign_id"] for campaign in listing] == sorted(impact)
+        assert [campaign["campaign_id"] for campaign in listing] == by_date
     for campaign in page["campaign_data"]:
-        identity = {"campaign_id": campaign.pop("campaign_id")}
-        assert list(campaign) == list(PANELS)
-        figures = identity | campaign["impact"]["impact_kpis"]
-        assert figures == pytest.approx(impact[identity["campaign_id"]])
-        days = [row["day_index"] for row in campaign["cannibalization"]["daily_timeline"]]
+        assert list(campaign) == ["campaign_id", "promo_date", *PANELS]
+        figures = {"campaign_id": campaign["campaign_id"]} | campaign["impact"]
+        assert figures == pytest.approx(impact[campaign["campaign_id"]])
+        days = [row["day_index"] for row in campaign["cannibalization"]["days"]]
         assert days == sorted(days)
-    kpis = only_row(run_sql(DEFINITIONS["program_kpis"], hostile_dir))
-    assert page["executive"]["program_kpis"] == pytest.approx(kpis)
+    for name in ("program_kpis", "program_user_metrics"):
+        totals = only_row(run_sql(DEFINITIONS[name], hostile_dir))
+        assert page["executive"][name] == pytest.approx(totals)
+
+
+def test_a_smaller_layout_is_refused_and_the_store_stays_intact(full):
+    files = sorted(Path(full.store.path).rglob("*"))
+    with pytest.raises(LayoutMismatch, match="impact_kpis"):
+        Export(full.study, HEADLINES, full.store.path).run()
+    assert sorted(Path(full.store.path).rglob("*")) == files
+
+
+def test_bad_sheet_lines_are_counted_and_a_wholly_bad_sheet_is_refused(given, export_on, out):
+    data = given(order_lines=[line()])
+    sheet, bad_line = Path(data, "campaign_skus.csv"), "Can,1,Cola,10/03/2026,Ejecutado\n"
+    sheet.write_text(f"header\nCan,1,Cola,2026-03-10,Ejecutado\n{bad_line}")
+    report = export_on(data, 100).run()
+    assert (report.processed, report.rejected_sheet_lines) == (1, {"BAD_DATE": 1})
+
+    files = sorted(Path(out).rglob("*"))
+    sheet.write_text(f"header\n{bad_line}")
+    with pytest.raises(UnusableSheet, match="BAD_DATE"):
+        export_on(data, 100).run()
+    assert sorted(Path(out).rglob("*")) == files
 
 
 def test_old_campaigns_freeze_and_young_ones_take_in_late_rows(given, export_on):
