@@ -1,18 +1,30 @@
 """Segments, returns, habits and control groups on hand-made rows."""
 
+from dataclasses import replace
+
 import pytest
 
+from dayzero.basket.companions import companion_product_affinity
 from dayzero.customers.controls import control_group_sample, matched_control_lift, stockpiling_test
 from dayzero.customers.habits import (
     product_buyer_class,
     product_buyer_class_all_time,
     repeat_purchase,
 )
+from dayzero.customers.lifetime import buyer_lifetime_value
 from dayzero.customers.overlap import campaign_buyer_overlap
-from dayzero.customers.retention import organic_return_benchmark, retention_by_segment
-from dayzero.customers.segments import buyer_segments, buyer_segments_since
-from tests.compare import assert_row, column
-from tests.tables import CAMPAIGN, line, moment, order, sku
+from dayzero.customers.retention import (
+    new_user_return_30d,
+    organic_return_benchmark,
+    retention_by_segment,
+    retention_by_segment_since,
+    retention_summary,
+)
+from dayzero.customers.segments import buyer_segments, buyer_segments_since, impact_user_mix
+from dayzero.program.rollups import program_user_metrics
+from dayzero.settings import DEFAULTS
+from tests.compare import assert_row, column, values_by
+from tests.tables import CAMPAIGN, PROMO_DAY, day, line, moment, order, sku
 
 
 @pytest.fixture
@@ -120,3 +132,87 @@ def test_overlap_names_the_earlier_campaign_first(spark, given):
     )
     overlap = campaign_buyer_overlap(spark, data)
     assert_row(overlap, first_id=CAMPAIGN, shared_buyers=1, jaccard=1 / 3, won_by_first=1)
+
+
+def test_the_user_mix_under_both_lookbacks(spark, ordering):
+    first = (DEFAULTS.history_start - PROMO_DAY).days
+    last_orders = [-1, -30, -31, -120, -121, first, first - 1, 1]
+    data = ordering({user: [on] for user, on in enumerate(last_orders, 1)})
+    assert values_by(impact_user_mix(spark, data).drop("campaign_id"), "lookback") == {
+        "120d": [8, 4, 2, 2, 50, 25, 25],
+        "since_2023": [8, 2, 4, 2, 25, 50, 25],
+    }
+
+
+def test_the_long_history_takes_promo_orders_of_any_day(spark, ordering, given):
+    later = [[15], [16], [30], [31], [45], [46], [60] * 4, [0, 61], [-121]]
+    ordering(dict(enumerate(later, 1)))
+    data = given(order_lines=[line(20)], app_orders=[order(20, 20, on=-1)])
+    assert values_by(retention_by_segment_since(spark, data).drop("campaign_id"), "segment") == {
+        "NEW": [8, 1, 3, 5, 7, 12.5, 37.5, 62.5, 87.5, 1.3],
+        "REACTIVATED": [1, *[0] * 9],
+        "EXISTING": [1, *[0] * 9],
+    }
+    returns = values_by(new_user_return_30d(spark, data), "campaign_id")
+    assert returns == {CAMPAIGN: [8, 1, 1, 3, 37.5]}
+
+
+@pytest.mark.parametrize("age, is_mature", [(44, False), (45, True)])
+def test_the_discount_is_charged_to_new_buyers_who_returned(spark, ordering, given, age, is_mature):
+    ordering({1: [30], 2: [31], 3: [-121, 1], 4: [-30, 1], 5: [0]})
+    data = given(order_lines=[line(disc_makers=30)])
+    summary = retention_summary(spark, data, replace(DEFAULTS, as_of=day(age)))
+    assert values_by(summary, "campaign_id") == {
+        CAMPAIGN: [5, 4, 20, 2, 50 - 20, 15, age, True, True, is_mature, False]
+    }
+
+
+def test_the_programs_buyers_returns_and_repeats(spark, ordering, given):
+    ordering({1: [30], 2: [31], 3: [-31], 4: [-30]})
+    data = given(
+        order_lines=[line(50, 60), line(51, 40, disc_makers=1), line(52, 61)],
+        app_orders=[order(50, 1, 60), order(51, 1, 40), order(52, 2, 61)],
+    )
+    assert values_by(program_user_metrics(spark, data)) == {
+        (): [2, 1, 1, 50, 25, 25, 1, 50, 30, 25, 50]
+    }
+
+
+def test_a_young_campaign_has_no_30_day_benchmark_and_stays_out_of_the_pool(spark, ordering, given):
+    ordering({1: [30], 2: [31]}, others={3: [0, 30], 4: [0], 5: [0], 6: [0, 31], 7: [20, 21]})
+    data = given(
+        campaign_skus=[sku(name="Twin"), sku(name="Young", on=20)],
+        order_lines=[line(8, on=20)],
+        app_orders=[order(8, 8, on=20)],
+    )
+    benchmark = organic_return_benchmark(spark, data, replace(DEFAULTS, as_of=day(30)))
+    mature = [30, True, 2, 1, 4, 1, 50, 25, 25, 4, 25, 25]
+    assert values_by(benchmark, "campaign_id") == {
+        CAMPAIGN: mature,
+        f"Twin_{PROMO_DAY}": mature,
+        f"Young_{day(20)}": [10, False, 1, 0, 1, 1, None, None, None, 4, 25, None],
+    }
+
+
+@pytest.mark.parametrize("age, ratios", [(59, [False, None, None]), (60, [True, 15, 3.75])])
+def test_later_value_follows_channel_orders_of_60_days(spark, given, age, ratios):
+    later = {11: 1, 12: 60, 13: 61, 14: 0}
+    data = given(
+        campaign_skus=[sku()],
+        order_lines=[line(1, disc_makers=3), line(2, disc_makers=5), line(15, 5)]
+        + [line(number, on=200, product_id=9, disc_makers=1) for number in [*later, 11]],
+        app_orders=[order(1, 1), order(2, 2), order(15, 2, 5, store_type="market"), order(16, 2, 5)]
+        + [order(number, 1, on) for number, on in later.items()] * 2,
+    )
+    value = buyer_lifetime_value(spark, data, replace(DEFAULTS, as_of=day(age)))
+    assert values_by(value, "campaign_id") == {CAMPAIGN: ["NEW", 2, 8, 1, 30, 3, *ratios]}
+
+
+def test_affinity_keeps_ten_products_and_compares_with_the_normal_weeks(spark, given):
+    baskets = [line(number, product_id=20) for number in (1, 1, 2)]
+    baskets += [line(1, product_id=product) for product in range(21, 32)]
+    earlier = [(-29, 20), (-28, 20), (-8, 50), (-8, 50), (-8, 50), (-7, 21)]
+    lines = [*map(line, range(1, 5)), *baskets, *(line(None, *sale) for sale in earlier)]
+    affinity = companion_product_affinity(spark, given(campaign_skus=[sku()], order_lines=lines))
+    rest = {rank: [19 + rank, 1, 25, 0, None] for rank in range(2, 11)}
+    assert values_by(affinity.drop("campaign_id"), "rank_no") == {1: [20, 2, 50, 25, 2]} | rest

@@ -2,13 +2,17 @@
 
 import pytest
 
-from dayzero.demand.aftermath import post_demand
-from dayzero.demand.cannibalization import cannibalization, category_substitution
-from dayzero.demand.shift import demand_shift
+from dayzero.demand.aftermath import post_demand, post_demand_curve, post_demand_users
+from dayzero.demand.cannibalization import (
+    cannibalization,
+    cannibalization_curve,
+    category_substitution,
+)
+from dayzero.demand.shift import demand_shift, demand_shift_periods
 from dayzero.program.scorecards import demand_quadrant, executive_campaigns_7d
 from dayzero.program.standings import campaign_ranking
-from tests.compare import assert_row, keyed
-from tests.tables import line, sku
+from tests.compare import assert_row, column, keyed, values_by
+from tests.tables import line, order, sku
 
 
 @pytest.fixture
@@ -94,3 +98,36 @@ def test_tied_campaigns_rank_by_sheet_order_except_at_the_bottom(spark, given):
     assert len(lists) == 10
     assert winners.pop("BOTTOM_NET") == "A"
     assert set(winners.values()) == {"Z"}
+
+
+def test_the_curve_runs_from_four_weeks_before_to_six_days_after(spark, selling):
+    data = selling({-29: 999, -28: 10, -8: 30, -7: 5, 0: 100, 6: 10, 7: 999})
+    curve = column(cannibalization_curve(spark, data), "gmv_pct", by="day_index")
+    assert curve == {-28: 50, -8: 150, -7: 25, 0: 500, 6: 50}
+
+
+def test_periods_reach_30_days_and_need_a_sale(spark, selling):
+    data = selling({-31: 999, -30: 10, -1: 5, 1: 7, 30: -8, 31: 999})
+    periods = values_by(demand_shift_periods(spark, data).drop("campaign_id"), "period")
+    assert periods == {"PRE": [2, 15, 2, 1, 7.5], "POST": [2, -1, 2, 1, -0.5]}
+
+
+def test_daily_users_come_from_orders_of_the_two_fortnights(spark, given):
+    # The day of each sale, its user and the day of its order.
+    sales = [(-15, 1, -15), (-14, 1, -14), (-14, 2, -14), (-14, 3, 14), (-2, 3, -15), (-1, 1, -1)]
+    sales += [(0, 1, 0), (0, 1, 0), (1, None, 1), (14, 2, 14), (14, 3, 15), (15, 1, 14)]
+    data = given(
+        campaign_skus=[sku()],
+        order_lines=[line(number, sale[0]) for number, sale in enumerate(sales, 1)],
+        app_orders=[order(number, *sale[1:]) for number, sale in enumerate(sales, 1)],
+    )
+    means = post_demand_users(spark, data)
+    assert_row(means, baseline_users=1.5, promo_users=1, post_avg_users=0.5)
+    assert values_by(post_demand_curve(spark, data).drop("campaign_id"), "day_index") == {
+        -14: [30, 3, 3, 3, 150, 200],
+        -2: [10, 1, 1, 0, 50, 0],
+        -1: [10, 1, 1, 1, 50, 100 / 1.5],
+        0: [20, 2, 2, 1, 100, 100 / 1.5],
+        1: [10, 1, 1, 0, 50, 0],
+        14: [20, 2, 2, 1, 100, 100 / 1.5],
+    }

@@ -2,19 +2,25 @@
 
 from dataclasses import replace
 
+import pytest
+
 from dayzero import Study, Tables
+from dayzero.audits.attribution import funding_attribution_gap
+from dayzero.audits.order_links import order_link_audit
 from dayzero.audits.reconciliation import funding_reconciliation
 from dayzero.basket.companions import companion_basket, top_companion_categories
 from dayzero.basket.cross_sell import cross_basket
 from dayzero.functions.expressions import with_doubles
 from dayzero.impact.base import promo_base, use_promo_base
-from dayzero.impact.funding import discount_breakdown, funding_split
-from dayzero.impact.kpis import impact_core
+from dayzero.impact.funding import budget_burn, discount_breakdown, funding_split
+from dayzero.impact.kpis import impact_core, impact_kpis
+from dayzero.impact.timing import promo_timing
+from dayzero.plans.export import export_full
 from dayzero.settings import DEFAULTS
 from dayzero.sources.schemas import BUCKETS
 from dayzero.sources.stored_table import StoredTable
-from tests.compare import assert_row, assert_same_rows, column
-from tests.tables import entry, line, moment, order, sku
+from tests.compare import assert_row, assert_same_rows, column, values_by
+from tests.tables import CAMPAIGN, PROMO_DAY, entry, line, moment, order, sku, snapshot, version
 
 
 def test_sales_without_a_known_buyer_count_in_everything_but_buyers(spark, given):
@@ -112,3 +118,97 @@ def test_a_habit_needs_both_order_and_line_within_sixty_days(spark, given):
     )
     result = cross_basket(spark, data).where("buyers > 0")
     assert_row(result, habitual_gmv=1, new_category_gmv=4_320, categories=4, new_categories=3)
+
+
+@pytest.fixture
+def busy_day(given) -> str:
+    """Four promo orders: of a new, an existing and a reactivated buyer, and of nobody known."""
+    other_days = {11: (1, -121), 12: (2, -120), 13: (3, -31), 14: (3, -32), 15: (3, -33)}
+    return given(
+        campaign_skus=[sku(budget_growth="$2.9", budget_maker="$24"), sku(budget_growth="$1")],
+        order_lines=[
+            line(1, gmv=30, disc_makers=6),
+            line(2, gmv=20, units=2, disc_platform=4),
+            line(3, gmv=20),
+            line(4, disc_makers=6),
+            line(1, product_id=9, gmv=20, category="Snacks"),
+            line(2, product_id=None, gmv=4),
+            line(on=-8, gmv=16),
+            line(21, on=14, gmv=24),
+            *(line(number, on) for number, (_, on) in other_days.items()),
+        ],
+        app_orders=[order(1, 1), order(2, 2), order(3, 3), order(None, 2, -30), order(21, 1, 14)]
+        + [order(number, *placed) for number, placed in other_days.items()],
+        funding_ledger=[entry(1, 6), entry(2, 4, list_allies="House Fund")],
+        warehouse_versions=[version()],
+        inventory_snapshots=[snapshot(-1, 5), snapshot(0, 0)],
+    )
+
+
+def test_the_whole_impact_section(spark, busy_day):
+    assert_row(
+        impact_kpis(spark, busy_day),
+        **{"gmv": 80, "units": 5, "discount": 16, "orders": 4, "buyers": 3},
+        **{"new_buyers": 1, "reactivated_buyers": 1, "existing_buyers": 1},
+        **{"new_to_product": 1, "occasional": 1, "frequent": 1},
+        **{"growth_spend": 4, "maker_spend": 6, "companion_gmv": 20, "basket_gmv": 104},
+        **{"cac": 16 / 3, "roi": 5, "basket_roi": 6.5, "roi_gain_pct": 30},
+        **{"orders_with_companion": 1, "basket_uplift_pct": 25, "companion_pct": 25},
+    )
+
+
+def test_budgets_are_the_largest_whole_amounts_and_can_be_overspent(spark, busy_day):
+    burn = values_by(budget_burn(spark, busy_day), "campaign_id")
+    assert burn == {CAMPAIGN: [2, 24, 4, 6, 16, 200, 25, 25, 37.5]}
+
+
+def test_the_overview_of_a_full_export(spark, busy_day):
+    assert values_by(export_full(spark, busy_day), "campaign_id") == {
+        CAMPAIGN: [PROMO_DAY, 80, 16, 3, 4, 6, 5, 120 - 3 * 16, "GENERATION", 50, 1, 1, 20, 1, 1]
+    }
+
+
+def test_timing_takes_the_whole_promo_day_and_counts_idle_campaigns(spark, given):
+    data = given(
+        campaign_skus=[sku(), sku(name="Twin"), sku(5, "Idle", on=7), sku(2, "Next", on=1)],
+        order_lines=[line(1), line(1, gmv=5), line(2, gmv=20), line(3), line(4, 1, 2, gmv=30)],
+        app_orders=[
+            order(1, 7, created_at=moment(0, 0)),
+            order(2, None, created_at=moment(0, 23, minute=59, second=59)),
+            order(3, 7, created_at=moment(-1, 23, minute=59, second=59)),
+            order(4, 7, on=1),
+        ],
+    )
+    assert values_by(promo_timing(spark, data), "iso_weekday", "order_hour") == {
+        (2, 0): [30, 2, 3, 10, 30],
+        (2, 23): [40, 2, 3, 40 / 3, 40],
+        (3, 12): [30, 1, 1, 30, 30],
+    }
+
+
+def test_each_order_falls_in_the_first_class_of_broken_link(spark, given):
+    synced = [None, moment(1, 23, minute=59), moment(2, 0)]
+    data = given(
+        order_lines=[*map(line, range(1, 5)), *(line(5, synced_at=at) for at in synced)],
+        app_orders=[order(1, 7, country="CO"), order(2, None, -1), order(3, None, store_type="x")]
+        + [order(4, 7, store_type=None), order(5, 7), order(5, 7)],
+    )
+    audit = values_by(order_link_audit(spark, data), "sale_date")
+    assert audit == {PROMO_DAY: [5, 1, 1, 1, 1, 1, 7, 1]}
+
+
+def test_only_a_different_split_is_an_attribution_gap(spark, given):
+    growth = {"list_allies": "house fund"}
+    data = given(
+        campaign_skus=[sku(1, "Doubled"), sku(2, "Shifted"), sku(3, "Unbooked")],
+        order_lines=[line(1, disc_platform=10), line(2, 0, 2, disc_platform=10, disc_makers=30)]
+        + [line(3, 0, 3, disc_makers=5)],
+        funding_ledger=[entry(1, 10, **growth), entry(1, 10, **growth)]
+        + [entry(2, 15, reference_id=2, **growth), entry(2, 5, reference_id=2)]
+        + [entry(2, 4, reference_id=2, list_allies=None)],
+    )
+    assert values_by(funding_attribution_gap(spark, data), "campaign_id") == {
+        f"Doubled_{PROMO_DAY}": [10, 20, 100, 100, 0, 0, 0, -10, 200],
+        f"Shifted_{PROMO_DAY}": [40, 20, 75, 25, 50, 10, 4, 16, 60],
+        f"Unbooked_{PROMO_DAY}": [5, 0, None, 0, None, None, 0, 5, 0],
+    }

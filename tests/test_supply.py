@@ -1,16 +1,29 @@
-"""Stock, lost sales and inventory cover on hand-made rows."""
+"""Products, stock, lost sales and inventory cover on hand-made rows."""
 
 from datetime import datetime
 
 import pytest
 
-from dayzero.products.sell_through import product_sell_through
-from dayzero.supply.cover import days_of_inventory
+from dayzero.products.performance import (
+    campaign_product_summary,
+    product_discount_depth,
+    product_performance,
+)
+from dayzero.products.sell_through import product_sell_through, product_stock
+from dayzero.supply.cover import days_of_inventory, program_doi
 from dayzero.supply.lost_sales import program_lost_gmv, stock_opportunity, stockout_mix
 from dayzero.supply.readiness import planned_stock_readiness
-from dayzero.supply.stock import live_stock, stock_detail, stockout_summary
-from tests.compare import assert_row
-from tests.tables import line, sku, snapshot, version
+from dayzero.supply.stock import (
+    city_stock,
+    live_stock,
+    sell_through_coverage,
+    stock_detail,
+    stockout_summary,
+)
+from tests.compare import assert_row, column, values_by
+from tests.tables import CAMPAIGN, PROMO_DAY, line, moment, sku, snapshot, version
+
+ALIASES = [{"city_alias": "alba", "city": "Alba"}]
 
 
 def test_versions_never_multiply_stock_and_a_missing_day_reads_as_sold_out(spark, given):
@@ -99,3 +112,92 @@ def test_readiness_weighs_empty_shelves_by_what_they_sell(spark, given):
     )
     readiness = planned_stock_readiness(spark, data)
     assert_row(readiness, days_ahead=3, empty_selling_shelves=1, covered_pct=25, cover_days=4)
+
+
+def test_readiness_ignores_other_cities_and_lots_that_expire_too_soon(spark, given):
+    lots = [(1, 1, None), (1, 2, moment(116, 0)), (1, 10, moment(115, 23)), (1, 20, moment(114))]
+    data = given(
+        campaign_skus=[sku(on=115, city="Alba")],
+        city_aliases=ALIASES,
+        warehouse_versions=[version(1), version(2, "Brisa")],
+        order_lines=[line(on=111, units=7), line(on=111, warehouse_id=2, units=500)],
+        stock_lots=[
+            {"lot_id": n, "warehouse_id": w, "product_id": 1, "stock": n, "expiration_at": until}
+            for w, n, until in [*lots, (2, 100, None)]
+        ],
+    )
+    assert_row(planned_stock_readiness(spark, data), recent_units=7, live_units=3, cover_days=12)
+
+
+def test_prices_and_depths_round_halves_away_from_zero(spark, given):
+    data = given(
+        campaign_skus=[sku(1), sku(2), sku(3)],
+        order_lines=[
+            line(1, gmv=16, disc_makers="1.5", product_name="cola"),
+            line(2, gmv="4.01", warehouse_id=None, product_name="Cola ", brand=" B"),
+            line(2, gmv=0, units=0, disc_makers="-0.5"),
+            line(3, product_id=2, gmv="-10.01", units=0, disc_makers=5),
+        ],
+    )
+    assert values_by(product_performance(spark, data).drop("campaign_id"), "product_id") == {
+        1: ["cola", " B", "", 20.01, 2, 1, 2, 1, 10.01, 100 / 20.01],
+        2: ["", "", "", -10.01, 0, 5, 1, 1, 0, 0],
+    }
+    depths = values_by(product_discount_depth(spark, data).drop("campaign_id"), "product_id")
+    assert depths == {1: [1, 16, 6.3, 2, 1], 2: [5, -10.01, -50, 1, 1]}
+    summary = values_by(campaign_product_summary(spark, data), "campaign_id")
+    assert summary == {CAMPAIGN: [2, 10, 2, 10]}
+
+
+def test_a_warehouse_with_one_stocked_position_has_stock(spark, given):
+    data = given(
+        campaign_skus=[sku(1, city="alba"), sku(2)],
+        city_aliases=ALIASES,
+        warehouse_versions=[version(1), version(2), version(3, "Brisa")],
+        inventory_snapshots=[snapshot(-1, 5), snapshot(-1, -7), snapshot(0, 1), snapshot(-1, 9, 2)]
+        + [snapshot(-2, 99, 2), snapshot(-1, 50, 3), snapshot(1, 8, product_id=2)],
+    )
+    assert values_by(product_stock(spark, data), "product_id") == {1: [CAMPAIGN, 7, 1, 2]}
+
+
+def test_sell_through_bands_begin_above_a_quarter_and_a_half(spark, given):
+    bands = {25: "LOW", 26: "MODERATE", 50: "MODERATE", 51: "HIGH"}
+    shelves = [(-1, 60, 1), (-1, 40, 2), (1, 5, 1)]
+    data = given(
+        campaign_skus=[sku(sold, str(sold)) for sold in bands],
+        order_lines=[line(product_id=sold, units=sold) for sold in bands],
+        warehouse_versions=[version(1), version(2)],
+        inventory_snapshots=[snapshot(*shelf, sold) for sold in bands for shelf in shelves],
+    )
+    assert values_by(sell_through_coverage(spark, data), "campaign_id") == {
+        f"{sold}_{PROMO_DAY}": [sold, 100, sold, band, 2, 1, 50, 50] for sold, band in bands.items()
+    }
+
+
+def test_the_ten_fullest_cities_with_ties_by_name(spark, given):
+    sites = range(1, 13)
+    data = given(
+        campaign_skus=[sku()],
+        warehouse_versions=[version(n, f"C{n:02d}" if n < 12 else None) for n in sites],
+        inventory_snapshots=[*(snapshot(-1, n // 2 * 10, n) for n in sites), snapshot(0, 15, 12)],
+    )
+    cities = city_stock(spark, data).drop("campaign_id").toArrow()
+    ranking = ["", *(f"C{n:02d}" for n in (10, 11, 8, 9, 6, 7, 4, 5, 2))]
+    assert column(cities, "city", by="rank_no") == dict(enumerate(ranking, 1))
+    assert values_by(cities, "rank_no")[1] == ["", 1, 60, 15, 0, -75]
+
+
+def test_program_cover_skips_unknown_figures_and_is_at_risk_below_two_weeks(spark, given):
+    # Per product: its daily units, and its stock before and a week after.
+    products = {1: (2, 40, 28), 2: (10, 100, 139), 3: (1, 5, 0), 4: (1, 5, None)}
+    data = given(
+        campaign_skus=[sku(product, str(product)) for product in products],
+        order_lines=[line(None, -2, product, units=row[0]) for product, row in products.items()],
+        warehouse_versions=[version()],
+        inventory_snapshots=[
+            snapshot(on, units, 1, product)
+            for product, (_, *stock) in products.items()
+            for on, units in zip((-1, 7), stock)
+        ],
+    )
+    assert values_by(program_doi(spark, data)) == {(): [2, 15, 13.95, -1.05, 1]}
