@@ -1,8 +1 @@
 """Preparing text corpora for language-model training: filter, deduplicate, mix, tokenise, store."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need from this package, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
