@@ -18,6 +18,7 @@ ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that instruction-tuned models commonly obey as well.
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]")
 BRANCH = ("conv_id", "branch")
+PAGE_CHARS = 1_024
 
 
 def format_chats(
@@ -64,11 +65,20 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The texts under the loss mask, unescaped and in order."""
-    return F.transform(
-        loss_spans,
-        lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)),
-    )
+    """The texts under the loss mask, unescaped and in order.
+
+    Spark finds a character by counting from the start of its string. The conversation is therefore
+    cut into pages first, so that the time does not grow with the square of its length.
+    """
+
+    def under(span: Column, pages: Column) -> Column:
+        first, last = (F.floor(edge / PAGE_CHARS).cast("int") for edge in (span.start, span.end))
+        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return unescape(F.substr(around, span.start % PAGE_CHARS + 1, span.end - span.start))
+
+    # The array of one element has the pages cut once instead of once per span.
+    once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0))
+    return F.transform(once, lambda pages: F.transform(loss_spans, lambda s: under(s, pages)))[0]
 
 
 def escape(text: Column) -> Column:

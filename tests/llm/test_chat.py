@@ -68,7 +68,7 @@ def test_any_role_and_text_survive_the_round_trip(spark):
         return "".join(draw.choices(parts, k=draw.randint(0, 8)))
 
     chats = {n: [(hostile(), hostile()), ("assistant", hostile())] for n in range(400)}
-    chats[400] = [("assistant", "long " * 100_000), ("assistant", "")]
+    chats[400] = [("assistant", "l😀ng " * 100_000), ("assistant", ""), ("assistant", "é" * 3_000)]
     rows = [(n, turn, *said) for n, turns in chats.items() for turn, said in enumerate(turns)]
     conversations = with_clashes(spark.createDataFrame(rows, TURNS))
     formatted = F.col("formatted")

@@ -1,4 +1,4 @@
-"""Targets against dividing the excess round by round, and the copies against their rates."""
+"""Targets against dividing the excess step by step, and the copies against their rates."""
 
 import math
 import random
@@ -22,7 +22,7 @@ def reshared(sizes: dict, weights: dict, budget: float) -> dict:
 
 
 @pytest.mark.parametrize("share", [0.5, 2.0, 5.0])
-def test_targets_equal_dividing_the_excess_round_by_round(spark, share):
+def test_targets_equal_dividing_the_excess_step_by_step(spark, share):
     draw = random.Random(2)
     sizes = {f"s{n}": int(3 ** draw.uniform(0, 8)) for n in range(20)} | {None: 40, "empty": 0}
     weights = {source: draw.choice([1, 2, 5]) for source in sizes} | {"s0": 0, "s1": None, "no": 9}
