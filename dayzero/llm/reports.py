@@ -30,11 +30,12 @@ def piece_digests(
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = PieceModel(spark, tokenizer_file(recipe.PIECE_MODEL, tokenizer_dir))
-    return model.encode(read_table(spark, data_dir, "documents")).select(
+    derived = {"ids_sha256": _sha256_of_ids, "decoded": model.decode_lists}
+    return model.encode(read_table(spark, data_dir, "documents"), derived=derived).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

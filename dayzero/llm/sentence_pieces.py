@@ -1,6 +1,6 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +30,11 @@ class PieceModel:
         self._ends = [i if i >= 0 else None for i in (processor.bos_id(), processor.eos_id())]
 
     def encode(
-        self, docs: DataFrame, add_ends: bool = True, block_bytes: int = BLOCK_BYTES
+        self,
+        docs: DataFrame,
+        add_ends: bool = True,
+        derived: Mapping[str, Callable[[pa.ListArray], pa.StringArray]] | None = None,
+        block_bytes: int = BLOCK_BYTES,
     ) -> DataFrame:
         """`doc_id` and the `ids` that the library gives each whole text, without sampling.
 
@@ -40,8 +44,11 @@ class PieceModel:
 
         Every input row gives one row, whether its id is repeated or null. A null or empty text has
         just the begin and end ids, or none without `add_ends`. Other columns are ignored.
+
+        `derived` adds text columns that functions such as `decode_lists` make of the ids. They run
+        where the ids arise, which spares the memory of a second trip to Python.
         """
-        processor, has_chunks = self._processor, self._has_chunks
+        processor, has_chunks, derived = self._processor, self._has_chunks, derived or {}
         ends = self._ends if add_ends else []
 
         def code(block: pa.RecordBatch) -> tuple[pa.Array, pa.RecordBatch]:
@@ -54,22 +61,22 @@ class PieceModel:
 
         def resolve(documents: pa.RecordBatch, chunk_ids: pa.Array) -> pa.Table:
             ids = ids_by_position(documents["slots"], chunk_ids, *ends)
-            return pa.table({"doc_id": documents["doc_id"], "ids": ids})
+            texts = {name: derive(ids) for name, derive in derived.items()}
+            return pa.table({"doc_id": documents["doc_id"], "ids": ids} | texts)
 
-        join = WordJoin(code, describe, resolve, "doc_id BIGINT, ids ARRAY<INT>")
-        return join.apply(docs, block_bytes)
+        schema = "doc_id BIGINT, ids ARRAY<INT>" + "".join(f", {name} STRING" for name in derived)
+        return WordJoin(code, describe, resolve, schema).apply(docs, block_bytes)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library makes of a list of ids. Null lists and ids count as absent."""
-        processor = self._processor
-
-        @F.arrow_udf("string")
-        def decoded(lists: pa.Array) -> pa.Array:
-            decode = processor.value.decode
-            return pa.array([decode(i) if len(i) else "" for i in each_list(lists)], pa.string())
-
+        decoded = F.arrow_udf(lambda lists: self.decode_lists(lists), "string")
         return decoded(F.array_compact(ids).cast("array<int>"))
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.StringArray:
+        """The same within a task, for a block of lists without null ids."""
+        decode = self._processor.value.decode
+        return pa.array([decode(ids) if len(ids) else "" for ids in each_list(lists)], pa.string())
+
 
 def pieces_stay_within_chunks(processor: SentencePieceProcessor) -> bool:
     """Whether the model only marks spaces, and no piece has a marker after another character."""

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,12 +144,14 @@ def _parcels(blocks: pa.Array, buckets: pa.Array, items: pa.Array, sizes) -> pa.
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
-    """Compressed columns, which cross a shuffle in a third of the bytes that rows would take."""
+    """Words or integers as Parquet, which crosses a shuffle in a fraction of the bytes of rows."""
+    encoding = "DELTA_BYTE_ARRAY" if rows.schema.types == [pa.string()] else "BYTE_STREAM_SPLIT"
+    bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write_batch(rows)
-    return zstandard.compress(sink.getvalue(), 1)
+    pq.write_table(pa.table(rows), sink, compression="zstd", column_encoding=encoding, **bare)
+    return sink.getvalue().to_pybytes()
 
 
 def _unpack(content: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(zstandard.decompress(content.as_py())).read_next_batch()
+    table = pq.ParquetFile(content.as_buffer()).read(use_threads=False)
+    return pa.record_batch([column.combine_chunks() for column in table], table.column_names)
