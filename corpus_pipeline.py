@@ -69,8 +69,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has just the begin and end ids.
     """
     model = PieceModel(spark, tokenizer_file(recipe.PIECE_MODEL))
-    return model.encode(docs).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(model.decode("ids"), 256)}
+    encoded = model.encode(docs, derived={"decoded": model.decode_lists})
+    return encoded.selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
