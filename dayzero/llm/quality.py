@@ -48,10 +48,19 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier: an embedding per bucket, and the softmax weights of labels 0 and 1."""
+    """A fitted classifier.
+
+    Attributes:
+        embeddings: A vector per bucket.
+        output: The softmax weights of labels 0 and 1.
+        bias: The logarithms of the labels' frequencies, so that a text unlike any in training gets
+            about the base rate instead of the toss of a coin.
+        gram_lengths: Lengths of the character n-grams.
+    """
 
     embeddings: np.ndarray
     output: np.ndarray
+    bias: np.ndarray
     gram_lengths: range
 
     def score(self, spark: SparkSession) -> Column:
@@ -62,6 +71,7 @@ class QualityModel:
         # The layer is linear, so it can be applied to the embeddings before they are averaged.
         margins = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
         buckets, gram_lengths = len(self.embeddings), self.gram_lengths
+        prior = self.bias[1] - self.bias[0]
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -69,7 +79,7 @@ class QualityModel:
                 Subwords.of(block["text"], buckets, gram_lengths).means(margins.value)
                 for block in text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
             ]
-            return pa.array(np.exp(-np.logaddexp(0, -np.concatenate([[], *means]))))
+            return pa.array(np.exp(-np.logaddexp(0, -prior - np.concatenate([[], *means]))))
 
         return quality(F.expr(TEXT))
 
@@ -80,14 +90,14 @@ class QualityModel:
     def save(self, path: str | Path) -> None:
         """Write the model to a new local file."""
         with open(path, "xb") as file:
-            np.savez(file, self.embeddings, self.output, self.gram_lengths)
+            np.savez(file, self.embeddings, self.output, self.bias, self.gram_lengths)
 
     @classmethod
     def load(cls, path: str | Path) -> "QualityModel":
         """A model that `save` wrote."""
         with np.load(path) as arrays:
-            embeddings, output, lengths = arrays.values()
-        return cls(embeddings, output, range(lengths[0], lengths[-1] + 1))
+            *weights, lengths = arrays.values()
+        return cls(*weights, range(lengths[0], lengths[-1] + 1))
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
@@ -137,15 +147,16 @@ def _descend(
     embeddings = (random.random(shape, np.float32) * 2 - 1) / training.dimensions
     output = np.zeros((2, training.dimensions), np.float32)
     targets = np.stack([1 - labels, labels], axis=1).astype(np.float32)
+    bias = np.log1p(targets.sum(axis=0))
     visits = random.permutation(training.steps) % len(bags) if bags else []
     for step, visit in enumerate(visits):
         buckets, shares = bags[visit]
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
-        logits = output @ hidden
+        logits = output @ hidden + bias
         error = np.exp(logits - np.logaddexp(*logits)) - targets[visit]
         error *= training.learning_rate * (1 - step / training.steps)
         # Scaling by the bag's norm moves the mean of a long text as far as that of a short one.
         embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), error @ output)
         output -= np.outer(error, hidden)
-    return QualityModel(embeddings, output, training.gram_lengths)
+    return QualityModel(embeddings, output, bias, training.gram_lengths)

@@ -48,7 +48,8 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
     for text, score in scored:
         alone = Subwords.of(pa.array([text or ""]), SMALL.buckets, SMALL.gram_lengths)
         ((buckets, shares),) = alone.bags()
-        odds = np.exp(model.output @ (shares @ model.embeddings[buckets]).astype(float))
+        mean = shares.astype(float) @ model.embeddings[buckets]
+        odds = np.exp(model.output @ mean + model.bias)
         assert score == pytest.approx(odds[1] / odds.sum(), abs=1e-5)
 
 
