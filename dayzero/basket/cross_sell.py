@@ -6,7 +6,7 @@ from dayzero.basket.companions import companion_sales_with_buyer
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import Span
 from dayzero.functions.expressions import distinct_count, named, total
-from dayzero.impact.base import buyers
+from dayzero.impact.base import buyers, promo_orders
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.operators.masks import day_masks, promo_date_bits
@@ -24,6 +24,9 @@ def cross_basket(study: Study) -> DataFrame:
     A category is habitual for a buyer who ordered it in the 60 days before, in any store and even
     if the line was cancelled. Only sales in other categories can be credited to the campaign.
     """
+    if study.provided(promo_orders) is None:
+        # Both the companions and the buyers start from these.
+        study.provide(promo_orders, pinned(promo_orders(study)))
     bought = pinned(
         companion_sales_with_buyer(study)
         .where("user_id IS NOT NULL AND category IS NOT NULL")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from dayzero.catalog.geography import active_warehouse_ids
 from dayzero.functions.dates import Span
-from dayzero.functions.expressions import named, only
-from dayzero.operators.joins import stacked
+from dayzero.functions.expressions import named
 from dayzero.operators.narrowing import narrowed_to
 from dayzero.study import Study, query
 
@@ -29,12 +28,11 @@ def approx_warehouse_audience(study: Study) -> DataFrame:
     """
     campaigns, active = study.campaigns, active_warehouse_ids(study)
     sales = narrowed_to(study.sales(AUDIENCE_DAYS), active, "warehouse_id")
-    place = only("struct(warehouse_id, day)", "day IS NOT NULL")
-    # One shuffle by order finds its user and merges repeated lines and headers on the way.
+    # Each side is shuffled once, by order, which merges its repeats and serves the join too.
     daily = (
-        stacked(sales, study.order_deliveries().where("user_id IS NOT NULL"))
-        .groupBy("order_id")
-        .agg(*named(user_id="max(user_id)", places=f"collect_set({place})"))
+        sales.groupBy("order_id")
+        .agg(*named(places="collect_set(struct(warehouse_id, day))"))
+        .join(study.orders(where="user_id IS NOT NULL"), "order_id", "left")
         .selectExpr("order_id", "user_id", "inline(places)")
         .groupBy("warehouse_id", "day")
         .agg(

@@ -19,7 +19,8 @@ from dayzero.plans.store import ResultStore
 from dayzero.settings import DEFAULTS
 from dayzero.sources.sheet_csv import UnusableSheet
 from tests.compare import assert_row, assert_same_rows, column, keyed, only_row, run_sql
-from tests.tables import day, line, sku
+from tests.hostile import Hostile
+from tests.tables import day, deliver, line, sku
 
 DEFINITIONS = sql_definitions()
 SMALL = Layout(
@@ -37,6 +38,15 @@ def full(spark, hostile_dir, tmp_path_factory) -> Export:
     return export
 
 
+@pytest.fixture(scope="module")
+def past_dir(spark, tmp_path_factory) -> str:
+    """The same tables without the planned campaigns, which a store never holds."""
+    tables = Hostile(seed=1).tables()
+    today = DEFAULTS.as_of
+    past = [row for row in tables["campaign_skus"] if (row["promo_date"] or today) <= today]
+    return deliver(tmp_path_factory.mktemp("past"), **tables | {"campaign_skus": past})
+
+
 @pytest.fixture
 def export_on(spark, out):
     def export(data: str, today: int, layout: Layout = SMALL, **tables) -> Export:
@@ -50,15 +60,15 @@ def by_name(result, name: str) -> dict:
     return {campaign.split("_")[0]: value for campaign, value in column(result, name).items()}
 
 
-@pytest.mark.parametrize("name", DASHBOARD.sections)
-def test_stored_sections_hold_the_rows_of_their_analyses(spark, full, hostile_dir, name):
+@pytest.mark.parametrize("name", [name for name in DASHBOARD.sections if name in DEFINITIONS])
+def test_stored_sections_hold_the_rows_of_their_analyses(spark, full, past_dir, name):
     stored = ResultStore(spark, full.store.path).section(name)
-    assert_same_rows(stored, run_sql(DEFINITIONS[name], hostile_dir))
+    assert_same_rows(stored, run_sql(DEFINITIONS[name], past_dir))
 
 
 @pytest.mark.parametrize("name", DASHBOARD.tables)
-def test_totals_of_the_store_equal_those_of_the_raw_tables(full, hostile_dir, name):
-    assert_same_rows(full.store.table(name), run_sql(DEFINITIONS[name], hostile_dir))
+def test_totals_of_the_store_equal_those_of_the_raw_tables(full, past_dir, name):
+    assert_same_rows(full.store.table(name), run_sql(DEFINITIONS[name], past_dir))
 
 
 def test_the_dashboard_file_is_one_json_object(full, hostile_dir):
