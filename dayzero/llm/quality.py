@@ -17,7 +17,9 @@ from dayzero.llm.arrays import ROW_BYTES, text_blocks
 from dayzero.llm.inputs import TEXT, texts_of
 from dayzero.llm.subwords import Subwords
 
-BLOCK_BYTES = 4 * 2**20
+# The text whose features are worked out at once.
+SCORING_BYTES = 4 * 2**20
+TRAINING_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class QualityModel:
         def quality(texts: pa.Array) -> pa.Array:
             means = [
                 Subwords.of(block["text"], buckets, gram_lengths).means(margins.value)
-                for block in text_blocks([pa.record_batch({"text": texts})], BLOCK_BYTES)
+                for block in text_blocks([pa.record_batch({"text": texts})], SCORING_BYTES)
             ]
             return pa.array(np.exp(-np.logaddexp(0, -prior - np.concatenate([[], *means]))))
 
@@ -110,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample = training_sample(docs, labels, training)
     bags = [
         bag
-        for block in text_blocks(sample.to_batches(), BLOCK_BYTES)
+        for block in text_blocks(sample.to_batches(), TRAINING_BYTES)
         for bag in Subwords.of(block["text"], training.buckets, training.gram_lengths).bags()
     ]
     return _descend(bags, sample["label"].to_numpy(), training)

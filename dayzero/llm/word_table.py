@@ -27,6 +27,9 @@ BLOCK_BYTES = 16 * 2**20
 # What one task remembers. Words beyond that are worked out again when they recur.
 TABLE_BYTES = 128 * 2**20
 WORDS_PER_LOOKUP = 1_000_000
+# A block sends a parcel to every bucket of a table. So that parcels stay large, a job with several
+# times this many shuffle partitions divides its tasks among as many tables.
+BUCKETS_PER_TABLE = 256
 PARCEL = "block STRING, bucket INT, content BINARY"
 
 
@@ -72,7 +75,8 @@ class WordJoin:
         so that both readings, and any that replaces a lost executor's, form the same blocks.
         """
         texts = texts_of(docs).sortWithinPartitions("doc_id", F.xxhash64("text"))
-        buckets = shuffle_partitions(docs)
+        tables = max(shuffle_partitions(docs) // BUCKETS_PER_TABLE, 1)
+        buckets = shuffle_partitions(docs) // tables
 
         def coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             task = TaskContext.get().partitionId()
@@ -80,7 +84,8 @@ class WordJoin:
                 words, documents = self.code(block)
                 hashes = word_hashes(words.to_pylist())
                 name = f"{task}-{number}-{xxhash.xxh64_hexdigest(hashes)}"
-                yield name, words, (hashes % buckets).astype(np.int32), documents
+                bucket_of = task % tables * buckets + (hashes % buckets).astype(np.int32)
+                yield name, words, bucket_of, documents
 
         def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, words, bucket_of, _ in coded_blocks(batches):
@@ -97,7 +102,7 @@ class WordJoin:
 
         answers = (
             texts.mapInArrow(send_words, PARCEL)
-            .repartitionById(buckets, "bucket")
+            .repartitionById(tables * buckets, "bucket")
             .mapInArrow(self._answer, PARCEL)
         )
         return (

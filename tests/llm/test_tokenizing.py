@@ -85,7 +85,9 @@ def test_plain_text_is_cut_into_single_pretokens(tokenizers):
     assert cut.to_pylist() == [["Hé", ",", " 12", " mo", "!", "\n", "Nu"]]
 
 
-def test_odd_rows_in_many_blocks_are_counted_as_by_the_library(spark):
+def test_odd_rows_in_several_tables_are_counted_as_by_the_library(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    monkeypatch.setattr(word_table, "BUCKETS_PER_TABLE", 2)
     counts = count_tokens(documents(spark, odd_rows()), BYTE_LEVEL, block_bytes=600)
     assert unordered(counts) == unordered(lengths_of(odd_rows()))
 
