@@ -28,10 +28,15 @@ HAS_DIRECTION = f"{IS_FINITE_VECTOR} AND exists(embedding, x -> x != 0)"
 DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low)"
 # Spark splits an interval into so many parts at a time.
 FAN_OUT = 8
+SMALL_BLOCK_ROWS = 8_192
+MAX_BLOCK_COMPONENTS = 2**22
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.95, grid_axes: int = 8, block_rows: int = 8_192
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    grid_axes: int = 8,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` of every row.
 
@@ -56,8 +61,10 @@ def embedding_groups(
         f"{folder}/distinct",
     )
     sequence = _in_grid_order(distinct, grid_axes, epsilon(threshold))
+    count, length = distinct.agg(F.count("*"), F.avg("length")).first()
+    block_rows = block_rows or _block_rows(count, length or 1, shuffle_partitions(rows))
     sequence = sequence.select("*", *named(block=f"node DIV {block_rows}"))
-    blocks = math.ceil(distinct.count() / block_rows)
+    blocks = math.ceil(count / block_rows)
     sides = near_blocks(sequence, blocks, grid_axes, epsilon(threshold)).select(
         "*", *named(block="explode(array_distinct(array(first, second)))")
     )
@@ -119,6 +126,12 @@ def near_blocks(sequence: DataFrame, blocks: int, axes: int, reach: float) -> Da
     return pairs.select("first", "second")
 
 
+def _block_rows(count: int, length: float, tasks: int) -> int:
+    """Larger blocks are copied less often, but each task should get a few pairs that fit in it."""
+    for_all_tasks = max(count // math.isqrt(8 * tasks), SMALL_BLOCK_ROWS)
+    return min(for_all_tasks, math.ceil(MAX_BLOCK_COMPONENTS / length))
+
+
 def _in_grid_order(vectors: DataFrame, axis_count: int, cell_width: float) -> DataFrame:
     """Add the `coordinates`, and as `node` the position in the order of the cells.
 

@@ -17,6 +17,7 @@ from dayzero.sources.workspace import fresh_path, written
 
 BLOCK = "length INT, block BIGINT, vec_ids ARRAY<BIGINT>, lowest BIGINT, slices BINARY"
 MATCH = "query_id BIGINT, vec_id BIGINT, score DECIMAL(38, 0)"
+FEWEST_QUERIES = 64
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class BitSlicedIndex:
         )
         return cls(written(blocks, fresh_path(blocks.sparkSession, "bit-slices")), count, scale)
 
-    def top_k(self, queries: DataFrame, k: int = 5, batch_rows: int = 256) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int = 5, batch_rows: int = 4_096) -> DataFrame:
         """Each query's `k` highest inner products: `query_id`, `rank`, `vec_id` and `score`.
 
         Its candidates are the indexed rows of the same length, except those with its own id; a
@@ -56,7 +57,10 @@ class BitSlicedIndex:
 
         Each batch of queries meets each block once, and only `k` rows per query leave a meeting.
         """
-        batch_count = max(math.ceil(queries.count() / batch_rows), 1)
+        # Large batches copy the index least often. Smaller ones only serve to keep all tasks busy.
+        count, tasks = queries.count(), shuffle_partitions(queries)
+        for_all_tasks = min(tasks // self.block_count, count // FEWEST_QUERIES)
+        batch_count = max(math.ceil(count / batch_rows), for_all_tasks, 1)
         batches = (
             _quantised(queries, self.scale)
             .groupBy("vec_id")
@@ -67,7 +71,7 @@ class BitSlicedIndex:
         )
         blocks = self.blocks.select("*", *named(batch=f"explode(sequence(0L, {batch_count - 1}))"))
         # A meeting is much work for few bytes, so Spark must not merge the tasks by their size.
-        meeting, tasks = ["length", "block", "batch"], shuffle_partitions(queries)
+        meeting = ["length", "block", "batch"]
         matches = (
             blocks.repartition(tasks, *meeting)
             .join(batches.repartition(tasks, *meeting).hint("merge"), meeting)
