@@ -38,6 +38,7 @@ def _large_star(links: DataFrame) -> DataFrame:
         with_group_min(_both_ways(links), "node", "neighbour", "smallest")
         .where("neighbour > node")
         .select(*named(node="neighbour", root="least(node, smallest)"))
+        .distinct()
     )
 
 
