@@ -53,9 +53,11 @@ def write_texts(docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id
     and other columns are ignored.
     """
     tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
+    # Each Python worker keeps its copy of a broadcast value, so its table serves all its tasks.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Batches) -> Batches:
-        table = WordTable(tokenizer.encode)
+        table = per_worker.value.setdefault("table", WordTable(tokenizer.encode))
         for block in text_blocks(batches, ENCODE_BYTES):
             pretokens, slots = code_words(tokenizer.cut(block["text"]))
             ids = ids_by_position(slots, table.look_up(pretokens), last=end_id)

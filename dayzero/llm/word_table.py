@@ -24,8 +24,8 @@ from dayzero.llm.inputs import texts_of
 from dayzero.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = 16 * 2**20
-# What one task remembers. Words beyond that are worked out again when they recur.
-TABLE_BYTES = 128 * 2**20
+# What one table remembers. Words beyond that are worked out again when they recur.
+TABLE_BYTES = 64 * 2**20
 WORDS_PER_LOOKUP = 1_000_000
 # A block sends a parcel to every bucket of a table. So that parcels stay large, a job with several
 # times this many shuffle partitions divides its tasks among as many tables.
@@ -34,7 +34,7 @@ PARCEL = "block STRING, bucket INT, content BINARY"
 
 
 class WordTable:
-    """One task's table of words, which asks `describe` only about those that it has not seen."""
+    """A table of words in memory, which asks `describe` only about those that it has not seen."""
 
     def __init__(self, describe: Callable[[pa.Array], pa.Array]):
         self._describe = describe
