@@ -1,7 +1,6 @@
 """Each operator applied to a whole table of a data folder, with the standard build's choices."""
 
 import hashlib
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -143,18 +142,10 @@ def stored_tokens(
     tokenizer = tokenizer_file(recipe.STORAGE_TOKENIZER, tokenizer_dir)
     documents = read_table(spark, data_dir, "documents")
     token_files.write_texts(documents, folder, tokenizer, recipe.END_ID)
-    return token_files.read_ids(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "bigint")("ids").alias("ids_crc32"),
-    )
+    stored = token_files.read_ids(spark, folder)
+    return stored.select("doc_id", "start", *named(n_tokens="bigint(size(ids))"), "ids_crc32")
 
 
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in each_list(lists)]
     return pa.array(digests, pa.string())
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids.astype("<u4")) for ids in each_list(lists)], pa.int64())

@@ -8,6 +8,7 @@ result.
 """
 
 import json
+import zlib
 from collections.abc import Callable, Collection, Iterator
 from itertools import chain
 from pathlib import Path
@@ -73,8 +74,9 @@ def write_ids(encoded: DataFrame, folder: str, vocabulary_size: int) -> None:
 
 
 def read_ids(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
-    """The stored documents: `doc_id`, `ids`, and as `start` the number of ids before them.
+    """The stored documents: `doc_id`, as `start` the number of ids before them, and their `ids`.
 
+    `ids_crc32` takes the ids as little-endian 32-bit integers, so stores of any width compare.
     With `doc_ids`, only the files whose range holds one of them are opened, and only their frames
     are fetched and decompressed. A frame that fails its checksum fails the job.
     """
@@ -90,7 +92,7 @@ def read_ids(spark: SparkSession, folder: str, doc_ids: Collection[int] | None =
     return (
         with_totals_before(manifest, ["number"], start="tokens", task="1")
         .repartitionById(max(manifest.count(), 1), F.col("task").cast("int"))
-        .mapInArrow(read, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>")
+        .mapInArrow(read, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>, ids_crc32 BIGINT")
     )
 
 
@@ -161,10 +163,12 @@ def _read_file(root: str, entry: dict, wanted: frozenset[int] | None) -> Batches
         for run in filter(len, np.split(chosen, np.flatnonzero(apart) + 1)):
             first, end = run[0], run[-1] + 1
             ids = np.frombuffer(b"".join(reader.frames(first, end)), f"<u{entry['id_bytes']}")
+            lists = lists_of(starts[first : end + 1] - starts[first], ids.astype(np.int32))
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(doc_ids[first:end], pa.int64()),
                     "start": entry["start"] + starts[first:end],
-                    "ids": lists_of(starts[first : end + 1] - starts[first], ids.astype(np.int32)),
+                    "ids": lists,
+                    "ids_crc32": [zlib.crc32(own.astype("<u4")) for own in each_list(lists)],
                 }
             )

@@ -65,7 +65,7 @@ def test_a_large_vocabulary_gets_four_bytes_and_no_id_is_cut_short(spark, tmp_pa
     rows = [(1, [70_000, None, 3]), (2, None), (3, [5])]
     encoded = spark.createDataFrame(rows, "doc_id INT, ids ARRAY<BIGINT>")
     write_ids(encoded, str(tmp_path / "wide"), vocabulary_size=70_001)
-    stored = unordered(read_ids(spark, str(tmp_path / "wide")))
+    stored = unordered(read_ids(spark, str(tmp_path / "wide")).drop("ids_crc32"))
     assert stored == [(1, 0, [70_000, 3]), (2, 2, []), (3, 2, [5])]
     with pytest.raises(PythonException, match="outside the vocabulary"):
         write_ids(encoded, str(tmp_path / "narrow"), vocabulary_size=50_000)
