@@ -17,26 +17,31 @@ BEGIN = "<s>"
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that instruction-tuned models commonly obey as well.
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]")
+TRAINED_ROLES = ("assistant",)
 BRANCH = ("conv_id", "branch")
 PAGE_CHARS = 1_024
 
 
 def format_chats(
-    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = TRAINED_ROLES
 ) -> DataFrame:
-    """The best paths of each reply tree (see `best_branches`), each as one conversation.
+    """The `best_branches` of each reply tree, formatted by `format_branches`."""
+    return format_branches(best_branches(messages, branches), trained_roles)
+
+
+def format_branches(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES) -> DataFrame:
+    """Each chosen branch as one conversation.
 
     The result has `conv_id`, `branch`, `branch_score`, the `formatted` text and `loss_spans`: for
     each turn of a trained role, the `start` and exclusive `end` of its text, in characters. A null
-    role or text is empty. A tree may be of any size, but one path must fit in one row.
+    role or text is empty. A tree may be of any size, but one branch must fit in one row.
     """
     header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
     so_far = Window.partitionBy(*BRANCH).orderBy("turn")
     end = len(BEGIN) + F.sum(F.length("piece")).over(so_far) - len(TURN_END)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
-        best_branches(messages, branches)
-        .withColumn("body", escape(F.col("text")))
+        turns.withColumn("body", escape(F.col("text")))
         .withColumn("piece", F.concat(header, "body", F.lit(TURN_END)))
         .withColumn("end", end)
         .groupBy(*BRANCH, "branch_score")

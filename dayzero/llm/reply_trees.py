@@ -1,26 +1,25 @@
-"""Choosing conversations from trees of messages and their alternative replies."""
+"""Choosing conversations from trees of messages and their alternative replies.
+
+Paths are found and ranked on ids alone. The texts move only to join the chosen paths.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from dayzero.functions.expressions import named
+from dayzero.operators.joins import stacked
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.operators.ranking import top_per_group
 from dayzero.sources.workspace import fresh_path, written
 
 # Messages are joined by these structs, in which a null id equals a null id.
-NODE = "named_struct('conv_id', conv_id, 'message_id', message_id)"
-PARENT = "IF(parent_id IS NULL, NULL, named_struct('conv_id', conv_id, 'message_id', parent_id))"
-
-
-def thread_turns(conversations: DataFrame) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into messages that answer the row before.
-
-    Every row is a message, repeated ones too. Rows go by turn, then role, then text, nulls last.
-    """
-    order = "turn NULLS LAST, role NULLS LAST, text NULLS LAST"
-    number = f"row_number() OVER (PARTITION BY conv_id ORDER BY {order})"
-    return conversations.select("conv_id", "role", "text", *named(message_id=number)).select(
-        "*", *named(parent_id="nullif(message_id - 1, 0)", score="0D")
-    )
+LINK = {
+    "node": "named_struct('conv_id', conv_id, 'message_id', message_id)",
+    "above": "nvl2(parent_id, named_struct('conv_id', conv_id, 'message_id', parent_id), NULL)",
+    "score": "coalesce(nanvl(double(score), 0D), 0D)",
+}
+ON_BRANCH = ("branch", "branch_score", "turn", "role", "text")
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -35,59 +34,79 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     or under a cycle have no root and are left out. Of rows that share both ids, null ones included,
     the smallest counts.
     """
-    unique = messages.select(
-        *named(node=NODE, above=PARENT, score="coalesce(nanvl(double(score), 0D), 0D)"),
-        "role",
-        "text",
-    ).groupBy("node")
-    links = unique.agg(*named(row="min(struct(above, score))")).select("node", "row.*")
-    contents = unique.agg(*named(row="min(struct(above, score, role, text))"))
-
-    levels = _climb(links)
+    contents = (
+        messages.select(*named(**LINK), "role", "text")
+        .groupBy("node")
+        .agg(*named(row="min(struct(above, score, role, text))"))
+        .select("node", "row.role", "row.text")
+    )
+    return _best_paths(messages, branches).join(contents, "node").select("conv_id", *ON_BRANCH)
+
+
+def turn_branches(conversations: DataFrame) -> DataFrame:
+    """`best_branches` for rows of `conv_id`, `turn`, `role` and `text` that answer the row before.
+
+    Every row is a message, repeated ones too. Rows go by turn, nulls last, and ties in an order
+    that role and text fix. Such a tree is a single path, so its texts can go straight to the task
+    that formats it, in one shuffle.
+    """
+    place = "struct(turn IS NULL, turn, role, xxhash64(text))"
+    rows = conversations.select("conv_id", "role", "text", *named(place=place))
+    number = "row_number() OVER (PARTITION BY conv_id ORDER BY place NULLS LAST)"
+    replies = rows.select("conv_id", *named(message_id=number)).select(
+        "*", *named(parent_id="nullif(message_id - 1, 0)", score="0D")
+    )
+    return (
+        stacked(rows, _best_paths(replies, branches=1))
+        .select("*", *named(message_id=f"coalesce(node.message_id, {number})"))
+        .groupBy("conv_id", "message_id")
+        .agg(*named(**{name: f"max({name})" for name in ON_BRANCH}))
+        .drop("message_id")
+    )
+
+
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
+    """`conv_id`, `branch`, `branch_score`, `node` and `turn` of each message on a chosen path."""
+    links = messages.select(*named(**LINK)).groupBy("node")
+    levels = _climb(links.agg(*named(row="min(struct(above, score))")).select("node", "row.*"))
     parents = levels[0].select(*named(node="above")).distinct()
-    paths = (
-        levels[-1]
+    to_leaves = (
+        reduce(DataFrame.union, levels)
         .where("above IS NULL")
         .join(parents, "node", "left_anti")
         .select("node", "node.conv_id", *named(branch_score="score / length", turn="length - 1"))
     )
-    chosen = top_per_group(paths, "conv_id", "branch_score DESC, turn DESC, node", branches)
-    return (
-        _with_ancestors(chosen, levels[:-1])
-        .join(contents, "node")
-        .select("conv_id", *named(branch="rank_no"), "branch_score", "turn", "row.role", "row.text")
-    )
+    chosen = top_per_group(to_leaves, "conv_id", "branch_score DESC, turn DESC, node", branches)
+    return _with_ancestors(chosen.withColumnRenamed("rank_no", "branch"), levels[:-1])
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Extend the path from every message towards its root, doubling it with each self-join.
 
-    Level k has for each `node` the `length` and total `score` of a path of up to 2^k messages, and
-    the message `above` that path, if any. Only ids move, and every level is stored. When a level
-    completes no further path, those still open go round in a cycle.
+    Level k has the paths that were still open before it: for each `node` the `length` and total
+    `score` of up to 2^k messages, and the message `above` them, if any. Finished trees are no
+    longer shuffled. When a level completes no path, those still open go round in a cycle.
     """
     folder = fresh_path(links.sparkSession, "reply-paths")
     paths, levels, were_open = links.select("*", *named(length="1L")), [], None
     while True:
-        paths = written(paths, f"{folder}/{len(levels)}")
-        levels.append(paths)
-        unfinished = paths.where("above IS NOT NULL")
+        levels.append(written(paths, f"{folder}/{len(levels)}"))
+        unfinished = levels[-1].where("above IS NOT NULL")
         are_open = unfinished.count()
         if are_open in (0, were_open):
             return levels
         were_open = are_open
-        upper = paths.select(*named(above="node", upper="struct(above, score, length)"))
-        paths = (
-            unfinished.join(upper, "above", "left")
-            .select(
-                "node",
-                *named(
-                    above="upper.above",
-                    score="score + coalesce(upper.score, 0)",
-                    length="length + coalesce(upper.length, 0)",
-                ),
-            )
-            .unionByName(paths.where("above IS NULL"))
+        longest = unfinished.union(reduce(DataFrame.union, levels).where("above IS NULL"))
+        upper = narrowed_to(longest, unfinished, "xxhash64(node.conv_id)").select(
+            *named(above="node", upper="struct(above, score, length)")
+        )
+        paths = unfinished.join(upper, "above", "left").select(
+            "node",
+            *named(
+                above="upper.above",
+                score="score + coalesce(upper.score, 0)",
+                length="length + coalesce(upper.length, 0)",
+            ),
         )
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from dayzero.functions.expressions import named, total
 from dayzero.llm import mixing, recipe, token_files
 from dayzero.llm.arrays import each_list
-from dayzero.llm.chat import format_chats, parse_turns, trained_texts
+from dayzero.llm.chat import format_branches, parse_turns, trained_texts
 from dayzero.llm.embedding_dedup import embedding_groups
 from dayzero.llm.inputs import read_table, tokenizer_file
 from dayzero.llm.repeats import remove_repeats
-from dayzero.llm.reply_trees import thread_turns
+from dayzero.llm.reply_trees import turn_branches
 from dayzero.llm.search import BitSlicedIndex
 from dayzero.llm.sentence_pieces import PieceModel
 from dayzero.llm.simhash import simhash_groups
@@ -100,7 +100,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     turns = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
     return (
-        format_chats(thread_turns(conversations))
+        format_branches(turn_branches(conversations))
         .withColumn("turns", parse_turns(formatted))
         .withColumn("trained", F.array_join(trained_texts(formatted, F.col("loss_spans")), ""))
         .select(

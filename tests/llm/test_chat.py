@@ -11,9 +11,16 @@ from operator import itemgetter
 
 from pyspark.sql import functions as F
 
-from dayzero.llm.chat import CONTROL_STRINGS, escape, format_chats, parse_turns, trained_texts
+from dayzero.llm.chat import (
+    CONTROL_STRINGS,
+    escape,
+    format_branches,
+    format_chats,
+    parse_turns,
+    trained_texts,
+)
 from dayzero.llm.inputs import read_table
-from dayzero.llm.reply_trees import best_branches, thread_turns
+from dayzero.llm.reply_trees import best_branches, turn_branches
 from dayzero.llm.reports import chat_digests
 from tests.llm.corpus import runs_python, table_rows, unordered, with_clashes
 
@@ -72,7 +79,7 @@ def test_any_role_and_text_survive_the_round_trip(spark):
     rows = [(n, turn, *said) for n, turns in chats.items() for turn, said in enumerate(turns)]
     conversations = with_clashes(spark.createDataFrame(rows, TURNS))
     formatted = F.col("formatted")
-    read_back = format_chats(thread_turns(conversations)).select(
+    read_back = format_branches(turn_branches(conversations)).select(
         "conv_id", parse_turns(formatted), trained_texts(formatted, F.col("loss_spans"))
     )
     assert {n: (list(map(tuple, turns)), mask) for n, turns, mask in read_back.collect()} == {
@@ -85,10 +92,12 @@ def test_any_role_and_text_survive_the_round_trip(spark):
 
 def test_every_row_is_a_turn_even_if_repeated_tied_or_unnumbered(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
-    report = chat_digests(spark.createDataFrame([*rows, (2, 5, None, None)], TURNS))
-    turns = [("user", text) for text in ("a", "a", "b", "last")]
-    expected = [(1, *digests(turns)), (2, *digests([("", "")]))]
-    assert unordered(report.drop("formatted_chars")) == expected
+    rows += [(2, *row[1:]) for row in reversed(rows)] + [(None, 5, None, None)]
+    report = chat_digests(spark.createDataFrame(rows, TURNS)).drop("formatted_chars")
+    found = {row.conv_id: row[1:] for row in report.collect()}
+    orders = [digests([("user", text) for text in (*tied, "last")]) for tied in ("aab", "baa")]
+    assert found[1] == found[2] in orders
+    assert found[None] == digests([("", "")])
 
 
 def test_no_rows_give_no_conversations(spark):
