@@ -20,6 +20,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 SHINGLES_PER_TALLY = 2**16 - 1
+# Tells apart the different documents that share an id or lack one.
+CONTENT = f"xxhash64(bigint(doc_id), {TEXT})"
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -61,14 +63,14 @@ def drop_near_duplicates(
     Rows equal in id and text are one document, of which one row stays. Different texts that share
     their group's smallest id all stay.
     """
-    keepers = (
-        _groups(docs, shingle_words, max_distance)
-        .where("doc_id <=> component_id")
-        .select(*named(key="struct(doc_id, content)"))
+    identity = named(id="coalesce(bigint(doc_id), 0)")
+    keepers = _groups(docs, shingle_words, max_distance).where("doc_id <=> component_id")
+    rows = docs.select(F.struct("*").alias("row"), *identity, *named(content=CONTENT))
+    return (
+        top_per_group(rows, "id, content", "id", 1)
+        .join(keepers.select(*identity, "content"), ["id", "content"], "left_semi")
+        .select("row.*")
     )
-    key = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS content)"
-    rows = docs.select(F.struct("*").alias("row"), *named(key=key))
-    return top_per_group(rows, "key", "key", 1).join(keepers, "key", "left_semi").select("row.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -80,7 +82,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     folder = fresh_path(docs.sparkSession, "simhash")
     documents = written(
         texts_of(docs).select(
-            "doc_id", fingerprints("text").alias("fingerprint"), F.xxhash64("text").alias("content")
+            "doc_id", fingerprints("text").alias("fingerprint"), *named(content=CONTENT)
         ),
         f"{folder}/documents",
     )
