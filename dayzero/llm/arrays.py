@@ -1,6 +1,6 @@
 """Arrow and NumPy steps that tasks apply to whole blocks of documents at once."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,6 +11,8 @@ import xxhash
 
 # What a row costs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
+# Cutting needs many times the memory of its text, so it takes this much at a time.
+CUT_BYTES = 2**20
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -30,6 +32,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
     for _, slices in groupby(numbered_slices(), itemgetter(0)):
         yield pa.concat_batches([rows for _, rows in slices])
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return Arrow's freed buffers to the system, as a Python worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -80,8 +88,12 @@ def uncut(texts: pa.Array) -> pa.ListArray:
     return lists_of(np.arange(len(texts) + 1), texts.cast(pa.string()))
 
 
-def code_words(words: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
-    """The different words of some documents, and each document as slots in that vocabulary."""
+def code_words(
+    texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]
+) -> tuple[pa.Array, pa.ListArray]:
+    """The different words that texts are cut into, and each text as slots in that vocabulary."""
+    portions = text_blocks([pa.record_batch({"text": texts})], CUT_BYTES)
+    words = pa.concat_arrays([cut(portion["text"]) for portion in portions])
     coded = words.flatten().dictionary_encode()
     return coded.dictionary, lists_of(list_offsets(words), coded.indices)
 

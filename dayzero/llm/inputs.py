@@ -11,6 +11,7 @@ from dayzero.functions.expressions import named
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 # NaN sorts above infinity in Spark, and a null component makes the whole condition null.
 IS_FINITE_VECTOR = "size(embedding) > 0 AND forall(embedding, x -> abs(x) < double('inf'))"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,9 +21,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and a `text` that is never null, so that no other column can get in the way."""
+    keep_batches_small(docs.sparkSession)
     return docs.select(*named(doc_id="bigint(doc_id)", text=TEXT))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session says otherwise.
+
+    Every task holds a batch several times over outside the JVM's heap, and texts fill the default
+    of 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import named
 from dayzero.llm.arrays import ROW_BYTES, text_blocks
-from dayzero.llm.inputs import TEXT, texts_of
+from dayzero.llm.inputs import TEXT, keep_batches_small, texts_of
 from dayzero.llm.subwords import Subwords
 
 # The text whose features are worked out at once.
@@ -70,6 +70,7 @@ class QualityModel:
 
         Nothing but the text enters a score, and no row is shuffled.
         """
+        keep_batches_small(spark)
         # The layer is linear, so it can be applied to the embeddings before they are averaged.
         margins = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
         buckets, gram_lengths = len(self.embeddings), self.gram_lengths

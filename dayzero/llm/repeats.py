@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import Sql, named
 from dayzero.llm.arrays import each_list, text_blocks
-from dayzero.llm.inputs import TEXT
+from dayzero.llm.inputs import TEXT, keep_batches_small
 from dayzero.llm.units import Units, cut_out
 
 BLOCK_BYTES = 2 * 2**20
@@ -29,6 +29,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), priority: Sql = "0")
     empty ones included, is unchanged. Rows equal in id, text and priority are one document and get
     the same result.
     """
+    keep_batches_small(docs.sparkSession)
     rows = docs.select(
         F.struct("*").alias("row"), *named(doc_id="bigint(doc_id)", text=TEXT, priority=priority)
     ).withColumn("content", F.xxhash64("text", "priority"))

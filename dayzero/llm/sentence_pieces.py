@@ -52,7 +52,7 @@ class PieceModel:
         ends = self._ends if add_ends else []
 
         def code(block: pa.RecordBatch) -> tuple[pa.Array, pa.RecordBatch]:
-            chunks, slots = code_words((cut_chunks if has_chunks else uncut)(block["text"]))
+            chunks, slots = code_words(block["text"], cut_chunks if has_chunks else uncut)
             return chunks, pa.record_batch({"doc_id": block["doc_id"], "slots": slots})
 
         def describe(chunks: pa.Array) -> pa.Array:

@@ -41,7 +41,7 @@ class Subwords:
     def of(cls, texts: pa.Array, buckets: int, gram_lengths: range) -> "Subwords":
         """The features of texts that are not null."""
         closed = pc.binary_join_element_wise(texts.cast(pa.string()), END_OF_TEXT, " ")
-        words, coded = code_words(pc.utf8_split_whitespace(pc.utf8_ltrim_whitespace(closed)))
+        words, coded = code_words(pc.utf8_ltrim_whitespace(closed), pc.utf8_split_whitespace)
         offsets, slots = list_offsets(coded), coded.flatten().to_numpy()
         hashes = word_hashes(words.to_pylist())
 

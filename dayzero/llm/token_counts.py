@@ -27,7 +27,7 @@ def count_tokens(
     tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
 
     def code(block: pa.RecordBatch) -> tuple[pa.Array, pa.RecordBatch]:
-        pretokens, slots = code_words(tokenizer.cut(block["text"]))
+        pretokens, slots = code_words(block["text"], tokenizer.cut)
         sizes = {"doc_id": block["doc_id"], "n_bytes": pc.binary_length(block["text"])}
         return pretokens, pa.record_batch(sizes | _frequencies(slots))
 

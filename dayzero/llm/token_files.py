@@ -60,7 +60,7 @@ def write_texts(docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id
     def encode(batches: Batches) -> Batches:
         table = per_worker.value.setdefault("table", WordTable(tokenizer.encode))
         for block in text_blocks(batches, ENCODE_BYTES):
-            pretokens, slots = code_words(tokenizer.cut(block["text"]))
+            pretokens, slots = code_words(block["text"], tokenizer.cut)
             ids = ids_by_position(slots, table.look_up(pretokens), last=end_id)
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayzero.llm.arrays import offsets_of, text_blocks, word_hashes
+from dayzero.llm.arrays import offsets_of, release_memory, text_blocks, word_hashes
 from dayzero.llm.inputs import texts_of
 from dayzero.operators.skew import shuffle_partitions
 
@@ -27,6 +27,7 @@ BLOCK_BYTES = 16 * 2**20
 # What one table remembers. Words beyond that are worked out again when they recur.
 TABLE_BYTES = 64 * 2**20
 WORDS_PER_LOOKUP = 1_000_000
+ROWS_PER_JOIN = 500
 # A block sends a parcel to every bucket of a table. So that parcels stay large, a job with several
 # times this many shuffle partitions divides its tasks among as many tables.
 BUCKETS_PER_TABLE = 256
@@ -127,14 +128,18 @@ class WordJoin:
                     pending, waiting = [], 0
 
     def _join_back(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Bring the buckets' answers into the order of the block's slots, and resolve its rows."""
         contents = answers.sort_by("bucket")["content"]
         nothing = self.describe(pa.array([], pa.string()))
         values = pa.concat_arrays([nothing, *(_unpack(content)["item"] for content in contents)])
         routes = [_unpack(content)["bucket"] for content in block["routes"]]
         if [*map(len, routes)] != [len(values)]:
             raise RuntimeError("The documents differed between two readings. Store them first.")
-        place_of_slot = pc.sort_indices(pc.sort_indices(routes[0]))
-        return self.resolve(_unpack(block["documents"][0]), values.take(place_of_slot))
+        values = values.take(pc.sort_indices(pc.sort_indices(routes[0])))
+        documents = pq.ParquetFile(block["documents"][0].as_buffer())
+        portions = documents.iter_batches(ROWS_PER_JOIN, use_threads=False)
+        release_memory()
+        return pa.concat_tables(self.resolve(portion, values) for portion in portions)
 
 
 def _parcels(blocks: pa.Array, buckets: pa.Array, items: pa.Array, sizes) -> pa.RecordBatch:
