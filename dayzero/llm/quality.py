@@ -16,6 +16,8 @@ from dayzero.functions.expressions import named
 from dayzero.llm.arrays import ROW_BYTES, text_blocks
 from dayzero.llm.inputs import TEXT, keep_batches_small, texts_of
 from dayzero.llm.subwords import Subwords
+from dayzero.operators.narrowing import narrowed_to
+from dayzero.sources.workspace import pinned
 
 # The text whose features are worked out at once.
 SCORING_BYTES = 4 * 2**20
@@ -120,26 +122,28 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The `text` and `label` of a uniform sample of labelled documents, within both bounds."""
-    texts = texts_of(docs)
+    """The `text` and `label` of a uniform sample of labelled documents, within both bounds.
+
+    The draw needs only ids, so the corpus's texts are scanned once and none is shuffled.
+    """
+    texts, usable = texts_of(docs), labels.where("label IN (0, 1)").select("doc_id", "label")
     targets = (
-        labels.where("label IN (0, 1)").groupBy("doc_id").agg(*named(label="double(avg(label))"))
-    )
-    drawn = (
-        texts.groupBy("doc_id")
-        .agg(*named(size=f"sum(octet_length(text) + {ROW_BYTES})"))
-        .join(targets, "doc_id")
-        .orderBy(F.xxhash64("doc_id", F.lit(training.seed)))
+        usable.groupBy("doc_id")
+        .agg(*named(label="double(avg(label))", ticket=f"xxhash64(doc_id, {training.seed})"))
+        .join(narrowed_to(texts.select("doc_id"), usable, "doc_id").distinct(), "doc_id")
+        .orderBy("ticket")
         .limit(training.max_documents)
-        .toArrow()
     )
-    room, fits = training.max_bytes, []
-    for size in drawn["size"].to_pylist():
-        fits.append(size <= room)
-        room -= size * fits[-1]
-    chosen = docs.sparkSession.createDataFrame(drawn.filter(pa.array(fits, pa.bool_())))
-    sample = texts.join(F.broadcast(chosen), "doc_id").toArrow()
-    return sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    drawn = pinned(texts.join(F.broadcast(targets), "doc_id"))
+    sizes = drawn.groupBy("ticket").agg(*named(size=f"sum(octet_length(text) + {ROW_BYTES})"))
+    room, chosen = training.max_bytes, []
+    for ticket, size in sorted(sizes.collect()):
+        if size <= room:
+            room -= size
+            chosen.append(ticket)
+    tickets = docs.sparkSession.createDataFrame(pa.table({"ticket": pa.array(chosen, pa.int64())}))
+    sample = drawn.join(F.broadcast(tickets), "ticket").toArrow()
+    return sample.sort_by([("ticket", "ascending"), ("text", "ascending")])
 
 
 def _descend(
