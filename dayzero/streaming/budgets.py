@@ -63,11 +63,7 @@ def stream_budget_burn(
                 burn.upsert(_burn(upsert_days(spend, sums), budgets))
 
         if entries.exists():
-            before = spend.read().withColumnRenamed("discount_value", "before")
-            compared = _instants(entries.read(), keys).join(before, INSTANT, "full")
-            changed = written(compared.where("NOT discount_value <=> before"), f"{folder}/changed")
-            if not changed.isEmpty():
-                spend.upsert(changed, withdraw="discount_value IS NULL")
+            _correct(spend, _instants(entries.read(), keys), f"{folder}/corrections")
         so_far = budgets.join(_burn(spend.read(), budgets), budgets.columns, "left")
         burn.replace(so_far.fillna(0, ["spend", "burn_pct"]))
         run_stream(funded, store, output_dir, pace)
@@ -87,6 +83,15 @@ def _instants(entries: DataFrame, keys: DataFrame) -> DataFrame:
     return owned.groupBy(*INSTANT).agg(*named(discount_value=total("discount_value")))
 
 
+def _correct(spend: StoredTable, instants: DataFrame, scratch_path: str) -> None:
+    """Make the stored sums equal these, writing only the rows that differ."""
+    stored = spend.read().withColumnRenamed("discount_value", "old")
+    compared = instants.join(stored, INSTANT, "full")
+    changed = written(compared.where("NOT discount_value <=> old"), scratch_path)
+    if not changed.isEmpty():
+        spend.upsert(changed, withdraw="discount_value IS NULL")
+
+
 def _burn(instants: DataFrame, budgets: DataFrame) -> DataFrame:
     """Total spend and the first second in which the running total reached the budget.
 
