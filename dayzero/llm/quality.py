@@ -16,7 +16,6 @@ from dayzero.functions.expressions import named
 from dayzero.llm.arrays import ROW_BYTES, text_blocks
 from dayzero.llm.inputs import TEXT, keep_batches_small, texts_of
 from dayzero.llm.subwords import Subwords
-from dayzero.operators.narrowing import narrowed_to
 from dayzero.sources.workspace import pinned
 
 # The text whose features are worked out at once.
@@ -126,11 +125,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> p
 
     The draw needs only ids, so the corpus's texts are scanned once and none is shuffled.
     """
-    texts, usable = texts_of(docs), labels.where("label IN (0, 1)").select("doc_id", "label")
+    texts = texts_of(docs)
     targets = (
-        usable.groupBy("doc_id")
+        labels.where("label IN (0, 1)")
+        .groupBy("doc_id")
         .agg(*named(label="double(avg(label))", ticket=f"xxhash64(doc_id, {training.seed})"))
-        .join(narrowed_to(texts.select("doc_id"), usable, "doc_id").distinct(), "doc_id")
+        .join(texts.select("doc_id").distinct(), "doc_id")
         .orderBy("ticket")
         .limit(training.max_documents)
     )
