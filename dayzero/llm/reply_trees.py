@@ -3,13 +3,10 @@
 Paths are found and ranked on ids alone. The texts move only to join the chosen paths.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from dayzero.functions.expressions import named
 from dayzero.operators.joins import stacked
-from dayzero.operators.narrowing import narrowed_to
 from dayzero.operators.ranking import top_per_group
 from dayzero.sources.workspace import fresh_path, written
 
@@ -71,7 +68,7 @@ def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
     levels = _climb(links.agg(*named(row="min(struct(above, score))")).select("node", "row.*"))
     parents = levels[0].select(*named(node="above")).distinct()
     to_leaves = (
-        reduce(DataFrame.union, levels)
+        levels[-1]
         .where("above IS NULL")
         .join(parents, "node", "left_anti")
         .select("node", "node.conv_id", *named(branch_score="score / length", turn="length - 1"))
@@ -83,9 +80,9 @@ def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Extend the path from every message towards its root, doubling it with each self-join.
 
-    Level k has the paths that were still open before it: for each `node` the `length` and total
-    `score` of up to 2^k messages, and the message `above` them, if any. Finished trees are no
-    longer shuffled. When a level completes no path, those still open go round in a cycle.
+    Level k has for each `node` the `length` and total `score` of a path of up to 2^k messages, and
+    the message `above` that path, if any. Every level is stored. When a level completes no further
+    path, those still open go round in a cycle.
     """
     folder = fresh_path(links.sparkSession, "reply-paths")
     paths, levels, were_open = links.select("*", *named(length="1L")), [], None
@@ -96,11 +93,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
         if are_open in (0, were_open):
             return levels
         were_open = are_open
-        longest = unfinished.union(reduce(DataFrame.union, levels).where("above IS NULL"))
-        upper = narrowed_to(longest, unfinished, "xxhash64(node.conv_id)").select(
-            *named(above="node", upper="struct(above, score, length)")
-        )
-        paths = unfinished.join(upper, "above", "left").select(
+        upper = levels[-1].select(*named(above="node", upper="struct(above, score, length)"))
+        extended = unfinished.join(upper, "above", "left").select(
             "node",
             *named(
                 above="upper.above",
@@ -108,6 +102,7 @@ def _climb(links: DataFrame) -> list[DataFrame]:
                 length="length + coalesce(upper.length, 0)",
             ),
         )
+        paths = extended.unionByName(levels[-1].where("above IS NULL"))
 
 
 def _with_ancestors(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
