@@ -58,18 +58,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words, its source's size and target, and the words that the mix takes."""
-    documents = read_table(spark, data_dir, "documents")
+    """Each document's words, its source's size and target, and the words that the mix takes.
+
+    Every input row gives one row, whether its id is repeated or null, so that the rows of a source
+    add up to its size and to its part of the mix.
+    """
+    added = named(row_id="monotonically_increasing_id()", size=f"coalesce({mixing.WORD_COUNT}, 0L)")
     sized = written(
-        documents.select("doc_id", "source", *named(size=f"coalesce({mixing.WORD_COUNT}, 0L)")),
+        read_table(spark, data_dir, "documents").select("doc_id", "source", *added),
         fresh_path(spark, "document-sizes"),
     )
     plan = recipe.mix_plan(sized, "size")
     mixed = mixing.mix(sized, plan).withColumn("taken", F.col("size"))
     taken = (
         stacked(sized, mixed)
-        .groupBy("doc_id", "source", "size")
-        .agg(*named(taken=f"{total('taken')} DIV count_if(taken IS NULL)"))
+        .groupBy("row_id", "doc_id", "source", "size")
+        .agg(*named(taken=total("taken")))
         .select("*", *named(source_key=mixing.SOURCE_KEY))
     )
     return mixing.with_plan(taken, plan).select(

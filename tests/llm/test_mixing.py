@@ -76,3 +76,12 @@ def test_the_report_weighs_sources_in_the_order_of_their_names(spark, tmp_path):
 def test_no_documents_give_no_mix(spark, tmp_path):
     documents(spark, [], "source STRING").write.parquet(f"{tmp_path}/documents.parquet")
     assert source_mix(spark, str(tmp_path)).count() == 0
+
+
+def test_the_report_counts_every_repeated_row(spark, tmp_path):
+    rows = [(1, "a b", "x")] * 3 + [(None, "c d", "x")] * 2
+    rows += [(2, "e f g h", None), (3, None, None)]
+    documents(spark, rows, "source STRING").write.parquet(str(tmp_path / "documents.parquet"))
+    report = source_mix(spark, str(tmp_path)).select("doc_id", "size", "source_size", "taken")
+    expected = [(1, 2, 10, 2)] * 3 + [(None, 2, 10, 2)] * 2 + [(2, 4, 4, 4), (3, 0, 4, 0)]
+    assert unordered(report) == unordered(expected)
