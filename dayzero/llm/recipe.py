@@ -15,9 +15,7 @@ CONTEXT_TOKENS = 512
 STORAGE_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
-# Headings, greetings and notices recur in sound texts, so a line must be about 25 words long to go
-# on its own. Shorter lines still go as parts of a repeated passage.
-REPEAT_UNITS = Units("line", min_chars=150, passage_words=50)
+REPEAT_UNITS = Units("line", passage_words=50)
 
 # The third of the documents whose labels are kept back, so that the classifier can be judged.
 HELD_OUT = "crc32(string(doc_id)) % 3 = 1"

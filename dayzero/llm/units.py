@@ -20,6 +20,7 @@ class Units:
     """What counts as a unit.
 
     Units are equal if their words are, ignoring case, Unicode compatibility forms and whitespace.
+    Each whole text is a unit too, so a copy goes however short it is and however it is wrapped.
 
     A passage that is pasted into the middle of a line, or wrapped anew, is in no repeated line. So
     some runs of words are units too. Their content picks them (Schleimer, Wilkerson and Aiken,
@@ -65,12 +66,16 @@ class Units:
         }
 
     def _whole(self, words: "_Words") -> tuple[np.ndarray, np.ndarray]:
-        """The first word, and the one after the last, of each line or paragraph."""
+        """The first word, and the one after the last, of each line or paragraph and each text."""
         opens_text = np.diff(words.rows, prepend=-1) > 0
         follows_break = np.diff(words.lines, prepend=0) >= LINE_BREAKS_BETWEEN[self.kind]
         edges = np.append(np.flatnonzero(opens_text | follows_break), len(words.rows))
         is_long = np.diff(offsets_of(words.lengths)[edges]) >= self.min_chars
-        return edges[:-1][is_long], edges[1:][is_long]
+        text_edges = np.append(np.flatnonzero(opens_text), len(words.rows))
+        firsts = np.concatenate([edges[:-1][is_long], text_edges[:-1]])
+        ends = np.concatenate([edges[1:][is_long], text_edges[1:]])
+        # A text of one line must not count as a repeat of that line.
+        return tuple(np.unique([firsts, ends], axis=1))
 
     def _runs(self, words: "_Words") -> tuple[np.ndarray, np.ndarray]:
         """The same for the runs: of those within each passage, the one with the smallest hash."""

@@ -2,11 +2,12 @@
 
 import random
 import unicodedata
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
 
-from dayzero.llm import repeats
+from dayzero.llm import recipe, repeats
 from dayzero.llm.repeats import remove_repeats
 from dayzero.llm.reports import repeated_text
 from dayzero.llm.units import Units, cut_out
@@ -24,6 +25,22 @@ def texts_by_id(frame) -> dict:
     return {row.doc_id: row.text for row in frame.collect()}
 
 
+def new_words(texts: dict[int, str], passage_words: int) -> dict[int, list[str]]:
+    """Each text's words that lie in no line, text or passage that has come before."""
+    seen, left = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        words, gone = text.split(), set()
+        forms = [unicodedata.normalize("NFKC", word).casefold() for word in words]
+        edges = [0, *accumulate(len(line.split()) for line in text.split("\n"))]
+        passages = [(end - passage_words, end) for end in range(passage_words, len(words) + 1)]
+        for first, end in sorted({*pairwise(edges), (0, len(words)), *passages}):
+            unit = " ".join(forms[first:end])
+            gone.update(range(first, end) if unit in seen else ())
+            seen.add(unit)
+        left[doc_id] = [word for place, word in enumerate(words) if place not in gone]
+    return left
+
+
 def test_lines_against_one_pass_in_order(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 1_000)
     draw = random.Random(6)
@@ -70,6 +87,18 @@ def test_paragraphs_a_least_length_and_a_priority(spark):
     assert texts_by_id(result) == {1: "ok", 2: rows[1][1], 3: "one two"}
 
 
+def test_the_recipe_removes_short_lines_whether_common_or_rare(spark):
+    rows = [(n, f"own{n}\nShare this page") for n in range(20)] + [(20, "ok\na"), (21, "b\nOK")]
+    result = remove_repeats(documents(spark, rows).repartition(3), recipe.REPEAT_UNITS)
+    assert texts_by_id(result) == dict(rows) | {n: f"own{n}" for n in range(1, 20)} | {21: "b"}
+
+
+def test_a_short_copy_goes_under_any_wrapping(spark):
+    rows = [(1, "a b\nc d"), (2, "a\nb c\nd"), (3, "e\nA B C D"), (4, "a b c\nf")]
+    result = remove_repeats(documents(spark, rows).coalesce(1), recipe.REPEAT_UNITS)
+    assert texts_by_id(result) == dict(rows) | {2: "", 3: "e"}
+
+
 def test_passages_are_found_inside_lines_and_under_any_wrapping(spark):
     rows = []
     for n in range(30):
@@ -98,8 +127,9 @@ def test_odd_rows_keep_their_place_and_columns(spark):
     assert result.columns == ["doc_id", "text", *CLASHING, "removed"]
     assert unordered(result.drop("text", "removed")) == unordered(docs.drop("text"))
     texts = unordered(result.where("doc_id < 9 OR doc_id IS NULL").select("doc_id", "text"))
-    untouched = [row for row in odd_rows() if row[0] is None or row[0] < 8]
-    assert texts == unordered([*untouched, (8, ""), (None, "no id"), (None, "")])
+    # Text 4 has the words of text 3, and text 8 those of text 7.
+    untouched = [row for row in odd_rows() if row[0] is None or row[0] < 8 and row[0] != 4]
+    assert texts == unordered([*untouched, (4, ""), (8, ""), (None, "no id"), (None, "")])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
@@ -112,9 +142,12 @@ def test_report_on_the_sample_documents(spark, samples):
     first = {text: doc_id for doc_id, text in reversed(originals.items())}
     report = repeated_text(spark, str(samples / "sf0.001")).collect()
     assert len(report) == len(originals)
-    assert 0 < sum(row.has_repeats for row in report) < len(report) / 4
+    assert any(row.has_repeats for row in report)
+    least, most = new_words(originals, 40), new_words(originals, 50)
     for row in report:
         original = originals[row.doc_id]
+        must, may = (left[row.doc_id] != original.split() for left in (most, least))
+        assert must <= row.has_repeats <= may
         assert row.text == without(original, row.removed)
         assert row.removed_chars == len(original) - len(row.text)
         if first[original] != row.doc_id and len(original.split()) >= 50:
