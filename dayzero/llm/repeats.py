@@ -1,24 +1,30 @@
 """Removing the lines, paragraphs and passages that a corpus has already had."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import Sql, named
 from dayzero.llm.arrays import each_list, text_blocks
 from dayzero.llm.inputs import TEXT, keep_batches_small
-from dayzero.llm.units import Units, cut_out
+from dayzero.llm.units import Units, cut_out, merge_spans
 
 BLOCK_BYTES = 2 * 2**20
 DOCUMENT_ORDER = ("priority", "doc_id", "content")
+RANKING = ", ".join(f"{name} NULLS LAST" for name in (*DOCUMENT_ORDER, "start"))
+OCCURRENCE = "start INT, end INT, high BIGINT, low BIGINT, seat BIGINT"
+PACKED_SPAN = "shiftleft(bigint(start), 32) + end"
+IS_OWNER = "doc_id <=> owner AND content = owner_content"
 REMOVED = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), priority: Sql = "0") -> DataFrame:
-    """The rows with every unit cut out of `text` except its first occurrence in the corpus.
+    """The rows with every unit and passage cut out of `text` except its first in the corpus.
 
     Occurrences rank by `priority`, a formula such as a crawl date, then by `doc_id`, both with
     nulls last, then by offset. So a repeat within one text goes too. `removed` lists what went, as
@@ -34,9 +40,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), priority: Sql = "0")
         F.struct("*").alias("row"), *named(doc_id="bigint(doc_id)", text=TEXT, priority=priority)
     ).withColumn("content", F.xxhash64("text", "priority"))
     spans = (
-        _later_occurrences(rows.drop("row"), units)
+        _later_occurrences(_matched_texts(rows, units), units)
         .groupBy(*named(owner="doc_id", owner_content="content"))
-        .agg(*named(spans="collect_set(shiftleft(bigint(start), 32) + end)"))
+        .agg(*named(spans=f"collect_set({PACKED_SPAN})"))
     )
     # Texts without repeats are not sent to Python.
     cut = F.arrow_udf(_cut_texts, f"STRUCT<text: STRING, removed: {REMOVED}>")(
@@ -46,7 +52,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), priority: Sql = "0")
     row = F.col("row").withField("text", text).withField("removed", F.col("cut.removed"))
     return (
         rows.select("row", "doc_id", "content")
-        .join(spans, F.expr("doc_id <=> owner AND content = owner_content"), "left")
+        .join(spans, F.expr(IS_OWNER), "left")
         .withColumn("text", F.col("row.text"))
         .select("row", cut.alias("cut"))
         .select(row.alias("row"))
@@ -54,49 +60,123 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), priority: Sql = "0")
     )
 
 
-def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
-    """Every occurrence of a unit but the first.
+def _matched_texts(rows: DataFrame, units: Units) -> DataFrame:
+    """The texts that have matches, with the spans of the `later` and of the `undecided` ones."""
+    spans = (
+        _matches(rows.drop("row"), units)
+        .groupBy("priority", *named(owner="doc_id", owner_content="content"))
+        .agg(
+            *named(
+                later=f"collect_set(IF(is_later, {PACKED_SPAN}, NULL))",
+                undecided=f"collect_set(IF(is_later, NULL, {PACKED_SPAN}))",
+            )
+        )
+    )
+    # The array keeps Spark from narrowing `row` before the join, so that this join and the one that
+    # cuts the texts share one shuffle.
+    text = F.expr("element_at(array(row), 1).text")
+    return (
+        rows.select("row", "doc_id", "content")
+        .join(spans, F.expr(IS_OWNER))
+        .withColumn("text", text)
+        .select(*DOCUMENT_ORDER, "later", "undecided", *named(text=TEXT))
+    )
+
+
+def _matches(texts: DataFrame, units: Units) -> DataFrame:
+    """The units known to equal an earlier one (`is_later`), and those that differ around an anchor.
 
-    A task seats the occurrences of each digest within a block by their rank. Only those in the
+    A task seats the units with the same `high` within a block by their rank. Only those in the
     first seat can be the first of all, and the seat salts the shuffle, so that no group has more
-    than one row per block, however common its line is.
+    than one row per block, however common its line or anchor is. `is_mixed` tells every seat
+    whether those of its block differ.
     """
-    order = [F.col(name).asc_nulls_last() for name in DOCUMENT_ORDER]
-    schema = texts.select(*DOCUMENT_ORDER).schema.toDDL()
-    schema += ", start INT, end INT, high BIGINT, low BIGINT, seat BIGINT"
-    ranking = ", ".join(f"{name} NULLS LAST" for name in (*DOCUMENT_ORDER, "start"))
+    ranked = f"PARTITION BY high, seat ORDER BY {RANKING}"
+    group = f"OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    repeats_first = f"rank() OVER ({ranked}) > 1 AND low = first(low) {group}"
+    verdicts = named(
+        is_later=f"seat > 0 AND NOT is_mixed OR {repeats_first}",
+        differs=f"max(is_mixed) {group} OR min(low) {group} != max(low) {group}",
+    )
     return (
-        texts.sortWithinPartitions(*order)
-        .mapInArrow(lambda batches: _occurrences(batches, units), schema)
-        .select("*", *named(rank=f"rank() OVER (PARTITION BY high, low, seat ORDER BY {ranking})"))
+        _by_block(texts, partial(_seated_units, units), f"{OCCURRENCE}, is_mixed BOOLEAN")
+        .select("*", *verdicts)
+        .where("is_later OR differs")
+    )
+
+
+def _later_occurrences(matched: DataFrame, units: Units) -> DataFrame:
+    """The later units, and every occurrence but the first of a passage in the undecided ones."""
+    return (
+        _by_block(matched, partial(_seated_passages, units), OCCURRENCE)
+        .select("*", *named(rank=f"rank() OVER (PARTITION BY high, low, seat ORDER BY {RANKING})"))
         .where("seat > 0 OR rank > 1")
     )
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, BLOCK_BYTES):
-        keys = list(zip(block["doc_id"].to_pylist(), block["content"].to_pylist()))
-        documents = block.filter([key != before for key, before in zip(keys, [None, *keys])])
-        found = units.find(documents["text"])
-        rows = found.pop("row")
-        owners = {name: documents[name].take(rows) for name in DOCUMENT_ORDER}
-        yield pa.record_batch(owners | found | {"seat": _seats(found["high"], found["low"])})
+def _by_block(texts: DataFrame, find: Callable[[pa.RecordBatch], dict], fields: str) -> DataFrame:
+    """What is found in blocks of distinct documents in their order, with its document's keys."""
 
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, BLOCK_BYTES):
+            keys = list(zip(block["doc_id"].to_pylist(), block["content"].to_pylist()))
+            documents = block.filter([key != before for key, before in zip(keys, [None, *keys])])
+            found = find(documents)
+            rows = found.pop("row")
+            owners = {name: documents[name].take(rows) for name in DOCUMENT_ORDER}
+            yield pa.record_batch(owners | found)
 
-def _seats(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """For each digest, how many equal ones come before it."""
-    order = np.lexsort((low, high))
+    order = [F.col(name).asc_nulls_last() for name in DOCUMENT_ORDER]
+    schema = f"{texts.select(*DOCUMENT_ORDER).schema.toDDL()}, {fields}"
+    return texts.sortWithinPartitions(*order).mapInArrow(occurrences, schema)
+
+
+def _seated_units(units: Units, documents: pa.RecordBatch) -> dict[str, np.ndarray]:
+    found = units.find(documents["text"])
+    _, firsts, groups = np.unique(found["high"], return_index=True, return_inverse=True)
+    is_mixed = np.isin(groups, groups[found["low"] != found["low"][firsts[groups]]])
+    return found | {"seat": _seats(found["high"]), "is_mixed": is_mixed}
+
+
+def _seated_passages(units: Units, documents: pa.RecordBatch) -> dict[str, np.ndarray]:
+    counts = pc.list_value_length(documents["undecided"]).to_numpy()
+    found = units.passages(
+        pc.if_else(counts > 0, documents["text"], ""),
+        np.repeat(np.arange(len(counts)), counts),
+        *np.divmod(documents["undecided"].flatten().to_numpy(), 2**32),
+    )
+    found["seat"] = _seats(found["high"], found["low"])
+    later = _seated_later(documents)
+    return {name: np.concatenate([found[name], later[name]]) for name in found}
+
+
+def _seated_later(documents: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The merged `later` spans. None gets a first seat, so their digests only spread them."""
+    merged = [
+        (row, *span)
+        for row, (text, own) in enumerate(zip(documents["text"], each_list(documents["later"])))
+        for span in merge_spans(text.as_py().encode(), _unpacked(own))
+    ]
+    rows, starts, ends = np.array(merged, np.int32).reshape(-1, 3).T
+    spread, seats = documents["content"].to_numpy()[rows], np.arange(len(rows)) + 1
+    return {"row": rows, "start": starts, "end": ends, "high": spread, "low": spread, "seat": seats}
+
+
+def _seats(*parts: np.ndarray) -> np.ndarray:
+    """For each key, given by its parts, how many equal ones come before it."""
+    order = np.lexsort(parts)
     places = np.arange(len(order))
-    is_new = (np.diff(high[order], prepend=0) != 0) | (np.diff(low[order], prepend=0) != 0)
+    is_new = np.any([np.diff(part[order], prepend=0) != 0 for part in parts], axis=0)
     seats = np.empty_like(places)
     seats[order] = places - np.maximum.accumulate(places * is_new)
     return seats
 
 
+def _unpacked(spans: np.ndarray) -> Iterator[tuple[int, int]]:
+    return (divmod(packed, 2**32) for packed in spans.tolist())
+
+
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    results = [
-        cut_out(text.as_py(), (divmod(packed, 2**32) for packed in own.tolist()))
-        for text, own in zip(texts, each_list(spans))
-    ]
+    results = [cut_out(text.as_py(), _unpacked(own)) for text, own in zip(texts, each_list(spans))]
     return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(span)}))

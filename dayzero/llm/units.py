@@ -22,16 +22,17 @@ class Units:
     Units are equal if their words are, ignoring case, Unicode compatibility forms and whitespace.
     Each whole text is a unit too, so a copy goes however short it is and however it is wrapped.
 
-    A passage that is pasted into the middle of a line, or wrapped anew, is in no repeated line. So
-    some runs of words are units too. Their content picks them (Schleimer, Wilkerson and Aiken,
-    "Winnowing", 2003), which makes all copies of a passage pick the same ones.
+    A passage that is pasted into the middle of a line, or wrapped anew, is in no repeated line, and
+    one starts at every word. So each passage picks a shorter run of its words as its anchor, by
+    content (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), and the neighbouring passages that
+    pick the same run form one unit, a stretch. All copies of a passage have equal anchors, so only
+    stretches that differ around equal anchors have to be compared passage by passage.
 
     Attributes:
         kind: "line", or "paragraph" for what lies between blank lines.
         min_chars: Lines or paragraphs with fewer characters in their words are not compared.
-        passage_words: Every repeated passage of at least this many words is found, wherever it
-            starts, but for a fifth of this number at most at each end. A passage shorter than four
-            fifths of it is never found. None compares only whole lines or paragraphs.
+        passage_words: Every repeated passage of at least this many words is found from its first
+            word to its last, wherever it starts. None compares only lines or paragraphs, and texts.
     """
 
     kind: str = "line"
@@ -45,25 +46,28 @@ class Units:
     def find(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The `row`, the `start` and `end` in bytes, and the digest (`high`, `low`) of each unit.
 
-        Units with the same digest come in the order of their rows and offsets.
+        The `high` of a stretch is the hash of its anchor. Units with the same digest or anchor come
+        in the order of their rows and offsets.
         """
         words = _Words.of(texts)
-        kinds = [self._whole(words)] + ([self._runs(words)] if self.passage_words else [])
-        hashes = memoryview(words.hashes)
-        digests = b"".join(
-            xxhash.xxh3_128_digest(hashes[first:end], seed)
-            for seed, (firsts, ends) in enumerate(kinds)
-            for first, end in zip(firsts.tolist(), ends.tolist())
-        )
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        firsts, ends = map(np.concatenate, zip(*kinds))
-        return {
-            "row": words.rows[firsts],
-            "start": words.starts[firsts],
-            "end": words.ends[ends - 1],
-            "high": high,
-            "low": low,
-        }
+        found = words.units(*self._whole(words))
+        if not self.passage_words or len(words.rows) < self.passage_words:
+            return found
+        stretches = self._stretches(words)
+        return {name: np.concatenate([found[name], stretches[name]]) for name in found}
+
+    def passages(
+        self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        """The same for every passage in some units. A unit that holds none stands for itself."""
+        words = _Words.of(texts)
+        length = self.passage_words or len(words.rows)
+        places = (words.rows << 32) + words.starts
+        firsts, ends = (np.searchsorted(places, (rows << 32) + edge) for edge in (starts, ends))
+        counts = np.maximum(ends - firsts - length, 0) + 1
+        firsts = np.repeat(firsts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+        ends = np.minimum(firsts + length, np.repeat(ends, counts))
+        return words.units(*np.unique([firsts, ends], axis=1))
 
     def _whole(self, words: "_Words") -> tuple[np.ndarray, np.ndarray]:
         """The first word, and the one after the last, of each line or paragraph and each text."""
@@ -77,17 +81,20 @@ class Units:
         # A text of one line must not count as a repeat of that line.
         return tuple(np.unique([firsts, ends], axis=1))
 
-    def _runs(self, words: "_Words") -> tuple[np.ndarray, np.ndarray]:
-        """The same for the runs: of those within each passage, the one with the smallest hash."""
+    def _stretches(self, words: "_Words") -> dict[str, np.ndarray]:
+        """The stretches as units. A passage's anchor is its run with the smallest hash."""
         slack = self.passage_words // 5
         length = self.passage_words - slack
-        if len(words.rows) < self.passage_words:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         sums = np.insert(np.cumsum(words.hashes), 0, 0)
-        picks = sliding_window_view(sums[length:] - sums[:-length], slack + 1).argmin(axis=1)
+        runs = sums[length:] - sums[:-length]
+        picks = sliding_window_view(runs, slack + 1).argmin(axis=1)
         passages = np.flatnonzero(words.rows[: len(picks)] == words.rows[self.passage_words - 1 :])
-        firsts = np.flatnonzero(np.bincount(passages + picks[passages]))
-        return firsts, firsts + length
+        anchors, openers, counts = np.unique(
+            passages + picks[passages], return_index=True, return_counts=True
+        )
+        firsts = passages[openers]
+        found = words.units(firsts, firsts + counts - 1 + self.passage_words)
+        return found | {"high": runs[anchors].view(np.int64)}
 
 
 @dataclass(frozen=True)
@@ -121,6 +128,22 @@ class _Words:
             hashes=word_hashes(forms)[slots],
         )
 
+    def units(self, firsts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+        """The place and the digest of the words from each first one to before its end."""
+        hashes = memoryview(self.hashes)
+        digests = b"".join(
+            xxhash.xxh3_128_digest(hashes[first:end])
+            for first, end in zip(firsts.tolist(), ends.tolist())
+        )
+        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        return {
+            "row": self.rows[firsts],
+            "start": self.starts[firsts],
+            "end": self.ends[ends - 1],
+            "high": high,
+            "low": low,
+        }
+
 
 def cut_out(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """The text without some spans of bytes, and what went as spans of its original characters.
@@ -130,7 +153,7 @@ def cut_out(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tupl
     """
     data = text.encode()
     kept, removed, done, position = [], [], 0, 0
-    for start, end in _merged(data, spans):
+    for start, end in merge_spans(data, spans):
         left, right = start, end
         while left > done and data[left - 1] in WHITESPACE:
             left -= 1
@@ -149,7 +172,7 @@ def cut_out(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tupl
     return "".join(kept) + data[done:].decode(), removed
 
 
-def _merged(data: bytes, spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+def merge_spans(data: bytes, spans: Iterable[tuple[int, int]]) -> list[list[int]]:
     """Join spans that overlap or have only whitespace between them."""
     merged = []
     for start, end in sorted(spans):

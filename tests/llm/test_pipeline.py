@@ -72,7 +72,7 @@ def test_each_planted_case_goes_in_its_own_stage(corpus, stages):
     assert planted(stages[1]) == planted(stages[2]) == [CLEAN, QUOTING]
     before, after = ({row["doc_id"]: row for row in rows} for rows in stages[1:3])
     assert after[CLEAN] == before[CLEAN]
-    assert 200 <= len(after[QUOTING]["text"].split()) <= 220
+    assert len(after[QUOTING]["text"].split()) == 200
     assert after[QUOTING]["n_chars"] == len(after[QUOTING]["text"])
 
 

@@ -111,9 +111,33 @@ def test_passages_are_found_inside_lines_and_under_any_wrapping(spark):
         if doc_id < 100 or doc_id % 100 % 3 == 0:
             assert cleaned[doc_id] == text
         else:
-            own = [word for word in cleaned[doc_id].split() if word.isalpha()]
-            assert own == [word for word in text.split() if word.isalpha()]
-            assert len(cleaned[doc_id].split()) - len(own) <= 10
+            assert cleaned[doc_id].split() == [word for word in text.split() if word.isalpha()]
+
+
+def test_an_excerpt_leaves_no_stub(spark):
+    words = prose(300).split()
+    rows = [(0, " ".join(words))] + [(n, " ".join(words[7 * n : 8 * n + 49])) for n in range(1, 20)]
+    cleaned = texts_by_id(remove_repeats(documents(spark, rows), recipe.REPEAT_UNITS))
+    assert cleaned == dict(rows) | dict.fromkeys(range(1, 20), "")
+
+
+@pytest.mark.parametrize("passage_words, block_bytes", [(10, 1), (10, 2_000), (50, 10**6)])
+def test_passages_against_one_pass_in_order(spark, monkeypatch, passage_words, block_bytes):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    draw = random.Random(7)
+    sources = [prose(20 * passage_words, n).split() for n in range(4)] + [["é", "ß"] * 200]
+
+    def excerpt() -> str:
+        words = draw.choice(sources)
+        words = words[draw.randrange(len(words)) :][: draw.randint(1, 2 * passage_words)]
+        return "".join(word + draw.choice(" " * 20 + "\n") for word in words)
+
+    rows = [(n, "".join(excerpt() for _ in range(draw.randint(0, 4)))) for n in range(100)]
+    docs = documents(spark, rows + rows[::5]).repartition(3)
+    result = remove_repeats(docs, Units(passage_words=passage_words)).collect()
+    expected = new_words(dict(rows), passage_words)
+    assert len(result) == 120
+    assert [row.text.split() for row in result] == [expected[row.doc_id] for row in result]
 
 
 def test_no_run_reaches_from_one_text_into_the_next():
@@ -143,12 +167,12 @@ def test_report_on_the_sample_documents(spark, samples):
     report = repeated_text(spark, str(samples / "sf0.001")).collect()
     assert len(report) == len(originals)
     assert any(row.has_repeats for row in report)
-    least, most = new_words(originals, 40), new_words(originals, 50)
+    expected = new_words(originals, 50)
     for row in report:
         original = originals[row.doc_id]
-        must, may = (left[row.doc_id] != original.split() for left in (most, least))
-        assert must <= row.has_repeats <= may
+        assert row.text.split() == expected[row.doc_id]
+        assert row.has_repeats == (expected[row.doc_id] != original.split())
         assert row.text == without(original, row.removed)
         assert row.removed_chars == len(original) - len(row.text)
-        if first[original] != row.doc_id and len(original.split()) >= 50:
-            assert len(row.text.split()) <= 20
+        if first[original] != row.doc_id:
+            assert row.text == ""
