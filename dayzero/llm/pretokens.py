@@ -41,12 +41,15 @@ PRETOKENS_PER_CALL = 256
 class JsonTokenizer:
     """A `tokenizers` file, sent to the executors once. It never truncates, pads or adds tokens.
 
-    Under a pipeline that is not among the known ones, texts are not cut at all.
+    Under a pipeline that is not among the known ones, texts are not cut at all. Without
+    `special_strings`, the string of a special token is plain text.
     """
 
-    def __init__(self, spark: SparkSession, path: str | Path):
-        text = Path(path).read_text(encoding="utf-8")
-        tokenizer, definition = Tokenizer.from_str(text), json.loads(text)
+    def __init__(self, spark: SparkSession, path: str | Path, special_strings: bool = True):
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        if not special_strings:
+            definition["added_tokens"] = [t for t in definition["added_tokens"] if not t["special"]]
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()

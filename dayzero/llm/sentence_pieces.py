@@ -48,24 +48,28 @@ class PieceModel:
         `derived` adds text columns that functions such as `decode_lists` make of the ids. They run
         where the ids arise, which spares the memory of a second trip to Python.
         """
-        processor, has_chunks, derived = self._processor, self._has_chunks, derived or {}
-        ends = self._ends if add_ends else []
+        derived, ends = derived or {}, self._ends if add_ends else []
 
         def code(block: pa.RecordBatch) -> tuple[pa.Array, pa.RecordBatch]:
-            chunks, slots = code_words(block["text"], cut_chunks if has_chunks else uncut)
+            chunks, slots = code_words(block["text"], self.cut)
             return chunks, pa.record_batch({"doc_id": block["doc_id"], "slots": slots})
 
-        def describe(chunks: pa.Array) -> pa.Array:
-            segment = _segment_chunks if has_chunks else _segment_texts
-            return _in_portions(lambda portion: segment(processor.value, portion), chunks)
-
         def resolve(documents: pa.RecordBatch, chunk_ids: pa.Array) -> pa.Table:
             ids = ids_by_position(documents["slots"], chunk_ids, *ends)
             texts = {name: derive(ids) for name, derive in derived.items()}
             return pa.table({"doc_id": documents["doc_id"], "ids": ids} | texts)
 
         schema = "doc_id BIGINT, ids ARRAY<INT>" + "".join(f", {name} STRING" for name in derived)
-        return WordJoin(code, describe, resolve, schema).apply(docs, block_bytes)
+        return WordJoin(code, self.segment, resolve, schema).apply(docs, block_bytes)
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """Within a task, the chunks of each text."""
+        return cut_chunks(texts) if self._has_chunks else uncut(texts)
+
+    def segment(self, chunks: pa.Array) -> pa.ListArray:
+        """Within a task, the ids of each chunk."""
+        segment = _segment_chunks if self._has_chunks else _segment_texts
+        return _in_portions(lambda portion: segment(self._processor.value, portion), chunks)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library makes of a list of ids. Null lists and ids count as absent."""
