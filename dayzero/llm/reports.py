@@ -3,25 +3,31 @@
 import hashlib
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import named, total
 from dayzero.llm import mixing, recipe, token_files
-from dayzero.llm.arrays import each_list
+from dayzero.llm.alignment import TokenAligner
+from dayzero.llm.arrays import each_list, list_offsets, lists_of
 from dayzero.llm.chat import format_branches, parse_turns, trained_texts
+from dayzero.llm.collocations import top_collocations
 from dayzero.llm.embedding_dedup import embedding_groups
 from dayzero.llm.inputs import read_table, tokenizer_file
+from dayzero.llm.neighbours import CrossPolytopeIndex
 from dayzero.llm.repeats import remove_repeats
 from dayzero.llm.reply_trees import turn_branches
 from dayzero.llm.search import BitSlicedIndex
 from dayzero.llm.sentence_pieces import PieceModel
 from dayzero.llm.simhash import simhash_groups
 from dayzero.llm.token_counts import count_tokens
+from dayzero.llm.token_links import TokenLinks
 from dayzero.operators.joins import stacked
 from dayzero.sources.workspace import fresh_path, written
 
 QUERY_EVERY = 50
+APPROXIMATE_QUERY_EVERY = 20
 
 
 def piece_digests(
@@ -150,6 +156,36 @@ def stored_tokens(
     return stored.select("doc_id", "start", *named(n_tokens="bigint(size(ids))"), "ids_crc32")
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty largest inner products that hashing finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(f"vec_id % {APPROXIMATE_QUERY_EVERY} = 0")
+    return CrossPolytopeIndex.build(embeddings).nearest(queries)
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and a digest of its groups."""
+    names = recipe.COUNTING_TOKENIZER, recipe.PIECE_MODEL
+    aligner = TokenAligner(spark, *(tokenizer_file(name, tokenizer_dir) for name in names))
+    documents = read_table(spark, data_dir, "documents")
+    return TokenLinks.build(documents, aligner, {"groups_sha256": _sha256_of_groups}).per_document()
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return top_collocations(read_table(spark, data_dir, "documents"))
+
+
+def _sha256_of_groups(groups: pa.ListArray) -> pa.Array:
+    """The digest of each document's groups written as `a1,a2|b1;a3|b2,b3`, or '' without any."""
+    sides = (pc.binary_join(s.cast(pa.list_(pa.string())), ",") for s in groups.flatten().flatten())
+    written_groups = lists_of(list_offsets(groups), pc.binary_join_element_wise(*sides, "|"))
+    texts = (text.as_buffer() for text in pc.binary_join(written_groups, ";"))
+    return pa.array([hashlib.sha256(t).hexdigest() if t.size else "" for t in texts], pa.string())
+
+
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in each_list(lists)]
     return pa.array(digests, pa.string())
