@@ -8,6 +8,7 @@ from dayzero.operators.campaign_set import CAMPAIGN, CampaignSet
 from dayzero.operators.components import connected_components
 from dayzero.operators.joins import stacked
 from dayzero.operators.masks import campaign_bits
+from dayzero.sources.workspace import pinned
 from dayzero.study import Study, query
 
 REACH = Span(-30, 30)
@@ -23,11 +24,10 @@ def campaign_overlap_groups(study: Study) -> DataFrame:
     """
     campaigns = study.campaigns
     roots = connected_components(_run_edges(campaigns)).withColumnRenamed("node", "campaign_id")
-    groups = (
+    groups = pinned(
         _link_counts(campaigns)
         .join(campaigns.lookup(roots), "campaign_id", "left")
         .select("campaign_id", "links", *named(group_id="coalesce(root, campaign_id)"))
-        .checkpoint()
     )
     product_days = (
         study.product_sales(REACH)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,10 +14,14 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
     """Apply an action to each item and wait for all of them; one failure does not stop the rest.
 
     The small last stages of one job then overlap with the scans of another instead of leaving the
-    cluster idle. The jobs keep the caller's job group, so cancelling it cancels them.
+    cluster idle. The jobs keep the caller's run scope and its job group, so cancelling that cancels
+    them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
 
 
 def all_of(spark: SparkSession, action: Callable, items: Iterable) -> list:

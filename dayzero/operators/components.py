@@ -1,12 +1,15 @@
 """Connected components of a graph that is held in a DataFrame."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dayzero.functions.expressions import named
 from dayzero.operators.skew import with_group_min
-from dayzero.sources.workspace import scratch, written
+from dayzero.sources.workspace import fresh_path, scratch, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,18 +19,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     themselves have no row. This is the alternating star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), which shortens even a long chain in a logarithmic
     number of passes. Each pass is written to shared storage, and no task gets all links of a hub.
+
+    Before the first pass, each batch of links is reduced to the stars that it connects by itself.
     """
     links = edges.where("node != neighbour").select(
         *named(node="greatest(node, neighbour)", root="least(node, neighbour)")
     )
-    with scratch(edges.sparkSession, "components") as folder:
+    links = links.distinct().mapInArrow(_stars_per_batch, links.schema)
+    result = fresh_path(edges.sparkSession, "components")
+    with scratch(edges.sparkSession, "component-passes") as folder:
         for step in count():
             links = written(links.distinct(), f"{folder}/{step}")
             if _all_stars(links):
-                return links.checkpoint()
+                return written(links, result)
             links = _small_star(_large_star(links))
 
 
+def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different nodes of some links, and the smallest node that each is connected with.
+
+    One link per node then connects the same as all links did, so a dense group leaves its task as
+    a number of rows that grows with its size instead of the square.
+    """
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[root]
+
+
+def _stars_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, roots = local_roots(*(ends.to_numpy(zero_copy_only=False) for ends in batch))
+        yield pa.record_batch([nodes, roots], batch.schema).filter(nodes != roots)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 

@@ -21,6 +21,8 @@ RECOMMENDED = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
+    # A Python worker holds each batch several times over, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,6 +48,7 @@ def build_session(cores: int | None = None, extra: Mapping[str, str] | None = No
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.minPartitionNum": str(cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         }
     options.update(extra or {})
     return SparkSession.builder.appName("dayzero").config(map=options).getOrCreate()

@@ -1,16 +1,31 @@
-"""Room for intermediate tables in storage that outlives any executor."""
+"""Room for intermediate tables in storage that outlives any executor, and their removal.
 
+Every intermediate table belongs to the innermost `run_scope` in which it was made, or else to the
+process. Its owner removes it on ending. Only what was made here, under a new name, is removed.
+"""
+
+import atexit
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Removals = list[Callable[[], object]]
+_OWNER: ContextVar[Removals] = ContextVar("owner")
+_PROCESS: Removals = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, ready for `DataFrame.checkpoint`.
@@ -26,19 +41,39 @@ def shared_root(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+@contextmanager
+def run_scope() -> Iterator[None]:
+    """Remove the intermediate tables and checkpoints of a block when it ends, even by an error.
+
+    Frames and studies that are made in the block may read those, so write or fetch its results
+    within it. Scopes nest, and those of different threads are apart.
+    """
+    removals: Removals = []
+    token = _OWNER.set(removals)
+    try:
+        yield
+    finally:
+        _OWNER.reset(token)
+        _remove_all(removals)
+
+
+def at_end_of_run(removal: Callable[[], object]) -> None:
+    """Leave the removal of something that this run has made to its owner."""
+    _OWNER.get(_PROCESS).append(removal)
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder, which goes when the run ends."""
+    folder = Folder(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    at_end_of_run(folder.delete)
+    return folder.path
 
 
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A fresh path that is removed again when the block ends."""
-    folder = Folder(spark, fresh_path(spark, purpose))
-    try:
-        yield folder.path
-    finally:
-        folder.delete()
+    """A `run_scope` with a fresh path."""
+    with run_scope():
+        yield fresh_path(spark, purpose)
 
 
 def written(frame: DataFrame, path: str) -> DataFrame:
@@ -52,5 +87,24 @@ def written(frame: DataFrame, path: str) -> DataFrame:
 
 def pinned(frame: DataFrame) -> DataFrame:
     """Compute the rows once, as a checkpoint in the shared folder, for a plan that reuses them."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_root(spark)
+    rows = frame.checkpoint()
+    location = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    at_end_of_run(Folder(spark, location).delete)
+    return rows
+
+
+def _remove_all(removals: Removals) -> None:
+    """Newest first. What can't be removed is reported, but costs no run its result."""
+    failures = []
+    while removals:
+        try:
+            removals.pop()()
+        except (OSError, Py4JError, PySparkException) as error:
+            failures.append(error)
+    if failures:
+        log.warning("%d intermediate tables were left behind: %s", len(failures), failures[0])
+
+
+atexit.register(_remove_all, _PROCESS)
