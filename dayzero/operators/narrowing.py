@@ -1,27 +1,96 @@
-"""Dropping the rows that a join will not need, before they are shuffled."""
+"""Dropping the rows that a join will not need, before they are shuffled.
+
+The wanted keys are broadcast as a split-block Bloom filter (Putze, Sanders and Singler, "Cache-,
+Hash- and Space-Efficient Bloom Filters", 2007): a key sets one bit in each word of one block.
+Spark plans such a filter by itself only from a filtered scan of a few megabytes, and offers none
+to call, so this one is made of an aggregation and a broadcast join.
+"""
+
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayzero.functions.expressions import named
+from dayzero.functions.expressions import Sql, named
 
-# The filter has at most 2^21 words of 64 bits. With 10 million keys it lets 1% of the others pass.
-WORD_INDEX_BITS = 21
-BITS_PER_KEY = 4
+ERROR_RATE = 0.01
+BLOCK_WORDS = 8
+# At most 2^21 blocks of 64 bytes, or 128 MB, which keep that rate up to 100 million keys.
+MAX_BLOCK_BITS = 21
+# A filter that would let more than this share of the other keys pass is not worth sending.
+USELESS_RATE = 0.5
+# The keys are counted with this standard error, and the filter allows for three times as much.
+COUNT_ERROR = 0.05
 
 
-def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All facts whose whole-number `key` occurs in `wanted`, and perhaps a few others.
+@dataclass(frozen=True)
+class KeyFilter:
+    """A set of whole-number keys that never misses a member but takes a few others for one.
 
-    The keys are broadcast as a Bloom filter, whose size is bounded however many they are; with very
-    many it merely drops less. An exact join must follow. `wanted` is read once more for this, so it
-    should be a stored table.
+    Attributes:
+        blocks: The words of each occupied `_block`, or None if no filter within the bound helps.
+        block_count: The number of blocks, which bounds the rows that are broadcast.
+        error_rate: The share of other keys that is expected to pass, at most.
     """
-    hashed = f"xxhash64(bigint({key}))"
-    word = f"shiftrightunsigned({hashed}, {64 - WORD_INDEX_BITS})"
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(BITS_PER_KEY)
+
+    blocks: DataFrame | None
+    block_count: int
+    error_rate: float
+
+    @classmethod
+    def of(cls, wanted: DataFrame, key: str, error_rate: float = ERROR_RATE) -> "KeyFilter":
+        """The smallest filter that keeps the error rate for a column's keys, or else the largest.
+
+        `wanted` is read to count the keys and again to set their bits, so it should be stored.
+        """
+        (counted,) = wanted.agg(F.approx_count_distinct(key, COUNT_ERROR)).collect()[0]
+        keys = counted * (1 + 3 * COUNT_ERROR)
+        sizes = [2**bits for bits in range(MAX_BLOCK_BITS + 1)]
+        count = next((size for size in sizes if expected_rate(keys, size) <= error_rate), sizes[-1])
+        if expected_rate(keys, count) > USELESS_RATE:
+            return cls(None, 0, 1.0)
+        words = {f"_word{n}": f"bit_or({_bit(n)})" for n in range(BLOCK_WORDS)}
+        blocks = wanted.select(*_place(key, count)).groupBy("_block").agg(*named(**words))
+        return cls(blocks, count, expected_rate(keys, count))
+
+    def narrow(self, facts: DataFrame, key: str) -> DataFrame:
+        """All facts whose `key` is in the set, and some others. An exact join must follow."""
+        return facts if self.blocks is None else self._joined(facts, key, "left_semi")
+
+    def strangers(self, facts: DataFrame, key: str) -> DataFrame:
+        """The facts that `narrow` leaves out, whose `key` is certainly not in the set."""
+        return facts.limit(0) if self.blocks is None else self._joined(facts, key, "left_anti")
+
+    def _joined(self, facts: DataFrame, key: str, how: str) -> DataFrame:
+        is_set = " AND ".join(f"_word{n} & {_bit(n)} != 0" for n in range(BLOCK_WORDS))
+        blocks = F.broadcast(self.blocks.withColumnRenamed("_block", "_number"))
+        return (
+            facts.select("*", *_place(key, self.block_count))
+            .join(blocks, F.expr(f"_block = _number AND {is_set}"), how)
+            .drop("_block", "_bits")
+        )
+
+
+def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All facts whose `key` occurs in the stored rows `wanted`, and about 1% of the others."""
+    return KeyFilter.of(wanted, key).narrow(facts, key)
+
+
+def expected_rate(keys: float, blocks: int) -> float:
+    """The chance that all bits of another key are set, when blocks hold Poisson numbers of keys."""
+    return sum(
+        (-1) ** unset
+        * math.comb(BLOCK_WORDS, unset)
+        * math.exp(keys / blocks * ((63 / 64) ** unset - 1))
+        for unset in range(BLOCK_WORDS + 1)
     )
-    words = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    may_be_wanted = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
-    return facts.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
+def _place(key: str, block_count: int) -> list:
+    value = f"bigint({key})"
+    return named(_block=f"hash({value}) & {block_count - 1}", _bits=f"xxhash64({value})")
+
+
+def _bit(word: int) -> Sql:
+    return f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))"

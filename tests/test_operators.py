@@ -9,9 +9,11 @@ import pytest
 from dayzero.concurrency import all_of, concurrently
 from dayzero.functions.dates import Span
 from dayzero.operators import narrowing, skew
+from dayzero.operators.as_of import as_of_join
 from dayzero.operators.campaign_set import CampaignSet
 from dayzero.operators.components import connected_components
 from dayzero.operators.masks import distinct_per_promo_date
+from dayzero.operators.narrowing import KeyFilter
 from dayzero.operators.ranking import sample_per_group
 from dayzero.operators.running import with_totals_before
 from tests.compare import assert_same_rows
@@ -34,14 +36,60 @@ def test_only_distinct_rows_count_towards_the_broadcast_bound(spark, limit, is_s
     assert campaigns.products.count() == campaigns.calendar.count() == 3
 
 
-@pytest.mark.parametrize("index_bits, most", [(21, 1_010), (1, 100_000)], ids=["roomy", "full"])
-def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, index_bits, most):
-    monkeypatch.setattr(narrowing, "WORD_INDEX_BITS", index_bits)
+@pytest.mark.parametrize("block_bits, most", [(21, 1_010), (1, 100_000)], ids=["roomy", "full"])
+def test_narrowing_keeps_every_wanted_row(spark, monkeypatch, block_bits, most):
+    monkeypatch.setattr(narrowing, "MAX_BLOCK_BITS", block_bits)
     wanted = spark.range(-50_000, 50_000, 100).selectExpr("int(id) AS id")
-    kept = narrowing.narrowed_to(spark.range(-50_000, 50_000), wanted.union(wanted), "id")
+    kept = KeyFilter.of(wanted.union(wanted), "id", 1e-4).narrow(spark.range(-50_000, 50_000), "id")
     assert kept.where("id % 100 = 0").count() == 1_000 <= kept.count() <= most
 
 
+@pytest.mark.parametrize("keys", [2_700, 2_800_000])
+@pytest.mark.parametrize("error_rate", [0.01, 0.001])
+def test_a_filter_keeps_its_error_rate_in_a_size_that_follows_its_keys(spark, keys, error_rate):
+    wanted = KeyFilter.of(spark.range(0, 7 * keys, 7, 4), "id", error_rate)
+    strangers = spark.range(3, 7_000_000, 7, 4)
+    passed = wanted.narrow(strangers, "id").count() / strangers.count()
+    assert passed <= wanted.error_rate <= error_rate
+    assert 10 < wanted.block_count * 512 / keys < 40
+
+
+def test_a_filter_stays_within_its_bound_and_is_left_out_once_useless(spark, monkeypatch):
+    assert narrowing.expected_rate(100e6, 2**narrowing.MAX_BLOCK_BITS) < 0.011
+    monkeypatch.setattr(narrowing, "MAX_BLOCK_BITS", 6)
+    crowded, facts = KeyFilter.of(spark.range(6_000), "id"), spark.range(100_000)
+    assert crowded.blocks.count() == 64
+    assert 6_000 < crowded.narrow(facts, "id").count() < 6_000 + 94_000 * crowded.error_rate
+    assert crowded.narrow(facts, "id").union(crowded.strangers(facts, "id")).count() == 100_000
+    assert narrowing.narrowed_to(facts, spark.range(60_000), "id") is facts
+    assert narrowing.narrowed_to(facts, spark.range(0), "id").isEmpty()
+
+
+def test_an_as_of_join_takes_the_last_reading_by_each_time(spark):
+    draw = random.Random(8)
+
+    def rows(count: int) -> list[tuple]:
+        keys, times = ["a", "b", None], [*range(25), None]
+        return [(draw.choice(keys), draw.choice(times), draw.randrange(9)) for _ in range(count)]
+
+    questions, readings = [*rows(150), ("unread", 5, 0)], rows(40)
+    usable = [reading for reading in readings if None not in reading]
+
+    def latest(key: str | None, time: int | None) -> tuple:
+        known = (r[1:] for r in usable if r[0] == key and time is not None and r[1] <= time)
+        return max(known, default=(None, None))
+
+    found = as_of_join(
+        spark.createDataFrame(questions, "k STRING, asked INT, note INT"),
+        spark.createDataFrame(readings, "k STRING, seen INT, level INT"),
+        ["k"],
+        "asked",
+        "seen",
+    )
+    expected = [(*question, *latest(*question[:2])) for question in questions]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_campaigns_without_rows_are_summarised_too(spark):
     rows = spark.createDataFrame([("c0", 2), ("c0", 3)], "campaign_id STRING, x INT")
     summary = campaigns_on(spark, [0, 1]).summarise(rows, n="count(x)")
@@ -69,7 +117,9 @@ def test_distinct_counts_over_more_promo_days_than_fit_one_word(spark):
     }
 
 
-def test_components_of_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_components_of_long_chains_stars_and_cycles(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     nodes = random.Random(5).sample(range(10_000), 400)
     chain, star, cycle = nodes[:300], nodes[300:350], nodes[350:399]
     edges = list(zip(chain, chain[1:])) + list(zip(cycle, cycle[1:] + cycle[:1]))
