@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dayzero.functions.expressions import named, totals
+from dayzero.operators.joins import stacked
 from dayzero.study import Study, query
 
 LATE_AFTER_DAYS = 1
@@ -25,11 +26,15 @@ def order_link_audit(study: Study) -> DataFrame:
     """
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in LINK_CLASSES.items())
     is_late = f"datediff(date(synced_at), day) > {LATE_AFTER_DAYS}"
-    return (
-        study.sales()
+    sold_orders = (
+        part.sales()
         .groupBy("order_id", "day")
         .agg(*named(lines="count(*)", late_lines=f"count_if({is_late})"))
         .join(study.orders(), "order_id", "left")
+        for part in study.line_parts()
+    )
+    return (
+        stacked(*sold_orders)
         .select("*", *named(link=f"CASE {cases} END"))
         .groupBy(*named(sale_date="day"))
         .agg(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from dayzero.catalog.geography import active_warehouse_ids
 from dayzero.functions.dates import Span
 from dayzero.functions.expressions import named
-from dayzero.operators.narrowing import narrowed_to
+from dayzero.operators.joins import stacked
+from dayzero.operators.narrowing import KeyFilter
 from dayzero.study import Study, query
 
 AUDIENCE_DAYS = Span(-180, -1)
@@ -25,14 +26,22 @@ def approx_warehouse_audience(study: Study) -> DataFrame:
     Sales are sketched once per warehouse and day. The calendar is then cut into blocks of 180 days,
     so that any span is the tail of one block plus the head of the next. With running unions from
     both ends of each block, a campaign merges two sketches instead of 180.
+
+    On a fact store, neither the lines nor the orders are shuffled. Raw tables are, once each.
     """
     campaigns, active = study.campaigns, active_warehouse_ids(study)
-    sales = narrowed_to(study.sales(AUDIENCE_DAYS), active, "warehouse_id")
-    # Each side is shuffled once, by order, which merges its repeats and serves the join too.
+    warehouses, needed = KeyFilter.of(active, "warehouse_id"), campaigns.days(AUDIENCE_DAYS)
+
+    def sold_orders(part: Study) -> DataFrame:
+        return (
+            warehouses.narrow(part.sales().where(needed.on_date("created_date")), "warehouse_id")
+            .groupBy("order_id")
+            .agg(*named(places="collect_set(struct(warehouse_id, day))"))
+            .join(study.orders(where="user_id IS NOT NULL"), "order_id", "left")
+        )
+
     daily = (
-        sales.groupBy("order_id")
-        .agg(*named(places="collect_set(struct(warehouse_id, day))"))
-        .join(study.orders(where="user_id IS NOT NULL"), "order_id", "left")
+        stacked(*map(sold_orders, study.line_parts()))
         .selectExpr("order_id", "user_id", "inline(places)")
         .groupBy("warehouse_id", "day")
         .agg(

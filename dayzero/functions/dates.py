@@ -81,6 +81,13 @@ class NeededDays:
         """The earliest needed day, if there is any."""
         return self._ranges[0][0] if self._ranges else None
 
+    def between(self, first: date, last: date) -> "NeededDays":
+        """Those of the days that lie in a range. Their filters let no day outside it through."""
+        clipped = NeededDays([], PROMO_DAY)
+        ranges = ((max(start, first), min(end, last)) for start, end in self._ranges)
+        clipped._ranges = [(start, end) for start, end in ranges if start <= end]
+        return clipped
+
     def on_date(self, column: str) -> Sql:
         """A filter for a date column."""
         return self._filter(column, column, "DATE'{}'", "DATE'{}'")
@@ -127,6 +134,17 @@ def date_literal(day: date) -> Sql:
     return f"DATE'{day.isoformat()}'"
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The calendar days from `first` to `last`, both included."""
+    return [date.fromordinal(n) for n in range(first.toordinal(), last.toordinal() + 1)]
+
+
+def among_days(day: Sql, days: Iterable[date]) -> Sql:
+    """Whether a date is exactly one of some days."""
+    listed = ", ".join(map(date_literal, sorted(days)))
+    return f"{day} IN ({listed})" if listed else "false"
+
+
 def utc_day(instant: Sql) -> Sql:
     """The UTC day of a timestamp, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"

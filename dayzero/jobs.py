@@ -21,6 +21,7 @@ JOB_PACKAGES = (
     "plans",
     "products",
     "program",
+    "stores",
     "streaming",
     "supply",
 )

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import named
@@ -20,26 +20,32 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_keys(facts: DataFrame, key: Column) -> DataFrame:
+    """Each hot `_key` and its rows in `shares` of the threshold.
+
+    They are few at any scale, since fewer than `HOT_KEY_PARTS` keys can each hold more than one
+    such part of the rows.
+    """
+    counts = facts.groupBy(key.alias("_key")).count()
+    threshold = F.expr(f"greatest(sum(count) DIV {HOT_KEY_PARTS}, {HOT_KEY_ROWS})")
+    shares = F.col("count") / counts.agg(threshold).scalar()
+    return counts.select("_key", shares.alias("shares")).where("shares > 1")
+
+
 def salted_join(
     facts: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the facts of every hot key over many tasks.
 
     A counting pass gives each hot key salts in proportion to its rows, and its partners are
-    repeated for each salt. Only the hot keys' hashes are broadcast. They are few at any scale,
-    since fewer than `HOT_KEY_PARTS` keys can each hold more than one such part of the rows.
+    repeated for each salt. Only the hashes of the few `hot_keys` are broadcast.
     """
-    key_hash = F.xxhash64(*keys).alias("_key")
-    counts = facts.groupBy(key_hash).count()
-    threshold = F.expr(f"greatest(sum(count) DIV {HOT_KEY_PARTS}, {HOT_KEY_ROWS})")
-    hot = F.broadcast(
-        counts.select("_key", (F.col("count") / counts.agg(threshold).scalar()).alias("shares"))
-        .where("shares > 1")
-        .select("_key", *named(_salts=f"ceil(shares * {SALTS_PER_SHARE})"))
-    )
+    key_hash = F.xxhash64(*keys)
+    salts = named(_salts=f"ceil(shares * {SALTS_PER_SHARE})")
+    hot = F.broadcast(hot_keys(facts, key_hash).select("_key", *salts))
 
     def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.select("*", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
+        return rows.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
 
     # Equal facts from different tasks part ways too, and a task that is retried salts alike.
     salted = with_salts(facts).select(

@@ -14,9 +14,13 @@ class Settings:
         channel: Text in an order's store type that marks the promoted line of business.
         growth_fund: Text in a ledger entry's payers that marks the business's own budget.
         history_start: First day of the long customer history.
+        sales_start: First day from which the order lines are complete.
         return_benchmark_pct: Share of ordinary new users who order again within 30 days.
         freeze_after_days: Age beyond which the export no longer recomputes a stored campaign.
         max_lookup_rows: Most rows of a table made from the campaign list that is broadcast.
+        fact_store: A folder that `fact_store_load` filled, to read the lines and orders from.
+        activity_index: One that `user_activity_index` filled, to read users' histories from.
+        order_bitmaps: One that `stockout_mix_from_bitmaps` filled, to count warehouses' orders in.
     """
 
     as_of: date = date(2026, 6, 30)
@@ -24,9 +28,13 @@ class Settings:
     channel: str = "express"
     growth_fund: str = "house fund"
     history_start: date = date(2023, 1, 1)
+    sales_start: date = date(2025, 5, 1)
     return_benchmark_pct: float = 20.0
     freeze_after_days: int = 90
     max_lookup_rows: int = 1_000_000
+    fact_store: str | None = None
+    activity_index: str | None = None
+    order_bitmaps: str | None = None
 
 
 DEFAULTS = Settings()

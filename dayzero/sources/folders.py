@@ -19,6 +19,11 @@ class Folder:
         """The absolute address with its scheme, for tasks that open files themselves."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's readers and its catalog take it."""
+        return self._files.makeQualified(self._location).toString()
+
     def child(self, name: str) -> str:
         """The path of an entry in this folder."""
         return f"{self.path}/{name}"
@@ -58,6 +63,19 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        self.write_text(f"{name}.pending", text)
+        self.rename(f"{name}.pending", name)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._to_hadoop(self.child(name)))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def rename(self, name: str, new_name: str) -> str:
         """Give an entry a name that is still free and return its new path."""
         source, target = (self._to_hadoop(self.child(entry)) for entry in (name, new_name))

@@ -19,7 +19,7 @@ LINE_DISCOUNT = " + ".join(f"coalesce({bucket}, 0)" for bucket in BUCKETS)
 
 def booked_lines(order_lines: DataFrame, settings: Settings) -> DataFrame:
     """The market's order lines, cancelled ones included, with their `day` and total `discount`."""
-    return order_lines.where(_in_market(settings)).select(
+    return order_lines.where(in_market(settings)).select(
         "*", *named(day="created_date", discount=LINE_DISCOUNT)
     )
 
@@ -31,7 +31,7 @@ def sales(order_lines: DataFrame, settings: Settings) -> DataFrame:
 
 def order_deliveries(app_orders: DataFrame, settings: Settings) -> DataFrame:
     """The market's order headers. The feed may deliver an order more than once."""
-    return app_orders.where(_in_market(settings)).select(
+    return app_orders.where(in_market(settings)).select(
         "order_id",
         "user_id",
         "created_at",
@@ -53,12 +53,12 @@ def ledger_entries(funding_ledger: DataFrame, settings: Settings) -> DataFrame:
 
 def snapshots(inventory_snapshots: DataFrame, settings: Settings) -> DataFrame:
     """The market's end-of-day stock rows, one per storage position."""
-    return inventory_snapshots.where(_in_market(settings)).withColumnRenamed("snapshot_date", "day")
+    return inventory_snapshots.where(in_market(settings)).withColumnRenamed("snapshot_date", "day")
 
 
 def active_versions(warehouse_versions: DataFrame, settings: Settings) -> DataFrame:
     """Versions in which a warehouse served customers: not closed, not a distribution centre."""
-    return warehouse_versions.where(_in_market(settings)).where(
+    return warehouse_versions.where(in_market(settings)).where(
         "NOT is_cedi AND NOT contains(warehouse_name, 'INACTIVE')"
     )
 
@@ -73,7 +73,8 @@ def sheet_rows(campaign_skus: DataFrame) -> DataFrame:
     )
 
 
-def _in_market(settings: Settings) -> Column:
+def in_market(settings: Settings) -> Column:
+    """Whether a row belongs to the market that is analysed."""
     return F.col("country") == settings.country
 
 

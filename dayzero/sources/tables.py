@@ -1,7 +1,10 @@
 """Access to the input tables, from a folder of Parquet data or from given DataFrames."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dayzero.operators.joins import stacked
 from dayzero.sources.folders import Folder
 from dayzero.sources.schemas import SCHEMAS
 from dayzero.sources.sheet_csv import sheet_from_csv
@@ -16,6 +19,7 @@ class Tables:
 
     Attributes:
         rejected_sheet_lines: Once a CSV sheet has been opened, its number of bad lines per reason.
+        line_parts: If the order lines are stored in several tables, those tables.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame):
@@ -26,6 +30,7 @@ class Tables:
         self._data_dir = data_dir
         self._frames = frames
         self.rejected_sheet_lines: dict[str, int] = {}
+        self.line_parts: Sequence[DataFrame] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -34,7 +39,15 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped for other DataFrames."""
-        return Tables(self.spark, self._data_dir, **(self._frames | frames))
+        tables = Tables(self.spark, self._data_dir, **(self._frames | frames))
+        tables.line_parts = () if "order_lines" in frames else self.line_parts
+        return tables
+
+    def with_line_parts(self, parts: Sequence[DataFrame]) -> "Tables":
+        """The same tables with order lines whose parts never share an order on one day."""
+        tables = self.replacing(order_lines=stacked(*parts))
+        tables.line_parts = parts if len(parts) > 1 else ()
+        return tables
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream of the files that arrive in it."""

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.functions.dates import Span, date_literal
+from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import Sql, with_doubles
 from dayzero.operators.campaign_set import CampaignSet
 from dayzero.operators.narrowing import narrowed_to
@@ -15,6 +15,7 @@ from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources import records
 from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import written
+from dayzero.stores.facts import FactStore
 
 Analysis = Callable[["Study"], DataFrame]
 
@@ -43,13 +44,26 @@ class Study:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Study":
-        """A study of the Parquet tables in a folder."""
-        return cls(Tables(spark, data_dir), settings)
+        """A study of the Parquet tables in a folder, and of the settings' fact store if any."""
+        tables = Tables(spark, data_dir)
+        if settings.fact_store:
+            tables = FactStore(spark, settings.fact_store, settings).attach(tables)
+        return cls(tables, settings)
 
     def about(self, campaign_rows: DataFrame) -> "Study":
         """A study of other campaigns: rows of `campaign_id`, `promo_date` and `product_id`."""
         return Study(self.tables, self.settings, campaign_rows, self._include_planned)
 
+    def line_parts(self) -> list["Study"]:
+        """This study once for each stored part of the order lines, which is usually just one.
+
+        An order's lines of one day lie in one part. Taken together, parts lose the arrangement by
+        order that each may have, so join the parts with the orders one by one and stack the rows.
+        """
+        parts = (self.tables.replacing(order_lines=part) for part in self.tables.line_parts)
+        scope = self.settings, self._campaign_rows, self._include_planned
+        return [Study(tables, *scope) for tables in parts] or [self]
+
     @cached_property
     def with_planned(self) -> "Study":
         """This study widened to the sheet's campaigns that are still to come."""
@@ -88,9 +102,15 @@ class Study:
 
     def order_deliveries(self, span: Span | None = None) -> DataFrame:
         """Order headers as delivered, for analyses on which repeats have no effect."""
-        rows = self.tables["app_orders"]
-        if span is not None:
-            rows = rows.where(self.campaigns.days(span).on_wall_clock("created_at"))
+        if span is None:
+            return records.order_deliveries(self.tables["app_orders"], self.settings)
+        return self.deliveries_on(self.campaigns.days(span))
+
+    def deliveries_on(self, days: NeededDays) -> DataFrame:
+        """The order headers of some days and perhaps others. Folders of a day are skipped whole."""
+        rows = self.tables["app_orders"].where(days.on_wall_clock("created_at"))
+        if "created_date" in rows.columns:
+            rows = rows.where(days.on_date("created_date"))
         return records.order_deliveries(rows, self.settings)
 
     def orders(self, span: Span | None = None, where: str = "true") -> DataFrame:
@@ -112,11 +132,14 @@ class Study:
             rows = rows.where(self.campaigns.days(span).on_instant("discount_at"))
         return records.ledger_entries(rows, self.settings)
 
+    def snapshots(self, span: Span) -> DataFrame:
+        """Stock snapshots of any product, without the days that no campaign's span needs."""
+        needed = self.campaigns.days(span).on_date("snapshot_date")
+        return records.snapshots(self.tables["inventory_snapshots"].where(needed), self.settings)
+
     def product_snapshots(self, span: Span) -> DataFrame:
         """For each campaign, the stock snapshots of its products within its span."""
-        needed = self.campaigns.days(span).on_date("snapshot_date")
-        rows = self.tables["inventory_snapshots"].where(needed)
-        return self.campaigns.match(records.snapshots(rows, self.settings), span)
+        return self.campaigns.match(self.snapshots(span), span)
 
     def active_versions(self) -> DataFrame:
         """The versions in which a warehouse served the market's customers."""

@@ -16,14 +16,10 @@ from dayzero.operators import skew
 from dayzero.plans.executive import report_rows
 from dayzero.settings import DEFAULTS
 from tests.compare import assert_row, column
+from tests.plans import AS_IF_HUGE, first_shuffles, plan_of, scan_of
 from tests.tables import line, order, sku
 
 ANALYSES = {name: job for name, job in available_jobs().items() if hasattr(job, "of")}
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.maxMetadataStringLength": "10000",
-}
 
 
 @pytest.fixture(autouse=True)
@@ -31,10 +27,6 @@ def without_estimated_broadcasts(configure):
     configure(AS_IF_HUGE)
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def all_plans(spark, monkeypatch):
     """Gives the plans of a result and of every table that was stored on the way to it."""
@@ -53,16 +45,6 @@ def all_plans(spark, monkeypatch):
     return lambda result: "\n".join([*plans, plan_of(result)])
 
 
-def first_shuffles(plan: str, table: str) -> list[str]:
-    """For each scan of a table, the operators from the shuffle above it down to the scan."""
-    steps = rf"Exchange hashpartitioning.*\n(?:(?!.*(?:Exchange|Scan)).*\n)*.*FileScan.*{table}"
-    return re.findall(steps, plan)
-
-
-def scan_of(frame, table: str) -> str:
-    return next(row for row in plan_of(frame).splitlines() if "FileScan" in row and table in row)
-
-
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_analysis_needs_a_cross_join_a_global_window_or_python(spark, samples, all_plans, name):
     plan = all_plans(ANALYSES[name](spark, str(samples / "sf0.001")))
