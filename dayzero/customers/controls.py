@@ -6,7 +6,6 @@ day and subtract each campaign's buyers, instead of listing the controls of ever
 
 from pyspark.sql import DataFrame
 
-from dayzero.customers.segments import user_days
 from dayzero.functions.arithmetic import change_pct
 from dayzero.functions.dates import Span
 from dayzero.functions.expressions import named, total, totals
@@ -14,6 +13,7 @@ from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where, stacked
 from dayzero.operators.ranking import sample_per_group
+from dayzero.stores.activity import user_days
 from dayzero.study import Study, query
 
 CONTROL_GROUP_SIZE = 3_000

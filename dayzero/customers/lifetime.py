@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from dayzero.customers.retention import buyer_returns
 from dayzero.customers.segments import with_segment
 from dayzero.functions.dates import Span, date_literal
 from dayzero.functions.expressions import named, only, total, totals
@@ -29,7 +30,10 @@ def buyer_lifetime_value(study: Study) -> DataFrame:
         .groupBy(*CAMPAIGN, "user_id")
         .agg(*named(promo_discount=total("discount")))
     )
-    members = pinned(with_segment(study, discounts))
+    if (returns := study.provided(buyer_returns)) is None:
+        members = pinned(with_segment(study, discounts))
+    else:
+        members = pinned(discounts.join(returns, [*CAMPAIGN, "user_id"]))
     later = _channel_sales(study, members)
     today = date_literal(study.settings.as_of)
     return (

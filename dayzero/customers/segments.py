@@ -1,17 +1,18 @@
 """New, reactivated and existing buyers, judged by their orders in the promoted channel."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from dayzero.functions.arithmetic import pct
-from dayzero.functions.dates import Span, date_literal
+from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import Sql, named, only
 from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.operators.joins import left_join_where
-from dayzero.operators.narrowing import narrowed_to
+from dayzero.operators.joins import left_join_where, stacked
+from dayzero.operators.narrowing import KeyFilter
 from dayzero.sources.workspace import pinned
+from dayzero.stores.activity import ActivityIndex, user_days
 from dayzero.study import Study, query
 
 LOOKBACK = Span(-120, -1)
@@ -45,30 +46,31 @@ SEGMENT_SHARES = {
 }
 
 
-def user_days(deliveries: DataFrame) -> DataFrame:
-    """The number of different `orders` per known user and day.
-
-    Every join by user starts from here: however busy an account is, it has one row per day.
-    """
-    return (
-        deliveries.where("user_id IS NOT NULL")
-        .groupBy("user_id", "order_day")
-        .agg(*named(orders="count(DISTINCT order_id)"))
-    )
-
-
 def with_channel_days(
-    study: Study, members: DataFrame, span: Span, since: date | None = None
+    study: Study, members: DataFrame, span: Span, since: date = date.min
 ) -> DataFrame:
     """Each campaign member with their days of channel orders in the span, or one row of nulls.
 
-    Orders before `since` are left out, and those of other users drop out before any shuffle.
+    Orders before `since` are left out, and those of other users drop out before any shuffle. With
+    an activity index in the settings, orders are read only for the days that it doesn't cover.
     """
     members = pinned(members)
-    orders = narrowed_to(study.order_deliveries(span).where("is_channel"), members, "user_id")
-    if since is not None:
-        orders = orders.where(f"order_day >= {date_literal(since)}")
-    return left_join_where(members, user_days(orders), ["user_id"], span.holds("order_day"))
+    users = KeyFilter.of(members, "user_id")
+    needed = study.campaigns.days(span).between(since, date.max)
+
+    def from_orders(days: NeededDays) -> DataFrame:
+        return user_days(users.narrow(study.deliveries_on(days).where("is_channel"), "user_id"))
+
+    if study.settings.activity_index:
+        index = ActivityIndex(study.spark, study.settings.activity_index, study.settings)
+        days = stacked(
+            from_orders(needed.between(date.min, index.first_day - timedelta(1))),
+            users.narrow(index.active_days().where(needed.on_date("order_day")), "user_id"),
+            from_orders(needed.between(index.last_day + timedelta(1), date.max)),
+        )
+    else:
+        days = from_orders(needed)
+    return left_join_where(members, days, ["user_id"], span.holds("order_day"))
 
 
 def with_segment(study: Study, members: DataFrame) -> DataFrame:
