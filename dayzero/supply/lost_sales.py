@@ -3,15 +3,20 @@
 These analyses look at the whole network, so a campaign's cities are ignored.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from dayzero.catalog.geography import active_warehouse_ids
 from dayzero.functions.arithmetic import pct, ratio, rounded
 from dayzero.functions.dates import DAY_BEFORE, PROMO_DAY, Span
-from dayzero.functions.expressions import distinct_count, named, total, totals
+from dayzero.functions.expressions import distinct_count, named, total, totals, with_doubles
 from dayzero.impact.base import promo_sales
 from dayzero.operators.joins import stacked
 from dayzero.operators.masks import distinct_per_promo_date
+from dayzero.settings import DEFAULTS, Settings
+from dayzero.sources.workspace import fresh_path
+from dayzero.stores.order_bitmaps import OrderBitmaps
 from dayzero.study import Study, query
 
 CAPACITY_DAYS = Span(-30, -1)
@@ -67,6 +72,20 @@ def stockout_mix(study: Study) -> DataFrame:
     )
 
 
+def stockout_mix_from_bitmaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring the stored order bitmaps up to date, and give `stockout_mix` with weights from them.
+
+    Once `Settings.order_bitmaps` names the folder, that job, `stock_opportunity` and
+    `program_lost_gmv` count the warehouses' orders there, exactly and without reading the lines.
+    """
+    stored = replace(settings, order_bitmaps=output_dir or fresh_path(spark, "bitmaps"))
+    study = Study.open(spark, data_dir, stored)
+    OrderBitmaps(spark, stored.order_bitmaps, settings).update(study)
+    return with_doubles(stockout_mix.of(study))
+
+
 @query
 def stock_opportunity(study: Study) -> DataFrame:
     """The sales that each campaign lost in active warehouses that had none of its products.
@@ -128,10 +147,15 @@ def program_lost_gmv(study: Study) -> DataFrame:
 
 def _order_volumes(study: Study, span: Span) -> DataFrame:
     """Per campaign and warehouse, the number of different orders of any product in the span."""
-    per_date = distinct_per_promo_date(
-        study.sales(span), study.campaigns, span, "order_id", by=["warehouse_id"], name="volume"
-    )
-    return study.campaigns.per_campaign(per_date)
+    campaigns, settings = study.campaigns, study.settings
+    if settings.order_bitmaps:
+        bitmaps = OrderBitmaps(study.spark, settings.order_bitmaps, settings)
+        per_date = bitmaps.orders_per_promo_date(campaigns, span)
+    else:
+        per_date = distinct_per_promo_date(
+            study.sales(span), campaigns, span, "order_id", by=["warehouse_id"], name="orders"
+        )
+    return campaigns.per_campaign(per_date.withColumnRenamed("orders", "volume"))
 
 
 def _capacities(study: Study, sold: DataFrame, sold_totals: dict[str, str]) -> DataFrame:
