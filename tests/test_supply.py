@@ -11,6 +11,7 @@ from dayzero.products.performance import (
 )
 from dayzero.products.sell_through import product_sell_through, product_stock
 from dayzero.supply.cover import days_of_inventory, program_doi
+from dayzero.supply.last_known import stock_as_of, stockout_evidence
 from dayzero.supply.lost_sales import program_lost_gmv, stock_opportunity, stockout_mix
 from dayzero.supply.readiness import planned_stock_readiness
 from dayzero.supply.stock import (
@@ -201,3 +202,31 @@ def test_program_cover_skips_unknown_figures_and_is_at_risk_below_two_weeks(spar
         ],
     )
     assert values_by(program_doi(spark, data)) == {(): [2, 15, 13.95, -1.05, 1]}
+
+
+def test_a_missing_day_is_a_gap_and_not_a_stock_out(spark, given):
+    readings = {
+        1: [(-1, 5), (0, 3), (0, -3), (1, 2)],
+        2: [(-1, 5), (0, None), (1, 0)],
+        3: [(-900, 1), (-400, 7), (2, 0)],
+        4: [(-3, 9), (-2, 0), (0, 4)],
+        5: [(1, 6)],
+        6: [(-1, None), (2, 8)],
+    }
+    data = given(
+        campaign_skus=[sku()],
+        warehouse_versions=[version(place) for place in readings],
+        inventory_snapshots=[snapshot(*row, n) for n, rows in readings.items() for row in rows],
+    )
+    shelves = stock_as_of(spark, data).drop("campaign_id", "product_id")
+    assert values_by(shelves, "warehouse_id") == {
+        1: [5, 0, 2, 0, 0, 0, "SOLD_OUT", "IN_STOCK"],
+        2: [5, 5, 0, 0, 1, 0, "GAP", "SOLD_OUT"],
+        3: [7, 7, 7, 399, 400, 401, "GAP", "GAP"],
+        4: [0, 4, 4, 1, 0, 1, "UNSTOCKED", "UNSTOCKED"],
+        5: [None, None, 6, None, None, 0, "UNSTOCKED", "UNSTOCKED"],
+    }
+    assert_row(stockout_summary(spark, data), stocked_pairs=2, sold_out_pairs=2)
+    assert values_by(stockout_evidence(spark, data), "campaign_id") == {
+        CAMPAIGN: [3, 1, 2, 1, 399, 100 / 3, 100]
+    }
