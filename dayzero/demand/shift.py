@@ -1,5 +1,7 @@
 """The net effect of a campaign over the two months around it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dayzero.demand.timeline import daily, observed_days, period_totals
@@ -12,18 +14,20 @@ SHIFT_PERIODS = {"pre": Span(-30, -1), "post": Span(1, 30)}
 NEUTRAL_BAND_PCT = 5
 
 
-def with_net_demand(totals: DataFrame, periods: dict[str, Span]) -> DataFrame:
+def with_net_demand(
+    totals: DataFrame, periods: dict[str, Span], amounts: Sequence[str] = ("units", "gmv")
+) -> DataFrame:
     """Compare what sold over the periods `pre`, `promo` and `post` with the pace of `pre`.
 
     Adds each period's `_length` in days, which is the calendar length if nothing sold in it, and
-    the `actual_`, `expected_` and `net_` units and gmv.
+    the `actual_`, `expected_` and `net_` of each of the amounts.
     """
     lengths = {
         f"{name}_length": f"int(IF({name}_days > 0, {name}_days, {len(periods[name])}))"
         for name in ("pre", "post")
     }
     measures = {}
-    for measure in ("units", "gmv"):
+    for measure in amounts:
         actual = f"pre_{measure} + promo_{measure} + post_{measure}"
         expected = rounded_half_ceiling(
             f"pre_{measure} * (pre_length + 1 + post_length)", "pre_length"

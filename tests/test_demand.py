@@ -1,5 +1,7 @@
 """Baselines and verdicts on hand-made rows, mostly at their exact thresholds."""
 
+from dataclasses import replace
+
 import pytest
 
 from dayzero.demand.aftermath import post_demand, post_demand_curve, post_demand_users
@@ -8,11 +10,13 @@ from dayzero.demand.cannibalization import (
     cannibalization_curve,
     category_substitution,
 )
+from dayzero.demand.placebo import verdict_placebo_test
 from dayzero.demand.shift import demand_shift, demand_shift_periods
 from dayzero.program.scorecards import demand_quadrant, executive_campaigns_7d
 from dayzero.program.standings import campaign_ranking
+from dayzero.settings import DEFAULTS
 from tests.compare import assert_row, column, keyed, values_by
-from tests.tables import line, order, sku
+from tests.tables import day, line, order, sku
 
 
 @pytest.fixture
@@ -131,3 +135,18 @@ def test_daily_users_come_from_orders_of_the_two_fortnights(spark, given):
         1: [10, 1, 1, 0, 50, 0],
         14: [20, 2, 2, 1, 100, 100 / 1.5],
     }
+
+
+def test_placebo_days_keep_clear_of_every_campaign_that_shares_a_product(spark, given):
+    """Two units sell on every day, ten more on the promo day and twenty more on day -100."""
+    sheet = [sku(1), sku(2), sku(2, "Shares", -2), sku(3, "Apart", -69), sku(1, "Planned", 31)]
+    lines = [line(on=on, units=2) for on in range(-100, 31)]
+    data = given(campaign_skus=sheet, order_lines=[*lines, line(units=10), line(on=-100, units=20)])
+    settings = replace(DEFAULTS, sales_start=day(-100), as_of=day(30))
+    assert values_by(verdict_placebo_test(spark, data, settings), "campaign_id") == {
+        f"Cola_{day(0)}": [1_000 / 122, "GENERATION", 38, 0, 1, 0, 38, 0],
+        f"Shares_{day(-2)}": [0, "NEUTRAL", 38, 0, 0, 38, 38, 1],
+        f"Apart_{day(-69)}": [0, "NEUTRAL", 39, 0, 0, 39, 39, 1],
+    }
+    too_short = verdict_placebo_test(spark, data, replace(settings, sales_start=day(-20)))
+    assert set(column(too_short, "tail_share").values()) == {None}
