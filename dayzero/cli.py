@@ -1,4 +1,4 @@
-"""The command line: run a job, update the result store, or measure some products on a day."""
+"""The command line: run a job, load the facts, update the results, or measure products on a day."""
 
 import argparse
 import inspect
@@ -16,10 +16,16 @@ from dayzero.plans.adhoc import measure_products, product_page
 from dayzero.plans.dashboard import DASHBOARD, publish_dashboard
 from dayzero.plans.export import FULL, HEADLINES
 from dayzero.plans.refresh import Export, ExportFailed, LayoutMismatch
+from dayzero.plans.staleness import new_lines_per_campaign
+from dayzero.plans.store import ResultStore
 from dayzero.session import build_session
 from dayzero.settings import DEFAULTS, Settings
+from dayzero.sources.line_mark import LineMark
 from dayzero.sources.sheet_csv import UnusableSheet
 from dayzero.sources.stored_table import StoredTable
+from dayzero.sources.tables import Tables
+from dayzero.sources.workspace import run_scope
+from dayzero.stores.facts import FactStore
 from dayzero.streaming.runner import Pace
 from dayzero.study import Study
 
@@ -30,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dayzero").setLevel(logging.INFO)
     try:
-        return arguments.command(arguments)
+        with run_scope():
+            return arguments.command(arguments)
     except (LayoutMismatch, UnusableSheet) as refusal:
         print(f"Nothing was written. {refusal}", file=sys.stderr)
         return 2
@@ -59,12 +66,29 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    spark, settings = _start(arguments)
+    store = FactStore(spark, arguments.out, settings)
+    load = store.load(Tables(spark, arguments.data), arguments.since, arguments.buckets)
+    print(json.dumps(asdict(load), default=str))
+    return 0
+
+
+def _stale(arguments: argparse.Namespace) -> int:
+    spark, settings = _start(arguments)
+    study, store = Study.open(spark, arguments.data, settings), ResultStore(spark, arguments.out)
+    touched = new_lines_per_campaign(study, store, LineMark.of(study.booked_lines()))
+    for campaign in touched.where("is_stale").orderBy("campaign_id").toJSON().toLocalIterator():
+        print(campaign)
+    return 0
+
+
 def _export(arguments: argparse.Namespace) -> int:
     spark, settings = _start(arguments)
     layout = HEADLINES if arguments.headlines else DASHBOARD if arguments.dashboard else FULL
     export = Export(Study.open(spark, arguments.data, settings), layout, arguments.out)
     try:
-        report = asdict(export.run(arguments.force, arguments.wave_start))
+        report = asdict(export.run(arguments.force, arguments.wave_start, arguments.thaw))
     except ExportFailed as failure:
         print(json.dumps(asdict(failure.report)))
         return 1
@@ -91,6 +115,10 @@ def _start(arguments: argparse.Namespace) -> tuple[SparkSession, Settings]:
         country=arguments.country,
         channel=arguments.channel,
         growth_fund=arguments.growth_fund,
+        sales_start=arguments.sales_start,
+        fact_store=arguments.fact_store,
+        activity_index=arguments.activity_index,
+        order_bitmaps=arguments.order_bitmaps,
     )
     return SparkSession.getActiveSession() or build_session(arguments.cores), settings
 
@@ -107,6 +135,15 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--country", default=DEFAULTS.country, help="the market to analyse")
     common.add_argument("--channel", default=DEFAULTS.channel, help="text in channel store types")
     common.add_argument("--growth-fund", default=DEFAULTS.growth_fund, help="the own budget's name")
+    common.add_argument(
+        "--sales-start",
+        type=date.fromisoformat,
+        default=DEFAULTS.sales_start,
+        help="the first day from which the order lines are complete",
+    )
+    common.add_argument("--fact-store", help="read the lines and orders from this folder")
+    common.add_argument("--activity-index", help="read users' histories from this folder")
+    common.add_argument("--order-bitmaps", help="count warehouses' orders in this folder")
     common.add_argument("--cores", type=int, help="run on this machine with so many cores")
 
     parser = argparse.ArgumentParser("dayzero", description=__doc__)
@@ -123,9 +160,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=20, help="rows to show")
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("load", parents=[common], help="update the fact store")
+    load.add_argument("--out", required=True, help="folder of the fact store")
+    load.add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="leave earlier days unread"
+    )
+    load.add_argument("--buckets", type=int, help="arrange the store in so many buckets by order")
+    load.set_defaults(command=_load)
+
+    stale = commands.add_parser("stale", parents=[common], help="list campaigns with new lines")
+    stale.add_argument("--out", required=True, help="folder of the result store")
+    stale.set_defaults(command=_stale)
+
     export = commands.add_parser("export", parents=[common], help="update the result store")
     export.add_argument("--out", required=True, help="folder of the result store")
     export.add_argument("--force", action="store_true", help="recompute frozen campaigns too")
+    export.add_argument("--thaw", action="store_true", help="recompute those with late lines too")
     export.add_argument(
         "--wave-start",
         type=date.fromisoformat,

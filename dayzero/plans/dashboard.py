@@ -1,4 +1,4 @@
-"""The one JSON file that the static dashboard loads."""
+"""What the static dashboard loads: a JSON page per campaign, or one file with all of them."""
 
 import json
 from datetime import date, datetime, timezone
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayzero.customers.controls import stockpiling_test
+from dayzero.customers.lifetime import buyer_lifetime_value
+from dayzero.demand.aftermath import post_demand_curve
 from dayzero.functions.expressions import Sql, named
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
@@ -14,6 +16,7 @@ from dayzero.operators.nesting import listed, packed
 from dayzero.plans.export import FULL, by_name, overview
 from dayzero.plans.pages import pages
 from dayzero.plans.refresh import Export, Layout
+from dayzero.program.verdict import written_verdict
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.folders import Folder
 from dayzero.sources.workspace import fresh_path
@@ -30,15 +33,31 @@ def _program_loss(export: Export) -> DataFrame:
     return export.section("campaign_losses").agg(*named(**PROGRAM_LOSS))
 
 
-# The full export, and the analyses of the whole network that only the dashboard shows.
+def _program_verdict(export: Export) -> DataFrame:
+    return written_verdict(export.section("executive_campaigns")).drop("prompt")
+
+
+def _page_index(export: Export) -> DataFrame:
+    return export.store.pages().select(*CAMPAIGN, "page_file")
+
+
+# The full export, the analyses that only the dashboard shows, and the pages.
 DASHBOARD = Layout(
     sections={
         **FULL.sections,
         **by_name(stockpiling_test, stockout_mix, stock_opportunity, days_of_inventory),
+        **by_name(buyer_lifetime_value, post_demand_curve),
         "campaign_losses": campaign_losses,
     },
-    tables={**FULL.tables, "program_doi": _program_cover, "program_lost_gmv": _program_loss},
+    tables={
+        **FULL.tables,
+        "program_doi": _program_cover,
+        "program_lost_gmv": _program_loss,
+        "program_verdict": _program_verdict,
+        "page_index": _page_index,
+    },
     prepare=FULL.prepare,
+    pages=pages,
 )
 # The tables of the executive block. Those of several rows become arrays in this order.
 EXECUTIVE_TABLES = {
@@ -46,6 +65,7 @@ EXECUTIVE_TABLES = {
     "program_user_metrics": None,
     "program_doi": None,
     "program_lost_gmv": None,
+    "program_verdict": None,
     "monthly_rollup": "promo_month",
     "program_discount_breakdown": "rank_no",
 }
@@ -55,13 +75,12 @@ def publish_dashboard(export: Export, generated_at: datetime | None = None) -> s
     """Write the stored results of a dashboard export as a single JSON object and return its path.
 
     The object has `generated_at`, `as_of`, `campaigns`, `campaign_data` and `executive`, with the
-    campaigns by date. They are serialised in parallel, and the writing task only streams the
-    finished lines into the file. Each publication gets a new numbered folder, so a page that is
+    campaigns by date. Their pages are taken as they are stored, and the writing task only streams
+    the finished lines into the file. Each publication gets a new numbered folder, so a page that is
     loading is never cut off.
     """
     spark, store = export.study.spark, export.store
     generated_at = generated_at or datetime.now(timezone.utc)
-    dated_pages = store.campaigns.select(*CAMPAIGN).join(pages(export.section), "campaign_id")
     executive = [
         part
         for name, order in EXECUTIVE_TABLES.items()
@@ -71,7 +90,7 @@ def publish_dashboard(export: Export, generated_at: datetime | None = None) -> s
         _opening(generated_at, export.study.settings.as_of) + ', "campaigns": [',
         _campaign_lines(store.table("campaign_catalog")),
         '], "campaign_data": [',
-        _campaign_lines(dated_pages),
+        store.pages().select(*CAMPAIGN, *named(line="json")),
         '], "executive": {"campaigns": [',
         _campaign_lines(export.section("executive_campaigns")),
         "]",
@@ -99,6 +118,27 @@ def export_dashboard_file(
     return overview(export)
 
 
+def export_campaign_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep one JSON page per campaign, for a dashboard that loads only the campaign it shows.
+
+    A refresh writes the pages of the campaigns that it computes, and those of frozen campaigns keep
+    their files, so they can be cached for good. The table `page_index` says where each page lies.
+    Returns each campaign's `page_folder` and leading figures as read back from its file.
+    """
+    study = Study.open(spark, data_dir, settings)
+    export = Export(study, DASHBOARD, output_dir or fresh_path(spark, "results"))
+    export.run()
+    shown = "impact STRUCT<gmv: DOUBLE, buyers: BIGINT>, demand_shift STRUCT<verdict: STRING>"
+    folder = "regexp_replace(page_file, '/[^/]+$', '')"
+    return (
+        export.store.pages()
+        .select("*", F.from_json("json", shown).alias("page"), *named(page_folder=folder))
+        .select(*CAMPAIGN, "refresh_action", "page_folder", "page.impact.*", "page.demand_shift.*")
+    )
+
+
 def _opening(generated_at: datetime, as_of: date) -> str:
     stamp = {"generated_at": generated_at.isoformat(timespec="seconds"), "as_of": as_of.isoformat()}
     return json.dumps(stamp).removesuffix("}")

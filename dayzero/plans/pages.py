@@ -39,9 +39,17 @@ PANELS = {
     "impact": Panel("impact_kpis"),
     "cannibalization": Panel("cannibalization", lists={"days": ("daily_timeline", "day_index")}),
     "demand_shift": Panel("demand_shift"),
-    "post_demand": Panel("post_demand", {"stockpiling": "stockpiling_test"}),
+    "post_demand": Panel(
+        "post_demand",
+        {"stockpiling": "stockpiling_test"},
+        {"days": ("post_demand_curve", "day_index")},
+    ),
     "retention": Panel(
-        "retention_summary", lists={"segments": ("retention_by_segment", "segment")}
+        "retention_summary",
+        lists={
+            "segments": ("retention_by_segment", "segment"),
+            "lifetime_value": ("buyer_lifetime_value", "segment"),
+        },
     ),
     "repeat_purchase": Panel("repeat_purchase"),
     "cross_basket": Panel(

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from dayzero.concurrency import concurrently
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import Sql, named, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.plans.store import ResultStore
-from dayzero.sources.workspace import scratch
+from dayzero.plans.staleness import new_lines_per_campaign
+from dayzero.plans.store import PAGES, ResultStore
+from dayzero.sources.line_mark import LineMark
+from dayzero.sources.workspace import pinned, run_scope, scratch
 from dayzero.study import Analysis, Study
 
 log = logging.getLogger(__name__)
@@ -30,11 +33,19 @@ class Layout:
         sections: Tables keyed by campaign, in which no campaign's rows depend on another campaign.
         tables: Program-wide tables, built from the export's stored sections after each run.
         prepare: Computes what the sections have in common, given a study and a scratch folder.
+        pages: Makes one nested row per campaign of the sections, which it gets by name. Each row
+            is stored as a JSON file of its own.
     """
 
     sections: Mapping[str, Analysis]
     tables: Mapping[str, Callable[["Export"], DataFrame]] = field(default_factory=dict)
     prepare: Callable[[Study, str], None] | None = None
+    pages: Callable[[Callable[[str], DataFrame]], DataFrame] | None = None
+
+    @property
+    def parts(self) -> list[str]:
+        """The names of everything that is stored per campaign."""
+        return [*self.sections, PAGES] if self.pages else list(self.sections)
 
 
 @dataclass
@@ -75,7 +86,7 @@ class Export:
         stored campaign gets an UPDATE until it is old enough to be FROZEN. `force` freezes none.
         """
         settings = self.study.settings
-        missing = F.array_except(F.lit(list(self.layout.sections)), "sections")
+        missing = F.array_except(F.lit(self.layout.parts), "sections")
         stored = self.store.campaigns.where(F.size(missing) == 0).drop("refresh_action")
         age = f"datediff({date_literal(settings.as_of)}, promo_date)"
         action = f"""
@@ -86,18 +97,60 @@ class Export:
         planned = self.study.campaigns.calendar.join(stored, list(CAMPAIGN), "left")
         return planned.select("*", *named(refresh_action=action))
 
-    def run(self, force: bool = False, wave_starts: Sequence[date] = ()) -> Report:
+    def staleness(self) -> DataFrame:
+        """Each campaign's `refresh_action` and the lines that have touched it since it was stored.
+
+        See `new_lines_per_campaign`. Nothing is written to the store.
+        """
+        touched = with_doubles(new_lines_per_campaign(self.study, self.store, self._mark))
+        return self.plan().select("campaign_id", "refresh_action").join(touched, "campaign_id")
+
+    def run(
+        self, force: bool = False, wave_starts: Sequence[date] = (), thaw: bool = False
+    ) -> Report:
         """Compute the campaigns that are not frozen and merge them into the store.
 
         Stored campaigns that have left the sheet are dropped. `wave_starts` cuts a long backfill
         at those promo days into waves that are committed one by one, oldest first, so that a
-        restart does not redo the frozen campaigns of finished waves.
+        restart does not redo the frozen campaigns of finished waves. With `thaw`, a frozen
+        campaign that late lines have made stale gets an UPDATE too.
         """
-        if lost := sorted(self.store.section_names - self.layout.sections.keys()):
+        if lost := sorted(self.store.section_names.difference(self.layout.parts)):
             raise LayoutMismatch(f"{self.store.path} has other sections too: {', '.join(lost)}.")
-        plan = self.plan(force).select("*", *named(wave=_wave_number(wave_starts)))
+        plan = self.plan(force)
+        with run_scope():
+            plan = self._thawed(plan) if thaw else plan
+            return self._carry_out(plan.select("*", *named(wave=_wave_number(wave_starts))))
+
+    def section(self, name: str) -> DataFrame:
+        """A stored section; without any stored campaign, an empty table of the same columns."""
+        if self.store.is_empty():
+            nothing = self.study.about(self.study.campaigns.products.limit(0))
+            return with_doubles(self.layout.sections[name](nothing)).limit(0)
+        return self.store.section(name)
+
+    @cached_property
+    def _mark(self) -> LineMark:
+        """Taken before any section, so that a line which arrives meanwhile counts as new."""
+        return LineMark.of(self.study.booked_lines())
+
+    def _thawed(self, plan: DataFrame) -> DataFrame:
+        frozen = self._study_of(plan.where("refresh_action = 'FROZEN'"))
+        touched = new_lines_per_campaign(frozen, self.store, self._mark)
+        return (
+            plan.join(pinned(touched.select("campaign_id", "is_stale")), "campaign_id", "left")
+            .withColumn("refresh_action", F.expr("IF(is_stale, 'UPDATE', refresh_action)"))
+            .drop("is_stale")
+        )
+
+    def _study_of(self, campaigns: DataFrame) -> Study:
+        products = self.study.campaigns.products
+        return self.study.about(products.join(campaigns, "campaign_id", "left_semi"))
+
+    def _carry_out(self, plan: DataFrame) -> Report:
         sizes = plan.groupBy("wave", "refresh_action").agg(*named(size="count(*)")).collect()
-        serial = self.store.start_attempt(json.dumps(asdict(self.study.settings), default=str))
+        description = json.dumps(asdict(self.study.settings), default=str)
+        serial = self.store.start_attempt(description, self._mark)
         actions = {name: sum(r.size for r in sizes if r.refresh_action == name) for name in ACTIONS}
         report = Report(int(serial), actions, self.study.tables.rejected_sheet_lines)
         waves = sorted({row.wave for row in sizes} - {0})
@@ -114,25 +167,23 @@ class Export:
             log.info("Export to %s: %s", self.store.path, report)
         return report
 
-    def section(self, name: str) -> DataFrame:
-        """A stored section; without any stored campaign, an empty table of the same columns."""
-        if self.store.is_empty():
-            return with_doubles(self.layout.sections[name](self.study)).limit(0)
-        return self.store.section(name)
-
     def _write_wave(self, campaigns: DataFrame, batch: str, report: Report) -> None:
-        study = self.study.about(
-            self.study.campaigns.products.join(campaigns, "campaign_id", "left_semi")
-        )
-        log.info("Batch %s covers %d promo days.", batch, len(study.campaigns.promo_days))
+        study, layout, store = self._study_of(campaigns), self.layout, self.store
 
         def write(name: str) -> None:
-            self.store.write_section(batch, name, with_doubles(self.layout.sections[name](study)))
+            store.write_section(batch, name, with_doubles(layout.sections[name](study)))
+
+        def write_pages(_: str) -> None:
+            pages = layout.pages(lambda name: store.written_in([batch], name).drop("batch"))
+            store.write_pages(batch, study.campaigns.calendar.join(pages, "campaign_id"))
 
         with scratch(study.spark, "export") as folder:
-            if prepare := self.layout.prepare:
-                self._write_each(["shared tables"], lambda _: prepare(study, folder), report)
-            self._write_each(self.layout.sections, write, report)
+            log.info("Batch %s covers %d promo days.", batch, len(study.campaigns.promo_days))
+            if layout.prepare:
+                self._write_each(["shared tables"], lambda _: layout.prepare(study, folder), report)
+            self._write_each(layout.sections, write, report)
+            if layout.pages:
+                self._write_each([PAGES], write_pages, report)
 
     def _write_table(self, name: str) -> None:
         rows = self.layout.tables[name](self)
@@ -156,7 +207,7 @@ class Export:
                 "computed_as_of": F.lit(self.study.settings.as_of),
                 "attempt": F.lit(int(serial)),
                 "batch": F.expr(f"concat('{serial}/', wave)"),
-                "sections": F.lit(list(self.layout.sections)),
+                "sections": F.lit(self.layout.parts),
             }
         )
         return done.unionByName(plan.where(f"NOT ({is_done}) AND batch IS NOT NULL"))

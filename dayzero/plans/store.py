@@ -4,19 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dayzero.functions.expressions import named
 from dayzero.sources.folders import Folder
+from dayzero.sources.line_mark import LineMark
 from dayzero.sources.stored_table import StoredTable
 
 MANIFEST = """
     campaign_id STRING, promo_date DATE, refresh_action STRING, computed_as_of DATE, attempt INT,
     batch STRING, sections ARRAY<STRING>
 """
+PAGES = "pages"
+# Campaign names may be too long for a folder, or differ only in case, so a digest names a page.
+PAGE_NAME = "sha1(campaign_id)"
+PAGE_FILE = f"runs/([0-9]+/[0-9]+)/{PAGES}/page=([0-9a-f]+)/[^/]+$"
+# Stands for the most recent attempt. Attempts themselves are numbered from 1.
+LATEST = 0
 
 
 class ResultStore:
     """Per-campaign sections that are replaced campaign by campaign, and program-wide tables.
 
         runs/<attempt>/<wave>/<section>   rows of the campaigns that one batch computed
+        runs/<attempt>/<wave>/pages       a folder with one JSON file for each of those campaigns
+        runs/<attempt>/mark.json          how far the attempt had read the order lines
         runs/<attempt>/report.json        what the attempt did
         manifest                          for each stored campaign, the batch that holds its rows
         tables/<name>                     the campaign list and the program's totals
@@ -34,12 +44,28 @@ class ResultStore:
         self._schemas: dict[str, StructType] = {}
         self._open()
 
-    def start_attempt(self, description: str) -> str:
+    def start_attempt(self, description: str, mark: LineMark) -> str:
         """Claim the next attempt's folder and return its serial number."""
         serial = self._runs.next_serial()
         self._runs.write_text(f"{serial}/started.json", description)
+        self._runs.publish_text(f"{serial}/mark.json", mark.to_json())
         return serial
 
+    def marks(self) -> dict[int, LineMark]:
+        """The marks of the attempts with current rows and the `LATEST`; empty ones if missing."""
+
+        def has_mark(serial: str) -> bool:
+            return self._runs.has(f"{serial}/mark.json")
+
+        serials = {int(serial): serial for serial in self._live_attempts()}
+        serials[LATEST] = next(filter(has_mark, reversed(self._runs.numbered())), None)
+        return {
+            attempt: LineMark.from_json(self._runs.read_text(f"{serial}/mark.json"))
+            if serial and has_mark(serial)
+            else LineMark()
+            for attempt, serial in serials.items()
+        }
+
     def finish_attempt(self, serial: str, report: str) -> None:
         """Leave the attempt's report beside its rows."""
         self._runs.write_text(f"{serial}/report.json", report)
@@ -50,6 +76,11 @@ class ResultStore:
         tagged.write.parquet(self._runs.child(f"{batch}/{name}"))
         self._schemas[name] = tagged.schema
 
+    def write_pages(self, batch: str, pages: DataFrame) -> None:
+        """Write a file for each campaign of a batch. All other campaigns keep theirs."""
+        by_campaign = pages.select("*", *named(page=PAGE_NAME)).write.partitionBy("page")
+        by_campaign.json(self._runs.child(f"{batch}/{PAGES}"), ignoreNullFields=False)
+
     def commit(self, manifest: DataFrame) -> None:
         """Make these the stored campaigns."""
         self._manifest.replace(manifest)
@@ -63,11 +94,29 @@ class ResultStore:
         """The current rows of a section, for all stored campaigns."""
         if self.is_empty():
             raise LookupError(f"No campaign is stored in {self.path}.")
+        rows = self.written_in(self._batches, name)
+        return rows.join(self.campaigns, ["campaign_id", "batch"], "left_semi").drop("batch")
+
+    def written_in(self, batches: list[str], name: str) -> DataFrame:
+        """The rows of a section, with their `batch`, that some batches wrote, current or not."""
         reader = self._spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
-        rows = reader.parquet(*(self._runs.child(f"{batch}/{name}") for batch in self._batches))
-        return rows.join(self.campaigns, ["campaign_id", "batch"], "left_semi").drop("batch")
+        return reader.parquet(*(self._runs.child(f"{batch}/{name}") for batch in batches))
+
+    def pages(self) -> DataFrame:
+        """The manifest with each campaign's `page_file`, within the store, and its `json`."""
+        folders = [self._runs.child(f"{batch}/{PAGES}") for batch in self._batches]
+        parts = {
+            name: f"regexp_extract(_metadata.file_path, '{PAGE_FILE}', {group})"
+            for group, name in enumerate(["page_file", "batch", "page"])
+        }
+        files = self._spark.read.text(folders, recursiveFileLookup=True)
+        return (
+            self.campaigns.select("*", *named(page=PAGE_NAME))
+            .join(files.select(*named(json="value", **parts)), ["batch", "page"])
+            .drop("page")
+        )
 
     def publish_table(self, name: str, rows: DataFrame) -> None:
         """Replace a program-wide table."""
@@ -79,10 +128,12 @@ class ResultStore:
 
     def superseded(self) -> list[str]:
         """Older attempts that hold no current rows, for the storage's retention job to expire."""
-        live = {batch.partition("/")[0] for batch in self._batches}
-        older = self._runs.numbered()[:-1]
+        live, older = self._live_attempts(), self._runs.numbered()[:-1]
         return [self._runs.child(serial) for serial in older if serial not in live]
 
+    def _live_attempts(self) -> set[str]:
+        return {batch.partition("/")[0] for batch in self._batches}
+
     def _open(self) -> None:
         """Pin the present manifest as `campaigns` and `section_names`, for all reads alike."""
         self.campaigns = self._manifest.read()

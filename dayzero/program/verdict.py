@@ -63,14 +63,14 @@ ADVICE_ON_TIMING = {
 }
 
 
-def program_evidence(study: Study) -> DataFrame:
-    """The figures on which the verdict rests, in one row."""
+def program_evidence(scorecards: DataFrame) -> DataFrame:
+    """The figures on which the verdict rests, in one row, from `executive_campaigns`."""
 
     def campaign_with(extreme: str) -> Sql:
         ranked = only("struct(roi, campaign_id)", "discount > 0")
         return f"coalesce({extreme}({ranked}).campaign_id, 'none')"
 
-    return executive_campaigns.of(study).agg(
+    return scorecards.agg(
         *named(
             program_verdict=rollups.PROGRAM_VERDICT,
             **rollups.VOLUME,
@@ -98,8 +98,14 @@ def program_verdict_text(
     called once and sees only the totals in `prompt`. Without one the text is put together from
     fixed sentences. `author` says which happened: MODEL or TEMPLATE.
     """
+    return written_verdict(executive_campaigns.of(Study.open(spark, data_dir, settings)), model)
+
+
+def written_verdict(scorecards: DataFrame, model: LanguageModel | None = None) -> DataFrame:
+    """The same from the rows of `executive_campaigns`, be they computed or stored."""
+    spark = scorecards.sparkSession
     facts = ", ".join(f"format_string('{text}', {columns})" for text, columns in FACTS.items())
-    brief = with_doubles(program_evidence(Study.open(spark, data_dir, settings))).select(
+    brief = with_doubles(program_evidence(scorecards)).select(
         "program_verdict",
         *named(
             author="'TEMPLATE'",

@@ -16,10 +16,12 @@ from dayzero.plans.export import HEADLINES
 from dayzero.plans.pages import PANELS
 from dayzero.plans.refresh import Export, ExportFailed, Layout, LayoutMismatch
 from dayzero.plans.store import ResultStore
+from dayzero.program.verdict import program_verdict_text
 from dayzero.settings import DEFAULTS
 from dayzero.sources.sheet_csv import UnusableSheet
 from tests.compare import assert_row, assert_same_rows, column, keyed, only_row, run_sql
 from tests.hostile import Hostile
+from tests.plans import files_in
 from tests.tables import day, deliver, line, sku
 
 DEFINITIONS = sql_definitions()
@@ -66,7 +68,7 @@ def test_stored_sections_hold_the_rows_of_their_analyses(spark, full, past_dir,
     assert_same_rows(stored, run_sql(DEFINITIONS[name], past_dir))
 
 
-@pytest.mark.parametrize("name", DASHBOARD.tables)
+@pytest.mark.parametrize("name", sorted({*DASHBOARD.tables} - {"program_verdict", "page_index"}))
 def test_totals_of_the_store_equal_those_of_the_raw_tables(full, past_dir, name):
     assert_same_rows(full.store.table(name), run_sql(DEFINITIONS[name], past_dir))
 
@@ -91,6 +93,38 @@ def test_the_dashboard_file_is_one_json_object(full, hostile_dir):
         assert page["executive"][name] == pytest.approx(totals)
 
 
+def test_the_stored_verdict_is_that_of_the_raw_tables(spark, full, past_dir):
+    expected = program_verdict_text(spark, past_dir).drop("prompt")
+    assert_same_rows(full.store.table("program_verdict"), expected)
+
+
+def test_the_index_leads_to_a_file_of_its_own_for_every_campaign(full):
+    files = column(full.store.table("page_index"), "page_file")
+    assert len(files) == full.store.campaigns.count()
+    for campaign_id, file in files.items():
+        assert json.loads(Path(full.store.path, file).read_bytes())["campaign_id"] == campaign_id
+
+
+def test_a_refresh_leaves_the_page_files_of_frozen_campaigns_untouched(given, export_on, out):
+    paged = replace(SMALL, pages=lambda section: section("totals"))
+    sheet = [sku(1, "Old", 0), sku(1, "Young", 50), sku(1, "Gone" * 90, 0)]
+    data = given(campaign_skus=sheet, order_lines=[line(on=0), line(on=50)])
+    first = export_on(data, 60, paged)
+    first.run()
+    old_files, before = by_name(first.store.pages(), "page_file"), files_in(out)
+
+    given(order_lines=[line(on=0), line(on=50)])
+    kept = first.study.tables["campaign_skus"].where("length(campaign_name) < 9")
+    export = export_on(data, 100, paged, campaign_skus=kept)
+    export.run()
+    files = by_name(export.store.pages(), "page_file")
+    shown = {name: json.loads(Path(out, file).read_bytes())["gmv"] for name, file in files.items()}
+    assert shown == {"Old": 10, "Young": 20} and files["Old"] == old_files["Old"]
+    assert files_in(out).items() > before.items()
+    written = [file for file in files_in(out).keys() - before.keys() if file.match("page=*/part-*")]
+    assert written == [Path(out, files["Young"])]
+
+
 def test_a_smaller_layout_is_refused_and_the_store_stays_intact(full):
     files = sorted(Path(full.store.path).rglob("*"))
     with pytest.raises(LayoutMismatch, match="impact_kpis"):

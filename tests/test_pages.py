@@ -24,8 +24,8 @@ def data(spark, tmp_path_factory) -> str:
         campaign_skus=[sku(1), sku(2), sku(3, "Zest", on=-20)],
         order_lines=[line(1, gmv=30, units=4, disc_makers=6, **labels), line(1, product_id=2)]
         + [line(1, product_id=9, category="Snacks"), line(2, on=-3, units=2)]
-        + [line(3, on=-3, product_id=9, warehouse_id=2)],
-        app_orders=[order(1, 7), order(2, 7, -3), order(3, 8, -3), order(4, 8, 3)],
+        + [line(3, on=-3, product_id=9, warehouse_id=2), line(5, on=20, product_id=9, gmv=15)],
+        app_orders=[order(1, 7), order(2, 7, -3), order(3, 8, -3), order(4, 8, 3), order(5, 7, 20)],
         warehouse_versions=[version(1), version(2)],
         inventory_snapshots=[snapshot(-1, 8), snapshot(0, 0), snapshot(7, 4)],
         analysis_requests=[
@@ -77,6 +77,27 @@ def test_the_executive_block_has_inventory_cover_and_lost_sales(dashboard):
     assert (cover["avg_doi_pre"], cover["avg_doi_post"], loss["lost_gmv"]) == (4, 2, 40)
 
 
+def test_a_page_has_the_later_value_of_its_buyers_and_its_daily_users(dashboard):
+    page = dashboard["campaign_data"][1]
+    (value,) = page["retention"]["lifetime_value"]
+    figures = [value[name] for name in ("segment", "avg_ltv_60d", "ltv_to_discount")]
+    assert figures == ["EXISTING", 15, 2.5]
+    days = [(row["day_index"], row["users"], row["gmv_pct"]) for row in page["post_demand"]["days"]]
+    assert days == [(-3, 1, 100), (0, 1, 400)]
+
+
+def test_the_executive_block_has_the_written_verdict_and_says_who_wrote_it(dashboard):
+    verdict = dashboard["executive"]["program_verdict"]
+    assert verdict["author"] == "TEMPLATE"
+    assert "2 campaigns sold $40 for $6 of discount." in verdict["text"]
+
+
+def test_a_dashboard_without_campaigns_is_still_published(spark, given, out):
+    assert export_dashboard_file(spark, given(), out).count() == 0
+    published = json.loads(Path(out, "dashboard/00000001/dashboard.json").read_bytes())
+    assert published["campaign_data"] == []
+
+
 def test_a_request_gets_the_page_of_the_equal_campaign(spark, data, dashboard, out):
     page = answer_like(dashboard["campaign_data"][1])
     answers = [page, page, {"status": "MISSING"}, {"status": "INVALID"}]
