@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayzero.functions.expressions import Sql, named
+from dayzero.operators.joins import stacked
 from dayzero.sources.folders import SERIAL_DIGITS, Folder
 
 FULL = "full"
@@ -24,6 +25,8 @@ class StoredTable:
     A version holds either the whole table or the rows that changed since some version, and counts
     only once Spark has marked it as complete. A failed write therefore leaves the table as it was,
     and no file that a reader may be using is ever touched. One job at a time may write to a table.
+
+    With `partition`, one of the key columns, a filter on that column skips the other values' files.
     """
 
     def __init__(
@@ -33,12 +36,14 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         file_format: str = "parquet",
+        partition: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._format = file_format
+        self._partition = partition
 
     @classmethod
     def publish(cls, rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -72,9 +77,14 @@ class StoredTable:
             return self._load(live, self._schema)
         return self._newest(live).where("_withdrawn IS NOT TRUE").select(*self._schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows.select(*self._columns()), self._folder.next_serial(), FULL)
+    def replace(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Make these rows the whole table. `origin` is a digest of what they were made from."""
+        kind = f"{origin}-{FULL}" if origin else FULL
+        self._write(rows.select(*self._columns()), self._folder.next_serial(), kind)
+
+    def comes_from(self, origin: str) -> bool:
+        """Whether the current rows are just those that `replace` stored with this origin."""
+        return [name[SERIAL_DIGITS:] for name in self._live_versions()] == [f"-{origin}-{FULL}"]
 
     def upsert(self, rows: DataFrame, withdraw: Sql = "false") -> None:
         """Store one row per key in place of the key's present row; repeating this is harmless.
@@ -123,7 +133,10 @@ class StoredTable:
 
     def _load(self, versions: list[str], schema: StructType) -> DataFrame:
         paths = [self._folder.child(name) for name in versions]
-        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST")
+        # Spark looks for partitions under one folder at a time.
+        groups = paths if self._partition else [paths]
+        parts = (self._spark.read.load(g, self._format, schema, mode="FAILFAST") for g in groups)
+        return stacked(*parts).select(*(f"`{name}`" for name in schema.names))
 
     def _require_key(self) -> None:
         if not self._key:
@@ -149,5 +162,5 @@ class StoredTable:
         (
             rows.write.format(self._format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(self._folder.child(f"{serial}-{kind}"))
+            .save(self._folder.child(f"{serial}-{kind}"), partitionBy=self._partition)
         )

@@ -1,21 +1,32 @@
 """Budget alerts from the feed of ledger entries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dayzero.catalog.campaigns import campaign_catalog
 from dayzero.functions.arithmetic import pct
-from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY
-from dayzero.functions.expressions import named, only, total
+from dayzero.functions.dates import PROMO_DAY, SECONDS_PER_DAY, among_days
+from dayzero.functions.expressions import Sql, named, only, total
+from dayzero.impact.base import promo_sales
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.joins import stacked
 from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.workspace import fresh_path, scratch, written
+from dayzero.sources.workspace import fresh_path, pinned, run_scope
+from dayzero.stores.days import DayStore, DayTable, day_digests
 from dayzero.streaming.runner import CATCH_UP, Pace, days_of, run_stream, upsert_days
 from dayzero.study import Study
 
 PURSE = ["campaign_id", "funder"]
+ENTRY = ["day", "entry_id"]
+KEYS = DayTable(
+    "ledger_keys",
+    "campaign_id STRING, order_id BIGINT, reference_id BIGINT, day DATE",
+    day="day",
+    key="order_id",
+)
 INSTANT = ["promo_date", *PURSE, "discount_at", "batch"]
 SPEND = """
     promo_date DATE, campaign_id STRING, funder STRING, discount_at TIMESTAMP_LTZ, batch BIGINT,
@@ -40,41 +51,71 @@ def stream_budget_burn(
     not their arrival: a late entry can move it, while a reversal booked afterwards leaves it alone.
 
     A batch adds its sums per campaign, funder and instant under its own number, so a replay counts
-    nothing twice. The order lines and the sheet are taken as they are when the job starts. Every
-    start therefore matches the stored entries again, which finds any that came before their line.
+    nothing twice. The order lines and the sheet are taken as they are when the job starts. Where a
+    promo day's have changed since the last start, its stored entries are matched again, which finds
+    any that came before their line. Nothing that is stored for another day is read.
     """
     study = pace.study(spark, data_dir, settings, "funding_ledger").with_planned
     output_dir = output_dir or fresh_path(spark, "burn")
-    burn = StoredTable(spark, f"{output_dir}/current", BURN, PURSE)
-    spend = StoredTable(spark, f"{output_dir}/spend", SPEND, INSTANT)
     funded = study.ledger_entries(PROMO_DAY).where("funder IS NOT NULL").drop("list_allies")
-    received = funded.selectExpr("*", "0L AS batch").schema
-    entries = StoredTable(spark, f"{output_dir}/entries", received, ["entry_id"])
-
-    with scratch(spark, "burn-lookups") as folder:
-        keys = written(promo_ledger_keys(study).sortWithinPartitions("day"), f"{folder}/keys")
-        budgets = written(_budgets(study), f"{folder}/budgets")
-
-        def store(batch: DataFrame, number: int) -> None:
-            arrived = batch.selectExpr("*", f"{number}L AS batch")
-            entries.upsert(arrived)
-            with scratch(spark, "burn-batch") as path:
-                sums = written(_instants(arrived, keys.where(days_of(batch, "day"))), path)
-                burn.upsert(_burn(upsert_days(spend, sums), budgets))
-
-        if entries.exists():
-            _correct(spend, _instants(entries.read(), keys), f"{folder}/corrections")
-        so_far = budgets.join(_burn(spend.read(), budgets), budgets.columns, "left")
-        burn.replace(so_far.fillna(0, ["spend", "burn_pct"]))
-        run_stream(funded, store, output_dir, pace)
-    return burn.read().where(study.has_taken_place).drop("promo_date")
-
-
-def _budgets(study: Study) -> DataFrame:
-    return campaign_catalog.of(study).selectExpr(
-        *CAMPAIGN,
-        "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)",
-    )
+    with run_scope():
+        accounts = _Accounts(study, output_dir, funded.selectExpr("*", "0L AS batch").schema)
+        accounts.take_in_changed_days()
+        run_stream(funded, accounts.take_in_batch, output_dir, pace)
+    return accounts.burn.read().where(study.has_taken_place).drop("promo_date")
+
+
+class _Accounts:
+    """The stream's tables: ledger keys, entries and their sums by promo day, and the result."""
+
+    def __init__(self, study: Study, folder: str, entry: StructType):
+        spark = study.spark
+        self._study = study
+        self._budgets = pinned(
+            campaign_catalog.of(study).selectExpr(
+                *CAMPAIGN,
+                "stack(2, 'GROWTH', budget_growth, 'MAKER', budget_maker) AS (funder, budget)",
+            )
+        )
+        self._keys = DayStore(spark, f"{folder}/keys")
+        self._entries = StoredTable(spark, f"{folder}/entries", entry, ENTRY, partition="day")
+        self._spend = StoredTable(spark, f"{folder}/spend", SPEND, INSTANT, partition="promo_date")
+        self.burn = StoredTable(spark, f"{folder}/current", BURN, PURSE)
+
+    def take_in_changed_days(self) -> None:
+        """Redo the promo days whose sales or sheet rows no longer have their stored checksum.
+
+        The checksums are stored last, with the keys, so a start that fails midway is done again.
+        """
+        sold = promo_sales(self._study).select(*CAMPAIGN, *LEDGER_KEY)
+        days = self._keys.changed(KEYS, day_digests(stacked(sold, self._budgets), "promo_date"))
+        if not days and self.burn.exists():
+            return
+        is_changed = among_days("promo_date", days)
+        keys = promo_ledger_keys(self._study).where(among_days("day", days))
+        redone = self._budgets.where(is_changed)
+        if self._entries.exists():
+            keys = pinned(keys)
+            instants = pinned(_instants(self._entries.read().where(among_days("day", days)), keys))
+            self._correct_spend(instants, is_changed)
+            redone = redone.join(_burn(instants, self._budgets), self._budgets.columns, "left")
+        others = self.burn.read().where(f"NOT ({is_changed})")
+        self.burn.replace(stacked(others, redone).fillna(0, ["spend", "burn_pct"]))
+        self._keys.replace({KEYS: (keys, days)})
+
+    def take_in_batch(self, batch: DataFrame, number: int) -> None:
+        """Store some entries, and sum up anew the promo days that they add to."""
+        arrived = batch.selectExpr("*", f"{number}L AS batch")
+        self._entries.upsert(arrived.hint("rebalance", "day"))
+        sums = pinned(_instants(arrived, self._keys.read(KEYS, days_of(batch, "day"))))
+        self.burn.upsert(_burn(upsert_days(self._spend, sums), self._budgets))
+
+    def _correct_spend(self, instants: DataFrame, is_changed: Sql) -> None:
+        """Make the stored sums of some days equal these, writing only the rows that differ."""
+        stored = self._spend.read().where(is_changed).withColumnRenamed("discount_value", "old")
+        changed = pinned(instants.join(stored, INSTANT, "full").where("NOT discount_value <=> old"))
+        if not changed.isEmpty():
+            self._spend.upsert(changed, withdraw="discount_value IS NULL")
 
 
 def _instants(entries: DataFrame, keys: DataFrame) -> DataFrame:
@@ -83,15 +124,6 @@ def _instants(entries: DataFrame, keys: DataFrame) -> DataFrame:
     return owned.groupBy(*INSTANT).agg(*named(discount_value=total("discount_value")))
 
 
-def _correct(spend: StoredTable, instants: DataFrame, scratch_path: str) -> None:
-    """Make the stored sums equal these, writing only the rows that differ."""
-    stored = spend.read().withColumnRenamed("discount_value", "old")
-    compared = instants.join(stored, INSTANT, "full")
-    changed = written(compared.where("NOT discount_value <=> old"), scratch_path)
-    if not changed.isEmpty():
-        spend.upsert(changed, withdraw="discount_value IS NULL")
-
-
 def _burn(instants: DataFrame, budgets: DataFrame) -> DataFrame:
     """Total spend and the first second in which the running total reached the budget.
 

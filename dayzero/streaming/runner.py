@@ -8,11 +8,12 @@ store the new value of each changed key instead of adding to it, so a replayed b
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.functions.dates import date_literal
+from dayzero.functions.dates import among_days
 from dayzero.functions.expressions import Sql
 from dayzero.settings import Settings
 from dayzero.sources.stored_table import StoredTable
@@ -99,17 +100,16 @@ def keep_table(
 def upsert_days(details: StoredTable, changes: DataFrame) -> DataFrame:
     """Upsert rows whose key starts with `promo_date`; return all rows of the days that changed.
 
-    This serves summaries that a running aggregate can't express. Rows are stored by day, so that
-    the scan skips the other days. `changes` is read twice.
+    This serves summaries that a running aggregate can't express. The table should be partitioned by
+    that day, so that no file of another day is opened. `changes` is read twice.
     """
-    details.upsert(changes.sortWithinPartitions("promo_date"))
-    return details.read().where(days_of(changes, "promo_date"))
+    details.upsert(changes.hint("rebalance", "promo_date"))
+    return details.read().where(among_days("promo_date", days_of(changes, "promo_date")))
 
 
-def days_of(rows: DataFrame, day: str) -> Sql:
-    """A filter for the promo days that some rows have in a column."""
-    days = (date_literal(value) for (value,) in rows.select(day).distinct().collect())
-    return f"{day} IN ({', '.join([*days, 'NULL'])})"
+def days_of(rows: DataFrame, day: str) -> set[date]:
+    """The promo days that some rows have in a column."""
+    return {value for (value,) in rows.select(day).distinct().collect()}
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from dayzero.operators.narrowing import narrowed_to
 from dayzero.operators.skew import distinct_in_stream
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.workspace import fresh_path
+from dayzero.sources.workspace import fresh_path, pinned
 from dayzero.streaming.runner import CATCH_UP, Pace, keep_table, run_stream, upsert_days
 
 ORDER = ["promo_date", "order_id"]
@@ -77,12 +77,12 @@ def stream_promo_day_hourly(
         .agg(*named(**MONEY, user_id="max(user_id)", order_hour="max(order_hour)"))
     )
     output_dir = output_dir or fresh_path(spark, "hourly")
-    details = StoredTable(spark, f"{output_dir}/details", sides.schema, key)
+    details = StoredTable(spark, f"{output_dir}/details", sides.schema, key, partition="promo_date")
     hours = StoredTable(spark, f"{output_dir}/current", HOURS, ["campaign_id", "order_hour"])
 
     def store(batch: DataFrame, _: int) -> None:
         rows = upsert_days(details, batch)
-        sold = rows.where("campaign_id IS NOT NULL").select(*key, *MONEY)
+        sold = pinned(rows.where("campaign_id IS NOT NULL").select(*key, *MONEY))
         placed = rows.where("campaign_id IS NULL").select(*ORDER, "user_id", "order_hour")
         hours.upsert(_by_hour(sold.join(narrowed_to(placed, sold, "order_id"), ORDER)))
 

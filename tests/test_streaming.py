@@ -18,6 +18,7 @@ from dayzero.streaming.stock import stream_soldout_alerts, stream_warehouse_upse
 from dayzero.streaming.users import stream_user_history
 from tests.compare import assert_row, assert_same_rows, run_sql
 from tests.hostile import Hostile
+from tests.plans import files_in, spoil
 from tests.tables import day, entry, line, moment, order, sku, snapshot, version
 
 DEFINITIONS = sql_definitions()
@@ -88,6 +89,31 @@ def test_an_entry_that_arrives_before_its_line_is_counted_later(spark, given, ou
     assert_row(stream_budget_burn(spark, data, out).where("funder = 'MAKER'"), spend=65)
 
 
+@pytest.mark.parametrize("job", [stream_budget_burn, stream_promo_day_hourly])
+def test_a_restart_opens_nothing_that_is_stored_for_an_untouched_day(spark, given, out, job):
+    def trade(order_id: int, on: int) -> dict:
+        booked = [entry(order_id, 7, moment(on)), entry(order_id + 1, 2, moment(on))]
+        placed = [order(order_id, order_id, on)]
+        return {"order_lines": [line(order_id, on)], "app_orders": placed, "funding_ledger": booked}
+
+    given(campaign_skus=[sku(budget_maker="9"), sku(on=-9)], **trade(1, -9))
+    job(spark, given(**trade(5, 0)), out)
+    spoil(out, f"*={day(-9)}/*.parquet")
+    data = given(**trade(6, 0))
+    assert_same_rows(job(spark, data, out), run_sql(DEFINITIONS[job.__name__], data))
+
+
+def test_a_changed_sheet_is_applied_to_the_stored_entries(spark, given, out):
+    data = given(campaign_skus=[sku()], order_lines=[line(1)], funding_ledger=[entry(1, 60)])
+    stream_budget_burn(spark, data, out)
+    files = files_in(out)
+    stream_budget_burn(spark, data, out)
+    assert not any(file.suffix == ".parquet" for file in files_in(out).keys() - files.keys())
+    for row in (sku(budget_maker="$50"), sku(name="Added")):
+        result = stream_budget_burn(spark, given(campaign_skus=[row]), out)
+        assert_same_rows(result, run_sql(DEFINITIONS["stream_budget_burn"], data))
+
+
 def test_many_batches_never_rewrite_an_untouched_promo_day(spark, given, out):
     data = given(order_lines=[line(number, on=-9) for number in range(1, 20_001)])
     for number in range(1, MAX_CHANGE_SETS + 3):
