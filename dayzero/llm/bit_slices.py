@@ -21,7 +21,7 @@ def rows_in(bitmap: np.ndarray) -> np.ndarray:
 
 def slice_attributes(values: np.ndarray) -> np.ndarray:
     """The slices of a matrix of rows by attributes, none negative, as [attribute, digit, word]."""
-    digits = max(int(values.max()).bit_length(), 1)
+    digits = max(int(values.max(initial=0)).bit_length(), 1)
     return np.stack([bitmaps(values.T >> digit & 1 == 1) for digit in range(digits)], axis=1)
 
 
@@ -32,7 +32,8 @@ def weighted_sum(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     places higher. The bitmaps of one place are added at once, and their carries join the next.
     """
     _, digits, words = slices.shape
-    attributes, shifts = np.nonzero(weights[:, None] >> np.arange(63) & 1)
+    weight_digits = np.arange(int(weights.max(initial=0)).bit_length())
+    attributes, shifts = np.nonzero(weights[:, None] >> weight_digits & 1)
     places = (sum(weights.tolist()) * (2**digits - 1)).bit_length()
     total, carries = np.zeros((places, words), np.uint64), []
     for place in range(places):

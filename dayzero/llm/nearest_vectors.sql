@@ -1,7 +1,7 @@
 WITH quantised AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
-    WHERE len(embedding) > 0 AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM quantised q

@@ -3,30 +3,36 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from dayzero.functions.expressions import named
 from dayzero.llm import bit_slices
-from dayzero.llm.inputs import IS_FINITE_VECTOR
+from dayzero.llm.vectors import IS_FINITE_VECTOR
 from dayzero.operators.ranking import top_per_group
 from dayzero.operators.skew import shuffle_partitions
 from dayzero.sources.workspace import fresh_path, written
 
-BLOCK = "length INT, block BIGINT, vec_ids ARRAY<BIGINT>, lowest BIGINT, slices BINARY"
+BLOCK = "length INT, block BIGINT, vec_ids ARRAY<BIGINT>, lowest STRING, digits INT, slices BINARY"
 MATCH = "query_id BIGINT, vec_id BIGINT, score DECIMAL(38, 0)"
 FEWEST_QUERIES = 64
+# Components below this are held in 64 bits, and wider ones as Python's integers of any size.
+NARROW = 2**61
+# Stands for any score that is too large for 64 bits.
+TOO_LARGE = 2**64
 
 
 @dataclass(frozen=True)
 class BitSlicedIndex:
     """All vectors of a table, each component x stored as floor(scale * x), in blocks of bitmaps.
 
-    A row takes no part if its `vec_id` is null, or if its `embedding` is null, is empty, or has a
-    component that is null, not finite, or at least 2^53 in magnitude once scaled. Other columns
-    are ignored.
+    A row takes no part if its `vec_id` is null, or if its `embedding` is null or has a null or
+    non-finite component. Components of any magnitude get as many slices as they need, and empty
+    vectors score 0 with each other. Other columns are ignored. An empty table has no matches.
     """
 
     blocks: DataFrame
@@ -40,10 +46,10 @@ class BitSlicedIndex:
         """Index every row, in a table in the shared folder that any number of searches can use."""
         count = max(math.ceil(embeddings.count() / block_rows), 1)
         blocks = (
-            _quantised(embeddings, scale)
+            _usable(embeddings)
             .select("*", *named(block=f"pmod(xxhash64(vec_id, spark_partition_id()), {count})"))
             .groupBy("length", "block")
-            .applyInArrow(_slice_block, BLOCK)
+            .applyInArrow(lambda rows: _slice_block(rows, scale), BLOCK)
         )
         return cls(written(blocks, fresh_path(blocks.sparkSession, "bit-slices")), count, scale)
 
@@ -52,8 +58,8 @@ class BitSlicedIndex:
 
         Its candidates are the indexed rows of the same length, except those with its own id; a
         repeated row is a candidate each time. Ties go to the smaller `vec_id`. Of queries that
-        share an id, the smallest vector counts. A score too large for 64 bits is ranked rightly but
-        null.
+        share an id, the smallest vector counts. If a score among the first `k` is too large for 64
+        bits, the job fails with a message.
 
         Each batch of queries meets each block once, and only `k` rows per query leave a meeting.
         """
@@ -62,7 +68,7 @@ class BitSlicedIndex:
         for_all_tasks = min(tasks // self.block_count, count // FEWEST_QUERIES)
         batch_count = max(math.ceil(count / batch_rows), for_all_tasks, 1)
         batches = (
-            _quantised(queries, self.scale)
+            _usable(queries)
             .groupBy("vec_id")
             .agg(*named(vector="min(vector)"))
             .groupBy(*named(length="size(vector)", batch=f"pmod(xxhash64(vec_id), {batch_count})"))
@@ -71,69 +77,89 @@ class BitSlicedIndex:
         )
         blocks = self.blocks.select("*", *named(batch=f"explode(sequence(0L, {batch_count - 1}))"))
         # A meeting is much work for few bytes, so Spark must not merge the tasks by their size.
-        meeting = ["length", "block", "batch"]
+        meeting, scale = ["length", "block", "batch"], self.scale
         matches = (
             blocks.repartition(tasks, *meeting)
             .join(batches.repartition(tasks, *meeting).hint("merge"), meeting)
-            .mapInArrow(lambda meetings: _search(meetings, k), MATCH)
+            .mapInArrow(lambda meetings: _search(meetings, k, scale), MATCH)
         )
+        problem = "format_string('The score of %d and %d exceeds 64 bits.', query_id, vec_id)"
+        score = f"coalesce(try_cast(score AS BIGINT), raise_error({problem}))"
         return top_per_group(matches, "query_id", "score DESC, vec_id", k).select(
-            "query_id", *named(rank="rank_no"), "vec_id", *named(score="try_cast(score AS BIGINT)")
+            "query_id", *named(rank="rank_no"), "vec_id", *named(score=score)
         )
 
 
-def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
-    scaled = f"{float(scale)}D * double(x)"
-    is_usable = f"{IS_FINITE_VECTOR} AND forall(embedding, x -> abs({scaled}) < power(2, 53))"
-    return embeddings.where(f"vec_id IS NOT NULL AND {is_usable}").select(
-        *named(
-            vec_id="bigint(vec_id)",
-            length="size(embedding)",
-            vector=f"transform(embedding, x -> floor({scaled}))",
-        )
+def _usable(embeddings: DataFrame) -> DataFrame:
+    vector = "CAST(embedding AS ARRAY<DOUBLE>)"
+    return embeddings.where(f"vec_id IS NOT NULL AND {IS_FINITE_VECTOR}").select(
+        *named(vec_id="bigint(vec_id)", length="size(embedding)", vector=vector)
     )
 
 
-def _slice_block(rows: pa.Table) -> pa.Table:
-    """One block of the index: its rows by id, as their distances from the lowest component."""
-    rows = rows.sort_by("vec_id")
-    values = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    lowest = values.min()
-    return pa.table(
-        {
+def _is_narrow(values: np.ndarray, scale: float) -> np.ndarray:
+    return (np.abs(values) < NARROW / scale).all(axis=-1)
+
+
+def _quantised(values: np.ndarray, scale: float) -> np.ndarray:
+    """floor(scale * x) of every component, also where that product is beyond the doubles."""
+
+    def wide(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * Fraction(scale))
+
+    if _is_narrow(values, scale).all():
+        return np.floor(values * scale).astype(np.int64)
+    return np.frompyfunc(wide, 1, 1)(values)
+
+
+def _slice_block(rows: pa.Table, scale: float) -> pa.Table:
+    """One block of the index: its rows by id, as their distances from the lowest component.
+
+    Rows with wide components form a part of their own, so that the others need no more slices.
+    """
+    rows, length = rows.sort_by("vec_id"), rows["length"][0].as_py()
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), length)
+    is_narrow, parts = _is_narrow(vectors, scale), []
+    for chosen in filter(np.any, (is_narrow, ~is_narrow)):
+        values = _quantised(vectors[chosen], scale)
+        lowest = values.min() if values.size else 0
+        slices = bit_slices.slice_attributes(values - lowest)
+        part = {
             "length": rows["length"][:1],
             "block": rows["block"][:1],
-            "vec_ids": [rows["vec_id"].to_numpy()],
-            "lowest": [lowest],
-            "slices": [bit_slices.slice_attributes(values - lowest).tobytes()],
+            "vec_ids": [rows["vec_id"].to_numpy()[chosen]],
+            "lowest": [str(lowest)],
+            "digits": np.int32([slices.shape[1]]),
+            "slices": [slices.tobytes()],
         }
-    )
+        parts.append(pa.table(part))
+    return pa.concat_tables(parts)
 
 
-def _search(meetings: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _search(meetings: Iterator[pa.RecordBatch], k: int, scale: float) -> Iterator[pa.RecordBatch]:
     types = pa.int64(), pa.int64(), pa.decimal128(38, 0)
     for batch in meetings:
         for meeting in batch.to_struct_array():
-            if columns := list(zip(*_best_in_block(meeting, k))):
+            if columns := list(zip(*_best_in_block(meeting, k, scale))):
                 arrays = list(map(pa.array, columns, types))
                 yield pa.record_batch(arrays, names=["query_id", "vec_id", "score"])
 
 
-def _best_in_block(meeting: pa.StructScalar, k: int) -> Iterator[tuple[int, int, int]]:
+def _best_in_block(meeting: pa.StructScalar, k: int, scale: float) -> Iterator[tuple[int, ...]]:
     """The best rows of one block for each query of one batch.
 
     A negative weight is applied as its magnitude to the attribute's complement. That and the
     block's `lowest` shift all of a query's sums alike, which is put right in the end.
     """
-    vec_ids, lowest = meeting["vec_ids"].values.to_numpy(), meeting["lowest"].as_py()
-    shape = (meeting["length"].as_py(), -1, math.ceil(len(vec_ids) / 64))
+    vec_ids, lowest = meeting["vec_ids"].values.to_numpy(), int(meeting["lowest"].as_py())
+    shape = (meeting["length"].as_py(), meeting["digits"].as_py(), math.ceil(len(vec_ids) / 64))
     slices = np.frombuffer(meeting["slices"].as_py(), "<u8").reshape(shape)
     by_sign, attributes = np.stack([slices, ~slices]), np.arange(len(slices))
     highest = 2 ** slices.shape[1] - 1
     for query in meeting["queries"].as_py():
-        weights = np.array(query["vector"], np.int64)
+        weights = _quantised(np.array(query["vector"]), scale)
         total = bit_slices.weighted_sum(by_sign[1 * (weights < 0), attributes], np.abs(weights))
-        shift = sum(weight * lowest + min(weight, 0) * highest for weight in query["vector"])
+        shift = sum(weight * lowest + min(weight, 0) * highest for weight in weights.tolist())
         rows = bit_slices.top_rows(total, bit_slices.bitmaps(vec_ids != query["vec_id"]), k)
         for vec_id, value in zip(vec_ids[rows].tolist(), bit_slices.values_of(total, rows)):
-            yield query["vec_id"], vec_id, value + shift
+            yield query["vec_id"], vec_id, min(max(value + shift, -TOO_LARGE), TOO_LARGE)

@@ -6,8 +6,10 @@ import random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from dayzero.definitions import sql_definitions
 from dayzero.llm import bit_slices
@@ -46,7 +48,8 @@ def test_search_over_many_blocks_with_ties_and_odd_rows(spark):
     draw = random.Random(4)
     usable = [(n, draw.choices([-0.3, -0.001, 0.0, 0.5], k=3)) for n in range(-20, 150)]
     usable += [usable[0], (200, [0.0] * 3), (201, [1e6, -1e6, 3.0]), (202, [1.0]), (203, [-2.0])]
-    unusable = [None, [], [1.0, None, 1.0], [math.nan] * 3, [math.inf, 1.0, 1.0], [1e300] * 3]
+    usable += [(204, []), (205, [])]
+    unusable = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 1.0, 1.0]]
     frame = vectors(spark, [*usable, *enumerate(unusable, 300), (None, [9.0] * 3)])
 
     quantised = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
@@ -60,10 +63,21 @@ def test_search_over_many_blocks_with_ties_and_odd_rows(spark):
     assert unordered(found) == unordered(expected)
 
 
-def test_a_score_beyond_64_bits_is_ranked_but_null(spark):
-    frame = vectors(spark, [(1, [2.0**40]), (2, [2.0**40]), (3, [1.0]), (4, [-(2.0**40)])])
-    found = BitSlicedIndex.build(frame).top_k(frame.where("vec_id = 1"))
-    assert unordered(found) == [(1, 1, 2, None), (1, 2, 3, 2**56), (1, 3, 4, None)]
+def test_components_of_any_size_take_part(spark):
+    rows = [(0, [1 / 256, 0.0]), (1, [1e14, 0.0]), (2, [1.0, 0.0]), (50, [0.0, 1e14])]
+    frame = vectors(spark, rows)
+    found = BitSlicedIndex.build(frame).top_k(frame.where("vec_id % 50 = 0"))
+    expected = [(0, 1, 1, 256 * 10**14), (0, 2, 2, 256), (0, 3, 50, 0)]
+    assert unordered(found) == expected + [(50, rank, rank - 1, 0) for rank in (1, 2, 3)]
+
+
+def test_huge_terms_cancel_exactly_and_only_a_returned_score_must_fit_64_bits(spark):
+    rows = [[1.7e308, 1.7e308, 1.0], [1e300, -1e300, 2.0], [0.0, 0.0, 1.0], [-1.0, 0.0, 9.0]]
+    frame = vectors(spark, list(enumerate(rows)))
+    index, query = BitSlicedIndex.build(frame), frame.where("vec_id = 0")
+    assert unordered(index.top_k(query, k=2)) == [(0, 1, 1, 2**17), (0, 2, 2, 2**16)]
+    with pytest.raises(PySparkException, match="The score of 0 and 3 exceeds 64 bits"):
+        index.top_k(query, k=3).collect()
 
 
 def test_an_empty_table_has_no_matches(spark):
