@@ -4,6 +4,7 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 learned vector per hashed word or character n-gram, their mean per document, and a softmax layer.
 """
 
+import math
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -34,7 +35,8 @@ class Training:
         buckets: Rows of the embedding table.
         dimensions: Length of an embedding.
         gram_lengths: Lengths of the character n-grams.
-        steps: Gradient steps of one document each. A smaller sample is passed over more often.
+        steps: Fewest gradient steps, of one document each. The whole sample is passed over as
+            often as that takes, and at least once.
         learning_rate: The first step's rate, which falls linearly to zero.
         seed: Fixes the sample, the first weights and the order of the steps.
     """
@@ -88,7 +90,10 @@ class QualityModel:
         return quality(F.expr(TEXT))
 
     def accepted(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, unchanged and with any repeats, whose score reaches the threshold."""
+        """The rows, unchanged and with any repeats, whose score reaches the threshold.
+
+        Texts of any length are scored whole, other columns stay, and an empty table stays empty.
+        """
         return docs.where(self.score(docs.sparkSession) >= threshold)
 
     def save(self, path: str | Path) -> None:
@@ -155,15 +160,23 @@ def _descend(
     output = np.zeros((2, training.dimensions), np.float32)
     targets = np.stack([1 - labels, labels], axis=1).astype(np.float32)
     bias = np.log1p(targets.sum(axis=0))
-    visits = random.permutation(training.steps) % len(bags) if bags else []
+    model = QualityModel(embeddings, output, bias, training.gram_lengths)
+    passes = max(math.ceil(training.steps / len(bags)), 1) if bags else 0
+    visits = [visit for _ in range(passes) for visit in random.permutation(len(bags))]
     for step, visit in enumerate(visits):
-        buckets, shares = bags[visit]
-        vectors = embeddings.take(buckets, axis=0)
-        hidden = shares @ vectors
-        logits = output @ hidden + bias
-        error = np.exp(logits - np.logaddexp(*logits)) - targets[visit]
-        error *= training.learning_rate * (1 - step / training.steps)
-        # Scaling by the bag's norm moves the mean of a long text as far as that of a short one.
-        embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), error @ output)
-        output -= np.outer(error, hidden)
-    return QualityModel(embeddings, output, bias, training.gram_lengths)
+        rate = training.learning_rate * (1 - step / len(visits))
+        gradient_step(model, *bags[visit], targets[visit], rate)
+    return model
+
+
+def gradient_step(
+    model: QualityModel, buckets: np.ndarray, shares: np.ndarray, target: np.ndarray, rate: float
+) -> None:
+    """Move the weights against the gradient of one document's cross-entropy, in place."""
+    vectors = model.embeddings.take(buckets, axis=0)
+    hidden = shares @ vectors
+    logits = model.output @ hidden + model.bias
+    error = rate * (np.exp(logits - np.logaddexp(*logits)) - target)
+    # Scaling by the bag's norm moves the mean of a long text as far as that of a short one.
+    model.embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), error @ model.output)
+    model.output[:] -= np.outer(error, hidden)

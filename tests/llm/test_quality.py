@@ -1,12 +1,16 @@
 """The quality classifier on held-out documents and on odd rows."""
 
+import math
 import zlib
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from dayzero.llm import quality
 from dayzero.llm.quality import QualityModel, Training, train, training_sample
 from dayzero.llm.reports import quality_scores
 from dayzero.llm.subwords import Subwords
@@ -24,6 +28,21 @@ def junk(seed: int) -> str:
     return prose(30, seed).upper().replace(" ", "!! ") if seed % 4 else f"{prose(1, seed)} " * 30
 
 
+def plain_features(text: str, buckets: int) -> Counter:
+    """How often a text has each bucket: its words, their pairs and their 3- and 4-grams."""
+    multiplier, words = 0x9E3779B97F4A7C15, [*text.split(), "</s>"]
+
+    def chained(*values: int) -> int:
+        return sum(v * multiplier**place for place, v in enumerate(reversed(values))) % 2**64
+
+    hashes = [xxhash.xxh3_64_intdigest(word) for word in words]
+    pairs = [0 if a == b else chained(a, b) for a, b in zip([hashes[-1], *hashes], hashes)]
+    marked = [f"<{word}>" for word in words]
+    grams = [w[at : at + n] for w in marked for n in (3, 4) for at in range(len(w) - n + 1)]
+    features = [*hashes, *pairs, *(chained(1, *map(ord, gram)) for gram in grams)]
+    return Counter((chained(h ^ h >> 32, 0) >> 32) * buckets >> 32 for h in features)
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> QualityModel:
     rows = [(n, prose(30, n) if n % 2 else junk(n)) for n in range(80)] + [(80, None), (None, "x")]
@@ -42,6 +61,42 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
         assert np.mean(hits) >= least
 
 
+def test_features_equal_those_of_plain_loops():
+    texts = ["", "a", "né né\t中한😀\nb a", prose(200), junk(1), junk(4)]
+    bags = Subwords.of(pa.array(texts), 4_096, range(3, 5)).bags()
+    for text, (buckets, shares) in zip(texts, bags, strict=True):
+        counts = plain_features(text, 4_096)
+        expected = {bucket: count / counts.total() for bucket, count in counts.items()}
+        assert dict(zip(buckets.tolist(), shares.tolist())) == pytest.approx(expected)
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_cross_entropy():
+    draw, bag, target = np.random.default_rng(1), {0: 0.75, 2: 0.25}, [0.2, 0.8]
+    weights, bias = draw.normal(size=(5, 3)), np.array([0.1, -0.3])
+
+    def loss(rows: np.ndarray) -> float:
+        mean = [sum(share * rows[bucket][d] for bucket, share in bag.items()) for d in range(3)]
+        odds = [math.exp(sum(rows[3 + label] * mean) + bias[label]) for label in (0, 1)]
+        return -sum(share * math.log(odd / sum(odds)) for share, odd in zip(target, odds))
+
+    nudges = np.eye(15).reshape(15, 5, 3) * 1e-6
+    gradient = np.reshape([(loss(weights + n) - loss(weights - n)) / 2e-6 for n in nudges], (5, 3))
+    gradient[:3] /= 0.75**2 + 0.25**2
+    stepped = weights.copy()
+    model = QualityModel(stepped[:3], stepped[3:], bias, range(3, 5))
+    quality.gradient_step(model, *map(np.array, ([*bag], [*bag.values()], target)), rate=0.5)
+    assert stepped == pytest.approx(weights - 0.5 * gradient, abs=1e-7)
+
+
+@pytest.mark.parametrize("steps, passes", [(7, 1), (41, 2)])
+def test_training_visits_every_sampled_document_equally_often(spark, monkeypatch, steps, passes):
+    visits = Counter()
+    monkeypatch.setattr(quality, "gradient_step", lambda _, bag, *rest: visits.update([tuple(bag)]))
+    docs = documents(spark, [(n, prose(5, n)) for n in range(40)])
+    train(docs, labels_of(spark, [(n, n % 2) for n in range(40)]), replace(SMALL, steps=steps))
+    assert list(visits.values()) == [passes] * 40
+
+
 def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
     scored = documents(spark, odd_rows()).select("text", model.score(spark)).collect()
     assert len(scored) == len(odd_rows())
