@@ -3,10 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Every stage is stored as Parquet and read again by the next. A run that is repeated with the same
-output folder carries on after the last stage that was completed.
+output folder carries on after the last stage that was completed, if that stage was made from the
+same input files by the same recipe, code and tokenizer. Otherwise it is computed again.
 """
 
 import argparse
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,20 @@ from pyspark.sql import functions as F
 from dayzero.llm import recipe
 from dayzero.llm.inputs import read_table, tokenizer_file
 from dayzero.llm.mixing import mix
+from dayzero.llm.provenance import digest, files_digest, recipe_digest
 from dayzero.llm.repeats import remove_repeats
 from dayzero.llm.sentence_pieces import PieceModel
 from dayzero.llm.simhash import drop_near_duplicates
 from dayzero.session import build_session
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.workspace import fresh_path
+from dayzero.sources.workspace import fresh_path, run_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that a classifier, fitted to the folder's labelled documents, accepts.
 
-    A null text is scored as an empty one. Without any label, all rows stay.
+    Texts of any length are scored whole, and a null text as an empty one. Repeated rows are judged
+    alike, and other columns stay. Without any label all rows stay. An empty table stays empty.
     """
     return recipe.quality_model(spark, sf_dir).accepted(docs)
 
@@ -33,7 +37,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, once.
 
-    Null and empty texts form a group like any other.
+    Texts of any length are hashed whole, and null and empty ones form a group like any other. Of
+    rows equal in id and text, the first by its other columns stays, with all of them. An empty
+    table stays empty.
     """
     return drop_near_duplicates(docs)
 
@@ -41,7 +47,9 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated lines and passages, and drop the documents that held nothing else.
 
-    `n_chars` follows a shortened text. Texts that were null or empty before pass unchanged.
+    Texts of any length are searched whole, and null or empty ones pass unchanged. `n_chars` follows
+    a shortened text, and other columns stay. Rows equal in id and text are cut alike, not as
+    repeats of each other. An empty table stays empty.
     """
     rows = docs.select(F.struct("*").dropFields("text").alias("rest"), "doc_id", "text")
     is_cut = F.size("removed") > 0
@@ -58,7 +66,9 @@ def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out rows until the sources, null being one, have their target weights.
 
-    The copies of a document keep its id.
+    A document weighs all its words, so null and empty texts weigh nothing but are repeated like any
+    other. Copies keep the id and all other columns, and rows that share an id are copied equally
+    often. An empty table stays empty.
     """
     return mix(docs, recipe.mix_plan(docs))
 
@@ -66,7 +76,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece `ids` of every row, copies included, and a digest of their decoding.
 
-    A null or empty text has just the begin and end ids.
+    Texts of any length are encoded whole, and a null or empty one has just the begin and end ids.
+    Other columns are dropped. An empty table gives no rows.
     """
     model = PieceModel(spark, tokenizer_file(recipe.PIECE_MODEL))
     encoded = model.encode(docs, derived={"decoded": model.decode_lists})
@@ -88,12 +99,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's `documents` and return the last one's rows."""
     output_dir = output_dir or fresh_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    inputs = map(files_digest, (docs, read_table(spark, sf_dir, "labels")))
+    origin = digest(*inputs, recipe_digest(), Path(__file__).read_bytes())
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if StoredTable(spark, path, docs.schema).exists():
-            docs = StoredTable.latest(spark, path)
-        else:
-            docs = StoredTable.publish(stage(spark, docs, sf_dir), path)
+        tokenizer = name == "sentencepiece" and tokenizer_file(recipe.PIECE_MODEL).read_bytes()
+        origin, path = digest(origin, name, tokenizer), f"{output_dir}/{name}"
+        if not StoredTable(spark, path, docs.schema).comes_from(origin):
+            with run_scope():
+                rows = stage(spark, docs, sf_dir)
+                StoredTable(spark, path, rows.schema).replace(rows, origin)
+        docs = StoredTable.latest(spark, path)
     return docs
 
 

@@ -50,7 +50,8 @@ def simhash_groups(
     fingerprint is searched for once, however many documents have it.
 
     Null and empty texts have the fingerprint 0 and are linked like any other. Every input row gives
-    one row, whether its id is repeated or null. Other columns are ignored.
+    one row, whether its id is repeated or null, so an empty table gives none. Other columns are
+    ignored.
     """
     return _groups(docs, shingle_words, max_distance).drop("content")
 
@@ -60,14 +61,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of `simhash_groups`, the document with the smallest id, with all its columns.
 
-    Rows equal in id and text are one document, of which one row stays. Different texts that share
-    their group's smallest id all stay.
+    Rows equal in id and text are one document, of which one row stays: the first by its other
+    columns, written as JSON. Different texts that share their group's smallest id all stay. An
+    empty table stays empty.
     """
     identity = named(id="coalesce(bigint(doc_id), 0)")
     keepers = _groups(docs, shingle_words, max_distance).where("doc_id <=> component_id")
     rows = docs.select(F.struct("*").alias("row"), *identity, *named(content=CONTENT))
+    rows = rows.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
     return (
-        top_per_group(rows, "id, content", "id", 1)
+        top_per_group(rows, "id, content", "rest, xxhash64(row.text)", 1)
         .join(keepers.select(*identity, "content"), ["id", "content"], "left_semi")
         .select("row.*")
     )

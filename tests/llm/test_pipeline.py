@@ -41,7 +41,7 @@ def corpus(sample_dir) -> pa.Table:
 
 def folder_with(documents: pa.Table, sample_dir: str, folder) -> str:
     pq.write_table(documents, folder / "documents.parquet")
-    shutil.copy(f"{sample_dir}/labels.parquet", folder)
+    shutil.copyfile(f"{sample_dir}/labels.parquet", folder / "labels.parquet")
     return str(folder)
 
 
@@ -93,6 +93,33 @@ def test_a_repeated_run_does_not_redo_finished_stages(spark, built, stages, monk
     assert run(spark, built, f"{built}/out").count() == len(stages[-1])
 
 
+def test_stages_of_other_input_or_another_recipe_or_tokenizer_are_never_reused(
+    spark, corpus, sample_dir, tmp_path, monkeypatch
+):
+    ran = []
+
+    def passing(name: str):
+        return name, lambda spark, docs, sf_dir: ran.append(name) or docs.select("doc_id")
+
+    def redone() -> tuple[int, int]:
+        ran.clear()
+        return run(spark, str(tmp_path), str(tmp_path / "out")).count(), len(ran)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [passing(name) for name, _ in STAGES[-2:]])
+    folder_with(corpus[:3], sample_dir, tmp_path)
+    assert [redone(), redone()] == [(3, 2), (3, 0)]
+    pq.write_table(corpus[:4], tmp_path / "documents.parquet")
+    assert redone() == (4, 2)
+    pq.write_table(pa.table({"doc_id": [1], "quality": [0]}), tmp_path / "labels.parquet")
+    assert redone() == (4, 2)
+    monkeypatch.setattr(recipe, "MAX_REPEATS", 2)
+    assert redone() == (4, 2)
+    # Made up: no stage of this test opens the model.
+    (tmp_path / recipe.PIECE_MODEL).write_bytes(b"another model")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert [redone(), redone()] == [(4, 1), (4, 0)]
+
+
 def test_no_documents_pass_through_every_stage(spark, corpus, sample_dir, tmp_path):
     result = run(spark, folder_with(corpus[:0], sample_dir, tmp_path))
     assert (result.count(), result.columns) == (0, ["doc_id", "ids", "n_tokens", "decoded_sha256"])

@@ -75,6 +75,13 @@ def test_odd_rows_and_one_survivor_per_group(spark):
     assert unordered(drop_near_duplicates(docs.union(docs))) == unordered(survivors)
 
 
+def test_the_survivor_of_equal_documents_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, prose(30), "web"), (1, prose(30), "books"), (2, None, "x"), (2, "", "x")]
+    frames = (documents(spark, rows[::step], "source STRING").coalesce(1) for step in (1, -1))
+    forward, backward = (unordered(drop_near_duplicates(docs)) for docs in frames)
+    assert forward == backward and [row[2] for row in forward] == ["books", "x"]
+
+
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
