@@ -34,7 +34,8 @@ def format_branches(turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROL
 
     The result has `conv_id`, `branch`, `branch_score`, the `formatted` text and `loss_spans`: for
     each turn of a trained role, the `start` and exclusive `end` of its text, in characters. A null
-    role or text is empty. A tree may be of any size, but one branch must fit in one row.
+    role or text is empty. A tree may be of any size, but one branch must fit in one row. An empty
+    table gives no rows.
     """
     header = F.concat(F.lit(ROLE_START), escape(F.col("role")), F.lit(ROLE_END))
     so_far = Window.partitionBy(*BRANCH).orderBy("turn")

@@ -56,7 +56,7 @@ def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
     The draw is a hash of the seed and `doc_id`, so reruns and retried tasks agree, and rows that
     share an id, or lack one, draw alike. Rows keep all their columns; empty texts are repeated like
-    any other. Sources that the plan lacks are left out.
+    any other. Sources that the plan lacks are left out, and an empty table stays empty.
     """
     rows = docs.select(
         F.struct("*").alias("row"),

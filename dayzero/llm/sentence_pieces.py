@@ -43,7 +43,8 @@ class PieceModel:
         pieces or normalisation can reach across chunks, every text is a single chunk.
 
         Every input row gives one row, whether its id is repeated or null. A null or empty text has
-        just the begin and end ids, or none without `add_ends`. Other columns are ignored.
+        just the begin and end ids, or none without `add_ends`. Other columns are ignored, and an
+        empty table gives no rows. The input is read twice; the job fails if the readings differ.
 
         `derived` adds text columns that functions such as `decode_lists` make of the ids. They run
         where the ids arise, which spares the memory of a second trip to Python.

@@ -22,7 +22,8 @@ def count_tokens(
 
     No begin or end token is counted, and a special string in a text is one token. Every input row
     gives one row, whether its id is repeated or null. A null text is empty and has no tokens.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows. The input is read twice; the job
+    fails if the readings differ.
     """
     tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
 

@@ -51,7 +51,7 @@ def write_texts(docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id
 
     The folder must be new. Documents lie in ascending order of `doc_id`, nulls last. Rows that
     share an id are all stored, in an order that their texts fix. A null text has just the end id,
-    and other columns are ignored.
+    and other columns are ignored. An empty table gives a store without files.
     """
     tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
     # Each Python worker keeps its copy of a broadcast value, so its table serves all its tasks.

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+import xxhash
 
 from dayzero.llm import mixing
 from dayzero.llm.mixing import mix, plan_mix, source_sizes
@@ -53,6 +54,20 @@ def test_copies_follow_the_rates_whatever_the_partitions_and_the_join(spark, mon
     assert unordered(mix(docs.repartition(3), plan)) == unordered(mixed)
 
 
+def test_every_document_gets_the_copies_that_its_own_hash_draws(spark):
+    rates, seed = {"a": 0.3, "b": 2.75, None: 1.0}, 5
+    rows = [(n, "w", list(rates)[n % 3]) for n in range(-150, 150)]
+    start = xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+    expected = Counter()
+    for doc_id, _, source in rows:
+        hashed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), start)
+        whole, fraction = divmod(rates[source], 1)
+        expected[doc_id] = int(whole) + ((hashed >> 11) / 2**53 < fraction)
+    plan = spark.createDataFrame(list(rates.items()), "source STRING, rate DOUBLE")
+    mixed = mix(documents(spark, rows, "source STRING"), plan, seed)
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+
+
 def test_only_ascii_whitespace_parts_words(spark):
     rows = [(1, " a\tb\x0bc\xa0d\n", "s"), (2, None, "s"), (3, "", None), (4, "w " * 50_000, "x")]
     sizes = source_sizes(documents(spark, rows + rows[:1], "source STRING"))

@@ -58,6 +58,9 @@ def formatted_chats(spark, data_dir):
         reports.near_duplicate_documents,
         reports.near_duplicate_vectors,
         reports.stored_tokens,
+        reports.approximate_neighbours,
+        reports.tokenizer_agreement,
+        reports.top_phrases,
     ],
 )
 def test_lost_shuffle_output_is_replaced_by_equal_rows(spark, split_dir, configure, report):

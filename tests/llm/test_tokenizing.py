@@ -3,11 +3,14 @@
 import hashlib
 import json
 import struct
+import uuid
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -141,3 +144,10 @@ def test_reports_on_the_sample_documents(spark, samples):
     assert unordered(piece_digests(spark, folder)) == unordered(expected)
     expected = [(*row, row[2] > 512) for row in lengths_of(rows)]
     assert unordered(document_lengths(spark, folder)) == unordered(expected)
+
+
+def test_texts_that_differ_between_the_two_readings_fail_the_job(spark):
+    fickle = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), fickle().alias("text"))
+    with pytest.raises(PySparkException, match="differed between two readings"):
+        count_tokens(docs, BYTE_LEVEL).collect()
