@@ -6,9 +6,10 @@ from pyspark import cloudpickle
 
 from dayzero.settings import Settings
 from dayzero.sources.tables import Tables
+from dayzero.sources.workspace import run_scope
 from dayzero.study import Study
 
-__all__ = ["Settings", "Study", "Tables"]
+__all__ = ["Settings", "Study", "Tables", "run_scope"]
 
 # Tasks carry the code that they need from this package, so executors need no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
