@@ -3,29 +3,32 @@
 Directions are projected on their leading principal axes and sorted by their cells in a grid whose
 width is the largest distance of a link. An interval of that sequence then fills a small box, and
 since projecting only shortens distances, two intervals whose boxes lie further apart hold no link.
-Spark splits and prunes pairs of intervals down to blocks, and tasks carry on from there.
+Spark splits and prunes pairs of intervals down to blocks, and tasks carry on from there. Each block
+is stored once in the shared folder, where the tasks read it, so the shuffle grows only linearly.
 """
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import named
 from dayzero.llm.arrays import lists_of
-from dayzero.llm.grid_join import epsilon, join_blocks, matrix_of, scaled
+from dayzero.llm.grid_join import epsilon, join_blocks
 from dayzero.llm.groups import with_component_id
-from dayzero.llm.inputs import IS_FINITE_VECTOR
-from dayzero.operators.running import with_totals_before
+from dayzero.llm.vectors import DIGEST, HAS_DIRECTION, directions_of, matrix_of
 from dayzero.operators.skew import salted_join, shuffle_partitions
-from dayzero.sources.workspace import fresh_path, written
+from dayzero.sources.folders import Folder
+from dayzero.sources.workspace import fresh_path, scratch, written
 
-HAS_DIRECTION = f"{IS_FINITE_VECTOR} AND exists(embedding, x -> x != 0)"
-DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low)"
 # Spark splits an interval into so many parts at a time.
 FAN_OUT = 8
 SMALL_BLOCK_ROWS = 8_192
@@ -47,43 +50,33 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and nor do vectors of different lengths. Every input row gives one row, whether its id is
-    repeated or null. Other columns are ignored.
+    repeated or null, so an empty table gives none. Other columns are ignored.
     """
-    folder = fresh_path(embeddings.sparkSession, "grid-join")
     rows = embeddings.select(
         "embedding", *named(vec_id="bigint(vec_id)", digest=f"IF({HAS_DIRECTION}, {DIGEST}, NULL)")
     )
-    distinct = written(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(*named(embedding="first(embedding)", first_id="min(vec_id)", copies="count(*)"))
-        .withColumn("length", F.size("embedding")),
-        f"{folder}/distinct",
-    )
-    sequence = _in_grid_order(distinct, grid_axes, epsilon(threshold))
-    count, length = distinct.agg(F.count("*"), F.avg("length")).first()
-    block_rows = block_rows or _block_rows(count, length or 1, shuffle_partitions(rows))
-    sequence = sequence.select("*", *named(block=f"node DIV {block_rows}"))
-    blocks = math.ceil(count / block_rows)
-    sides = near_blocks(sequence, blocks, grid_axes, epsilon(threshold)).select(
-        "*", *named(block="explode(array_distinct(array(first, second)))")
-    )
-    # A pair of blocks is much work for few bytes, so Spark must not merge tasks by their size.
-    links = written(
-        sequence.select("node", "block", "copies", "length", "coordinates", "embedding")
-        .join(sides, "block")
-        .repartition(shuffle_partitions(rows), "first", "second")
-        .groupBy("first", "second")
-        .applyInArrow(
-            lambda pair: join_blocks(pair, threshold), "node BIGINT, neighbour BIGINT, links BIGINT"
-        ),
-        f"{folder}/links",
-    )
-    figures = (
-        with_component_id(sequence.select("node", "digest", "first_id", "copies"), links)
-        .join(links.groupBy("node").agg(*named(links="sum(links)")), "node", "left")
-        .select("digest", "component_id", *named(n_links="coalesce(links, 0) + copies - 1"))
-    )
+    result = fresh_path(embeddings.sparkSession, "vector-groups")
+    with scratch(embeddings.sparkSession, "grid-join") as folder:
+        distinct = written(
+            rows.where("digest IS NOT NULL")
+            .groupBy("digest")
+            .agg(*named(embedding="first(embedding)", first_id="min(vec_id)", copies="count(*)"))
+            .withColumn("length", F.size("embedding")),
+            f"{folder}/distinct",
+        )
+        count, length = distinct.agg(F.count("*"), F.avg("length")).first()
+        block_rows = block_rows or _block_rows(count, length or 1, shuffle_partitions(rows))
+        blocks = max(math.ceil(count / block_rows), 1)
+        stored = Folder(embeddings.sparkSession, f"{folder}/blocks")
+        sequence = _store_in_grid_order(distinct, stored, blocks, grid_axes, epsilon(threshold))
+        pairs = near_blocks(sequence, blocks, grid_axes, epsilon(threshold))
+        links = written(_links(pairs, stored.uri, threshold), f"{folder}/links")
+        figures = written(
+            with_component_id(sequence.select("node", "digest", "first_id", "copies"), links)
+            .join(links.groupBy("node").agg(*named(links="sum(links)")), "node", "left")
+            .select("digest", "component_id", *named(n_links="coalesce(links, 0) + copies - 1")),
+            result,
+        )
     return (
         salted_join(rows.drop("embedding"), figures, ["digest"], "left")
         .select(
@@ -126,21 +119,51 @@ def near_blocks(sequence: DataFrame, blocks: int, axes: int, reach: float) -> Da
     return pairs.select("first", "second")
 
 
+def _links(pairs: DataFrame, blocks_uri: str, threshold: float) -> DataFrame:
+    """Join pairs of blocks. Only their numbers are shuffled, and each task reads what it needs."""
+
+    def join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(blocks_uri)
+
+        @lru_cache(maxsize=2)
+        def block(number: int) -> pa.Table:
+            return pq.read_table(f"{root}/block={number}", filesystem=files, use_threads=False)
+
+        for pair in chain.from_iterable(batch.to_pylist() for batch in batches):
+            numbers = sorted(set(pair.values()))
+            yield from join_blocks([*map(block, numbers)], threshold).to_batches()
+
+    # A pair of blocks is much work for few bytes, so Spark must not merge tasks by their size.
+    return (
+        pairs.repartition(shuffle_partitions(pairs), "first", "second")
+        .sortWithinPartitions("first", "second")
+        .mapInArrow(join_pairs, "node BIGINT, neighbour BIGINT, links BIGINT")
+    )
+
+
 def _block_rows(count: int, length: float, tasks: int) -> int:
-    """Larger blocks are copied less often, but each task should get a few pairs that fit in it."""
+    """Larger blocks are read less often, but each task should get a few pairs that fit in it."""
     for_all_tasks = max(count // math.isqrt(8 * tasks), SMALL_BLOCK_ROWS)
     return min(for_all_tasks, math.ceil(MAX_BLOCK_COMPONENTS / length))
 
 
-def _in_grid_order(vectors: DataFrame, axis_count: int, cell_width: float) -> DataFrame:
-    """Add the `coordinates`, and as `node` the position in the order of the cells.
+def _store_in_grid_order(
+    vectors: DataFrame, folder: Folder, blocks: int, axis_count: int, cell_width: float
+) -> DataFrame:
+    """Add the `coordinates`, and store the vectors in the order of their cells, a folder per block.
 
-    Sorting on within a cell lets a crowded one spread over many tasks and blocks.
+    `node` rises along that order. Sorting on within a cell spreads a crowded one over many blocks.
     """
-    placed = vectors.withColumn("coordinates", _coordinates(_principal_axes(vectors, axis_count)))
-    placed = written(placed, fresh_path(vectors.sparkSession, "coordinates"))
     cells = F.transform("coordinates", lambda x: F.floor(x / cell_width))
-    return with_totals_before(placed, ["length", cells, "coordinates", "digest"], node="1")
+    order = "length", cells, "coordinates", "digest"
+    sequence = (
+        vectors.withColumn("coordinates", _coordinates(_principal_axes(vectors, axis_count)))
+        .repartitionByRange(blocks, *order)
+        .sortWithinPartitions(*order)
+        .select("*", *named(block="spark_partition_id()", node="monotonically_increasing_id()"))
+    )
+    sequence.write.partitionBy("block").parquet(folder.path)
+    return vectors.sparkSession.read.schema(sequence.schema).parquet(folder.path)
 
 
 def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
@@ -151,7 +174,8 @@ def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((length + 1, length + 1))
         for batch in filter(len, batches):
-            extended = np.pad(_directions(batch["embedding"]), [(0, 0), (0, 1)], constant_values=1)
+            directions = directions_of(matrix_of(batch["embedding"]))
+            extended = np.pad(directions, [(0, 0), (0, 1)], constant_values=1)
             sums += extended.T @ extended
         yield pa.record_batch({"entry": np.flatnonzero(sums), "value": sums[sums != 0]})
 
@@ -178,12 +202,7 @@ def _coordinates(axes: np.ndarray) -> Column:
         fits = pc.list_value_length(vectors).to_numpy() == len(axes)
         points = np.zeros((len(vectors), axes.shape[1]))
         if fits.any():
-            points[fits] = _directions(vectors.filter(fits)) @ axes
+            points[fits] = directions_of(matrix_of(vectors.filter(fits))) @ axes
         return lists_of(np.arange(len(vectors) + 1) * axes.shape[1], points.ravel())
 
     return coordinates("embedding")
-
-
-def _directions(vectors: pa.ListArray) -> np.ndarray:
-    matrix = scaled(matrix_of(vectors))
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dayzero.llm.groups import local_roots
+from dayzero.llm.vectors import matrix_of, scaled
+from dayzero.operators.components import local_roots
 
 LEAF_ROWS = 512
 # Bounds leave this much room, so that rounding can never rule out a pair at the threshold.
@@ -59,27 +60,15 @@ def epsilon(threshold: float) -> float:
     return float(np.sqrt(2 - 2 * threshold + ROUNDING))
 
 
-def matrix_of(lists: pa.ListArray) -> np.ndarray:
-    """Lists of one length as the rows of a matrix of doubles."""
-    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
-
-
-def scaled(vectors: np.ndarray) -> np.ndarray:
-    """Each row times the power of two that brings it near 1, which changes none of its digits."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def join_blocks(rows: pa.Table, threshold: float) -> pa.Table:
-    """Link the rows of the blocks `first` and `second`, which may be the same.
+def join_blocks(blocks: list[pa.Table], threshold: float) -> pa.Table:
+    """Link the rows of one block with each other, or those of two blocks with the other's.
 
     The result has each linked `node`, its number of `links` to rows, and a `neighbour` by which
     everything that is connected here stays connected.
     """
-    blocks = sorted({rows["first"][0].as_py(), rows["second"][0].as_py()})
     found = [np.zeros((3, 0), np.int64)]
-    for length in pc.unique(rows["length"]):
-        alike = rows.filter(pc.field("length") == length)
-        sides = [alike.filter(pc.field("block") == block) for block in blocks]
+    for length in pc.unique(blocks[0]["length"]):
+        sides = [block.filter(pc.field("length") == length) for block in blocks]
         if all(map(len, sides)):
             intervals = [Interval.of(side) for side in sides]
             found += _join(intervals[0], intervals[-1], threshold)

@@ -1,6 +1,5 @@
 """From links between near duplicates to their groups."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +7,6 @@ from dayzero.operators.components import connected_components
 from dayzero.operators.skew import with_group_min
 
 
-def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different nodes of some links, and the smallest node that each is connected with.
-
-    One link per node then connects the same as all links did, so a dense group leaves its task as
-    a number of rows that grows with its size instead of the square.
-    """
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return nodes, nodes[root]
-
-
 def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to rows of `node` and `first_id` the smallest `first_id` that links lead to."""
     rooted = nodes.join(connected_components(links), "node", "left")

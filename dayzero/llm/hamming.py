@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import Sql, named
-from dayzero.llm.groups import local_roots
+from dayzero.operators.components import local_roots
 from dayzero.operators.skew import shuffle_partitions
 from dayzero.sources.workspace import fresh_path, written
 

@@ -9,8 +9,6 @@ from dayzero.functions.expressions import named
 
 # A missing text is empty, and bytes that are not UTF-8 become U+FFFD.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
-# NaN sorts above infinity in Spark, and a null component makes the whole condition null.
-IS_FINITE_VECTOR = "size(embedding) > 0 AND forall(embedding, x -> abs(x) < double('inf'))"
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
@@ -29,7 +27,7 @@ def keep_batches_small(spark: SparkSession) -> None:
     """Have Spark hand rows to Python a few megabytes at a time, unless the session says otherwise.
 
     Every task holds a batch several times over outside the JVM's heap, and texts fill the default
-    of 64 MB.
+    of 64 MB. `build_session` sets it, so only a session that was built elsewhere is changed.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -7,13 +7,23 @@ import pyarrow as pa
 
 from dayzero.llm import grid_join
 from dayzero.llm.embedding_dedup import embedding_groups, near_blocks
-from tests.llm.corpus import components, unordered, with_clashes
+from dayzero.llm.reports import near_duplicate_vectors
+from tests.llm.corpus import components, table_rows, unordered, with_clashes
+from tests.plans import files_in
 
 
 def vectors(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>"))
 
 
+def from_all_pairs(ids: list[int], points: np.ndarray) -> list[tuple]:
+    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (directions @ directions.T >= 0.95) & ~np.eye(len(points), dtype=bool)
+    groups = components(ids, ((ids[a], ids[b]) for a, b in np.argwhere(linked)))
+    counts = linked.sum(axis=1).tolist()
+    return unordered((i, n, min(groups[i]), i == min(groups[i])) for i, n in zip(ids, counts))
+
+
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(grid_join, "LEAF_ROWS", 8)
     draw = np.random.default_rng(3)
@@ -21,15 +31,18 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     crowd = spread[0] + draw.normal(size=(100, 10)) * 0.5
     points = np.concatenate([spread, crowd, spread[[1] * 200], spread[:20] * 8])
     ids = draw.permutation(len(points)).tolist()
+    frame = vectors(spark, list(zip(ids, points.tolist())))
+    found = embedding_groups(frame, grid_axes=3, block_rows=40)
+    assert unordered(found) == from_all_pairs(ids, points)
 
-    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (directions @ directions.T >= 0.95) & ~np.eye(len(points), dtype=bool)
-    groups = components(ids, ((ids[a], ids[b]) for a, b in np.argwhere(linked)))
-    counts = linked.sum(axis=1).tolist()
-    expected = [(i, n, min(groups[i]), i == min(groups[i])) for i, n in zip(ids, counts)]
 
-    frame = vectors(spark, list(zip(ids, points.tolist())))
-    assert unordered(embedding_groups(frame, grid_axes=3, block_rows=40)) == unordered(expected)
+def test_the_report_equals_all_pairs_and_leaves_no_copy_of_the_vectors(spark, samples):
+    ids, points = zip(*table_rows(samples / "sf0.1", "embeddings", "vec_id", "embedding"))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = files_in(shared)
+    report = near_duplicate_vectors(spark, str(samples / "sf0.1"))
+    assert unordered(report) == from_all_pairs(ids, np.array(points))
+    assert all("vector-groups" in str(file) for file in files_in(shared).keys() - before)
 
 
 def test_odd_vectors_and_a_pair_exactly_at_the_threshold(spark):
@@ -63,7 +76,7 @@ def test_a_task_skips_the_distant_parts_of_a_circle(monkeypatch):
     monkeypatch.setattr(grid_join, "LEAF_ROWS", 16)
     monkeypatch.setattr(grid_join, "_compare", count_pairs)
     circle = [[math.cos(n / 163), math.sin(n / 163)] for n in range(1_024)]
-    same = {name: [2] * 1_024 for name in ("first", "second", "block", "copies", "length")}
+    same = {name: [2] * 1_024 for name in ("copies", "length")}
     rows = pa.table({"node": range(1_024), "embedding": circle, "coordinates": circle} | same)
-    grid_join.join_blocks(rows, 0.95)
+    grid_join.join_blocks([rows], 0.95)
     assert 0 < sum(compared) < 0.2 * 1_024**2 / 2
