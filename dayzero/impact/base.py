@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.functions.dates import PROMO_DAY
 from dayzero.functions.expressions import named, totals, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.joins import left_join_where
 from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
@@ -31,7 +32,11 @@ def promo_orders(study: Study) -> DataFrame:
     `user_id` and `order_hour` are known only if the order was also created on the promo day.
     Lines are added up before they meet the orders, so a huge order moves as a single row.
     """
-    return promo_order_totals(study).join(_promo_day_headers(study), ORDER_ON_PROMO_DAY, "left")
+    headers = study.orders(PROMO_DAY).select("order_id", "order_day", *HEADER)
+    # With the day as a second key, Spark would shuffle even tables that are bucketed by order.
+    same_day = "datediff(order_day, promo_date) = 0"
+    orders = left_join_where(promo_order_totals(study), headers, ["order_id"], same_day)
+    return orders.drop("order_day")
 
 
 def promo_order_totals(study: Study) -> DataFrame:

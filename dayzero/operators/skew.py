@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayzero.functions.expressions import named
+from dayzero.functions.expressions import Sql, named
 
 # A key is hot if it holds more than so many rows and more than one part in so many of all rows.
 HOT_KEY_ROWS = 10_000
@@ -20,16 +20,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(facts: DataFrame, key: Column) -> DataFrame:
-    """Each hot `_key` and its rows in `shares` of the threshold.
+def hot_keys(facts: DataFrame, key: Column, rows: Sql = "1") -> DataFrame:
+    """Each hot `_key` with `_salts` in proportion to its rows. A fact may stand for several `rows`.
 
     They are few at any scale, since fewer than `HOT_KEY_PARTS` keys can each hold more than one
     such part of the rows.
     """
-    counts = facts.groupBy(key.alias("_key")).count()
+    counts = facts.groupBy(key.alias("_key")).agg(*named(count=f"sum({rows})"))
     threshold = F.expr(f"greatest(sum(count) DIV {HOT_KEY_PARTS}, {HOT_KEY_ROWS})")
     shares = F.col("count") / counts.agg(threshold).scalar()
-    return counts.select("_key", shares.alias("shares")).where("shares > 1")
+    return (
+        counts.select("_key", shares.alias("shares"))
+        .where("shares > 1")
+        .select("_key", *named(_salts=f"ceil(shares * {SALTS_PER_SHARE})"))
+    )
 
 
 def salted_join(
@@ -41,8 +45,7 @@ def salted_join(
     repeated for each salt. Only the hashes of the few `hot_keys` are broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    salts = named(_salts=f"ceil(shares * {SALTS_PER_SHARE})")
-    hot = F.broadcast(hot_keys(facts, key_hash).select("_key", *salts))
+    hot = F.broadcast(hot_keys(facts, key_hash))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
