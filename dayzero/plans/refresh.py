@@ -113,14 +113,15 @@ class Export:
         Stored campaigns that have left the sheet are dropped. `wave_starts` cuts a long backfill
         at those promo days into waves that are committed one by one, oldest first, so that a
         restart does not redo the frozen campaigns of finished waves. With `thaw`, a frozen
-        campaign that late lines have made stale gets an UPDATE too.
+        campaign that late lines have made stale gets an UPDATE too. The others move on to this
+        run's mark, so that the next check looks only at the lines that arrive after it.
         """
         if lost := sorted(self.store.section_names.difference(self.layout.parts)):
             raise LayoutMismatch(f"{self.store.path} has other sections too: {', '.join(lost)}.")
         plan = self.plan(force)
         with run_scope():
             plan = self._thawed(plan) if thaw else plan
-            return self._carry_out(plan.select("*", *named(wave=_wave_number(wave_starts))))
+            return self._carry_out(plan.select("*", *named(wave=_wave_number(wave_starts))), thaw)
 
     def section(self, name: str) -> DataFrame:
         """A stored section; without any stored campaign, an empty table of the same columns."""
@@ -147,10 +148,13 @@ class Export:
         products = self.study.campaigns.products
         return self.study.about(products.join(campaigns, "campaign_id", "left_semi"))
 
-    def _carry_out(self, plan: DataFrame) -> Report:
+    def _carry_out(self, plan: DataFrame, frozen_are_current: bool) -> Report:
         sizes = plan.groupBy("wave", "refresh_action").agg(*named(size="count(*)")).collect()
         description = json.dumps(asdict(self.study.settings), default=str)
         serial = self.store.start_attempt(description, self._mark)
+        if frozen_are_current:
+            checked_in = f"IF(refresh_action = 'FROZEN', {int(serial)}, checked_in)"
+            plan = plan.withColumn("checked_in", F.expr(checked_in))
         actions = {name: sum(r.size for r in sizes if r.refresh_action == name) for name in ACTIONS}
         report = Report(int(serial), actions, self.study.tables.rejected_sheet_lines)
         waves = sorted({row.wave for row in sizes} - {0})
@@ -206,6 +210,7 @@ class Export:
             {
                 "computed_as_of": F.lit(self.study.settings.as_of),
                 "attempt": F.lit(int(serial)),
+                "checked_in": F.lit(int(serial)),
                 "batch": F.expr(f"concat('{serial}/', wave)"),
                 "sections": F.lit(self.layout.parts),
             }

@@ -1,8 +1,8 @@
 """Which stored campaigns are out of date because order lines arrived after they were computed.
 
 Age alone freezes a campaign, but lines can be months late. Every export therefore stores how far it
-had read, and each campaign is compared with the mark of the run that computed it. Only lines beyond
-the oldest such mark leave the scan.
+had read, and each campaign is compared with the mark of the last run that computed or checked it.
+Only lines beyond the oldest such mark leave the scan.
 """
 
 from collections.abc import Collection, Mapping
@@ -53,10 +53,8 @@ def new_lines_per_campaign(study: Study, store: ResultStore, now: LineMark) -> D
         _basket_lines(study, ordered, recent),
         _history_lines(study, ordered, recent, marks.values()),
     )
-    attempts = (
-        campaigns.calendar.join(store.campaigns, list(CAMPAIGN), "left")
-        .select("campaign_id", "attempt")
-        .fillna({"attempt": LATEST})
+    attempts = campaigns.calendar.join(store.campaigns, list(CAMPAIGN), "left").select(
+        "campaign_id", *named(attempt=f"coalesce(checked_in, {LATEST})")
     )
     # There is at most one mark for each stored campaign, and that of the latest run.
     judged = touches.join(campaigns.lookup(attempts), "campaign_id").join(

@@ -9,9 +9,10 @@ from dayzero.sources.folders import Folder
 from dayzero.sources.line_mark import LineMark
 from dayzero.sources.stored_table import StoredTable
 
+# `checked_in` is the last attempt that computed the campaign or found it untouched by new lines.
 MANIFEST = """
     campaign_id STRING, promo_date DATE, refresh_action STRING, computed_as_of DATE, attempt INT,
-    batch STRING, sections ARRAY<STRING>
+    batch STRING, sections ARRAY<STRING>, checked_in INT
 """
 PAGES = "pages"
 # Campaign names may be too long for a folder, or differ only in case, so a digest names a page.
@@ -52,19 +53,18 @@ class ResultStore:
         return serial
 
     def marks(self) -> dict[int, LineMark]:
-        """The marks of the attempts with current rows and the `LATEST`; empty ones if missing."""
-
-        def has_mark(serial: str) -> bool:
-            return self._runs.has(f"{serial}/mark.json")
-
-        serials = {int(serial): serial for serial in self._live_attempts()}
-        serials[LATEST] = next(filter(has_mark, reversed(self._runs.numbered())), None)
-        return {
-            attempt: LineMark.from_json(self._runs.read_text(f"{serial}/mark.json"))
-            if serial and has_mark(serial)
-            else LineMark()
-            for attempt, serial in serials.items()
-        }
+        """The mark of each attempt in which a stored campaign was `checked_in`, and the `LATEST`.
+
+        One that is missing is empty.
+        """
+        files = {int(serial): f"{serial}/mark.json" for serial in self._runs.numbered()}
+        files[LATEST] = next(filter(self._runs.has, reversed(files.values())), None)
+
+        def read(file: str | None) -> LineMark:
+            exists = file and self._runs.has(file)
+            return LineMark.from_json(self._runs.read_text(file)) if exists else LineMark()
+
+        return {attempt: read(files.get(attempt)) for attempt in {*self._checks, LATEST}}
 
     def finish_attempt(self, serial: str, report: str) -> None:
         """Leave the attempt's report beside its rows."""
@@ -127,16 +127,16 @@ class ResultStore:
         return StoredTable.latest(self._spark, f"{self.path}/tables/{name}")
 
     def superseded(self) -> list[str]:
-        """Older attempts that hold no current rows, for the storage's retention job to expire."""
-        live, older = self._live_attempts(), self._runs.numbered()[:-1]
-        return [self._runs.child(serial) for serial in older if serial not in live]
-
-    def _live_attempts(self) -> set[str]:
-        return {batch.partition("/")[0] for batch in self._batches}
+        """Older attempts without current rows or marks, for a retention job to expire."""
+        live = self._checks | {int(batch.partition("/")[0]) for batch in self._batches}
+        older = self._runs.numbered()[:-1]
+        return [self._runs.child(serial) for serial in older if int(serial) not in live]
 
     def _open(self) -> None:
         """Pin the present manifest as `campaigns` and `section_names`, for all reads alike."""
-        self.campaigns = self._manifest.read()
-        batches = self.campaigns.select("batch", "sections").distinct().collect()
-        self._batches = [row.batch for row in batches]
-        self.section_names = {name for row in batches for name in row.sections}
+        manifest = self._manifest.read()
+        self.campaigns = manifest.withColumn("checked_in", F.coalesce("checked_in", "attempt"))
+        entries = self.campaigns.select("batch", "sections", "checked_in").distinct().collect()
+        self._batches = sorted({row.batch for row in entries})
+        self._checks = {row.checked_in for row in entries}
+        self.section_names = {name for row in entries for name in row.sections}

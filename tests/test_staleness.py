@@ -82,7 +82,11 @@ def test_a_campaign_stays_stale_until_it_is_computed_again(given, export, out, c
     thawed = export(data)
     assert thawed.run(thaw=True).actions == {"FROZEN": 2, "UPDATE": 1, "NEW": 0}
     assert column(thawed.section("totals"), "gmv")[CAMPAIGN] == 20
+    latest = {mark.synced_through for mark in thawed.store.marks().values()}
+    assert latest == {late()["synced_at"]}
     assert export(data).run(thaw=True).processed == 0
+    given(order_lines=[line(product_id=2, synced_at=moment(71))])
+    assert export(data).run(thaw=True).processed == 1
 
 
 def test_lines_without_an_arrival_time_are_new_when_their_number_changes(given, export):
