@@ -8,7 +8,6 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, NeededDays, Span, date_literal, days_between
 from dayzero.functions.expressions import Sql, named, only, total
 from dayzero.operators.joins import stacked
-from dayzero.operators.narrowing import narrowed_to
 from dayzero.study import Study, query
 
 # The net units over the expected, which is 0 unless those are positive. Fractions compare exactly.
@@ -68,7 +67,7 @@ def _calendar(study: Study) -> DataFrame:
     candidates = history[-TIMELINE.first : -TIMELINE.last]
     needed = NeededDays([*candidates, *campaigns.promo_days], TIMELINE).on_date("created_date")
     sold = (
-        narrowed_to(study.sales().where(needed), campaigns.products, "product_id")
+        campaigns.narrow(study.sales().where(needed))
         .groupBy("product_id", "day")
         .agg(*named(units=total("units")))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import Sql, named
+from dayzero.operators.narrowing import KeyFilter
 from dayzero.sources.workspace import pinned
 
 CAMPAIGN = ("campaign_id", "promo_date")
@@ -55,6 +56,10 @@ class CampaignSet:
         """Broadcast a frame of at most one row per row of `span_days(span)`, if that is few."""
         return self._broadcast_if_few(frame, len(self.promo_days) * len(span))
 
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """The facts of all promoted products and of a few others, for a list of any length."""
+        return KeyFilter.sized(self.products, "product_id", self._size).narrow(facts, "product_id")
+
     def span_days(self, span: Span, day: str = "day") -> DataFrame:
         """`dates` with one row per day of the span, which turns a range join into an equi-join."""
         return self.dates.selectExpr("*", f"explode({span.days()}) AS {day}")

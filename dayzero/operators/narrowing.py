@@ -45,7 +45,13 @@ class KeyFilter:
         `wanted` is read to count the keys and again to set their bits, so it should be stored.
         """
         (counted,) = wanted.agg(F.approx_count_distinct(key, COUNT_ERROR)).collect()[0]
-        keys = counted * (1 + 3 * COUNT_ERROR)
+        return cls.sized(wanted, key, counted * (1 + 3 * COUNT_ERROR), error_rate)
+
+    @classmethod
+    def sized(
+        cls, wanted: DataFrame, key: str, keys: float, error_rate: float = ERROR_RATE
+    ) -> "KeyFilter":
+        """The same for a column that is known to have at most so many `keys`."""
         sizes = [2**bits for bits in range(MAX_BLOCK_BITS + 1)]
         count = next((size for size in sizes if expected_rate(keys, size) <= error_rate), sizes[-1])
         if expected_rate(keys, count) > USELESS_RATE:

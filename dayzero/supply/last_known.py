@@ -11,7 +11,6 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import DAY_AFTER, Span
 from dayzero.functions.expressions import Sql, named, only
 from dayzero.operators.as_of import as_of_join
-from dayzero.operators.narrowing import narrowed_to
 from dayzero.study import Study, query
 from dayzero.supply.stock import LEVELS
 
@@ -33,7 +32,7 @@ def stock_as_of(study: Study) -> DataFrame:
     """
     campaigns = study.campaigns
     readings = (
-        narrowed_to(study.snapshots(Span.until(DAY_AFTER.last)), campaigns.products, "product_id")
+        campaigns.narrow(study.snapshots(Span.until(DAY_AFTER.last)))
         .where("units IS NOT NULL")
         .groupBy(*SHELF, *named(read_on="day"))
         .agg(*named(stock="sum(units)"))

@@ -7,7 +7,6 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import named, total
 from dayzero.operators.joins import stacked
-from dayzero.operators.narrowing import narrowed_to
 from dayzero.study import Study, query
 from dayzero.supply.stock import LIVE_UNITS, live_lots
 
@@ -31,7 +30,7 @@ def planned_stock_readiness(study: Study) -> DataFrame:
     sales = study.sales().where(NeededDays([today], PACE_DAYS).on_date("created_date"))
     lasts = "coalesce(expiry_day > promo_date, true)"
     shelves = (
-        narrowed_to(stacked(sales, live_lots(study)), planned.products, "product_id")
+        planned.narrow(stacked(sales, live_lots(study)))
         .groupBy("warehouse_id", "product_id", *named(expiry_day="date(expiration_at)"))
         .agg(*named(sold=total("units"), live=LIVE_UNITS))
         .join(planned.lookup(planned.products), "product_id")

@@ -10,6 +10,7 @@ import pytest
 from dayzero import Study, Tables, cli
 from dayzero.audits.order_links import order_link_audit
 from dayzero.definitions import sql_definitions
+from dayzero.demand.aftermath import post_demand_curve
 from dayzero.estimates.audience import approx_warehouse_audience
 from dayzero.impact.kpis import impact_core
 from dayzero.jobs import available_jobs
@@ -79,7 +80,7 @@ def test_lines_meet_their_orders_without_a_shuffle(spark, given, load, on_store,
     joined = study.sales().join(study.orders(), "order_id")
     assert "Exchange" not in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
     assert_row(joined, user_id=7)
-    for job in (approx_warehouse_audience, order_link_audit):
+    for job in (approx_warehouse_audience, order_link_audit, impact_core, post_demand_curve):
         assert re.search(BY_ORDER, plan_of(job(spark, data)))
         assert not re.search(BY_ORDER, plan_of(job(spark, data, on_store)))
 
