@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,8 @@ SINGLE_MACHINE = {
     "spark.sql.leafNodeDefaultParallelism": "1",
     "spark.buffer.pageSize": "2m",
 }
+# Without its native library, Hadoop starts a `chmod` process for every local file and folder.
+CHEAP_PROCESSES = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
 
 
 def build_session(cores: int | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,5 +53,11 @@ def build_session(cores: int | None = None, extra: Mapping[str, str] | None = No
             "spark.sql.files.minPartitionNum": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         }
+        options |= CHEAP_PROCESSES if sys.platform == "linux" else {}
     options.update(extra or {})
-    return SparkSession.builder.appName("dayzero").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("dayzero").config(map=options).getOrCreate()
+    if cores is not None:
+        # A checksum file beside each local file would double that cost.
+        files = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        files.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
