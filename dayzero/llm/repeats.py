@@ -1,4 +1,10 @@
-"""Removing the lines, paragraphs and passages that a corpus has already had."""
+"""Removing the lines, paragraphs and passages that a corpus has already had.
+
+Most units occur once. So all of them are stored where they are found, only their hashes are
+shuffled to be counted, and just the repeated ones go on to be ranked. The counts also tell which
+hashes are hot. Their occurrences are dealt over many tasks, and only the first of each share meet,
+so no task gathers the copies of a line, however common that is.
+"""
 
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -10,173 +16,144 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import Sql, named
-from dayzero.llm.arrays import each_list, text_blocks
+from dayzero.llm.arrays import text_blocks
 from dayzero.llm.inputs import TEXT, keep_batches_small
-from dayzero.llm.units import Units, cut_out, merge_spans
+from dayzero.llm.units import PASSAGE, Units, cut_out
+from dayzero.operators.narrowing import KeyFilter, narrowed_to
+from dayzero.operators.skew import hot_keys
+from dayzero.sources.workspace import fresh_path, scratch, written
 
 BLOCK_BYTES = 2 * 2**20
-DOCUMENT_ORDER = ("priority", "doc_id", "content")
-RANKING = ", ".join(f"{name} NULLS LAST" for name in (*DOCUMENT_ORDER, "start"))
-OCCURRENCE = "start INT, end INT, high BIGINT, low BIGINT, seat BIGINT"
-PACKED_SPAN = "shiftleft(bigint(start), 32) + end"
-IS_OWNER = "doc_id <=> owner AND content = owner_content"
-REMOVED = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+DOCUMENT = ("priority", "doc_id", "content")
+SPAN = ("start", "end", "kind")
+OCCURRENCE = "start INT, end INT, kind BYTE, high BIGINT, low BIGINT"
+RANKING = ", ".join(f"{name} NULLS LAST" for name in (*DOCUMENT, "start"))
+OWNER = "xxhash64(doc_id, content)"
+IS_OWNER = "doc_id <=> own_id AND content = own_content"
+REMOVED = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, kind: STRING>>"
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), priority: Sql = "0") -> DataFrame:
     """The rows with every unit and passage cut out of `text` except its first in the corpus.
 
     Occurrences rank by `priority`, a formula such as a crawl date, then by `doc_id`, both with
-    nulls last, then by offset. So a repeat within one text goes too. `removed` lists what went, as
-    `start` and exclusive `end` in characters of the original text, and replaces any column of that
-    name.
+    nulls last, then by offset. So a repeat within one text goes too. `removed` lists what went, and
+    replaces any column of that name: `start` and exclusive `end` in characters of the original
+    text, and as `kind` the widest repeat in it: "text", else "passage", else the units' kind.
 
-    Every input row gives one row, and its other columns stay. A text without repeats, null and
-    empty ones included, is unchanged. Rows equal in id, text and priority are one document and get
-    the same result.
+    Every input row gives one row, so an empty table gives none, and its other columns stay. A text
+    without repeats, null and empty ones included, is unchanged, and is not even shuffled. Rows
+    equal in id, text and priority are one document and get the same result.
     """
-    keep_batches_small(docs.sparkSession)
+    spark = docs.sparkSession
+    keep_batches_small(spark)
     rows = docs.select(
         F.struct("*").alias("row"), *named(doc_id="bigint(doc_id)", text=TEXT, priority=priority)
-    ).withColumn("content", F.xxhash64("text", "priority"))
-    spans = (
-        _later_occurrences(_matched_texts(rows, units), units)
-        .groupBy(*named(owner="doc_id", owner_content="content"))
-        .agg(*named(spans=f"collect_set({PACKED_SPAN})"))
-    )
-    # Texts without repeats are not sent to Python.
-    cut = F.arrow_udf(_cut_texts, f"STRUCT<text: STRING, removed: {REMOVED}>")(
+    ).select("*", *named(content="xxhash64(text, priority)", owner=OWNER))
+    result = fresh_path(spark, "repeats")
+    with scratch(spark, "units") as folder:
+        spans = written(_per_document(_repeats(rows.drop("row"), units, folder)), result)
+
+    rows, owners = rows.drop("text", "priority"), KeyFilter.of(spans, "owner")
+    # The few texts that pass the filter without having repeats are not sent to Python.
+    cut = F.arrow_udf(_cutter(units), f"STRUCT<text: STRING, removed: {REMOVED}>")(
         F.expr(f"IF(spans IS NULL, '', {TEXT})"), F.expr("coalesce(spans, array())")
     )
     text = F.when(F.size("cut.removed") > 0, F.col("cut.text")).otherwise(F.col("row.text"))
-    row = F.col("row").withField("text", text).withField("removed", F.col("cut.removed"))
-    return (
-        rows.select("row", "doc_id", "content")
-        .join(spans, F.expr(IS_OWNER), "left")
+    changed = (
+        owners.narrow(rows, "owner")
+        .join(spans.drop("owner"), F.expr(IS_OWNER), "left")
         .withColumn("text", F.col("row.text"))
         .select("row", cut.alias("cut"))
-        .select(row.alias("row"))
-        .select("row.*")
-    )
-
-
-def _matched_texts(rows: DataFrame, units: Units) -> DataFrame:
-    """The texts that have matches, with the spans of the `later` and of the `undecided` ones."""
-    spans = (
-        _matches(rows.drop("row"), units)
-        .groupBy("priority", *named(owner="doc_id", owner_content="content"))
-        .agg(
-            *named(
-                later=f"collect_set(IF(is_later, {PACKED_SPAN}, NULL))",
-                undecided=f"collect_set(IF(is_later, NULL, {PACKED_SPAN}))",
-            )
-        )
+        .select(F.col("row").withField("text", text).withField("removed", F.col("cut.removed")))
     )
-    # The array keeps Spark from narrowing `row` before the join, so that this join and the one that
-    # cuts the texts share one shuffle.
-    text = F.expr("element_at(array(row), 1).text")
-    return (
-        rows.select("row", "doc_id", "content")
-        .join(spans, F.expr(IS_OWNER))
-        .withColumn("text", text)
-        .select(*DOCUMENT_ORDER, "later", "undecided", *named(text=TEXT))
+    unchanged = owners.strangers(rows, "owner").select(
+        F.col("row").withField("removed", F.array().cast(REMOVED))
     )
+    return changed.union(unchanged).toDF("row").select("row.*")
 
 
-def _matches(texts: DataFrame, units: Units) -> DataFrame:
-    """The units known to equal an earlier one (`is_later`), and those that differ around an anchor.
+def _repeats(texts: DataFrame, units: Units, folder: str) -> DataFrame:
+    """Every unit and passage but the first of its kind.
 
-    A task seats the units with the same `high` within a block by their rank. Only those in the
-    first seat can be the first of all, and the seat salts the shuffle, so that no group has more
-    than one row per block, however common its line or anchor is. `is_mixed` tells every seat
-    whether those of its block differ.
+    A stretch that differs from another around the same anchor is undecided: some of its passages
+    may be repeats and others not. Only the texts with such stretches are searched a second time.
     """
-    ranked = f"PARTITION BY high, seat ORDER BY {RANKING}"
-    group = f"OVER ({ranked} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    repeats_first = f"rank() OVER ({ranked}) > 1 AND low = first(low) {group}"
+    found = written(_by_block(texts, lambda block: units.find(block["text"])), f"{folder}/units")
+    common = written(found.groupBy("high").count().where("count > 1"), f"{folder}/common")
+    hot = hot_keys(common, F.col("high"), rows="count")
+    judged = _judged(narrowed_to(found, common, "high"), hot, f"{folder}/judged")
+    if units.passage_words:
+        undecided = judged.where(f"is_mixed AND NOT is_later AND kind = {PASSAGE}")
+        undecided = written(_per_document(undecided), f"{folder}/undecided")
+        owners = narrowed_to(texts, undecided, "owner").drop("owner")
+        passages = _by_block(owners.join(undecided, F.expr(IS_OWNER)), partial(_passages, units))
+        passages = written(passages, f"{folder}/passages")
+        hot = hot_keys(passages, F.col("high"))
+        judged = judged.union(_judged(passages, hot, f"{folder}/judged-passages"))
+    return judged.where("is_later")
+
+
+def _judged(occurrences: DataFrame, hot: DataFrame, path: str) -> DataFrame:
+    """The occurrences that follow an equal one (`is_later`) or may share an anchor (`is_mixed`)."""
+    shares = written(ranked_in_shares(occurrences, hot), path)
+    is_open = "_salts IS NOT NULL AND NOT is_later"
+    is_later = F.expr(f"rank() OVER (PARTITION BY high, low ORDER BY {RANKING}) > 1")
+    firsts_of_shares = shares.where(is_open).distinct().withColumn("is_later", is_later)
+    return shares.where(f"NOT ({is_open})").union(firsts_of_shares)
+
+
+def ranked_in_shares(occurrences: DataFrame, hot: DataFrame) -> DataFrame:
+    """The same, but with the `hot` hashes dealt into shares and ranked only within those."""
+    salt = "pmod(xxhash64(doc_id, content, start, spark_partition_id()), coalesce(_salts, 1))"
+    share = "PARTITION BY high, salt"
     verdicts = named(
-        is_later=f"seat > 0 AND NOT is_mixed OR {repeats_first}",
-        differs=f"max(is_mixed) {group} OR min(low) {group} != max(low) {group}",
+        is_later=f"rank() OVER ({share}, low ORDER BY {RANKING}) > 1",
+        is_mixed=f"_salts IS NOT NULL OR min(low) OVER ({share}) != max(low) OVER ({share})",
     )
     return (
-        _by_block(texts, partial(_seated_units, units), f"{OCCURRENCE}, is_mixed BOOLEAN")
+        occurrences.join(F.broadcast(hot.withColumnRenamed("_key", "high")), "high", "left")
+        .select("*", *named(salt=salt))
+        .repartition("high", "salt")
         .select("*", *verdicts)
-        .where("is_later OR differs")
+        .where("is_later OR is_mixed")
+        .drop("salt")
     )
 
 
-def _later_occurrences(matched: DataFrame, units: Units) -> DataFrame:
-    """The later units, and every occurrence but the first of a passage in the undecided ones."""
-    return (
-        _by_block(matched, partial(_seated_passages, units), OCCURRENCE)
-        .select("*", *named(rank=f"rank() OVER (PARTITION BY high, low, seat ORDER BY {RANKING})"))
-        .where("seat > 0 OR rank > 1")
-    )
+def _per_document(occurrences: DataFrame) -> DataFrame:
+    identity = named(own_id="doc_id", own_content="content", owner=OWNER)
+    return occurrences.groupBy(*identity).agg(F.collect_set(F.struct(*SPAN)).alias("spans"))
 
 
-def _by_block(texts: DataFrame, find: Callable[[pa.RecordBatch], dict], fields: str) -> DataFrame:
-    """What is found in blocks of distinct documents in their order, with its document's keys."""
+def _by_block(texts: DataFrame, find: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+    """The occurrences that are found in blocks of the texts, with the keys of their documents."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            keys = list(zip(block["doc_id"].to_pylist(), block["content"].to_pylist()))
-            documents = block.filter([key != before for key, before in zip(keys, [None, *keys])])
-            found = find(documents)
+            found = find(block)
             rows = found.pop("row")
-            owners = {name: documents[name].take(rows) for name in DOCUMENT_ORDER}
-            yield pa.record_batch(owners | found)
-
-    order = [F.col(name).asc_nulls_last() for name in DOCUMENT_ORDER]
-    schema = f"{texts.select(*DOCUMENT_ORDER).schema.toDDL()}, {fields}"
-    return texts.sortWithinPartitions(*order).mapInArrow(occurrences, schema)
-
-
-def _seated_units(units: Units, documents: pa.RecordBatch) -> dict[str, np.ndarray]:
-    found = units.find(documents["text"])
-    _, firsts, groups = np.unique(found["high"], return_index=True, return_inverse=True)
-    is_mixed = np.isin(groups, groups[found["low"] != found["low"][firsts[groups]]])
-    return found | {"seat": _seats(found["high"]), "is_mixed": is_mixed}
-
-
-def _seated_passages(units: Units, documents: pa.RecordBatch) -> dict[str, np.ndarray]:
-    counts = pc.list_value_length(documents["undecided"]).to_numpy()
-    found = units.passages(
-        pc.if_else(counts > 0, documents["text"], ""),
-        np.repeat(np.arange(len(counts)), counts),
-        *np.divmod(documents["undecided"].flatten().to_numpy(), 2**32),
-    )
-    found["seat"] = _seats(found["high"], found["low"])
-    later = _seated_later(documents)
-    return {name: np.concatenate([found[name], later[name]]) for name in found}
-
+            yield pa.record_batch({name: block[name].take(rows) for name in DOCUMENT} | found)
 
-def _seated_later(documents: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """The merged `later` spans. None gets a first seat, so their digests only spread them."""
-    merged = [
-        (row, *span)
-        for row, (text, own) in enumerate(zip(documents["text"], each_list(documents["later"])))
-        for span in merge_spans(text.as_py().encode(), _unpacked(own))
-    ]
-    rows, starts, ends = np.array(merged, np.int32).reshape(-1, 3).T
-    spread, seats = documents["content"].to_numpy()[rows], np.arange(len(rows)) + 1
-    return {"row": rows, "start": starts, "end": ends, "high": spread, "low": spread, "seat": seats}
+    schema = f"{texts.select(*DOCUMENT).schema.toDDL()}, {OCCURRENCE}"
+    return texts.mapInArrow(occurrences, schema)
 
 
-def _seats(*parts: np.ndarray) -> np.ndarray:
-    """For each key, given by its parts, how many equal ones come before it."""
-    order = np.lexsort(parts)
-    places = np.arange(len(order))
-    is_new = np.any([np.diff(part[order], prepend=0) != 0 for part in parts], axis=0)
-    seats = np.empty_like(places)
-    seats[order] = places - np.maximum.accumulate(places * is_new)
-    return seats
+def _passages(units: Units, documents: pa.RecordBatch) -> dict[str, np.ndarray]:
+    stretches, rows = documents["spans"].flatten(), pc.list_parent_indices(documents["spans"])
+    edges = (stretches.field(name).to_numpy() for name in ("start", "end"))
+    return units.passages(documents["text"], rows.to_numpy(), *edges)
 
 
-def _unpacked(spans: np.ndarray) -> Iterator[tuple[int, int]]:
-    return (divmod(packed, 2**32) for packed in spans.tolist())
+def _cutter(units: Units) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    span = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()})
 
+    def cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        results = []
+        for text, own in zip(texts, spans):
+            fields = (field.to_numpy().tolist() for field in own.values.flatten())
+            rest, removed = cut_out(text.as_py(), zip(*fields))
+            results.append((rest, [(*place, units.kinds[kind]) for *place, kind in removed]))
+        return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(span)}))
 
-def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    results = [cut_out(text.as_py(), _unpacked(own)) for text, own in zip(texts, each_list(spans))]
-    return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(span)}))
+    return cut_texts

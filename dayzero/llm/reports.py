@@ -94,12 +94,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its repeated lines and passages, and where they stood."""
+    """Each document without its repeated lines and passages, and where they stood.
+
+    `has_repeated_passage` marks those that lost 50 words in a row or their whole text. Others may
+    have lost single lines, such as a footer, which `removed_chars` counts too.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     removed_chars = "aggregate(removed, 0L, (chars, span) -> chars + span.end - span.start)"
+    has_passage = "exists(removed, span -> span.kind IN ('passage', 'text'))"
     return remove_repeats(documents, recipe.REPEAT_UNITS).select(
         "doc_id",
-        *named(has_repeats="size(removed) > 0", removed_chars=removed_chars),
+        *named(has_repeated_passage=has_passage, removed_chars=removed_chars),
         "removed",
         "text",
     )

@@ -6,13 +6,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from dayzero.llm.arrays import cut_texts, list_offsets, offsets_of, utf8_of, word_hashes
+from dayzero.llm.arrays import (
+    cut_texts,
+    list_offsets,
+    offsets_of,
+    sums_between,
+    utf8_of,
+    word_hashes,
+)
 
 WHITESPACE = b" \t\n\v\f\r"
 LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
+# The kinds of repeats, from the narrowest to the widest.
+LINE, PASSAGE, WHOLE_TEXT = range(3)
+# A start, an end and such a kind.
+KindedSpan = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -21,6 +33,8 @@ class Units:
 
     Units are equal if their words are, ignoring case, Unicode compatibility forms and whitespace.
     Each whole text is a unit too, so a copy goes however short it is and however it is wrapped.
+    A line or paragraph without any letter or digit, such as a closing brace or a rule, is structure
+    and no unit. It goes only as part of a repeated passage or text.
 
     A passage that is pasted into the middle of a line, or wrapped anew, is in no repeated line, and
     one starts at every word. So each passage picks a shorter run of its words as its anchor, by
@@ -43,11 +57,15 @@ class Units:
         if self.kind not in LINE_BREAKS_BETWEEN:
             raise ValueError(f"A unit is a line or a paragraph, not a {self.kind}.")
 
+    @property
+    def kinds(self) -> dict[int, str]:
+        """The name of each kind of repeat."""
+        return {LINE: self.kind, PASSAGE: "passage", WHOLE_TEXT: "text"}
+
     def find(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The `row`, the `start` and `end` in bytes, and the digest (`high`, `low`) of each unit.
+        """The `row`, `start` and `end` in bytes, `kind` and digest (`high`, `low`) of each unit.
 
-        The `high` of a stretch is the hash of its anchor. Units with the same digest or anchor come
-        in the order of their rows and offsets.
+        The `high` of a stretch is the hash of its anchor.
         """
         words = _Words.of(texts)
         found = words.units(*self._whole(words))
@@ -67,19 +85,21 @@ class Units:
         counts = np.maximum(ends - firsts - length, 0) + 1
         firsts = np.repeat(firsts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
         ends = np.minimum(firsts + length, np.repeat(ends, counts))
-        return words.units(*np.unique([firsts, ends], axis=1))
+        return words.units(*np.unique([firsts, ends], axis=1), PASSAGE)
 
-    def _whole(self, words: "_Words") -> tuple[np.ndarray, np.ndarray]:
-        """The first word, and the one after the last, of each line or paragraph and each text."""
+    def _whole(self, words: "_Words") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the one after the last, and the kind of all units but stretches."""
         opens_text = np.diff(words.rows, prepend=-1) > 0
         follows_break = np.diff(words.lines, prepend=0) >= LINE_BREAKS_BETWEEN[self.kind]
         edges = np.append(np.flatnonzero(opens_text | follows_break), len(words.rows))
         is_long = np.diff(offsets_of(words.lengths)[edges]) >= self.min_chars
+        is_unit = is_long & (sums_between(edges, words.has_letter_or_digit) > 0)
         text_edges = np.append(np.flatnonzero(opens_text), len(words.rows))
-        firsts = np.concatenate([edges[:-1][is_long], text_edges[:-1]])
-        ends = np.concatenate([edges[1:][is_long], text_edges[1:]])
+        firsts = np.concatenate([text_edges[:-1], edges[:-1][is_unit]])
+        ends = np.concatenate([text_edges[1:], edges[1:][is_unit]])
         # A text of one line must not count as a repeat of that line.
-        return tuple(np.unique([firsts, ends], axis=1))
+        _, kept = np.unique(firsts << 32 | ends, return_index=True)
+        return firsts[kept], ends[kept], np.where(kept < len(text_edges) - 1, WHOLE_TEXT, LINE)
 
     def _stretches(self, words: "_Words") -> dict[str, np.ndarray]:
         """The stretches as units. A passage's anchor is its run with the smallest hash."""
@@ -93,7 +113,7 @@ class Units:
             passages + picks[passages], return_index=True, return_counts=True
         )
         firsts = passages[openers]
-        found = words.units(firsts, firsts + counts - 1 + self.passage_words)
+        found = words.units(firsts, firsts + counts - 1 + self.passage_words, PASSAGE)
         return found | {"high": runs[anchors].view(np.int64)}
 
 
@@ -106,6 +126,7 @@ class _Words:
     starts: np.ndarray
     ends: np.ndarray
     lengths: np.ndarray
+    has_letter_or_digit: np.ndarray
     hashes: np.ndarray
 
     @classmethod
@@ -118,6 +139,7 @@ class _Words:
         coded = stretches.flatten().take(which).dictionary_encode()
         slots = coded.indices.to_numpy()
         forms = [unicodedata.normalize("NFKC", w).casefold() for w in coded.dictionary.to_pylist()]
+        is_wordy = np.asarray(pc.match_substring_regex(coded.dictionary, r"[\pL\pN]"))
         rows = np.searchsorted(list_offsets(stretches), which, side="right") - 1
         return cls(
             rows=rows,
@@ -125,10 +147,13 @@ class _Words:
             starts=cuts[which] - offsets[rows],
             ends=cuts[which + 1] - offsets[rows],
             lengths=np.fromiter(map(len, forms), np.int32)[slots],
+            has_letter_or_digit=is_wordy[slots],
             hashes=word_hashes(forms)[slots],
         )
 
-    def units(self, firsts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    def units(
+        self, firsts: np.ndarray, ends: np.ndarray, kinds: np.ndarray | int
+    ) -> dict[str, np.ndarray]:
         """The place and the digest of the words from each first one to before its end."""
         hashes = memoryview(self.hashes)
         digests = b"".join(
@@ -140,12 +165,13 @@ class _Words:
             "row": self.rows[firsts],
             "start": self.starts[firsts],
             "end": self.ends[ends - 1],
+            "kind": np.full(len(firsts), kinds, np.int8),
             "high": high,
             "low": low,
         }
 
 
-def cut_out(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+def cut_out(text: str, spans: Iterable[KindedSpan]) -> tuple[str, list[KindedSpan]]:
     """The text without some spans of bytes, and what went as spans of its original characters.
 
     Of the whitespace on the two sides of a gap, that with more line breaks stays. Nothing stays
@@ -153,7 +179,7 @@ def cut_out(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tupl
     """
     data = text.encode()
     kept, removed, done, position = [], [], 0, 0
-    for start, end in merge_spans(data, spans):
+    for start, end, kind in _merged(data, spans):
         left, right = start, end
         while left > done and data[left - 1] in WHITESPACE:
             left -= 1
@@ -168,16 +194,16 @@ def cut_out(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, list[tupl
         kept.append(data[done:start].decode())
         first = position + len(kept[-1])
         done, position = end, first + len(data[start:end].decode())
-        removed.append((first, position))
+        removed.append((first, position, kind))
     return "".join(kept) + data[done:].decode(), removed
 
 
-def merge_spans(data: bytes, spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """Join spans that overlap or have only whitespace between them."""
+def _merged(data: bytes, spans: Iterable[KindedSpan]) -> list[KindedSpan]:
+    """Join spans that overlap or have only whitespace between them, under their widest kind."""
     merged = []
-    for start, end in sorted(spans):
+    for start, end, kind in sorted(spans):
         if merged and not data[merged[-1][1] : start].strip():
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
+            start, earlier_end, earlier_kind = merged.pop()
+            end, kind = max(earlier_end, end), max(earlier_kind, kind)
+        merged.append((start, end, kind))
     return merged

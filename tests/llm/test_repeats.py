@@ -6,18 +6,20 @@ from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dayzero.llm import recipe, repeats
 from dayzero.llm.repeats import remove_repeats
 from dayzero.llm.reports import repeated_text
 from dayzero.llm.units import Units, cut_out
+from dayzero.operators import skew
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, table_rows, unordered
 
 LINES = Units(passage_words=None)
 
 
 def without(text: str, spans) -> str:
-    gone = {place for start, end in spans for place in range(start, end)}
+    gone = {place for start, end, _ in spans for place in range(start, end)}
     return "".join(character for place, character in enumerate(text) if place not in gone)
 
 
@@ -25,7 +27,7 @@ def texts_by_id(frame) -> dict:
     return {row.doc_id: row.text for row in frame.collect()}
 
 
-def new_words(texts: dict[int, str], passage_words: int) -> dict[int, list[str]]:
+def new_words(texts: dict[int, str], passage_words: int, with_lines: bool = True) -> dict:
     """Each text's words that lie in no line, text or passage that has come before."""
     seen, left = set(), {}
     for doc_id, text in sorted(texts.items()):
@@ -33,7 +35,8 @@ def new_words(texts: dict[int, str], passage_words: int) -> dict[int, list[str]]
         forms = [unicodedata.normalize("NFKC", word).casefold() for word in words]
         edges = [0, *accumulate(len(line.split()) for line in text.split("\n"))]
         passages = [(end - passage_words, end) for end in range(passage_words, len(words) + 1)]
-        for first, end in sorted({*pairwise(edges), (0, len(words)), *passages}):
+        lines = [(a, b) for a, b in pairwise(edges) if any(map(str.isalnum, "".join(words[a:b])))]
+        for first, end in sorted({*(lines if with_lines else []), (0, len(words)), *passages}):
             unit = " ".join(forms[first:end])
             gone.update(range(first, end) if unit in seen else ())
             seen.add(unit)
@@ -43,6 +46,7 @@ def new_words(texts: dict[int, str], passage_words: int) -> dict[int, list[str]]
 
 def test_lines_against_one_pass_in_order(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 1_000)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     draw = random.Random(6)
     lines = [prose(3, n) for n in range(150)] + ["Ｈot  STRAßE", " hot\tstrasse\r", "", " "] * 25
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(0, 6)))) for n in range(120)]
@@ -75,7 +79,7 @@ def test_lines_against_one_pass_in_order(spark, monkeypatch):
     ],
 )
 def test_a_gap_keeps_one_side_of_its_whitespace(text, left):
-    spans = [(place, place + 1) for place, byte in enumerate(text.encode()) if byte == ord("X")]
+    spans = [(at, at + 1, 0) for at, byte in enumerate(text.encode()) if byte == ord("X")]
     rest, removed = cut_out(text, spans * 2)
     assert rest == left == without(text, removed)
 
@@ -124,6 +128,7 @@ def test_an_excerpt_leaves_no_stub(spark):
 @pytest.mark.parametrize("passage_words, block_bytes", [(10, 1), (10, 2_000), (50, 10**6)])
 def test_passages_against_one_pass_in_order(spark, monkeypatch, passage_words, block_bytes):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     draw = random.Random(7)
     sources = [prose(20 * passage_words, n).split() for n in range(4)] + [["é", "ß"] * 200]
 
@@ -140,6 +145,33 @@ def test_passages_against_one_pass_in_order(spark, monkeypatch, passage_words, b
     assert [row.text.split() for row in result] == [expected[row.doc_id] for row in result]
 
 
+def test_each_span_has_the_widest_kind_of_repeat_in_it(spark):
+    passage, own = prose(60), [prose(9, n) for n in range(1, 6)]
+    first = f"Share this\n{own[0]} {passage} {own[1]}"
+    mixed = f"Share this\n{own[2]} {passage}\nShare this\n{own[3]}"
+    result = remove_repeats(documents(spark, [(1, first), (2, mixed), (3, first), (4, own[4])]))
+    kinds = {row.doc_id: [span.kind for span in row.removed] for row in result.collect()}
+    assert kinds == {1: [], 2: ["line", "passage"], 3: ["text"], 4: []}
+
+
+def test_lines_without_a_letter_or_digit_go_only_with_a_whole_copy(spark):
+    code = "int one() {\n  return 1;\n}\n---\nint two() {\n  return 2;\n}\n---\n"
+    rows = [(1, code), (2, code), (3, "}\n٣\n٣\n* * *"), (4, "* * *"), (5, "* * *")]
+    cleaned = texts_by_id(remove_repeats(documents(spark, rows), LINES))
+    assert cleaned == {1: code, 2: "", 3: "}\n٣\n* * *", 4: "* * *", 5: ""}
+
+
+def test_the_copies_of_a_common_line_are_spread_over_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    same = [f"0 AS {name}" for name in "priority content start end kind high low".split()]
+    copies = spark.range(0, 8_000, 1, 4).selectExpr("id AS doc_id", *same)
+    ranked = repeats.ranked_in_shares(copies, skew.hot_keys(copies, F.col("high")))
+    per_task = [row[1] for row in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8_000 and max(per_task) < 1_000
+    assert ranked.where("NOT is_later").count() <= 8_000 / 100 * skew.SALTS_PER_SHARE
+
+
 def test_no_run_reaches_from_one_text_into_the_next():
     found = Units().find(pa.array([prose(49, 1), "", prose(49, 2)]))
     assert found["row"].tolist() == [0, 2]
@@ -166,12 +198,13 @@ def test_report_on_the_sample_documents(spark, samples):
     first = {text: doc_id for doc_id, text in reversed(originals.items())}
     report = repeated_text(spark, str(samples / "sf0.001")).collect()
     assert len(report) == len(originals)
-    assert any(row.has_repeats for row in report)
-    expected = new_words(originals, 50)
+    assert any(row.has_repeated_passage for row in report)
+    expected, but_for_lines = new_words(originals, 50), new_words(originals, 50, with_lines=False)
     for row in report:
         original = originals[row.doc_id]
         assert row.text.split() == expected[row.doc_id]
-        assert row.has_repeats == (expected[row.doc_id] != original.split())
+        assert bool(row.removed) == (expected[row.doc_id] != original.split())
+        assert row.has_repeated_passage == (but_for_lines[row.doc_id] != original.split())
         assert row.text == without(original, row.removed)
         assert row.removed_chars == len(original) - len(row.text)
         if first[original] != row.doc_id:
