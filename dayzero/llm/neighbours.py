@@ -27,6 +27,8 @@ from dayzero.sources.workspace import fresh_path, written
 
 log = logging.getLogger(__name__)
 
+# Looking a bucket up costs about as much as ranking a few vectors.
+ROWS_PER_BUCKET = 4
 # A table has at most 2^16 cells, which bounds the list of cells that is broadcast.
 MAX_CELL_BITS = 16
 # Affinities are added up in single precision, so a floor is set this much below a measured one.
@@ -71,14 +73,14 @@ class CrossPolytopeIndex:
         block_rows: int = 16_384,
         seed: int = 0,
     ) -> "CrossPolytopeIndex":
-        """Index every row, with about as many buckets per table as there are rows.
+        """Index every row, in tables with a bucket for every few rows.
 
         More tables reach the same recall with fewer candidates, but a search shuffles each vector
         once per table.
         """
         count = max(embeddings.count(), 1)
-        hashing = CrossPolytopeHash(tables, count.bit_length(), seed)
-        cell_bits = min(((count - 1) // block_rows).bit_length(), MAX_CELL_BITS)
+        hashing = CrossPolytopeHash(tables, math.ceil(count / ROWS_PER_BUCKET).bit_length(), seed)
+        cell_bits = min(((count - 1) // block_rows).bit_length(), hashing.bits, MAX_CELL_BITS)
 
         @F.arrow_udf("array<bigint>")
         def codes(vectors: pa.Array) -> pa.Array:
