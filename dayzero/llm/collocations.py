@@ -10,6 +10,7 @@ that is left reaches the last score that its language's list needs. Most triples
 """
 
 import logging
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,20 +18,21 @@ from pyspark.sql import functions as F
 
 from dayzero.functions.expressions import Sql, named, only
 from dayzero.llm.phrase_counts import BLOCK_BYTES, extension_counts, short_phrase_counts
-from dayzero.operators.ranking import top_per_group
-from dayzero.operators.skew import salted_join, shuffle_partitions
+from dayzero.operators.running import with_totals_before
+from dayzero.operators.skew import salted_join
 from dayzero.sources.workspace import fresh_path, written
 
 log = logging.getLogger(__name__)
 
 SCALE = 1_000_000
 CANDIDATE = ["lang", "phrase", "a", "l", "r", "score"]
-ORDER = "score DESC, a DESC, phrase"
 # A wave is a pass over the corpus, so it allows for candidates that it will find to be dropped: it
 # goes down to the score of a list so many times as long, and each later wave that much further.
 LOOKAHEAD = 4
 MAX_BROADCAST_LANGUAGES = 100_000
 
+LanguageJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def top_collocations(
     docs: DataFrame,
@@ -68,8 +70,8 @@ def top_collocations(
     pairs = written(_scored_pairs(frequent), f"{folder}/pairs")
     frontier, standing, triples = pairs, pairs.select(CANDIDATE), None
     for number in count(1):
-        levels = _score_levels(standing, last_score=limit, depth=limit * LOOKAHEAD**number)
-        levels = written(levels, f"{folder}/levels-{number}")
+        ranks = {"last_score": limit, "depth": limit * LOOKAHEAD**number}
+        levels = written(_score_levels(standing, by_language, **ranks), f"{folder}/levels-{number}")
         frontier = by_language(frontier, levels)
         if frontier.where("bound >= last_score").isEmpty():
             break
@@ -81,10 +83,10 @@ def top_collocations(
         triples = written(known, f"{folder}/triples-{number}")
         standing = written(_standing(pairs, triples, absorbed_pct), f"{folder}/standing-{number}")
 
-    finalists = by_language(standing, levels).where("score >= last_score")
-    return by_language(_first_per_language(finalists, limit), sizes).select(
-        "lang", *named(rank="bigint(rank_no)"), "phrase", "a", "l", "r", "n", "score"
-    )
+    finalists = by_language(standing, levels).where("score >= last_score").select(CANDIDATE)
+    listed = _ranked(finalists, [F.desc("score"), F.desc("a"), "phrase"], "1", by_language)
+    listed = by_language(listed.where(F.col("rank") <= limit), sizes)
+    return listed.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _millionths(numerators: tuple[Sql, ...], denominators: tuple[Sql, ...]) -> Sql:
@@ -141,26 +143,16 @@ def _standing(pairs: DataFrame, triples: DataFrame, absorbed_pct: int) -> DataFr
     return kept.select(CANDIDATE).union(scored.select(CANDIDATE))
 
 
-def _score_levels(candidates: DataFrame, **ranks: int) -> DataFrame:
-    """Per language, under each name, the score at that rank, or 0 if there are fewer candidates.
-
-    Only a histogram is put in order, and that has at most `SCALE` + 1 rows per language.
-    """
-    so_far = "sum(count) OVER (PARTITION BY lang ORDER BY score DESC)"
-    levels = {name: f"max(IF(so_far >= {rank}, score, 0))" for name, rank in ranks.items()}
-    return (
-        candidates.groupBy("lang", "score")
-        .count()
-        .select("*", *named(so_far=so_far))
-        .groupBy("lang")
-        .agg(*named(**levels))
-    )
+def _score_levels(candidates: DataFrame, by_language: LanguageJoin, **ranks: int) -> DataFrame:
+    """Per language, under each name, the score at that rank, or 0 if there are fewer candidates."""
+    histogram = candidates.groupBy("lang", "score").count()
+    levels = {name: f"max(IF(rank >= {rank}, score, 0))" for name, rank in ranks.items()}
+    ranked = _ranked(histogram, [F.desc("score")], "count", by_language)
+    return ranked.groupBy("lang").agg(*named(**levels))
 
 
-def _first_per_language(finalists: DataFrame, limit: int) -> DataFrame:
-    """Any number of phrases may tie at the last score, so they are first ranked in shares."""
-    shares = finalists.select(
-        "*", *named(share=f"pmod(xxhash64(phrase), {shuffle_partitions(finalists)})")
-    )
-    leaders = top_per_group(shares, "lang, share", ORDER, limit).select(CANDIDATE)
-    return top_per_group(leaders, "lang", ORDER, limit)
+def _ranked(rows: DataFrame, order: list, size: Sql, by_language: LanguageJoin) -> DataFrame:
+    """Add as `rank` the running total of `size` in each language, without gathering one."""
+    totals = with_totals_before(rows, ["lang", *order], earlier=size)
+    starts = totals.groupBy("lang").agg(*named(start="min(earlier)"))
+    return by_language(totals, starts).select("*", *named(rank=f"earlier - start + {size}"))
