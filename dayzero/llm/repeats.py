@@ -2,7 +2,7 @@
 
 Most units occur once. So all of them are stored where they are found, only their hashes are
 shuffled to be counted, and just the repeated ones go on to be ranked. The counts also tell which
-hashes are hot. Their occurrences are dealt over many tasks, and only the first of each share meet,
+hashes are hot. Their occurrences are dealt over many tasks, and told which of them is the first,
 so no task gathers the copies of a line, however common that is.
 """
 
@@ -28,6 +28,8 @@ DOCUMENT = ("priority", "doc_id", "content")
 SPAN = ("start", "end", "kind")
 OCCURRENCE = "start INT, end INT, kind BYTE, high BIGINT, low BIGINT"
 RANKING = ", ".join(f"{name} NULLS LAST" for name in (*DOCUMENT, "start"))
+# The same order as one value, in which a null would come first.
+RANK = "struct(isnull(priority) AS p, priority, isnull(doc_id) AS d, doc_id, content, start, low)"
 OWNER = "xxhash64(doc_id, content)"
 IS_OWNER = "doc_id <=> own_id AND content = own_content"
 REMOVED = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, kind: STRING>>"
@@ -82,29 +84,43 @@ def _repeats(texts: DataFrame, units: Units, folder: str) -> DataFrame:
     found = written(_by_block(texts, lambda block: units.find(block["text"])), f"{folder}/units")
     common = written(found.groupBy("high").count().where("count > 1"), f"{folder}/common")
     hot = hot_keys(common, F.col("high"), rows="count")
-    judged = _judged(narrowed_to(found, common, "high"), hot, f"{folder}/judged")
+    is_stretch = f"kind = {PASSAGE}"
+    judged = _judged(narrowed_to(found, common, "high"), hot, is_stretch, f"{folder}/judged")
     if units.passage_words:
-        undecided = judged.where(f"is_mixed AND NOT is_later AND kind = {PASSAGE}")
+        undecided = judged.where(f"is_mixed AND NOT is_later AND {is_stretch}")
         undecided = written(_per_document(undecided), f"{folder}/undecided")
         owners = narrowed_to(texts, undecided, "owner").drop("owner")
         passages = _by_block(owners.join(undecided, F.expr(IS_OWNER)), partial(_passages, units))
         passages = written(passages, f"{folder}/passages")
         hot = hot_keys(passages, F.col("high"))
-        judged = judged.union(_judged(passages, hot, f"{folder}/judged-passages"))
+        judged = judged.union(_judged(passages, hot, "false", f"{folder}/judged-passages"))
     return judged.where("is_later")
 
 
-def _judged(occurrences: DataFrame, hot: DataFrame, path: str) -> DataFrame:
-    """The occurrences that follow an equal one (`is_later`) or may share an anchor (`is_mixed`)."""
+def _judged(occurrences: DataFrame, hot: DataFrame, is_stretch: Sql, path: str) -> DataFrame:
+    """The occurrences known to follow an equal one (`is_later`), and those that `is_mixed` marks.
+
+    The first of each hot digest is an aggregate over its shares, and is broadcast. A hot anchor may
+    have any number of different stretches, so just its first one is, and the others stay undecided.
+    """
     shares = written(ranked_in_shares(occurrences, hot), path)
-    is_open = "_salts IS NOT NULL AND NOT is_later"
-    is_later = F.expr(f"rank() OVER (PARTITION BY high, low ORDER BY {RANKING}) > 1")
-    firsts_of_shares = shares.where(is_open).distinct().withColumn("is_later", is_later)
-    return shares.where(f"NOT ({is_open})").union(firsts_of_shares)
+    shares = shares.select("*", *named(rest=f"IF({is_stretch}, 0, low)"))
+    firsts = (
+        shares.where("_salts IS NOT NULL AND NOT is_later")
+        .groupBy("high", "rest")
+        .agg(*named(first=f"min({RANK})"))
+    )
+    is_later = f"is_later OR coalesce(low = first.low AND {RANK} > first, false)"
+    return shares.join(F.broadcast(firsts), ["high", "rest"], "left").select(
+        *DOCUMENT, *SPAN, "is_mixed", *named(is_later=is_later)
+    )
 
 
 def ranked_in_shares(occurrences: DataFrame, hot: DataFrame) -> DataFrame:
-    """The same, but with the `hot` hashes dealt into shares and ranked only within those."""
+    """Deal the `hot` hashes into shares, and tell within those whether an occurrence `is_later`.
+
+    It `is_mixed` if others with its `high` differ from it, or may do so in another share.
+    """
     salt = "pmod(xxhash64(doc_id, content, start, spark_partition_id()), coalesce(_salts, 1))"
     share = "PARTITION BY high, salt"
     verdicts = named(
