@@ -19,7 +19,6 @@ from dayzero.program.scorecards import executive_campaigns
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.schemas import SCHEMAS
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import fresh_path, scratch, written
 from dayzero.study import Study, query
 
@@ -144,7 +143,8 @@ def _single_request(
 ) -> Study:
     request = (1, list(product_ids), str(day))
     requests = spark.createDataFrame([request], SCHEMAS["analysis_requests"])
-    return Study(Tables(spark, data_dir, analysis_requests=requests), settings)
+    tables = Study.open(spark, data_dir, settings).tables
+    return Study(tables.replacing(analysis_requests=requests), settings)
 
 
 def _as_campaigns(study: Study) -> tuple[DataFrame, Study]:

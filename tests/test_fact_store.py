@@ -188,6 +188,8 @@ def test_the_command_line_loads_and_reads_a_store_and_leaves_no_catalog_entry(
     options = ["--data", data, "--fact-store", out, "--as-of", "2026-06-30"]
     assert cli.main(["run", "impact_core", *options]) == 0
     assert "4321.0" in capsys.readouterr().out
+    assert cli.main(["measure", "--products", "1", "--day", str(day(0)), *options]) == 0
+    assert json.loads(capsys.readouterr().out)["gmv"] == 4321
     with run_scope():
         assert FactStore(spark, out).attach(Tables(spark))["order_lines"].count() == 1
     assert spark.sql("SHOW TABLES").count() == entries
