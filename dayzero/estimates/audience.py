@@ -7,6 +7,7 @@ from dayzero.functions.dates import Span
 from dayzero.functions.expressions import named
 from dayzero.operators.joins import stacked
 from dayzero.operators.narrowing import KeyFilter
+from dayzero.sources.workspace import pinned
 from dayzero.study import Study, query
 
 AUDIENCE_DAYS = Span(-180, -1)
@@ -27,18 +28,22 @@ def approx_warehouse_audience(study: Study) -> DataFrame:
     so that any span is the tail of one block plus the head of the next. With running unions from
     both ends of each block, a campaign merges two sketches instead of 180.
 
-    On a fact store, neither the lines nor the orders are shuffled. Raw tables are, once each.
+    On a fact store, neither the lines nor the orders are shuffled. From raw tables the sold orders
+    are found first, so that all other headers drop out at the scan.
     """
     campaigns, active = study.campaigns, active_warehouse_ids(study)
     warehouses, needed = KeyFilter.of(active, "warehouse_id"), campaigns.days(AUDIENCE_DAYS)
 
     def sold_orders(part: Study) -> DataFrame:
-        return (
+        sold = (
             warehouses.narrow(part.sales().where(needed.on_date("created_date")), "warehouse_id")
             .groupBy("order_id")
             .agg(*named(places="collect_set(struct(warehouse_id, day))"))
-            .join(study.orders(where="user_id IS NOT NULL"), "order_id", "left")
         )
+        if study.settings.fact_store:
+            return sold.join(study.orders(where="user_id IS NOT NULL"), "order_id", "left")
+        sold = pinned(sold)
+        return sold.join(study.orders_among(sold, "order_id"), "order_id", "left")
 
     daily = (
         stacked(*map(sold_orders, study.line_parts()))

@@ -10,6 +10,7 @@ from dayzero.estimates.baskets import QUANTILES, approx_basket_quantiles
 from dayzero.estimates.reach import approx_program_reach, reach
 from dayzero.sources.stored_table import StoredTable
 from tests.compare import assert_row, assert_same_rows, keyed, run_sql
+from tests.plans import AS_IF_HUGE, first_shuffles, plan_of
 from tests.tables import line, order, sku, version
 
 DEFINITIONS = sql_definitions()
@@ -52,6 +53,20 @@ def test_audience_is_within_five_percent(spark, data):
     assert_close(estimated, exact, {"orders_180d", "users_180d"})
 
 
+def test_audience_drops_the_orders_without_a_sale_before_their_shuffle(spark, given, configure):
+    configure(AS_IF_HUGE)
+    data = given(
+        campaign_skus=[sku(on=5)],
+        warehouse_versions=[version()],
+        order_lines=[line(1), line(2), line(3)],
+        app_orders=[order(1, 7, -900), order(1, 7, -900), order(2, None), order(4, 8)],
+    )
+    audience = approx_warehouse_audience(spark, data)
+    (steps,) = first_shuffles(plan_of(audience), "app_orders")
+    assert "LeftSemi" in steps
+    assert_row(audience, orders_180d=3, users_180d=1)
+
+
 def test_audience_spans_are_right_at_every_position_within_a_block(spark, given):
     sale_days = [-400, *range(-365, -170), *range(-150, 0, 7)]
     data = given(
