@@ -10,8 +10,11 @@ result.
 import json
 import zlib
 from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,20 @@ MANIFEST = """
 """
 
 
+@dataclass(frozen=True)
+class _Encoding:
+    """A write's tokenizer. Each task gets a copy of its own, and those of one write are equal."""
+
+    tokenizer: JsonTokenizer = field(compare=False)
+    write: UUID = field(default_factory=uuid4)
+
+
+@lru_cache(maxsize=1)
+def _worker_table(encoding: _Encoding) -> WordTable:
+    """The table that a write's tasks share in one Python worker. Losing it costs only time."""
+    return WordTable(encoding.tokenizer.encode)
+
+
 def write_texts(docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id: int) -> None:
     """Encode each whole text with a `tokenizers` file, append `end_id`, and store the ids.
 
@@ -54,11 +71,10 @@ def write_texts(docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id
     and other columns are ignored. An empty table gives a store without files.
     """
     tokenizer = JsonTokenizer(docs.sparkSession, tokenizer_path)
-    # Each Python worker keeps its copy of a broadcast value, so its table serves all its tasks.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    encoding = _Encoding(tokenizer)
 
     def encode(batches: Batches) -> Batches:
-        table = per_worker.value.setdefault("table", WordTable(tokenizer.encode))
+        table = _worker_table(encoding)
         for block in text_blocks(batches, ENCODE_BYTES):
             pretokens, slots = code_words(block["text"], tokenizer.cut)
             ids = ids_by_position(slots, table.look_up(pretokens), last=end_id)
