@@ -83,12 +83,22 @@ def _stale(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _changed(arguments: argparse.Namespace) -> int:
+    spark, settings = _start(arguments)
+    export = Export(Study.open(spark, arguments.data, settings), FULL, arguments.out)
+    for change in export.changes().orderBy("campaign_id", "input").toJSON().toLocalIterator():
+        print(change)
+    return 0
+
+
 def _export(arguments: argparse.Namespace) -> int:
     spark, settings = _start(arguments)
     layout = HEADLINES if arguments.headlines else DASHBOARD if arguments.dashboard else FULL
     export = Export(Study.open(spark, arguments.data, settings), layout, arguments.out)
     try:
-        report = asdict(export.run(arguments.force, arguments.wave_start, arguments.thaw))
+        report = asdict(
+            export.run(arguments.force, arguments.wave_start, arguments.thaw, arguments.recheck)
+        )
     except ExportFailed as failure:
         print(json.dumps(asdict(failure.report)))
         return 1
@@ -172,10 +182,17 @@ def _parser() -> argparse.ArgumentParser:
     stale.add_argument("--out", required=True, help="folder of the result store")
     stale.set_defaults(command=_stale)
 
+    changed = commands.add_parser("changed", parents=[common], help="list inputs that have changed")
+    changed.add_argument("--out", required=True, help="folder of the result store")
+    changed.set_defaults(command=_changed)
+
     export = commands.add_parser("export", parents=[common], help="update the result store")
     export.add_argument("--out", required=True, help="folder of the result store")
     export.add_argument("--force", action="store_true", help="recompute frozen campaigns too")
     export.add_argument("--thaw", action="store_true", help="recompute those with late lines too")
+    export.add_argument(
+        "--recheck", action="store_true", help="recompute those with any changed input too"
+    )
     export.add_argument(
         "--wave-start",
         type=date.fromisoformat,

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -14,6 +14,7 @@ from dayzero.concurrency import concurrently
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import Sql, named, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.plans.fingerprints import changed_inputs, input_fingerprints
 from dayzero.plans.staleness import new_lines_per_campaign
 from dayzero.plans.store import PAGES, ResultStore
 from dayzero.sources.line_mark import LineMark
@@ -23,6 +24,7 @@ from dayzero.study import Analysis, Study
 log = logging.getLogger(__name__)
 
 ACTIONS = ("FROZEN", "UPDATE", "NEW")
+FINGERPRINTS = input_fingerprints.__name__
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,10 @@ class Layout:
         """The names of everything that is stored per campaign."""
         return [*self.sections, PAGES] if self.pages else list(self.sections)
 
+    def with_fingerprints(self) -> "Layout":
+        """This layout with a section that records what each campaign was computed from."""
+        return replace(self, sections={**self.sections, FINGERPRINTS: input_fingerprints})
+
 
 @dataclass
 class Report:
@@ -68,16 +74,16 @@ class ExportFailed(RuntimeError):
 
 
 class LayoutMismatch(ValueError):
-    """A layout lacks sections that the store has, so exporting it would lose results."""
+    """A run would lose sections that the store has, or needs one that the store lacks."""
 
 
 class Export:
-    """The export of a study's campaigns into a result store."""
+    """The export of a study's campaigns into a result store, which keeps any fingerprints."""
 
     def __init__(self, study: Study, layout: Layout, output_dir: str):
         self.study = study
-        self.layout = layout
         self.store = ResultStore(study.spark, output_dir)
+        self.layout = layout.with_fingerprints() if self._has_fingerprints() else layout
 
     def plan(self, force: bool = False) -> DataFrame:
         """Each campaign with its `refresh_action` and its manifest entry, if it is fully stored.
@@ -105,8 +111,21 @@ class Export:
         touched = with_doubles(new_lines_per_campaign(self.study, self.store, self._mark))
         return self.plan().select("campaign_id", "refresh_action").join(touched, "campaign_id")
 
+    def changes(self) -> DataFrame:
+        """The inputs of stored campaigns that are no longer what they were computed from.
+
+        See `changed_inputs`. Nothing is written, and a store without fingerprints is refused.
+        """
+        if not self._has_fingerprints():
+            raise LayoutMismatch(f"{self.store.path} has no fingerprints; recheck it once first.")
+        return self._changes_of(self.store.campaigns)
+
     def run(
-        self, force: bool = False, wave_starts: Sequence[date] = (), thaw: bool = False
+        self,
+        force: bool = False,
+        wave_starts: Sequence[date] = (),
+        thaw: bool = False,
+        recheck: bool = False,
     ) -> Report:
         """Compute the campaigns that are not frozen and merge them into the store.
 
@@ -115,12 +134,19 @@ class Export:
         restart does not redo the frozen campaigns of finished waves. With `thaw`, a frozen
         campaign that late lines have made stale gets an UPDATE too. The others move on to this
         run's mark, so that the next check looks only at the lines that arrive after it.
+
+        With `recheck`, so does one whose `input_fingerprints` have changed for any reason. That
+        reads the frozen campaigns' days again, but writes only the campaigns that differ. The first
+        recheck of a store computes all campaigns, and later runs keep their fingerprints current.
         """
+        if recheck:
+            self.layout = self.layout.with_fingerprints()
         if lost := sorted(self.store.section_names.difference(self.layout.parts)):
             raise LayoutMismatch(f"{self.store.path} has other sections too: {', '.join(lost)}.")
         plan = self.plan(force)
         with run_scope():
             plan = self._thawed(plan) if thaw else plan
+            plan = self._rechecked(plan) if recheck and self._has_fingerprints() else plan
             return self._carry_out(plan.select("*", *named(wave=_wave_number(wave_starts))), thaw)
 
     def section(self, name: str) -> DataFrame:
@@ -138,11 +164,19 @@ class Export:
     def _thawed(self, plan: DataFrame) -> DataFrame:
         frozen = self._study_of(plan.where("refresh_action = 'FROZEN'"))
         touched = new_lines_per_campaign(frozen, self.store, self._mark)
-        return (
-            plan.join(pinned(touched.select("campaign_id", "is_stale")), "campaign_id", "left")
-            .withColumn("refresh_action", F.expr("IF(is_stale, 'UPDATE', refresh_action)"))
-            .drop("is_stale")
-        )
+        return _with_updates(plan, touched.where("is_stale"))
+
+    def _rechecked(self, plan: DataFrame) -> DataFrame:
+        return _with_updates(plan, self._changes_of(plan.where("refresh_action = 'FROZEN'")))
+
+    def _has_fingerprints(self) -> bool:
+        return FINGERPRINTS in self.store.section_names
+
+    def _changes_of(self, campaigns: DataFrame) -> DataFrame:
+        """Campaigns without fingerprints, which a first recheck that failed leaves, are skipped."""
+        known = campaigns.where(F.array_contains("sections", FINGERPRINTS)).select("campaign_id")
+        stored = self.store.section(FINGERPRINTS).join(known, "campaign_id", "left_semi")
+        return changed_inputs(stored, input_fingerprints(self._study_of(known)))
 
     def _study_of(self, campaigns: DataFrame) -> Study:
         products = self.study.campaigns.products
@@ -183,6 +217,11 @@ class Export:
 
         with scratch(study.spark, "export") as folder:
             log.info("Batch %s covers %d promo days.", batch, len(study.campaigns.promo_days))
+            if FINGERPRINTS in layout.sections:
+                # Taken before any section, so that a row which arrives meanwhile is a change.
+                self._write_each(
+                    [FINGERPRINTS], lambda _: study.keep(input_fingerprints, folder), report
+                )
             if layout.prepare:
                 self._write_each(["shared tables"], lambda _: layout.prepare(study, folder), report)
             self._write_each(layout.sections, write, report)
@@ -218,6 +257,16 @@ class Export:
         return done.unionByName(plan.where(f"NOT ({is_done}) AND batch IS NOT NULL"))
 
 
+def _with_updates(plan: DataFrame, stale: DataFrame) -> DataFrame:
+    """The plan with an UPDATE for every campaign that has a row in `stale`."""
+    marked = pinned(stale.select("campaign_id", *named(is_stale="true")).distinct())
+    return (
+        plan.join(marked, "campaign_id", "left")
+        .withColumn("refresh_action", F.expr("IF(is_stale, 'UPDATE', refresh_action)"))
+        .drop("is_stale")
+    )
+
+
 def _wave_number(wave_starts: Sequence[date]) -> Sql:
     """The wave in which a planned campaign is computed, from 1; frozen campaigns get 0."""
     starts_passed = "".join(f" + int(promo_date >= {date_literal(day)})" for day in wave_starts)

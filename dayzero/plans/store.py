@@ -91,10 +91,11 @@ class ResultStore:
         return not self._batches
 
     def section(self, name: str) -> DataFrame:
-        """The current rows of a section, for all stored campaigns."""
-        if self.is_empty():
-            raise LookupError(f"No campaign is stored in {self.path}.")
-        rows = self.written_in(self._batches, name)
+        """The current rows of a section, for all stored campaigns that have it."""
+        batches = [batch for batch, sections in self._batches.items() if name in sections]
+        if not batches:
+            raise LookupError(f"No campaign is stored in {self.path} with the section {name}.")
+        rows = self.written_in(batches, name)
         return rows.join(self.campaigns, ["campaign_id", "batch"], "left_semi").drop("batch")
 
     def written_in(self, batches: list[str], name: str) -> DataFrame:
@@ -137,6 +138,6 @@ class ResultStore:
         manifest = self._manifest.read()
         self.campaigns = manifest.withColumn("checked_in", F.coalesce("checked_in", "attempt"))
         entries = self.campaigns.select("batch", "sections", "checked_in").distinct().collect()
-        self._batches = sorted({row.batch for row in entries})
+        self._batches = dict(sorted((row.batch, row.sections) for row in entries))
         self._checks = {row.checked_in for row in entries}
         self.section_names = {name for row in entries for name in row.sections}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayzero.concurrency import all_of
+from dayzero.functions.checksums import checksum
 from dayzero.functions.dates import among_days
 from dayzero.sources.folders import Folder
 from dayzero.sources.workspace import at_end_of_run
@@ -175,9 +176,8 @@ def day_digests(rows: DataFrame, day: str) -> Digests:
 
     It takes one scan, and only a row per task and day is shuffled.
     """
-    nulls = (F.isnull(column) for column in rows.columns)
-    checksum = F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(20, 0)"))
-    digests = rows.where(f"{day} IS NOT NULL").groupBy(day).agg(F.count("*"), checksum).collect()
+    days = rows.where(f"{day} IS NOT NULL").groupBy(day)
+    digests = days.agg(F.count("*"), checksum(rows.columns)).collect()
     return {value: [count, int(total)] for value, count, total in digests}
 
 
