@@ -1,5 +1,6 @@
 """Protection against hot keys where rows can't be aggregated before they are shuffled."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ HOT_KEY_ROWS = 10_000
 HOT_KEY_PARTS = 100_000
 # Each share of a hot key that is as large as that threshold is dealt over so many salts.
 SALTS_PER_SHARE = 8
+# So many rows take a task a few hundred megabytes at most to sort or to group.
+ROWS_PER_TASK = 500_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -20,6 +23,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, size: int, *keys: str | Column) -> DataFrame:
+    """Partition by keys over as many tasks as the work on `size` rows needs, and over all cores.
+
+    Left to itself, Spark goes by compressed bytes and never exceeds the session's partitions.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(size / ROWS_PER_TASK), cores), *keys)
+
+
 def hot_keys(facts: DataFrame, key: Column, rows: Sql = "1") -> DataFrame:
     """Each hot `_key` with `_salts` in proportion to its rows. A fact may stand for several `rows`.
 

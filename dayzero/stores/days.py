@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from dayzero.concurrency import all_of
 from dayzero.functions.checksums import checksum
 from dayzero.functions.dates import among_days
+from dayzero.operators.skew import spread
 from dayzero.sources.folders import Folder
 from dayzero.sources.workspace import at_end_of_run
 
@@ -90,7 +91,8 @@ class DayStore:
             rows, days = changes[table]
             target = Folder(self.spark, self._folder.child(f"{table.name}/write={serial}"))
             if days:
-                self._write(table, rows.where(among_days(table.day, days)), target, buckets)
+                rows = rows.where(among_days(table.day, days))
+                self._write(table, rows, row_count(days), target, buckets)
             filled = {name.partition("=")[2] for name in target.names()}
             return self._tables.get(table.name, {}) | {
                 str(day): {"write": serial if str(day) in filled else None, "digest": digest}
@@ -150,13 +152,15 @@ class DayStore:
             if entry["write"]
         }
 
-    def _write(self, table: DayTable, rows: DataFrame, target: Folder, buckets: int | None) -> None:
+    def _write(
+        self, table: DayTable, rows: DataFrame, size: int, target: Folder, buckets: int | None
+    ) -> None:
         """Write a file per day and bucket or, without buckets, as many as a day's size asks for."""
         rows = rows.select(StructType.fromDDL(table.schema).names)
         options = {"compression": "zstd", "path": target.qualified}
         if table.is_bucketed:
             name = self._catalog_name(table)
-            writer = rows.repartition(table.day, F.pmod(F.hash(table.key), F.lit(buckets))).write
+            writer = spread(rows, size, table.day, F.pmod(F.hash(table.key), F.lit(buckets))).write
             writer.partitionBy(table.day).bucketBy(buckets, table.key).sortBy(table.key)
             writer.saveAsTable(name, "parquet", **options)
         else:
@@ -181,5 +185,10 @@ def day_digests(rows: DataFrame, day: str) -> Digests:
     return {value: [count, int(total)] for value, count, total in digests}
 
 
+def row_count(days: Digests) -> int:
+    """The number of source rows of all these days."""
+    return sum(digest[0] for digest in days.values() if digest)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,7 +2,8 @@
 
 The raw orders arrive in no order, so every analysis scans all of them and then shuffles them to
 meet their lines. Here both tables have a folder per day, and in it the same buckets by `order_id`.
-A range of days is read without the others, and lines meet their orders without a shuffle.
+A range of days is read without the others, and lines meet their orders without a shuffle as long
+as one task can take a bucket of all days.
 """
 
 import math
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 
 from dayzero.concurrency import all_of
 from dayzero.functions.dates import PROMO_DAY, NeededDays, among_days, date_literal
-from dayzero.operators.skew import hot_keys
+from dayzero.operators.skew import hot_keys, spread
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.records import in_market
 from dayzero.sources.schemas import SCHEMAS
 from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import pinned, run_scope
-from dayzero.stores.days import DayStore, DayTable, Digests, day_digests
+from dayzero.stores.days import DayStore, DayTable, Digests, day_digests, row_count
 
 DAY = "created_date"
 LINES = DayTable("order_lines", SCHEMAS["order_lines"], DAY, "order_id", is_bucketed=True)
@@ -31,6 +32,8 @@ OVERSIZED = DayTable("oversized_lines", SCHEMAS["order_lines"], DAY, "order_id")
 
 ROWS_PER_FILE = 2_000_000
 FEWEST_BUCKETS = 2
+# Spark gives a bucket's files of all days to a single task, which should get no more than this.
+ROWS_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -86,21 +89,38 @@ class FactStore:
             hot = F.broadcast(pinned(hot_keys(lines, F.col("order_id")).select("_key")))
             is_hot = F.col("order_id") == F.col("_key")
             needed = NeededDays(order_days, PROMO_DAY).on_wall_clock("created_at")
+            deliveries = spread(sources[ORDERS].where(needed), row_count(order_days), "order_id")
             changes = {
                 LINES: (lines.join(hot, is_hot, "left_anti"), line_days),
                 OVERSIZED: (lines.join(hot, is_hot, "left_semi"), line_days),
-                ORDERS: (sources[ORDERS].where(needed).distinct(), order_days),
+                ORDERS: (deliveries.distinct(), order_days),
             }
             self._days.replace(changes, buckets)
         return Load(sorted(line_days), sorted(order_days), buckets)
 
-    def attach(self, tables: Tables) -> Tables:
-        """The tables with the stored lines and orders, as of now, in place of the raw ones."""
+    @property
+    def size(self) -> int:
+        """The number of source rows of the larger table."""
+        return max(row_count(self._days.digests(table)) for table in (LINES, ORDERS))
+
+    def attach(self, tables: Tables, by_order: bool = False) -> Tables:
+        """The tables with the stored lines and orders, as of now, in place of the raw ones.
+
+        Buckets that have outgrown a task are read file by file. With `by_order`, for a job that
+        matches all lines with all orders, both are then divided alike into parts that do fit.
+        """
         self._days.require_written()
-        parts = [self._days.read_bucketed(LINES)]
+
+        def read(table: DayTable) -> DataFrame:
+            if self.size <= self._days.buckets * ROWS_PER_BUCKET:
+                return self._days.read_bucketed(table)
+            rows = self._days.read(table)
+            return spread(rows, self.size, table.key) if by_order else rows
+
+        parts = [read(LINES)]
         if self._days.has_rows(OVERSIZED):
             parts.append(self._days.read(OVERSIZED))
-        return tables.replacing(app_orders=self._days.read_bucketed(ORDERS)).with_line_parts(parts)
+        return tables.replacing(app_orders=read(ORDERS)).with_line_parts(parts)
 
     def lines(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The lines that were booked in a range of days. No other day's folder is even listed."""

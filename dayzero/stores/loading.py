@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.functions.expressions import distinct_count, named, total, totals, with_doubles
+from dayzero.functions.expressions import named, total, totals, with_doubles
 from dayzero.operators.joins import stacked
+from dayzero.operators.skew import spread
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.tables import Tables
 from dayzero.sources.workspace import fresh_path
@@ -21,15 +22,18 @@ def fact_store_load(
     """
     store = FactStore(spark, output_dir or fresh_path(spark, "facts"), settings)
     store.load(Tables(spark, data_dir))
-    return with_doubles(daily_facts(Study(store.attach(Tables(spark)), settings)))
+    study = Study(store.attach(Tables(spark), by_order=True), settings)
+    return with_doubles(daily_facts(study, store.size))
 
 
-def daily_facts(study: Study) -> DataFrame:
+def daily_facts(study: Study, size: int | None = None) -> DataFrame:
     """Per `fact_date`, the lines booked and the orders created, and how far they match.
 
     `linked_gmv` is that of the sales that have an order, of any day, and `channel_gmv` that of
     those with a channel order. `users` counts the known users of these orders. Of the day's own
     `orders`, the `orders_with_sales` have a sale on any day.
+
+    If the `size` of the tables is known, in rows, it decides how many tasks count the users.
     """
     sold = {name: total(name, "count_to_gmv") for name in ("gmv", "units", "discount")}
 
@@ -41,13 +45,19 @@ def daily_facts(study: Study) -> DataFrame:
             .join(study.orders(), "order_id", "left")
         )
 
-    by_booking_day = {
+    amounts = {
         **totals("lines", "sales", *sold),
         "linked_gmv": total("gmv", "order_day IS NOT NULL"),
         "channel_gmv": total("gmv", "is_channel"),
-        "users": distinct_count("user_id", "sales > 0"),
     }
-    booked = stacked(*map(linked, study.line_parts())).groupBy(*named(fact_date="day"))
+    by_booking_day = totals(*amounts) | {"users": "count_if(user_id IS NOT NULL AND sales > 0)"}
+    links = stacked(*map(linked, study.line_parts()))
+    booked = (
+        (spread(links, size, "day", "user_id") if size else links)
+        .groupBy("day", "user_id")
+        .agg(*named(**amounts))
+        .groupBy(*named(fact_date="day"))
+    )
 
     orders = study.orders().select("order_id", *named(fact_date="order_day", has_sale="false"))
     for part in study.line_parts():

@@ -85,6 +85,24 @@ def test_lines_meet_their_orders_without_a_shuffle(spark, given, load, on_store,
         assert not re.search(BY_ORDER, plan_of(job(spark, data, on_store)))
 
 
+def test_buckets_that_outgrow_a_task_are_divided(spark, given, configure, monkeypatch, out):
+    configure(AS_IF_HUGE)
+    monkeypatch.setattr(facts, "ROWS_PER_BUCKET", 50, raising=False)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20, raising=False)
+    lines = [line(n, n % 3, count_to_gmv=n % 5 > 0) for n in range(1, 241)]
+    orders = [order(n, n % 50 or None, n % 2) for n in range(141, 261)] * 2
+    data = given(order_lines=lines, app_orders=orders)
+    result = fact_store_load(spark, data, out)
+    plan = plan_of(result)
+    assert "Bucketed: true" not in plan
+    assert set(re.findall(r"hashpartitioning\([^)]*(?:order|user)_id#\w+, (\d+)", plan)) == {"12"}
+    assert_same_rows(result, run_sql(DEFINITIONS["fact_store_load"], data))
+
+    audit = order_link_audit(spark, data, replace(DEFAULTS, fact_store=out))
+    assert "Bucketed: true" not in plan_of(audit)
+    assert_same_rows(audit, run_sql(DEFINITIONS["order_link_audit"], data))
+
+
 def test_only_the_folders_of_the_needed_days_are_read(spark, given, load, on_store, configure, out):
     configure(AS_IF_HUGE)
     rows = {"order_lines": [line(n, n) for n in (1, 2, 3)]}
