@@ -13,6 +13,8 @@ from dayzero.impact.base import buyers
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where, stacked
 from dayzero.operators.ranking import sample_per_group
+from dayzero.operators.skew import spread
+from dayzero.sources.workspace import set_aside
 from dayzero.stores.activity import user_days
 from dayzero.study import Study, query
 
@@ -125,9 +127,12 @@ def _orders_before_and_after(
     """Orders `before` and `after` the promo day, of all users active before it and of all buyers.
 
     The user days are partitioned by user before they are spread over the promo days near them, so
-    the multiplied rows are added up where they arise and never cross the network.
+    the multiplied rows are added up where they arise and never cross the network. Spark can't see
+    them coming, so they are counted first, and their number decides that of the tasks.
     """
-    days = user_days(deliveries).repartition("user_id")
+    # With the filter that only one of the joins below implies, both read the same shuffle.
+    days = set_aside(user_days(deliveries)).where("user_id IS NOT NULL AND order_day IS NOT NULL")
+    days = spread(days, study.campaigns.near(days, span, "order_day").count(), "user_id")
     sides = {
         "before": total("orders", "order_day < promo_date"),
         "after": total("orders", "order_day > promo_date"),

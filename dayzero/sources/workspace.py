@@ -85,6 +85,11 @@ def written(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def set_aside(frame: DataFrame) -> DataFrame:
+    """`written` to a fresh path: for many rows, of which some readers need only a few columns."""
+    return written(frame, fresh_path(frame.sparkSession, "rows"))
+
+
 def pinned(frame: DataFrame) -> DataFrame:
     """Compute the rows once, as a checkpoint in the shared folder, for a plan that reuses them."""
     spark = frame.sparkSession
