@@ -10,7 +10,7 @@ from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import Sql, named, total, totals
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.sources.workspace import pinned, written
+from dayzero.sources.workspace import set_aside, written
 from dayzero.study import Study, query, shared
 
 PRIOR_DAYS = Span(-120, -1)
@@ -130,7 +130,7 @@ def _per_buyer(
     is_promo_sale = f"count_to_gmv AND {PROMO_DAY.holds()}"
     is_promo_purchase = f"has_promo_sale AND {PROMO_DAY.holds('order_day')}"
     figures = named(has_promo_sale=f"any({is_promo_sale})", **per_order)
-    ordered = pinned(lines.groupBy(*CAMPAIGN, "order_id").agg(*figures))
+    ordered = set_aside(lines.groupBy(*CAMPAIGN, "order_id").agg(*figures))
     return (
         ordered.join(study.orders_among(ordered, "order_id", span), "order_id")
         .where(span.holds("order_day"))

@@ -6,10 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def checksum(columns: Sequence[str]) -> Column:
-    """An aggregate: the exact sum of the rows' 64-bit hashes. Every copy of a row counts.
+def row_hash(columns: Sequence[str]) -> Column:
+    """A row's 64-bit hash.
 
     Spark's hash skips nulls, so their places are hashed too. Otherwise an amount could move to a
     neighbouring empty column unnoticed.
     """
-    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)"))
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate: the exact sum of the rows' hashes. Every copy of a row counts."""
+    return F.sum(row_hash(columns).cast("decimal(20, 0)"))

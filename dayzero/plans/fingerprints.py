@@ -15,23 +15,27 @@ from dayzero.basket.cross_sell import HABIT_DAYS
 from dayzero.catalog.geography import campaign_warehouses
 from dayzero.customers.retention import HORIZONS
 from dayzero.customers.segments import LOOKBACK
-from dayzero.functions.checksums import checksum
+from dayzero.functions.checksums import row_hash
 from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import named, total, totals
 from dayzero.impact.base import promo_orders
 from dayzero.impact.funding import LEDGER_KEY, promo_ledger_keys
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
-from dayzero.operators.narrowing import narrowed_to
+from dayzero.operators.narrowing import KeyFilter, narrowed_to
 from dayzero.plans.staleness import PRODUCT_DAYS
-from dayzero.sources.workspace import pinned
+from dayzero.sources.workspace import set_aside
 from dayzero.study import Study, shared
 from dayzero.supply.stock import LEVELS
 
 ORDER_DAYS = Span.covering(LOOKBACK, Span(0, max(HORIZONS)), PRODUCT_DAYS, HABIT_DAYS)
 STOCK_DAYS = Span.covering(*LEVELS.values())
 INPUT = ["campaign_id", "input"]
-SUMS = totals("input_rows", "checksum")
+# A checksum is a sum of hashes modulo 2^63. It is taken in three digits, whose sums fit a long for
+# trillions of rows, since decimals of that size are slow to add and to shuffle.
+DIGIT_BITS = 21
+DIGITS = {f"digit{n}": n * DIGIT_BITS for n in range(3)}
+SUMS = totals("input_rows", *DIGITS)
 
 
 @shared
@@ -52,10 +56,11 @@ def input_fingerprints(study: Study) -> DataFrame:
     """
     campaigns = study.campaigns
     warehouses = campaign_warehouses.of(study)
-    ordered = pinned(promo_orders(study).select(*CAMPAIGN, "order_id", "user_id", "order_hour"))
+    ordered = set_aside(promo_orders(study).select(*CAMPAIGN, "order_id", "user_id", "order_hour"))
+    promoted = KeyFilter.of(ordered, "order_id")
     sold = _summed(study.sales(PRODUCT_DAYS).transform(campaigns.narrow), "product_id", "day")
-    baskets = _summed(narrowed_to(study.sales(PROMO_DAY), ordered, "order_id"), "order_id", "day")
-    booked = _summed(study.ledger_entries(PROMO_DAY), *LEDGER_KEY)
+    baskets = _summed(promoted.narrow(study.sales(PROMO_DAY), "order_id"), "order_id", "day")
+    booked = _summed(promoted.narrow(study.ledger_entries(PROMO_DAY), "order_id"), *LEDGER_KEY)
     shelves = _summed(study.product_snapshots(STOCK_DAYS), "campaign_id", "warehouse_id")
     inputs = {
         "products": _summed(campaigns.products, "campaign_id"),
@@ -72,7 +77,8 @@ def input_fingerprints(study: Study) -> DataFrame:
         rows.select("campaign_id", F.lit(name).alias("input"), *SUMS)
         for name, rows in inputs.items()
     )
-    stored = SUMS | {"checksum": f"bigint(pmod(sum(checksum), {2**63}))"}
+    whole = " + ".join(f"sum({digit}) * {2**shift}BD" for digit, shift in DIGITS.items())
+    stored = totals("input_rows") | {"checksum": f"bigint(pmod({whole}, {2**63}))"}
     return stacked(*parts).groupBy(INPUT).agg(*named(**stored))
 
 
@@ -99,7 +105,7 @@ def changed_inputs(stored: DataFrame, current: DataFrame) -> DataFrame:
 def _buyer_inputs(study: Study, ordered: DataFrame) -> dict[str, DataFrame]:
     """The buyers' orders and the lines in those, each added up per user and day first."""
     buyers = ordered.select(*CAMPAIGN, "user_id").distinct()
-    orders = pinned(study.orders_among(ordered, "user_id", ORDER_DAYS))
+    orders = set_aside(study.orders_among(ordered, "user_id", ORDER_DAYS))
     lines = study.booked_lines(HABIT_DAYS).where("category IS NOT NULL")
     habits = (
         _summed(narrowed_to(lines, orders, "order_id"), "order_id", "day")
@@ -117,6 +123,9 @@ def _buyer_inputs(study: Study, ordered: DataFrame) -> dict[str, DataFrame]:
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     content = sorted(set(rows.columns) - {"synced_at"})
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("input_rows"), checksum(content).alias("checksum")
-    )
+    digits = {
+        digit: f"sum(shiftright(hash, {shift}) & {2**DIGIT_BITS - 1})"
+        for digit, shift in DIGITS.items()
+    }
+    hashed = rows.select(*keys, row_hash(content).alias("hash"))
+    return hashed.groupBy(*keys).agg(*named(input_rows="count(*)", **digits))

@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 from dayzero.concurrency import concurrently
 from dayzero.functions.dates import date_literal
 from dayzero.functions.expressions import Sql, named, with_doubles
+from dayzero.impact.base import promo_orders
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.plans.fingerprints import changed_inputs, input_fingerprints
 from dayzero.plans.staleness import new_lines_per_campaign
 from dayzero.plans.store import PAGES, ResultStore
 from dayzero.sources.line_mark import LineMark
-from dayzero.sources.workspace import pinned, run_scope, scratch
+from dayzero.sources.workspace import fresh_path, pinned, run_scope, scratch
 from dayzero.study import Analysis, Study
 
 log = logging.getLogger(__name__)
 
 ACTIONS = ("FROZEN", "UPDATE", "NEW")
 FINGERPRINTS = input_fingerprints.__name__
+# The fingerprints, after the table from which both they and most sections start.
+FINGERPRINT_TABLES = (promo_orders, input_fingerprints)
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,8 @@ class Export:
         """
         if not self._has_fingerprints():
             raise LayoutMismatch(f"{self.store.path} has no fingerprints; recheck it once first.")
-        return self._changes_of(self.store.campaigns)
+        known = _with_fingerprints(self.store.campaigns)
+        return self._changes_of(known, self._study_of(known))
 
     def run(
         self,
@@ -146,8 +150,11 @@ class Export:
         plan = self.plan(force)
         with run_scope():
             plan = self._thawed(plan) if thaw else plan
-            plan = self._rechecked(plan) if recheck and self._has_fingerprints() else plan
-            return self._carry_out(plan.select("*", *named(wave=_wave_number(wave_starts))), thaw)
+            checked = None
+            if recheck and self._has_fingerprints():
+                plan, checked = self._rechecked(plan)
+            plan = plan.select("*", *named(wave=_wave_number(wave_starts)))
+            return self._carry_out(plan, thaw, checked)
 
     def section(self, name: str) -> DataFrame:
         """A stored section; without any stored campaign, an empty table of the same columns."""
@@ -166,23 +173,27 @@ class Export:
         touched = new_lines_per_campaign(frozen, self.store, self._mark)
         return _with_updates(plan, touched.where("is_stale"))
 
-    def _rechecked(self, plan: DataFrame) -> DataFrame:
-        return _with_updates(plan, self._changes_of(plan.where("refresh_action = 'FROZEN'")))
+    def _rechecked(self, plan: DataFrame) -> tuple[DataFrame, Study]:
+        """The new plan, and a study that holds all campaigns' fingerprints for the waves."""
+        checked = self._study_of(plan)
+        _keep_fingerprints(checked, fresh_path(checked.spark, "recheck"))
+        frozen = _with_fingerprints(plan.where("refresh_action = 'FROZEN'"))
+        return _with_updates(plan, self._changes_of(frozen, checked)), checked
 
     def _has_fingerprints(self) -> bool:
         return FINGERPRINTS in self.store.section_names
 
-    def _changes_of(self, campaigns: DataFrame) -> DataFrame:
-        """Campaigns without fingerprints, which a first recheck that failed leaves, are skipped."""
-        known = campaigns.where(F.array_contains("sections", FINGERPRINTS)).select("campaign_id")
-        stored = self.store.section(FINGERPRINTS).join(known, "campaign_id", "left_semi")
-        return changed_inputs(stored, input_fingerprints(self._study_of(known)))
+    def _changes_of(self, campaigns: DataFrame, study: Study) -> DataFrame:
+        sides = self.store.section(FINGERPRINTS), input_fingerprints(study)
+        return changed_inputs(*(rows.join(campaigns, "campaign_id", "left_semi") for rows in sides))
 
     def _study_of(self, campaigns: DataFrame) -> Study:
         products = self.study.campaigns.products
         return self.study.about(products.join(campaigns, "campaign_id", "left_semi"))
 
-    def _carry_out(self, plan: DataFrame, frozen_are_current: bool) -> Report:
+    def _carry_out(
+        self, plan: DataFrame, frozen_are_current: bool, checked: Study | None
+    ) -> Report:
         sizes = plan.groupBy("wave", "refresh_action").agg(*named(size="count(*)")).collect()
         description = json.dumps(asdict(self.study.settings), default=str)
         serial = self.store.start_attempt(description, self._mark)
@@ -194,7 +205,8 @@ class Export:
         waves = sorted({row.wave for row in sizes} - {0})
         try:
             for number in waves:
-                self._write_wave(plan.where(f"wave = {number}"), f"{serial}/{number}", report)
+                wave = plan.where(f"wave = {number}")
+                self._write_wave(wave, f"{serial}/{number}", report, checked)
                 self.store.commit(self._manifest_after(plan, serial, number))
                 report.processed += sum(row.size for row in sizes if row.wave == number)
             if not waves:
@@ -205,7 +217,9 @@ class Export:
             log.info("Export to %s: %s", self.store.path, report)
         return report
 
-    def _write_wave(self, campaigns: DataFrame, batch: str, report: Report) -> None:
+    def _write_wave(
+        self, campaigns: DataFrame, batch: str, report: Report, checked: Study | None
+    ) -> None:
         study, layout, store = self._study_of(campaigns), self.layout, self.store
 
         def write(name: str) -> None:
@@ -217,10 +231,14 @@ class Export:
 
         with scratch(study.spark, "export") as folder:
             log.info("Batch %s covers %d promo days.", batch, len(study.campaigns.promo_days))
-            if FINGERPRINTS in layout.sections:
+            if checked:
+                own = study.campaigns.lookup(study.campaigns.calendar)
+                for table in FINGERPRINT_TABLES:
+                    study.provide(table, table(checked).join(own, "campaign_id", "left_semi"))
+            elif FINGERPRINTS in layout.sections:
                 # Taken before any section, so that a row which arrives meanwhile is a change.
                 self._write_each(
-                    [FINGERPRINTS], lambda _: study.keep(input_fingerprints, folder), report
+                    [FINGERPRINTS], lambda _: _keep_fingerprints(study, folder), report
                 )
             if layout.prepare:
                 self._write_each(["shared tables"], lambda _: layout.prepare(study, folder), report)
@@ -257,6 +275,16 @@ class Export:
         return done.unionByName(plan.where(f"NOT ({is_done}) AND batch IS NOT NULL"))
 
 
+def _keep_fingerprints(study: Study, folder: str) -> None:
+    for table in FINGERPRINT_TABLES:
+        study.keep(table, folder)
+
+
+def _with_fingerprints(campaigns: DataFrame) -> DataFrame:
+    """The ids of the campaigns that have any. A first recheck that failed leaves some without."""
+    return campaigns.where(F.array_contains("sections", FINGERPRINTS)).select("campaign_id")
+
+
 def _with_updates(plan: DataFrame, stale: DataFrame) -> DataFrame:
     """The plan with an UPDATE for every campaign that has a row in `stale`."""
     marked = pinned(stale.select("campaign_id", *named(is_stale="true")).distinct())

@@ -2,13 +2,16 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dayzero import Study, Tables, cli
 from dayzero.definitions import sql_definitions
+from dayzero.functions.checksums import checksum
 from dayzero.impact.funding import funding_split
+from dayzero.plans import fingerprints
 from dayzero.plans.export import FULL, MAIN_SECTIONS
 from dayzero.plans.fingerprints import changed_inputs, input_fingerprints
 from dayzero.plans.refresh import Export, ExportFailed, Layout
@@ -107,6 +110,21 @@ def test_a_change_is_listed_until_a_recheck_takes_it_in(spark, given, data, out,
     assert export().run(thaw=True, recheck=True).processed == 0
 
 
+def test_a_recheck_stores_the_fingerprints_that_it_compared(spark, given, data, out, monkeypatch):
+    Export(Study.open(spark, data, MUCH_LATER), FUNDING, out).run(recheck=True)
+    study = Study.open(spark, given(campaign_skus=[sku(n) for n in range(3, 30)]), MUCH_LATER)
+    passes = Mock(wraps=fingerprints._buyer_inputs)
+    monkeypatch.setattr(fingerprints, "_buyer_inputs", passes)
+    export = Export(study, FUNDING, out)
+    assert export.run(recheck=True).actions == {"FROZEN": 1, "UPDATE": 1, "NEW": 0}
+    assert passes.call_count == 1
+
+    products = study.campaigns.products
+    exact = products.groupBy("campaign_id").agg(checksum(sorted(products.columns))).collect()
+    stored = export.section("input_fingerprints").where("input = 'products'")
+    assert column(stored, "checksum") == {name: int(total) % 2**63 for name, total in exact}
+
+
 def test_a_first_recheck_that_fails_midway_goes_on_where_it_stopped(spark, given, out):
     def until_second_wave(wave: Study):
         if day(9) in wave.campaigns.promo_days:
