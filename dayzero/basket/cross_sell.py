@@ -6,7 +6,7 @@ from dayzero.basket.companions import companion_sales_with_buyer
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import Span
 from dayzero.functions.expressions import distinct_count, named, total
-from dayzero.impact.base import buyers, promo_orders
+from dayzero.impact.base import buyers, orders_of_buyers, promo_orders
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.operators.masks import day_masks, promo_date_bits
@@ -63,9 +63,7 @@ def _habits(study: Study, users: DataFrame) -> DataFrame:
     The orders are narrowed to the given users, and the lines to those orders, before they move.
     """
     campaigns = study.campaigns
-    orders = pinned(
-        study.orders_among(users, "user_id", HABIT_DAYS).select("order_id", "user_id", "order_day")
-    )
+    orders = orders_of_buyers(study, users, HABIT_DAYS)
     lines = (
         narrowed_to(study.booked_lines(HABIT_DAYS), orders, "order_id")
         .where("category IS NOT NULL")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import Sql, named, total, totals
+from dayzero.impact.base import buyers, kept_buyer_orders
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.sources.workspace import set_aside, written
 from dayzero.study import Study, query, shared
 
@@ -61,10 +63,21 @@ def later_purchases(study: Study) -> DataFrame:
 
 
 def keep_purchases(study: Study, folder: str) -> None:
-    """Compute the prior and the later purchases together, with one join of lines and orders."""
+    """Compute the prior and the later purchases together, with one join of lines and orders.
+
+    If the `buyer_orders` are kept, the lines of all other orders drop out at the scan, and those
+    of another campaign's buyers before they are added up by user.
+    """
     span = Span.covering(PRIOR_DAYS, REPEAT_DAYS)
     per_order, per_user = PRIOR_PER_ORDER | REPEAT_PER_ORDER, PRIOR_PER_USER | REPEAT_PER_USER
-    both = _per_buyer(study, study.product_sales(span), span, per_order, per_user)
+    if (orders := kept_buyer_orders(study, span)) is None:
+        both = _per_buyer(study, study.product_sales(span), span, per_order, per_user)
+    else:
+        lines = study.campaigns.match(narrowed_to(study.sales(span), orders, "order_id"), span)
+        member = named(member="xxhash64(campaign_id, user_id)")
+        linked = _per_order(lines, per_order).join(orders, "order_id").select("*", *member)
+        linked = narrowed_to(linked, buyers(study).select(*member), "member")
+        both = _per_user(linked, span, per_user)
     stored = written(both, f"{folder}/purchases")
     study.provide(prior_purchases, stored)
     study.provide(later_purchases, stored)
@@ -127,13 +140,21 @@ def _per_buyer(
 
     Only orders that were created within the span count.
     """
+    ordered = set_aside(_per_order(lines, per_order))
+    linked = ordered.join(study.orders_among(ordered, "order_id", span), "order_id")
+    return _per_user(linked, span, per_user)
+
+
+def _per_order(lines: DataFrame, per_order: dict[str, Sql]) -> DataFrame:
     is_promo_sale = f"count_to_gmv AND {PROMO_DAY.holds()}"
-    is_promo_purchase = f"has_promo_sale AND {PROMO_DAY.holds('order_day')}"
     figures = named(has_promo_sale=f"any({is_promo_sale})", **per_order)
-    ordered = set_aside(lines.groupBy(*CAMPAIGN, "order_id").agg(*figures))
+    return lines.groupBy(*CAMPAIGN, "order_id").agg(*figures)
+
+
+def _per_user(linked: DataFrame, span: Span, per_user: dict[str, Sql]) -> DataFrame:
+    is_promo_purchase = f"has_promo_sale AND {PROMO_DAY.holds('order_day')}"
     return (
-        ordered.join(study.orders_among(ordered, "order_id", span), "order_id")
-        .where(span.holds("order_day"))
+        linked.where(span.holds("order_day"))
         .groupBy(*CAMPAIGN, "user_id")
         .agg(*named(is_buyer=f"any({is_promo_purchase})", **per_user))
         .where("is_buyer")

@@ -6,7 +6,7 @@ from dayzero.customers.retention import buyer_returns
 from dayzero.customers.segments import with_segment
 from dayzero.functions.dates import Span, date_literal
 from dayzero.functions.expressions import named, only, total, totals
-from dayzero.impact.base import promo_orders
+from dayzero.impact.base import orders_of_buyers, promo_orders
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where
 from dayzero.operators.narrowing import narrowed_to
@@ -66,11 +66,7 @@ def buyer_lifetime_value(study: Study) -> DataFrame:
 def _channel_sales(study: Study, members: DataFrame) -> DataFrame:
     """The sales in the members' channel orders, per user and day of the order."""
     amounts = named(**totals("gmv", "discount"))
-    orders = pinned(
-        study.orders_among(members, "user_id", VALUE_DAYS)
-        .where("is_channel")
-        .select("order_id", "user_id", "order_day")
-    )
+    orders = orders_of_buyers(study, members, VALUE_DAYS, "is_channel")
     return (
         narrowed_to(study.sales(), orders, "order_id")
         .groupBy("order_id")

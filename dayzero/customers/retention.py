@@ -17,7 +17,7 @@ from dayzero.customers.segments import (
 from dayzero.functions.arithmetic import pct, ratio, rounded
 from dayzero.functions.dates import PROMO_DAY, Span, date_literal
 from dayzero.functions.expressions import named, only, total
-from dayzero.impact.base import buyers, promo_order_totals, promo_sales
+from dayzero.impact.base import buyers, kept_buyer_orders, promo_order_totals, promo_sales
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.sources.workspace import pinned
@@ -32,7 +32,8 @@ NEW_RETURNED = f"count_if(segment = 'NEW' AND days_to_return <= {RETURN_DAYS})"
 def buyer_returns(study: Study) -> DataFrame:
     """Per campaign and buyer: the 120-day `segment`, `days_to_return` and `later_orders`."""
     span = Span(LOOKBACK.first, max(HORIZONS))
-    return _returns(with_channel_days(study, buyers(study), span))
+    orders = kept_buyer_orders(study, span)
+    return _returns(with_channel_days(study, buyers(study), span, orders=orders))
 
 
 @query

@@ -47,19 +47,28 @@ SEGMENT_SHARES = {
 
 
 def with_channel_days(
-    study: Study, members: DataFrame, span: Span, since: date = date.min
+    study: Study,
+    members: DataFrame,
+    span: Span,
+    since: date = date.min,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Each campaign member with their days of channel orders in the span, or one row of nulls.
 
     Orders before `since` are left out, and those of other users drop out before any shuffle. With
     an activity index in the settings, orders are read only for the days that it doesn't cover.
+    `orders` that include all the members' own in the span are read in place of the whole table.
     """
     members = pinned(members)
     users = KeyFilter.of(members, "user_id")
     needed = study.campaigns.days(span).between(since, date.max)
 
     def from_orders(days: NeededDays) -> DataFrame:
-        return user_days(users.narrow(study.deliveries_on(days).where("is_channel"), "user_id"))
+        if orders is None:
+            rows = study.deliveries_on(days)
+        else:
+            rows = orders.where(days.on_date("order_day"))
+        return user_days(users.narrow(rows.where("is_channel"), "user_id"))
 
     if study.settings.activity_index:
         index = ActivityIndex(study.spark, study.settings.activity_index, study.settings)

@@ -7,12 +7,13 @@ from dayzero.functions.arithmetic import Mean
 from dayzero.functions.dates import DAY_INDEX, PROMO_DAY, RECENT_DAYS, Span
 from dayzero.functions.expressions import distinct_count, mean, named, only, total, totals
 from dayzero.operators.campaign_set import CAMPAIGN
-from dayzero.study import Study, query
+from dayzero.study import Study, query, shared
 
 FORTNIGHT_AFTER = Span(1, 14)
 BOTH_FORTNIGHTS = Span.covering(RECENT_DAYS, FORTNIGHT_AFTER)
 SUSTAINED_FROM_PCT = 105
 NORMAL_UP_TO_PCT = 120
+AMOUNTS = totals("gmv", "units")
 
 
 @query
@@ -75,14 +76,22 @@ def post_demand_curve(study: Study) -> DataFrame:
     )
 
 
+@shared
+def fortnight_sales(study: Study) -> DataFrame:
+    """Per campaign, `day` of both fortnights and order, the amounts of the campaign's products."""
+    sales = study.product_sales(BOTH_FORTNIGHTS)
+    return sales.groupBy(*CAMPAIGN, "day", "order_id").agg(*named(**AMOUNTS))
+
+
 def _days_with_users(study: Study) -> DataFrame:
-    amounts = totals("gmv", "units")
+    if (kept := study.provided(fortnight_sales)) is None:
+        orders = study.orders(BOTH_FORTNIGHTS, "user_id IS NOT NULL")
+    else:
+        orders = study.orders_among(kept, "order_id", BOTH_FORTNIGHTS)
     users = distinct_count("user_id", BOTH_FORTNIGHTS.holds("order_day"))
     return (
-        study.product_sales(BOTH_FORTNIGHTS)
-        .groupBy(*CAMPAIGN, "day", "order_id")
-        .agg(*named(**amounts))
-        .join(study.orders(BOTH_FORTNIGHTS, "user_id IS NOT NULL"), "order_id", "left")
+        fortnight_sales(study)
+        .join(orders, "order_id", "left")
         .groupBy(*CAMPAIGN, "day")
-        .agg(*named(**amounts, orders="count(*)", users=users))
+        .agg(*named(**AMOUNTS, orders="count(*)", users=users))
     )

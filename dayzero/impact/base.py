@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.functions.dates import PROMO_DAY
-from dayzero.functions.expressions import named, totals, with_doubles
+from dayzero.functions.dates import PROMO_DAY, Span
+from dayzero.functions.expressions import Sql, named, totals, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where
 from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
-from dayzero.sources.workspace import fresh_path
+from dayzero.sources.workspace import fresh_path, set_aside
 from dayzero.study import Study, shared
 
 AMOUNTS = totals("gmv", "units", "discount")
@@ -17,6 +17,8 @@ TOTALS = AMOUNTS | {"orders": "count(order_id)"}
 ORDER_ON_PROMO_DAY = ["order_id", "promo_date"]
 UNUSED_LINE_COLUMNS = ("country", "count_to_gmv", "created_date", "synced_at")
 HEADER = ("user_id", "order_hour")
+# The days over which the sections of an export follow a campaign's buyers.
+BUYER_DAYS = Span(-120, 60)
 
 
 @shared
@@ -50,6 +52,31 @@ def buyers(study: Study) -> DataFrame:
     return _known_users(promo_orders(study))
 
 
+@shared
+def buyer_orders(study: Study) -> DataFrame:
+    """The orders of all buyers within `BUYER_DAYS`, each once, and a few others."""
+    return study.orders_among(buyers(study), "user_id", BUYER_DAYS).drop("order_hour")
+
+
+def kept_buyer_orders(study: Study, span: Span) -> DataFrame | None:
+    """The `buyer_orders` of the days that a span needs, if they are kept and reach that far."""
+    kept = study.provided(buyer_orders)
+    if kept is None or Span.covering(span, BUYER_DAYS) != BUYER_DAYS:
+        return None
+    return kept.where(study.campaigns.days(span).on_date("order_day"))
+
+
+def orders_of_buyers(study: Study, some: DataFrame, span: Span, where: Sql = "true") -> DataFrame:
+    """The orders of some buyers that meet a condition, and others, stored for repeated reading.
+
+    An exact join on `user_id` must follow.
+    """
+    columns = ("order_id", "user_id", "order_day")
+    if (kept := kept_buyer_orders(study, span)) is not None:
+        return kept.where(where).select(*columns)
+    return set_aside(study.orders_among(some, "user_id", span).where(where).select(*columns))
+
+
 def promo_sales_with_buyer(study: Study) -> DataFrame:
     """`promo_sales` with the header columns of `promo_orders`.
 

@@ -6,12 +6,12 @@ campaign owns one `bit` of a 64-bit `word`, and a row carries a whole set of the
 are merged with `bit_or` before they are shuffled, like any other aggregate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from dayzero.functions.dates import Span
-from dayzero.functions.expressions import Sql, named
+from dayzero.functions.expressions import Sql, named, only
 from dayzero.operators.campaign_set import CAMPAIGN, CampaignSet
 
 WORD_BITS = 64
@@ -66,14 +66,30 @@ def distinct_per_promo_date(
 
     Returns `promo_date`, the `by` columns and the count as `name`, for groups that have facts.
     """
+    return distinct_per_span(facts, campaigns, {name: span}, entity, by=by)
+
+
+def distinct_per_span(
+    facts: DataFrame,
+    campaigns: CampaignSet,
+    spans: Mapping[str, Span],
+    entity: str,
+    *,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """`distinct_per_promo_date` for several named spans in one pass. One without facts is null."""
+    whole = Span.covering(*spans.values())
+    bits = {f"{name}_mask": f"bit_or(IF({span.holds()}, {BIT}, 0))" for name, span in spans.items()}
+    masks = campaigns.span_days(whole).groupBy("day", *named(word=WORD)).agg(*named(**bits))
+    is_in = {name: f"{name}_mask & bit != 0" for name in spans}
     return (
-        facts.join(day_masks(campaigns, span), "day")
+        facts.join(campaigns.day_lookup(masks, whole), "day")
         .groupBy(*by, entity, "word")
-        .agg(*named(mask="bit_or(day_mask)"))
-        .groupBy(*by, "word", "mask")
+        .agg(*named(**{mask: f"bit_or({mask})" for mask in bits}))
+        .groupBy(*by, "word", *bits)
         .agg(*named(entities=f"count({entity})"))
         .join(promo_date_bits(campaigns), "word")
-        .where("mask & bit != 0")
+        .where(" OR ".join(is_in.values()))
         .groupBy("promo_date", *by)
-        .agg(*named(**{name: "sum(entities)"}))
+        .agg(*named(**{name: f"sum({only('entities', is_in[name])})" for name in spans}))
     )

@@ -6,9 +6,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayzero.concurrency import all_of
 from dayzero.customers.controls import stockpiling_test
 from dayzero.customers.lifetime import buyer_lifetime_value
-from dayzero.demand.aftermath import post_demand_curve
+from dayzero.demand.aftermath import fortnight_sales, post_demand_curve
 from dayzero.functions.expressions import Sql, named
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
@@ -22,7 +23,23 @@ from dayzero.sources.folders import Folder
 from dayzero.sources.workspace import fresh_path
 from dayzero.study import Study
 from dayzero.supply.cover import PROGRAM_COVER, days_of_inventory
-from dayzero.supply.lost_sales import PROGRAM_LOSS, campaign_losses, stock_opportunity, stockout_mix
+from dayzero.supply.lost_sales import (
+    PROGRAM_LOSS,
+    campaign_losses,
+    keep_order_volumes,
+    stock_opportunity,
+    stockout_mix,
+)
+
+
+def _keep_shared_tables(study: Study, folder: str) -> None:
+    """Those of the full export, and what spares the further sections a pass over the facts."""
+    independent_steps = [
+        lambda: FULL.prepare(study, folder),
+        lambda: keep_order_volumes(study, folder),
+        lambda: study.keep(fortnight_sales, folder),
+    ]
+    all_of(study.spark, lambda step: step(), independent_steps)
 
 
 def _program_cover(export: Export) -> DataFrame:
@@ -56,7 +73,7 @@ DASHBOARD = Layout(
         "program_verdict": _program_verdict,
         "page_index": _page_index,
     },
-    prepare=FULL.prepare,
+    prepare=_keep_shared_tables,
     pages=pages,
 )
 # The tables of the executive block. Those of several rows become arrays in this order.

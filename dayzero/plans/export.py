@@ -1,5 +1,6 @@
 """What the exports publish, and the entry point of the full one."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
@@ -20,7 +21,7 @@ from dayzero.demand.cannibalization import cannibalization
 from dayzero.demand.shift import demand_shift
 from dayzero.demand.timeline import daily_timeline, observed_days
 from dayzero.functions.expressions import money_total, named, total
-from dayzero.impact.base import promo_sales_with_buyer, use_promo_base
+from dayzero.impact.base import buyer_orders, promo_sales_with_buyer, use_promo_base
 from dayzero.impact.funding import discount_breakdown
 from dayzero.impact.kpis import buyer_profiles, impact_core, impact_kpis
 from dayzero.operators.campaign_set import CAMPAIGN
@@ -52,17 +53,16 @@ def _keep_shared_tables(study: Study, folder: str) -> None:
     def keep(*tables: Analysis) -> None:
         all_of(study.spark, lambda table: study.keep(table, folder), tables)
 
+    def together(*steps: Callable[[], None]) -> None:
+        all_of(study.spark, lambda step: step(), steps)
+
     def keep_promo_day() -> None:
         use_promo_base(study, written(promo_sales_with_buyer(study), f"{folder}/promo_base"))
-        keep(buyer_returns, companion_sales_with_buyer)
+        keep(buyer_orders, companion_sales_with_buyer)
         study.provide(companion_sales, companion_sales_with_buyer(study))
+        together(lambda: keep(buyer_returns), lambda: keep_purchases(study, folder))
 
-    independent_steps = [
-        keep_promo_day,
-        lambda: keep_purchases(study, folder),
-        lambda: keep(observed_days, stock_pairs),
-    ]
-    all_of(study.spark, lambda step: step(), independent_steps)
+    together(keep_promo_day, lambda: keep(observed_days, stock_pairs))
     profiles = buyer_returns(study).join(prior_purchases(study), [*CAMPAIGN, "user_id"])
     study.provide(buyer_profiles, profiles)
 

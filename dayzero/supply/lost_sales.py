@@ -13,14 +13,15 @@ from dayzero.functions.dates import DAY_BEFORE, PROMO_DAY, Span
 from dayzero.functions.expressions import distinct_count, named, total, totals, with_doubles
 from dayzero.impact.base import promo_sales
 from dayzero.operators.joins import stacked
-from dayzero.operators.masks import distinct_per_promo_date
+from dayzero.operators.masks import distinct_per_promo_date, distinct_per_span
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.workspace import fresh_path
 from dayzero.stores.order_bitmaps import OrderBitmaps
-from dayzero.study import Study, query
+from dayzero.study import Study, query, shared
 
 CAPACITY_DAYS = Span(-30, -1)
 WEIGHT_DAYS = Span(-180, -1)
+VOLUMES = {CAPACITY_DAYS: "capacity", WEIGHT_DAYS: "weight"}
 SITE = ["campaign_id", "warehouse_id"]
 
 # Aggregates over `campaign_losses`.
@@ -145,12 +146,29 @@ def program_lost_gmv(study: Study) -> DataFrame:
     return campaign_losses(study.with_planned).agg(*named(**PROGRAM_LOSS))
 
 
+@shared
+def order_volumes(study: Study) -> DataFrame:
+    """Per promo day and warehouse, the different orders of both spans, or null without any."""
+    spans = {name: span for span, name in VOLUMES.items()}
+    sales = study.sales(Span.covering(*VOLUMES))
+    return distinct_per_span(sales, study.campaigns, spans, "order_id", by=["warehouse_id"])
+
+
+def keep_order_volumes(study: Study, folder: str) -> None:
+    """Count the warehouses' orders once for all analyses, unless bitmaps already hold them."""
+    if not study.settings.order_bitmaps:
+        study.keep(order_volumes, folder)
+
+
 def _order_volumes(study: Study, span: Span) -> DataFrame:
     """Per campaign and warehouse, the number of different orders of any product in the span."""
     campaigns, settings = study.campaigns, study.settings
     if settings.order_bitmaps:
         bitmaps = OrderBitmaps(study.spark, settings.order_bitmaps, settings)
         per_date = bitmaps.orders_per_promo_date(campaigns, span)
+    elif (kept := study.provided(order_volumes)) is not None:
+        per_date = kept.select("promo_date", "warehouse_id", *named(orders=VOLUMES[span]))
+        per_date = per_date.where("orders IS NOT NULL")
     else:
         per_date = distinct_per_promo_date(
             study.sales(span), campaigns, span, "order_id", by=["warehouse_id"], name="orders"

@@ -13,11 +13,12 @@ from dayzero.impact.funding import funding_split
 from dayzero.impact.kpis import impact_core
 from dayzero.jobs import available_jobs
 from dayzero.operators import skew
+from dayzero.plans.adhoc import adhoc_campaign_sections
 from dayzero.plans.executive import report_rows
 from dayzero.settings import DEFAULTS
 from tests.compare import assert_row, column
 from tests.plans import AS_IF_HUGE, first_shuffles, plan_of, scan_of
-from tests.tables import line, order, sku
+from tests.tables import day, line, order, sku
 
 ANALYSES = {name: job for name, job in available_jobs().items() if hasattr(job, "of")}
 
@@ -135,3 +136,10 @@ def test_history_is_narrowed_before_it_is_shuffled(spark, given, all_plans, name
 def test_the_executive_report_reads_the_order_lines_three_times(spark, given, all_plans):
     plan = all_plans(report_rows(Study.open(spark, given(campaign_skus=[sku()]))))
     assert len(re.findall(r"FileScan.*order_lines\.parquet", plan)) == 3
+
+
+def test_the_sections_of_a_request_share_their_scans_of_the_orders(spark, given, all_plans):
+    request = {"request_id": 1, "product_ids": [1], "date_text": str(day(0))}
+    data = given(analysis_requests=[request], order_lines=[line(1)], app_orders=[order(1, 7)])
+    plan = all_plans(adhoc_campaign_sections(spark, data))
+    assert len(re.findall(r"FileScan.*app_orders\.parquet", plan)) == 4
