@@ -14,6 +14,7 @@ from dayzero.impact.kpis import impact_core
 from dayzero.jobs import available_jobs
 from dayzero.operators import skew
 from dayzero.plans.adhoc import adhoc_campaign_sections
+from dayzero.plans.dashboard import export_campaign_pages
 from dayzero.plans.executive import report_rows
 from dayzero.settings import DEFAULTS
 from tests.compare import assert_row, column
@@ -143,3 +144,9 @@ def test_the_sections_of_a_request_share_their_scans_of_the_orders(spark, given,
     data = given(analysis_requests=[request], order_lines=[line(1)], app_orders=[order(1, 7)])
     plan = all_plans(adhoc_campaign_sections(spark, data))
     assert len(re.findall(r"FileScan.*app_orders\.parquet", plan)) == 4
+
+
+def test_the_pages_count_the_orders_of_the_warehouses_once(spark, given, all_plans):
+    data = given(campaign_skus=[sku()], order_lines=[line(on=on) for on in (-40, -1, 0)])
+    plan = all_plans(export_campaign_pages(spark, data))
+    assert len(re.findall(r"Exchange hashpartitioning\(warehouse_id#\w+, order_id", plan)) == 1
