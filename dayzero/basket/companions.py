@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from dayzero.functions.arithmetic import pct
 from dayzero.functions.dates import NORMAL_WEEKS, PROMO_DAY
-from dayzero.functions.expressions import distinct_count, named, total
+from dayzero.functions.expressions import distinct_count, named, total, totals
 from dayzero.impact.base import (
     AMOUNTS,
     ORDER_ON_PROMO_DAY,
@@ -13,7 +13,9 @@ from dayzero.impact.base import (
     promo_orders,
 )
 from dayzero.operators.campaign_set import CAMPAIGN
+from dayzero.operators.joins import stacked
 from dayzero.operators.masks import distinct_per_promo_date
+from dayzero.operators.narrowing import narrowed_to
 from dayzero.operators.ranking import top_per_group
 from dayzero.sources.workspace import fresh_path, written
 from dayzero.study import Study, query, shared
@@ -37,6 +39,7 @@ def companion_sales_with_buyer(study: Study) -> DataFrame:
     return _companions_in(study, promo_orders(study).select(*CAMPAIGN, "order_id", "user_id"))
 
 
+@shared
 def basket_totals(study: Study) -> DataFrame:
     """Per campaign, the promo amounts beside the figures of `companion_basket`.
 
@@ -63,6 +66,33 @@ def basket_totals(study: Study) -> DataFrame:
     )
 
 
+def keep_baskets(study: Study, folder: str) -> None:
+    """Compute the companions and the basket totals with one pass over the promo days' lines.
+
+    The `promo_orders` should be kept, since the lines of all other orders drop out at the scan.
+    """
+    orders = promo_orders(study).where("order_id IS NOT NULL")
+    sales = narrowed_to(study.sales(PROMO_DAY), orders, "order_id")
+    others = _other_items(study, sales, orders.select(*CAMPAIGN, "order_id", "user_id"))
+    others = written(others, f"{folder}/other_items")
+    for table in (companion_sales, companion_sales_with_buyer):
+        study.provide(table, others.where("product_id IS NOT NULL"))
+    rest = others.groupBy("campaign_id", "order_id").agg(
+        *named(
+            basket_gmv=total("gmv"),
+            companion_gmv=total("gmv", "product_id IS NOT NULL"),
+            companions="count(product_id)",
+        )
+    )
+    baskets = study.campaigns.summarise(
+        stacked(orders.select("*", *named(basket_gmv="gmv")), rest.drop("order_id")),
+        **TOTALS,
+        **totals("basket_gmv", "companion_gmv"),
+        orders_with_companion="count_if(companions > 0)",
+    )
+    study.provide(basket_totals, baskets)
+
+
 @query
 def companion_basket(study: Study) -> DataFrame:
     """The full value of each campaign's promo orders and the part that other products make up.
@@ -134,13 +164,14 @@ def companion_product_affinity(study: Study) -> DataFrame:
 
 
 def _companions_in(study: Study, orders: DataFrame) -> DataFrame:
+    return _other_items(study, study.sales(PROMO_DAY).where("product_id IS NOT NULL"), orders)
+
+
+def _other_items(study: Study, sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sales in each campaign's orders that are not of its products, by product and category."""
     campaigns = study.campaigns
-    items = (
-        study.sales(PROMO_DAY)
-        .where("product_id IS NOT NULL")
-        .groupBy("order_id", *named(promo_date="day"), "product_id", "category")
-        .agg(*named(gmv=total("gmv")))
-    )
+    item = ("order_id", *named(promo_date="day"), "product_id", "category")
+    items = sales.groupBy(*item).agg(*named(gmv=total("gmv")))
     return items.join(orders, ORDER_ON_PROMO_DAY).join(
         campaigns.lookup(campaigns.products), ["campaign_id", "product_id"], "left_anti"
     )

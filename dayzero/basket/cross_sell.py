@@ -57,21 +57,24 @@ def cross_basket(study: Study) -> DataFrame:
     )
 
 
-def _habits(study: Study, users: DataFrame) -> DataFrame:
-    """Per user and category, the `mask` of the promo days for which it is a habit.
+def _habits(study: Study, bought: DataFrame) -> DataFrame:
+    """Per user and category, a `mask` that tells for the promo days in `bought` if it is a habit.
 
-    The orders are narrowed to the given users, and the lines to those orders, before they move.
+    The orders are narrowed to those users and days, and the lines to those orders, before they
+    move. Lines of categories that their user did not buy as a companion go no further than the
+    join. Nothing relies on how that is partitioned, so Spark can split an oversized order.
     """
     campaigns = study.campaigns
-    orders = orders_of_buyers(study, users, HABIT_DAYS)
+    orders = orders_of_buyers(study, bought, HABIT_DAYS)
     lines = (
         narrowed_to(study.booked_lines(HABIT_DAYS), orders, "order_id")
         .where("category IS NOT NULL")
         .select("order_id", "category", "day")
-        .distinct()
     )
+    pair = named(pair="xxhash64(user_id, category)")
+    linked = lines.join(orders, "order_id").select("*", *pair)
     return (
-        lines.join(orders, "order_id")
+        narrowed_to(linked, bought.select(*pair), "pair")
         .join(day_masks(campaigns, HABIT_DAYS), "day")
         .join(day_masks(campaigns, HABIT_DAYS, "order_day"), ["order_day", "word"])
         .groupBy("user_id", "category", "word")

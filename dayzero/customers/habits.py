@@ -65,18 +65,18 @@ def later_purchases(study: Study) -> DataFrame:
 def keep_purchases(study: Study, folder: str) -> None:
     """Compute the prior and the later purchases together, with one join of lines and orders.
 
-    If the `buyer_orders` are kept, the lines of all other orders drop out at the scan, and those
-    of another campaign's buyers before they are added up by user.
+    If the `buyer_orders` are kept, the lines of all other orders drop out at the scan. The rest
+    meet their orders before their campaigns, so only the copies for a user's own campaigns move on.
     """
     span = Span.covering(PRIOR_DAYS, REPEAT_DAYS)
     per_order, per_user = PRIOR_PER_ORDER | REPEAT_PER_ORDER, PRIOR_PER_USER | REPEAT_PER_USER
     if (orders := kept_buyer_orders(study, span)) is None:
         both = _per_buyer(study, study.product_sales(span), span, per_order, per_user)
     else:
-        lines = study.campaigns.match(narrowed_to(study.sales(span), orders, "order_id"), span)
         member = named(member="xxhash64(campaign_id, user_id)")
-        linked = _per_order(lines, per_order).join(orders, "order_id").select("*", *member)
-        linked = narrowed_to(linked, buyers(study).select(*member), "member")
+        items = study.campaigns.match(_promoted_items(study, orders, span), span)
+        own = narrowed_to(items.select("*", *member), buyers(study).select(*member), "member")
+        linked = _per_order(own, per_order, "user_id", "order_day", "created_at")
         both = _per_user(linked, span, per_user)
     stored = written(both, f"{folder}/purchases")
     study.provide(prior_purchases, stored)
@@ -145,10 +145,22 @@ def _per_buyer(
     return _per_user(linked, span, per_user)
 
 
-def _per_order(lines: DataFrame, per_order: dict[str, Sql]) -> DataFrame:
+def _promoted_items(study: Study, orders: DataFrame, span: Span) -> DataFrame:
+    """Stored orders with their `gmv` per promoted product, day and `discount`: 1 if any, else 0."""
+    sales = study.campaigns.matched_by_any(study.sales(span), span)
+    price = named(discount="int(discount > 0)")
+    return (
+        narrowed_to(sales, orders, "order_id")
+        .groupBy("order_id", "product_id", "day", "count_to_gmv", *price)
+        .agg(*named(gmv="sum(gmv)"))
+        .join(orders, "order_id")
+    )
+
+
+def _per_order(lines: DataFrame, per_order: dict[str, Sql], *header: str) -> DataFrame:
     is_promo_sale = f"count_to_gmv AND {PROMO_DAY.holds()}"
     figures = named(has_promo_sale=f"any({is_promo_sale})", **per_order)
-    return lines.groupBy(*CAMPAIGN, "order_id").agg(*figures)
+    return lines.groupBy(*CAMPAIGN, "order_id", *header).agg(*figures)
 
 
 def _per_user(linked: DataFrame, span: Span, per_user: dict[str, Sql]) -> DataFrame:

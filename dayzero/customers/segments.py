@@ -57,7 +57,7 @@ def with_channel_days(
 
     Orders before `since` are left out, and those of other users drop out before any shuffle. With
     an activity index in the settings, orders are read only for the days that it doesn't cover.
-    `orders` that include all the members' own in the span are read in place of the whole table.
+    `orders` that hold each of the members' own in the span once are read in place of the table.
     """
     members = pinned(members)
     users = KeyFilter.of(members, "user_id")
@@ -68,7 +68,8 @@ def with_channel_days(
             rows = study.deliveries_on(days)
         else:
             rows = orders.where(days.on_date("order_day"))
-        return user_days(users.narrow(rows.where("is_channel"), "user_id"))
+        own = users.narrow(rows.where("is_channel"), "user_id")
+        return user_days(own, has_repeats=orders is None)
 
     if study.settings.activity_index:
         index = ActivityIndex(study.spark, study.settings.activity_index, study.settings)

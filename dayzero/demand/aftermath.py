@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from dayzero.demand.timeline import baseline_beside, daily, period_totals
+from dayzero.demand.timeline import baseline_beside, daily, observed_days, period_totals
 from dayzero.functions.arithmetic import Mean
 from dayzero.functions.dates import DAY_INDEX, PROMO_DAY, RECENT_DAYS, Span
-from dayzero.functions.expressions import distinct_count, mean, named, only, total, totals
+from dayzero.functions.expressions import Sql, distinct_count, mean, named, only, total, totals
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.study import Study, query, shared
 
@@ -14,6 +14,7 @@ BOTH_FORTNIGHTS = Span.covering(RECENT_DAYS, FORTNIGHT_AFTER)
 SUSTAINED_FROM_PCT = 105
 NORMAL_UP_TO_PCT = 120
 AMOUNTS = totals("gmv", "units")
+CAMPAIGN_DAY = [*CAMPAIGN, "day"]
 
 
 @query
@@ -77,21 +78,25 @@ def post_demand_curve(study: Study) -> DataFrame:
 
 
 @shared
-def fortnight_sales(study: Study) -> DataFrame:
-    """Per campaign, `day` of both fortnights and order, the amounts of the campaign's products."""
-    sales = study.product_sales(BOTH_FORTNIGHTS)
-    return sales.groupBy(*CAMPAIGN, "day", "order_id").agg(*named(**AMOUNTS))
+def fortnight_orders(study: Study) -> DataFrame:
+    """One row per campaign, `day` of both fortnights and order with a sale of its products."""
+    return study.product_sales(BOTH_FORTNIGHTS).select(*CAMPAIGN_DAY, "order_id").distinct()
 
 
 def _days_with_users(study: Study) -> DataFrame:
-    if (kept := study.provided(fortnight_sales)) is None:
-        orders = study.orders(BOTH_FORTNIGHTS, "user_id IS NOT NULL")
-    else:
-        orders = study.orders_among(kept, "order_id", BOTH_FORTNIGHTS)
+    """With kept `fortnight_orders`, amounts come from the timeline and never move by order."""
+    if (kept := study.provided(fortnight_orders)) is None:
+        sales = study.product_sales(BOTH_FORTNIGHTS)
+        sold = sales.groupBy(*CAMPAIGN_DAY, "order_id").agg(*named(**AMOUNTS))
+        return _per_day(sold, study.orders(BOTH_FORTNIGHTS, "user_id IS NOT NULL"), **AMOUNTS)
+    counts = _per_day(kept, study.orders_among(kept, "order_id", BOTH_FORTNIGHTS))
+    return counts.join(observed_days(study).select(*CAMPAIGN_DAY, *AMOUNTS), CAMPAIGN_DAY)
+
+
+def _per_day(sold: DataFrame, orders: DataFrame, **amounts: Sql) -> DataFrame:
     users = distinct_count("user_id", BOTH_FORTNIGHTS.holds("order_day"))
     return (
-        fortnight_sales(study)
-        .join(orders, "order_id", "left")
-        .groupBy(*CAMPAIGN, "day")
-        .agg(*named(**AMOUNTS, orders="count(*)", users=users))
+        sold.join(orders, "order_id", "left")
+        .groupBy(*CAMPAIGN_DAY)
+        .agg(*named(**amounts, orders="count(*)", users=users))
     )

@@ -6,6 +6,7 @@ from dayzero.functions.dates import PROMO_DAY, Span
 from dayzero.functions.expressions import Sql, named, totals, with_doubles
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import left_join_where
+from dayzero.operators.narrowing import narrowed_near
 from dayzero.operators.skew import salted_join
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.stored_table import StoredTable
@@ -54,8 +55,8 @@ def buyers(study: Study) -> DataFrame:
 
 @shared
 def buyer_orders(study: Study) -> DataFrame:
-    """The orders of all buyers within `BUYER_DAYS`, each once, and a few others."""
-    return study.orders_among(buyers(study), "user_id", BUYER_DAYS).drop("order_hour")
+    """All buyers' orders within `BUYER_DAYS` of their own campaigns, each once, and some others."""
+    return study.orders_near(buyers(study), BUYER_DAYS).drop("order_hour")
 
 
 def kept_buyer_orders(study: Study, span: Span) -> DataFrame | None:
@@ -67,14 +68,15 @@ def kept_buyer_orders(study: Study, span: Span) -> DataFrame | None:
 
 
 def orders_of_buyers(study: Study, some: DataFrame, span: Span, where: Sql = "true") -> DataFrame:
-    """The orders of some buyers that meet a condition, and others, stored for repeated reading.
+    """Some buyers' orders that meet a condition in the span of their own campaigns, and others.
 
-    An exact join on `user_id` must follow.
+    They are stored for repeated reading. An exact join on `user_id` and the span must follow.
     """
-    columns = ("order_id", "user_id", "order_day")
-    if (kept := kept_buyer_orders(study, span)) is not None:
-        return kept.where(where).select(*columns)
-    return set_aside(study.orders_among(some, "user_id", span).where(where).select(*columns))
+    if (kept := kept_buyer_orders(study, span)) is None:
+        orders = study.orders_near(some, span)
+    else:
+        orders = narrowed_near(kept, some, "user_id", span, "order_day")
+    return set_aside(orders.where(where).select("order_id", "user_id", "order_day"))
 
 
 def promo_sales_with_buyer(study: Study) -> DataFrame:

@@ -66,8 +66,11 @@ class CampaignSet:
 
     def match(self, facts: DataFrame, span: Span) -> DataFrame:
         """Each fact once for every campaign that has its product and whose span holds its day."""
-        wanted = self.products.select("*", *named(day=f"explode({span.days()})"))
-        return facts.join(self.lookup(wanted, len(span)), ["product_id", "day"])
+        return facts.join(self._product_days(span), ["product_id", "day"])
+
+    def matched_by_any(self, facts: DataFrame, span: Span) -> DataFrame:
+        """The facts that `match` gives to some campaign, each once however many it matches."""
+        return facts.join(self._product_days(span), ["product_id", "day"], "left_semi")
 
     def match_any_day(self, lines: DataFrame) -> DataFrame:
         """Each order line once for every campaign that has its product."""
@@ -96,5 +99,9 @@ class CampaignSet:
             .agg(*named(**aggregates))
         )
 
+    def _product_days(self, span: Span) -> DataFrame:
+        wanted = self.products.select("*", *named(day=f"explode({span.days()})"))
+        return self.lookup(wanted, len(span))
+
     def _broadcast_if_few(self, frame: DataFrame, most_rows: int) -> DataFrame:
         return F.broadcast(frame) if most_rows <= self._max_lookup_rows else frame

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayzero.functions.dates import Span
 from dayzero.functions.expressions import Sql, named
 
 ERROR_RATE = 0.01
@@ -22,6 +23,8 @@ MAX_BLOCK_BITS = 21
 USELESS_RATE = 0.5
 # The keys are counted with this standard error, and the filter allows for three times as much.
 COUNT_ERROR = 0.05
+# A filter on days tells periods apart, so many to a span, and takes a key for each that is touched.
+PERIODS_PER_SPAN = 4
 
 
 @dataclass(frozen=True)
@@ -83,6 +86,22 @@ def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return KeyFilter.of(wanted, key).narrow(facts, key)
 
 
+def narrowed_near(facts: DataFrame, wanted: DataFrame, key: str, span: Span, day: str) -> DataFrame:
+    """All facts whose `day` lies in the span of a `promo_date` that their `key` has in `wanted`.
+
+    A key's facts from less than a period before or after pass too, and about 1% of the others.
+    """
+    length = math.ceil(len(span) / PERIODS_PER_SPAN)
+    first, last = (f"(unix_date(promo_date) + {n}) DIV {length}" for n in (span.first, span.last))
+    periods = wanted.select(key, *named(_period=f"explode(sequence({first}, {last}))"))
+
+    def keyed(rows: DataFrame, period: Sql) -> DataFrame:
+        return rows.select("*", *named(_near=f"xxhash64(bigint({key}), {period})"))
+
+    facts = keyed(facts, f"unix_date({day}) DIV {length}")
+    return narrowed_to(facts, keyed(periods, "_period"), "_near").drop("_near")
+
+
 def expected_rate(keys: float, blocks: int) -> float:
     """The chance that all bits of another key are set, when blocks hold Poisson numbers of keys."""
     return sum(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dayzero.concurrency import all_of
 from dayzero.customers.controls import stockpiling_test
 from dayzero.customers.lifetime import buyer_lifetime_value
-from dayzero.demand.aftermath import fortnight_sales, post_demand_curve
+from dayzero.demand.aftermath import fortnight_orders, post_demand_curve
 from dayzero.functions.expressions import Sql, named
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
@@ -30,14 +30,20 @@ from dayzero.supply.lost_sales import (
     stock_opportunity,
     stockout_mix,
 )
+from dayzero.supply.snapshots import merged_snapshots
 
 
 def _keep_shared_tables(study: Study, folder: str) -> None:
     """Those of the full export, and what spares the further sections a pass over the facts."""
+
+    def keep_stock_and_full() -> None:
+        study.keep(merged_snapshots, folder)
+        FULL.prepare(study, folder)
+
     independent_steps = [
-        lambda: FULL.prepare(study, folder),
+        keep_stock_and_full,
         lambda: keep_order_volumes(study, folder),
-        lambda: study.keep(fortnight_sales, folder),
+        lambda: study.keep(fortnight_orders, folder),
     ]
     all_of(study.spark, lambda step: step(), independent_steps)
 

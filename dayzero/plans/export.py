@@ -6,11 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayzero.basket.companions import (
-    companion_sales,
-    companion_sales_with_buyer,
-    top_companion_categories,
-)
+from dayzero.basket.companions import keep_baskets, top_companion_categories
 from dayzero.basket.cross_sell import cross_basket
 from dayzero.catalog.campaigns import campaign_catalog
 from dayzero.concurrency import all_of
@@ -21,7 +17,13 @@ from dayzero.demand.cannibalization import cannibalization
 from dayzero.demand.shift import demand_shift
 from dayzero.demand.timeline import daily_timeline, observed_days
 from dayzero.functions.expressions import money_total, named, total
-from dayzero.impact.base import buyer_orders, promo_sales_with_buyer, use_promo_base
+from dayzero.impact.base import (
+    buyer_orders,
+    buyers,
+    promo_orders,
+    promo_sales_with_buyer,
+    use_promo_base,
+)
 from dayzero.impact.funding import discount_breakdown
 from dayzero.impact.kpis import buyer_profiles, impact_core, impact_kpis
 from dayzero.operators.campaign_set import CAMPAIGN
@@ -58,8 +60,16 @@ def _keep_shared_tables(study: Study, folder: str) -> None:
 
     def keep_promo_day() -> None:
         use_promo_base(study, written(promo_sales_with_buyer(study), f"{folder}/promo_base"))
-        keep(buyer_orders, companion_sales_with_buyer)
-        study.provide(companion_sales, companion_sales_with_buyer(study))
+        together(keep_orders, keep_buyers)
+
+    def keep_orders() -> None:
+        # An export with fingerprints already has a table of this name in the folder itself.
+        study.keep(promo_orders, f"{folder}/baskets")
+        keep_baskets(study, folder)
+
+    def keep_buyers() -> None:
+        keep(buyers)
+        keep(buyer_orders)
         together(lambda: keep(buyer_returns), lambda: keep_purchases(study, folder))
 
     together(keep_promo_day, lambda: keep(observed_days, stock_pairs))

@@ -16,15 +16,17 @@ ACTIVE_DAYS = DayTable(
 )
 
 
-def user_days(deliveries: DataFrame) -> DataFrame:
+def user_days(deliveries: DataFrame, has_repeats: bool = True) -> DataFrame:
     """The number of different `orders` per known user and day.
 
     Every join by user starts from here: however busy an account is, it has one row per day.
+    Orders that are known to come once each are counted with one shuffle instead of two.
     """
+    orders = "count(DISTINCT order_id)" if has_repeats else "count(order_id)"
     return (
         deliveries.where("user_id IS NOT NULL")
         .groupBy("user_id", "order_day")
-        .agg(*named(orders="count(DISTINCT order_id)"))
+        .agg(*named(orders=orders))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayzero.functions.dates import NeededDays, Span, date_literal
 from dayzero.functions.expressions import Sql, with_doubles
 from dayzero.operators.campaign_set import CampaignSet
-from dayzero.operators.narrowing import narrowed_to
+from dayzero.operators.narrowing import narrowed_near, narrowed_to
 from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources import records
 from dayzero.sources.tables import Tables
@@ -64,6 +64,11 @@ class Study:
         scope = self.settings, self._campaign_rows, self._include_planned
         return [Study(tables, *scope) for tables in parts] or [self]
 
+    @property
+    def follows_sheet(self) -> bool:
+        """Whether the campaigns come from the sheet. Given ones are the same `with_planned`."""
+        return self._campaign_rows is None
+
     @cached_property
     def with_planned(self) -> "Study":
         """This study widened to the sheet's campaigns that are still to come."""
@@ -125,6 +130,15 @@ class Study:
         deliveries = self.order_deliveries(span).where("user_id IS NOT NULL")
         return narrowed_to(deliveries, wanted, key).dropDuplicates(["order_id"])
 
+    def orders_near(self, members: DataFrame, span: Span) -> DataFrame:
+        """The orders of stored `members` around their own `promo_date`, each once, and some others.
+
+        The rest drop out at the scan. An exact join on `user_id` and the span must follow.
+        """
+        deliveries = self.order_deliveries(span).where("user_id IS NOT NULL")
+        near = narrowed_near(deliveries, members, "user_id", span, "order_day")
+        return near.dropDuplicates(["order_id"])
+
     def ledger_entries(self, span: Span | None = None) -> DataFrame:
         """Funding ledger entries. A span skips the days that no campaign needs."""
         rows = self.tables["funding_ledger"]

@@ -10,6 +10,7 @@ from dayzero.functions.expressions import named, only, total
 from dayzero.operators.campaign_set import CAMPAIGN
 from dayzero.operators.joins import stacked
 from dayzero.study import Study, query
+from dayzero.supply.snapshots import snapshots_in
 
 WEEK_LATER = Span(7, 7)
 AT_RISK_BELOW_DAYS = 14
@@ -32,9 +33,9 @@ def days_of_inventory(study: Study) -> DataFrame:
     All active warehouses count, and planned campaigns are included. Where there is no snapshot or
     no pace of sales the figures are null instead of 0, since 0 would mean an empty shelf.
     """
-    study = study.with_planned
+    study = study.with_planned if study.follows_sheet else study
     stock = (
-        study.product_snapshots(Span.covering(DAY_BEFORE, WEEK_LATER))
+        snapshots_in(study, Span.covering(DAY_BEFORE, WEEK_LATER))
         .where(f"{DAY_BEFORE.holds()} OR {WEEK_LATER.holds()}")
         .groupBy(*CAMPAIGN, "warehouse_id", "day")
         .agg(*named(units="sum(units)"))

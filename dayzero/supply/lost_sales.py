@@ -18,6 +18,7 @@ from dayzero.settings import DEFAULTS, Settings
 from dayzero.sources.workspace import fresh_path
 from dayzero.stores.order_bitmaps import OrderBitmaps
 from dayzero.study import Study, query, shared
+from dayzero.supply.snapshots import snapshots_in
 
 CAPACITY_DAYS = Span(-30, -1)
 WEIGHT_DAYS = Span(-180, -1)
@@ -43,7 +44,7 @@ def stockout_mix(study: Study) -> DataFrame:
     """
     stocked_on = "count_if({} AND units > 0) > 0"
     sites = (
-        study.product_snapshots(Span.covering(DAY_BEFORE, PROMO_DAY))
+        snapshots_in(study, Span.covering(DAY_BEFORE, PROMO_DAY))
         .groupBy(*SITE, "product_id")
         .agg(
             *named(
@@ -179,7 +180,7 @@ def _order_volumes(study: Study, span: Span) -> DataFrame:
 def _capacities(study: Study, sold: DataFrame, sold_totals: dict[str, str]) -> DataFrame:
     """Per campaign and warehouse: its `capacity`, whether it `is_stocked`, and what it sold."""
     stocked = (
-        study.product_snapshots(DAY_BEFORE)
+        snapshots_in(study, DAY_BEFORE)
         .where("units > 0")
         .select(*SITE, *named(is_stocked="true"))
         .distinct()

@@ -15,6 +15,7 @@ from dayzero.operators.joins import side_by_side
 from dayzero.operators.ranking import top_per_group
 from dayzero.products.performance import product_performance
 from dayzero.study import Study, query, shared
+from dayzero.supply.snapshots import snapshots_in
 
 LEVELS = {"opening_stock": DAY_BEFORE, "closing_stock": PROMO_DAY, "next_day_stock": DAY_AFTER}
 LIVE_UNITS = f"{total('stock')} - {total('reserved')}"
@@ -27,7 +28,7 @@ MODERATE_ABOVE_PCT = 25
 def stock_pairs(study: Study) -> DataFrame:
     """The three stock levels per campaign, warehouse and product, with the warehouse's `city`."""
     return (
-        study.product_snapshots(Span.covering(*LEVELS.values()))
+        snapshots_in(study, Span.covering(*LEVELS.values()))
         .groupBy(*CAMPAIGN, "warehouse_id", "product_id")
         .agg(
             *named(

@@ -150,3 +150,11 @@ def test_the_pages_count_the_orders_of_the_warehouses_once(spark, given, all_pla
     data = given(campaign_skus=[sku()], order_lines=[line(on=on) for on in (-40, -1, 0)])
     plan = all_plans(export_campaign_pages(spark, data))
     assert len(re.findall(r"Exchange hashpartitioning\(warehouse_id#\w+, order_id", plan)) == 1
+
+
+def test_the_pages_share_their_scans_of_the_snapshots_and_the_lines(spark, given, all_plans):
+    data = given(campaign_skus=[sku()], order_lines=[line(1)], app_orders=[order(1, 7)])
+    plan = all_plans(export_campaign_pages(spark, data))
+    assert len(re.findall(r"FileScan.*inventory_snapshots\.parquet", plan)) == 1
+    # A plan prints the scan for hot keys once for each of its uses.
+    assert len(set(re.findall(r"order_lines\.parquet.*(PushedFilters.*)", plan))) == 9
